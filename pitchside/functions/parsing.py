@@ -25,9 +25,18 @@ def whole_number(text: Column, data_type: str) -> Column:
     return matching(text, "[0-9]+").try_cast(data_type)
 
 
-def round_number(label: Column) -> Column:
+def conversion_sql(column: str, data_type: str) -> str:
+    """SQL that converts a CSV field. Whole numbers may end in ``.0``, as pandas writes them."""
+    converted = f"try_cast({column} AS {data_type})"
+    if data_type not in ("int", "bigint"):
+        return converted
+    without_fraction = f"try_cast(left({column}, length({column}) - 2) AS {data_type})"
+    return f"if(endswith({column}, '.0'), {without_fraction}, {converted})"
+
+
+def round_number(label: str) -> Column:
     """The number, 1 to 99, in the last two characters of a label like ``Regular Season - 7``."""
-    return matching(F.trim(F.substring(label, -2, 2)), "0?[1-9]|[1-9][0-9]").try_cast("int")
+    return matching(F.expr(f"trim(substring({label}, -2, 2))"), "0?[1-9]|[1-9][0-9]").cast("int")
 
 
 def iso_date(text: Column) -> Column:
@@ -35,10 +44,11 @@ def iso_date(text: Column) -> Column:
     return matching(text, _DAY).try_cast("date")
 
 
-def kickoff_utc(text: Column) -> Column:
+def kickoff_utc(text: str) -> Column:
     """A real time written exactly like ``2021-03-06T18:30:00+02:00``, moved to UTC."""
-    local_time = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    offset_hours = F.substring(text, 20, 3).try_cast("int")
-    offset_minutes = F.concat(F.substring(text, 20, 1), F.substring(text, 24, 2)).try_cast("int")
-    offset = (offset_hours * 60 + offset_minutes).cast("interval minute")
-    return F.when(text.rlike(rf"\A{_KICKOFF}\z"), local_time - offset)
+    local_time = f"try_cast(substring({text}, 1, 19) AS timestamp_ntz)"
+    hours = f"try_cast(substring({text}, 21, 2) AS int)"
+    minutes = f"try_cast(substring({text}, 24, 2) AS int)"
+    offset = f"if(contains({text}, '+'), 1, -1) * (60 * {hours} + {minutes})"
+    in_utc = F.expr(f"{local_time} - CAST({offset} AS INTERVAL MINUTE)")
+    return F.when(F.col(text).rlike(rf"\A{_KICKOFF}\z"), in_utc)

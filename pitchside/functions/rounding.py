@@ -26,6 +26,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.rint(_scaled(part, whole, 10000.0)) / 100
 
 
+def percentage_sql(part: str, whole: str) -> str:
+    """`percentage` of two SQL expressions, as SQL."""
+    return f"rint(try_divide(({part}) * 10000D, {whole})) / 100"
+
+
 def share_half_up(part: Column | str, whole: Column | str) -> Column:
     """A share from 0 to 1 with exact halves going up, as the warehouse views report it."""
     return F.floor(_scaled(part, whole, 100.0) + 0.5) / 100

@@ -28,6 +28,16 @@ def count_results(code: int) -> Column:
     return F.count_if(F.col("match_result") == code)
 
 
+def result_counts() -> list[Column]:
+    """Aggregates: ``matches``, and their split into ``home_wins``, ``draws`` and ``away_wins``."""
+    return [
+        F.count("match_result").alias("matches"),
+        count_results(HOME_WIN).alias("home_wins"),
+        count_results(DRAW).alias("draws"),
+        count_results(AWAY_WIN).alias("away_wins"),
+    ]
+
+
 def score_text(goals_home: str, goals_away: str) -> Column:
     """A score like ``2:1``, or null unless both sides have one."""
     return F.concat(F.col(goals_home).cast("string"), F.lit(":"), F.col(goals_away).cast("string"))

@@ -38,6 +38,7 @@ _USED_COLUMNS = (
     "score_halftime_home",
     "score_halftime_away",
 )
+_PARSES = "league_round IS NOT NULL AND fixture_date IS NOT NULL"
 
 
 def has_score() -> Column:
@@ -57,27 +58,22 @@ def _pull_key(per_pull: bool) -> list[str]:
     return ["pulled_at"] if per_pull else []
 
 
-def valid_fixtures(raw: DataFrame, stage: str) -> DataFrame:
-    """Rows of the stage with a round number, a real kick-off and two different teams.
-
-    This works row by row, so it also takes a stream; copies are still there afterwards.
-    """
-    parsed = {
-        "league_round": round_number(F.col("league_round")),
-        "fixture_date": kickoff_utc(F.col("fixture_date")),
-    }
-    return (
-        raw.where(_in_stage(stage) & _has_two_teams())
-        .withColumns(parsed)
-        .where("league_round IS NOT NULL AND fixture_date IS NOT NULL")
+def _parsed(raw: DataFrame, stage: str) -> DataFrame:
+    return raw.where(_in_stage(stage) & _has_two_teams()).withColumns(
+        {
+            "league_round": round_number("league_round"),
+            "fixture_date": kickoff_utc("fixture_date"),
+        }
     )
 
 
 def _distinct_fixtures(raw: DataFrame, stage: str, per_pull: bool) -> DataFrame:
-    # League and season are in the key so that filters on them still reach the scan.
+    # League and season are in the key so that filters on them still reach the scan. The few
+    # rows that do not parse are dropped last, which keeps Spark from parsing every row twice.
     return (
-        valid_fixtures(raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull)), stage)
+        _parsed(raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull)), stage)
         .dropDuplicates(["fixture_id", *schemas.PROVIDER_SEASON, *_pull_key(per_pull)])
+        .where(_PARSES)
     )
 
 
@@ -104,6 +100,11 @@ def clean_matches(raw: DataFrame, keep_unplayed: bool = False, per_pull: bool =
     return _with_result(_distinct_fixtures(wanted, RESULT_STAGE, per_pull))
 
 
+def match_versions(raw: DataFrame) -> DataFrame:
+    """The rows of `clean_matches` with their copies. It works row by row, so it takes a stream."""
+    return _with_result(_parsed(raw.where(has_score()), RESULT_STAGE).where(_PARSES))
+
+
 def match_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
     """The results dataset: winner flags, goals, totals and result code of every match."""
     return clean_matches(raw, per_pull=per_pull).select(*schemas.RESULTS, *_pull_key(per_pull))
@@ -114,7 +115,8 @@ def schedule_with_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
     counts = _in_stage(RESULT_STAGE) & has_score()
     blanked = raw.withColumns({c: F.when(counts, F.col(c)) for c in ("goals_home", "goals_away")})
     fixtures = _with_result(_distinct_fixtures(blanked, SCHEDULE_STAGE, per_pull))
-    return fixtures.withColumn("fixture_timestamp", F.col("fixture_timestamp").cast("string"))
+    as_text = fixtures.withColumn("fixture_timestamp", F.col("fixture_timestamp").cast("string"))
+    return as_text.selectExpr(*schemas.SCHEDULE | schemas.RESULTS, *_pull_key(per_pull))
 
 
 def played(fixtures: DataFrame) -> DataFrame:
@@ -135,8 +137,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     reason = (
         F.when(fails(_in_stage(RESULT_STAGE)), "other_stage")
-        .when(round_number(F.col("league_round")).isNull(), "bad_round")
-        .when(kickoff_utc(F.col("fixture_date")).isNull(), "bad_date")
+        .when(round_number("league_round").isNull(), "bad_round")
+        .when(kickoff_utc("fixture_date").isNull(), "bad_date")
         .when(fails(_has_two_teams()), "bad_teams")
         .when(F.coalesce("goals_home", "goals_away").isNull(), "unplayed")
         .when(~has_score(), "half_score")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+KICKOFF_ORDER = ("fixture_date", "fixture_id")
+
 _BOTH_SIDES = """
     stack(
         2,

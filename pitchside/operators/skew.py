@@ -1,8 +1,9 @@
 """Exact ordered calculations over groups of any size.
 
 A window puts a whole group into one task. That suits a league of twenty teams, but not an
-amateur league whose thousands of regional groups share one id. The helpers here find such
-groups, cut them into ordered slices and carry running values from slice to slice.
+amateur league whose thousands of regional groups share one id, nor a placeholder team that
+turns up in millions of fixtures. The helpers here find such groups, cut them into ordered
+slices and carry running values from slice to slice.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchside.sources.scratch import materialize
@@ -18,9 +19,9 @@ from pitchside.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.pitchside.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
-# Input of at most this many bytes per allowed row is less than one task's worth as a whole,
-# so its groups need no counting.
-_BYTES_PER_ROW = 16
+# Input of at most this many bytes per allowed row is less than one task's worth as a whole
+# (by default, half of one of Spark's input splits), so its groups need no counting.
+_BYTES_PER_ROW = 64
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -28,25 +29,22 @@ _UNSLICED = -1
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are read from; huge where Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
 def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of groups that fit one task from those of oversized groups, if any.
 
-    Large input is materialized and counted here, so pass only the columns that are needed.
-    The group columns must not be null.
+    The groups of a large input are counted here. If some are oversized the rows are written
+    down, so pass only the columns that are needed. The group columns must not be null.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return rows, None
-    rows, group = materialize(rows), list(group)
-    oversized = materialize(rows.groupBy(group).count().where(F.col("count") > limit).select(group))
-    if oversized.isEmpty():
+    group = list(group)
+
+    def oversized_groups(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(group).count().where(F.col("count") > limit).select(group)
+
+    if _input_bytes(rows) <= limit * _BYTES_PER_ROW or oversized_groups(rows).isEmpty():
         return rows, None
+    rows = materialize(rows)
+    oversized = materialize(oversized_groups(rows))
     return rows.join(oversized, group, "left_anti"), rows.join(oversized, group, "left_semi")
 
 
@@ -104,39 +102,64 @@ class OrderedGroups:
 
     def sums_before(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the earlier rows of the group, 0 if there are none."""
-        return self._before(
-            values, F.sum, lambda *sums: sum(F.coalesce(part, F.lit(0)) for part in sums)
-        )
+        return self._before(values, F.sum, lambda own, carried: own + carried)
 
     def maxima_before(self, **values: Column) -> OrderedGroups:
-        """Add each value's maximum over the earlier rows of the group, and at least 0."""
-        return self._before(values, F.max, lambda *maxima: F.greatest(F.lit(0), *maxima))
+        """Add each non-negative value's maximum over the group's earlier rows, 0 without any."""
+        return self._before(values, F.max, F.greatest)
 
     def _before(
         self,
         values: dict[str, Column],
         aggregate: Callable[[Column | str], Column],
-        combine: Callable[..., Column],
+        combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
+        zero = F.lit(0)
         keys = [*self._group, _SLICE] if self._is_sliced else list(self._group)
         earlier_rows = _earlier(keys, self._order)
-        parts = {name: [aggregate(value).over(earlier_rows)] for name, value in values.items()}
-        rows, carried = self._rows, {name: f"_carried_{name}" for name in values}
-        if self._is_sliced:
-            earlier_slices = _earlier(self._group, [_SLICE])
-            carry = (
-                rows.where(F.col(_SLICE) != _UNSLICED)
-                .groupBy(keys)
-                .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
-                .withColumns({c: aggregate(c).over(earlier_slices) for c in carried.values()})
-            )
-            rows = rows.join(carry, keys, "left")
-            for name in values:
-                parts[name].append(F.col(carried[name]))
-        rows = rows.withColumns({name: combine(*parts[name]) for name in values})
+        own = {
+            name: F.coalesce(aggregate(value).over(earlier_rows), zero)
+            for name, value in values.items()
+        }
+        if not self._is_sliced:
+            return replace(self, _rows=self._rows.withColumns(own))
+
+        carried = {name: f"_carried_{name}" for name in values}
+        earlier_slices = _earlier(self._group, [_SLICE])
+        carry = (
+            self._rows.where(F.col(_SLICE) != _UNSLICED)
+            .groupBy(keys)
+            .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+            .withColumns({c: aggregate(c).over(earlier_slices) for c in carried.values()})
+        )
+        rows = self._rows.join(carry, keys, "left").withColumns(
+            {name: combine(own[name], F.coalesce(carried[name], zero)) for name in values}
+        )
         return replace(self, _rows=rows.drop(*carried.values()))
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
+def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater value, which must not be null."""
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        greatest_first = Window.partitionBy(*group).orderBy(F.desc(value))
+        return ordinary.withColumn(name, F.rank().over(greatest_first).cast("bigint"))
+
+    def sliced(oversized: DataFrame) -> DataFrame:
+        ties = oversized.groupBy(*group, value).count()
+        ahead = OrderedGroups.sliced(ties, group, [F.desc(value)]).sums_before(ahead=F.col("count"))
+        ranks = ahead.rows.select(*group, value, (F.col("ahead") + 1).alias(name))
+        return oversized.join(ranks, [*group, value])
+
+    return by_group_size(rows, group, whole, sliced)
+
+
+def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are read from; huge where Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -4,13 +4,15 @@ Teams start in order of points, goal difference, name and id. In the overall tab
 then *rises* if the team directly above has the same points and won fewer of their direct
 matches. A rising team changes places with that team, unless that one rises too.
 
-The work is keyed by team first and by single table second, never by league. The tables of an
-oversized league season are ranked in slices, and neighbours then meet in a join.
+The work is shuffled by team first and by single table second, never by league. In a league
+season of ordinary size, each line carries the teams it is ahead of, and windows do the rest.
+An oversized one is added up before it is shuffled, ranked in slices, and its neighbours meet
+their direct matches in a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +31,26 @@ OVERALL, HOME, AWAY = 1, 2, 3
 STANDINGS_TYPES = {"overall": OVERALL, "home": HOME, "away": AWAY}
 ALL_TYPES = (OVERALL, HOME, AWAY)
 
-_COUNTS_IN_TYPE = {OVERALL: "true", HOME: "is_home", AWAY: "NOT is_home"}
+_GROUNDS = {"home": "is_home", "away": "NOT is_home"}
+_GROUNDS_OF_TYPE = {OVERALL: ("home", "away"), HOME: ("home",), AWAY: ("away",)}
 _TALLIES = {"w": "int(gf > ga)", "d": "int(gf = ga)", "l": "int(gf < ga)", "gf": "gf", "ga": "ga"}
+_GROUND_TALLIES = {
+    f"{tally}_{ground}": f"if({played_there}, {value}, 0)"
+    for ground, played_there in _GROUNDS.items()
+    for tally, value in _TALLIES.items()
+}
+_MEETING = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
+_LEAD_HOLDS = "lead.since <= round AND round < lead.until"
 
 
-def league_table(matches: DataFrame, seasons: selection.Seasons = "all") -> DataFrame:
+def league_table(matches: DataFrame, seasons: selection.Seasons = selection.ALL) -> DataFrame:
     """The overall table of every league season, as it stands after all its matches."""
     tables = season_tables(selection.in_seasons(matches, seasons), [OVERALL])
     return tables.drop("standings_type_id")
 
 
 def home_away_tables(
-    matches: DataFrame, seasons: selection.Seasons = "all", spot: str | None = None
+    matches: DataFrame, seasons: selection.Seasons = selection.ALL, spot: str | None = None
 ) -> DataFrame:
     """Tables of home matches only and of away matches only; ``spot`` picks one of the two."""
     return _with_spot(season_tables(selection.in_seasons(matches, seasons), _spot_types(spot)))
@@ -58,12 +68,8 @@ def home_away_standings_by_round(matches: DataFrame, spot: str | None = None) ->
 
 def season_tables(matches: DataFrame, types: Sequence[int] = ALL_TYPES) -> DataFrame:
     """One table per league season and standings type, over all of the season's matches."""
-
-    def totals(meetings: DataFrame) -> DataFrame:
-        per_team = _add_up(meetings, [*SEASON, "team_id"], types)
-        return per_team.withColumn("round", F.lit(MAX_ROUND))
-
-    return _tables(team_sides(matches), SEASON, types, totals).select(
+    as_one_round = team_sides(matches).withColumns({"round": F.lit(1), "end": F.lit(2)})
+    return _tables(as_one_round, SEASON, types).selectExpr(
         *SEASON, "standings_type_id", "team_id", "team_name", "team_position", *TABLE_FIGURES
     )
 
@@ -77,11 +83,10 @@ def round_tables(
     before its first round without a match, and a resting team keeps its figures.
     """
     pull = ["pulled_at"] if per_pull else []
-    scope = PULL if per_pull else SEASON
-    tables = _tables(
-        team_sides(matches, *pull), scope, types, lambda rows: _totals_by_round(rows, scope, types)
-    )
-    return tables.select(*schemas.FACT_STANDINGS, *pull)
+    scope = list(PULL if per_pull else SEASON)
+    sides = team_sides(matches, *pull)
+    ends = sides.groupBy(scope).agg(first_empty_round("round").alias("end"))
+    return _tables(sides.join(ends, scope), scope, types).selectExpr(*schemas.FACT_STANDINGS, *pull)
 
 
 def first_empty_round(round_number: Column | str) -> Column:
@@ -102,112 +107,97 @@ def _with_spot(tables: DataFrame) -> DataFrame:
     return named.withColumnRenamed("standings_type_id", "spot")
 
 
-def _tables(
-    sides: DataFrame,
-    scope: Sequence[str],
-    types: Sequence[int],
-    totals: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Rank the team totals that ``totals`` makes of the meetings, by the way that fits their size."""
+def _tables(sides: DataFrame, scope: Sequence[str], types: Sequence[int]) -> DataFrame:
+    """The tables of every round before ``end``, each league season by the way that fits its size."""
+    team = [*scope, "team_id"]
+    pair = [*team, "opponent_id"]
     table = [*scope, "standings_type_id", "round"]
+    tallies = [f"{value} AS {name}" for name, value in _GROUND_TALLIES.items()]
 
     def ordinary(rows: DataFrame) -> DataFrame:
         # One shuffle by team serves every step up to the ranking.
-        meetings = _meetings(rows.repartition(*scope, "team_id"), scope, types)
-        return _rank_whole(_table_lines(totals(meetings), types), table, OVERALL in types)
+        tallied = rows.repartition(*team).selectExpr("*", f"{_MEETING} AS meeting", *tallies)
+        lines = _table_lines(_totals_by_round(_with_lead(tallied, pair), team), table, types)
+        return _rank_whole(lines, table, head_to_head=OVERALL in types)
 
     def oversized(rows: DataFrame) -> DataFrame:
-        meetings = materialize(_meetings(rows, scope, types))
-        lines = _table_lines(totals(meetings), types).drop("ahead_of")
-        return _rank_sliced(lines, meetings, scope, table)
+        first_meetings = rows.groupBy(*pair, "round", "is_home").agg(
+            F.expr(f"min({_MEETING}) AS meeting")
+        )
+        leads = _with_lead(first_meetings, pair).where("lead IS NOT NULL").select(*pair, "lead")
+        per_round = rows.groupBy(*team, "round", "end").agg(
+            F.min("team_name").alias("team_name"),
+            F.lit(None).cast(leads.schema["lead"].dataType).alias("lead"),
+            *[F.expr(f"sum({value}) AS {name}") for name, value in _GROUND_TALLIES.items()],
+        )
+        lines = _table_lines(_totals_by_round(per_round, team), table, types)
+        return _rank_sliced(lines.drop("ahead_of"), leads, pair, table)
 
     return by_group_size(sides, scope, ordinary, oversized)
 
 
-def _tally_names(types: Sequence[int]) -> list[str]:
-    return [f"{tally}_{type_id}" for type_id in types for tally in _TALLIES]
-
-
-def _meetings(sides: DataFrame, scope: Sequence[str], types: Sequence[int]) -> DataFrame:
-    """A team's tallies per opponent and round, and its ``lead`` in their direct comparison.
+def _with_lead(meetings: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Add ``lead`` where the team is ahead of its opponent from this round until they next meet.
 
-    ``lead`` is set if the team is ahead from this round until the two next meet. Only the
-    earliest match on each ground counts, among the rounds so far.
+    Only the earliest match on each ground counts, among the rounds so far.
     """
-    tallies = [
-        F.expr(f"sum(if({_COUNTS_IN_TYPE[type_id]}, {value}, 0)) AS {tally}_{type_id}")
-        for type_id in types
-        for tally, value in _TALLIES.items()
-    ]
-    match = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
-    meetings = sides.groupBy(*scope, "team_id", "opponent_id", "round").agg(
-        F.min("team_name").alias("team_name"),
-        F.expr(f"min(if(is_home, {match}, NULL)) AS first_at_home"),
-        F.expr(f"min(if(is_home, NULL, {match})) AS first_away"),
-        *tallies,
-    )
-    pair = Window.partitionBy(*scope, "team_id", "opponent_id").orderBy("round")
-    home, away = (
-        F.coalesce(F.min(ground).over(pair)["outcome"], F.lit(0))
-        for ground in ("first_at_home", "first_away")
+    in_order = Window.partitionBy(*pair).orderBy("round")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_home, away = (
+        F.coalesce(F.expr(f"min(if({there}, meeting, NULL))").over(so_far)["outcome"], F.lit(0))
+        for there in _GROUNDS.values()
     )
     lead = F.struct(
         "opponent_id",
         F.col("round").alias("since"),
-        F.lead("round", 1, MAX_ROUND + 1).over(pair).alias("until"),
+        F.lead("round", 1, MAX_ROUND + 1).over(in_order).alias("until"),
     )
-    meetings = meetings.withColumn("lead", F.when(home + away > 0, lead))
-    return meetings.drop("first_at_home", "first_away")
+    return meetings.withColumn("lead", F.when(at_home + away > 0, lead))
 
 
-def _add_up(meetings: DataFrame, keys: Sequence[str], types: Sequence[int]) -> DataFrame:
-    # Only ordinary league seasons use `leads`; for oversized ones the optimizer drops the list.
-    return meetings.groupBy(*keys).agg(
-        F.min("team_name").alias("team_name"),
-        F.collect_list("lead").alias("leads"),
-        *[F.expr(f"sum({name}) AS {name}") for name in _tally_names(types)],
-    )
-
-
-def _totals_by_round(meetings: DataFrame, scope: Sequence[str], types: Sequence[int]) -> DataFrame:
-    """Running tallies per team and round. A team's window holds at most one row per round."""
-    season_end = meetings.groupBy(*scope).agg(first_empty_round("round").alias("end"))
-    in_order = Window.partitionBy(*scope, "team_id").orderBy("round")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_season = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = _add_up(meetings, [*scope, "team_id", "round"], types).withColumns(
-        {
-            "team_name": F.min("team_name").over(whole_season),
-            "leads": F.flatten(F.collect_list("leads").over(whole_season)),
-            "next_round": F.lead("round").over(in_order),
-            **{name: F.sum(name).over(so_far) for name in _tally_names(types)},
-        }
-    )
+def _totals_by_round(tallied: DataFrame, team: Sequence[str]) -> DataFrame:
+    """Each team's running tallies, once for every round from its first match until ``end``."""
+    in_order = f"PARTITION BY {', '.join(team)} ORDER BY round"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    whole_season = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        running.join(season_end, list(scope))
-        .where("round < end")
-        .withColumn("round", F.expr("explode(sequence(round, least(next_round, end) - 1))"))
+        tallied.selectExpr(
+            *team,
+            "round",
+            f"least(lead(round) OVER ({in_order}), end) AS next_change",
+            f"min(team_name) OVER ({whole_season}) AS team_name",
+            f"collect_list(lead) OVER ({whole_season}) AS leads",
+            *[f"sum({name}) OVER ({so_far}) AS {name}" for name in _GROUND_TALLIES],
+        )
+        .where("round < next_change")
+        .withColumn("round", F.expr("explode(sequence(round, next_change - 1))"))
     )
 
 
-def _table_lines(totals: DataFrame, types: Sequence[int]) -> DataFrame:
+def _table_lines(totals: DataFrame, table: Sequence[str], types: Sequence[int]) -> DataFrame:
     """One line per standings type in which the team has a match, with the teams it is ahead of."""
-    per_type = ", ".join(f"{type_id}, {', '.join(_tally_names([type_id]))}" for type_id in types)
+
+    def line(type_id: int) -> str:
+        grounds = _GROUNDS_OF_TYPE[type_id]
+        figures = [" + ".join(f"{tally}_{ground}" for ground in grounds) for tally in _TALLIES]
+        return ", ".join([str(type_id), "led" if type_id == OVERALL else "slice(led, 1, 0)", *figures])
+
+    lines = f"stack({len(types)}, {', '.join(map(line, types))})"
+    led = f"filter(leads, lead -> {_LEAD_HOLDS}).opponent_id" if OVERALL in types else "array(0L)"
     return (
-        totals.selectExpr(
-            "*", f"stack({len(types)}, {per_type}) AS (standings_type_id, {', '.join(_TALLIES)})"
-        )
+        totals.withColumn("led", F.expr(led))
+        .selectExpr("*", f"{lines} AS (standings_type_id, ahead_of, {', '.join(_TALLIES)})")
         .selectExpr(
-            "*",
+            *table,
+            "team_id",
+            "team_name",
+            "ahead_of",
+            *_TALLIES,
             "w + d + l AS mp",
             "gf - ga AS gd",
             f"{POINTS_FOR_WIN} * w + d AS pts",
-            f"""CASE WHEN standings_type_id = {OVERALL}
-                THEN filter(leads, lead -> lead.since <= round AND round < lead.until).opponent_id
-                END AS ahead_of""",
         )
         .where("mp > 0")
-        .drop("leads", "next_round", "end", *_tally_names(types))
     )
 
 
@@ -230,24 +220,21 @@ def _rank_whole(lines: DataFrame, table: Sequence[str], head_to_head: bool) -> D
 
 
 def _rank_sliced(
-    lines: DataFrame, meetings: DataFrame, scope: Sequence[str], table: Sequence[str]
+    lines: DataFrame, leads: DataFrame, pair: list[str], table: Sequence[str]
 ) -> DataFrame:
-    placed = materialize(OrderedGroups.sliced(lines, table, _start_order()).numbered("place").rows)
+    placed = OrderedGroups.sliced(materialize(lines), table, _start_order()).numbered("place")
+    placed, place = materialize(placed.rows), [*table, "place"]
     overall = placed.where(F.col("standings_type_id") == OVERALL)
     above = overall.selectExpr(*table, "place + 1 AS place", "pts", "team_id AS opponent_id")
-    pair = [*scope, "team_id", "opponent_id"]
     rising = materialize(
-        overall.join(above, [*table, "place", "pts"])
-        .join(meetings.select(*pair, "lead"), pair)
-        .where("lead.since <= round AND round < lead.until")
-        .select(*table, "place")
+        overall.join(above, [*place, "pts"]).join(leads, pair).where(_LEAD_HOLDS).select(place)
     )
     below_rising = rising.withColumn("place", F.col("place") + 1)
-    moves = rising.join(below_rising, [*table, "place"], "left_anti").selectExpr(
+    moves = rising.join(below_rising, place, "left_anti").selectExpr(
         *table, "stack(2, place, -1, place - 1, 1) AS (place, move)"
     )
     return (
-        placed.join(moves, [*table, "place"], "left")
+        placed.join(moves, place, "left")
         .withColumn("team_position", F.expr("place + coalesce(move, 0)"))
         .drop("place", "move")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 Schema = Mapping[str, str]
 
@@ -12,6 +12,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
+def pick(schema: Schema, names: Iterable[str]) -> Schema:
+    """The part of a schema that declares the named columns."""
+    return {name: schema[name] for name in names}
+
+
 def quoted(name: str) -> str:
     """Quote a column name, so that a dot in it is not read as a struct field."""
     return "`" + name.replace("`", "``") + "`"
@@ -201,4 +206,4 @@ CURRENT_STANDINGS = {
     "team_id": "bigint",
     "team_name": "string",
 } | TABLE_FIGURES
-PULL_LOG = {"league_id": "bigint", "league_season": "int"} | PULLED_AT
+LEAGUE_SEASON = {"league_id": "bigint", "season": "int"}

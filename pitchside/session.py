@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 # Results do not depend on any of these settings.
 DEFAULT_SETTINGS = {
@@ -37,14 +37,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
-) -> list[Outcome]:
-    """Run ``action`` on every item at once, so that short Spark jobs share the cluster.
+def concurrently(spark: SparkSession, *actions: Callable[[], Outcome]) -> list[Outcome]:
+    """Run independent actions at once, so that their Spark jobs share the cluster.
 
-    The threads inherit the caller's job group and tags. All actions have ended by the time
-    the first failure is raised.
+    The threads inherit the caller's job group, tags and scratch workspace. All actions have
+    ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

@@ -13,50 +13,56 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def locate(spark: SparkSession, path: str):
-    """Hadoop's file system and path objects for a path or URI."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, target = locate(spark, path)
+    file_system, target = _locate(spark, path)
     return file_system.exists(target)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a folder rather than a file or nothing."""
-    file_system, target = locate(spark, path)
-    return file_system.isDirectory(target)
-
-
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a folder, without those that Spark's readers treat as hidden."""
-    file_system, target = locate(spark, folder)
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted entries of a folder, a file's own name, or nothing if the path is missing."""
+    file_system, target = _locate(spark, path)
     if not file_system.exists(target):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(target))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, which may be compressed; empty if there is none."""
-    file_system, target = locate(spark, path)
-    java = spark._jvm
-    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(target)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, target = _locate(spark, path)
     with closing(file_system.open(target)) as stored:
-        plain = codec.createInputStream(stored) if codec else stored
-        text = java.java.io.BufferedReader(java.java.io.InputStreamReader(plain, "UTF-8"))
-        return text.readLine() or ""
+        return bytes(stored.readAllBytes()).decode()
 
 
-def publish_line(spark: SparkSession, folder: str, name: str, line: str) -> None:
-    """Create a one-line file that appears whole or not at all; refuse to replace one."""
-    file_system, draft = locate(spark, join(folder, f"_{name}.{uuid.uuid4().hex}"))
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; refuse to replace one."""
+    file_system, draft = _locate(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
     with closing(file_system.create(draft, False)) as output:
-        output.write(bytearray(line.encode()))
-    _, target = locate(spark, join(folder, name))
+        output.write(bytearray(text.encode()))
+    _, target = _locate(spark, join(folder, name))
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{join(folder, name)} was written by someone else")
+        file_system.delete(draft, False)
+        raise FileExistsError(f"{join(folder, name)} was written by another run")
+
+
+class OwnFolder:
+    """A new, uniquely named folder. No other kind of folder is ever removed by this library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._made, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._made)
+
+
+def _locate(spark: SparkSession, path: str):
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from pitchside.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -27,23 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place for."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders made inside the block as soon as it ends."""
+    folder = files.OwnFolder(spark, shared_folder(spark), "workspace")
+    token = _workspace.set(folder.path)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        folder.remove()
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder; it is removed when the application ends."""
-    folder = new_folder(spark, "intermediate")
-    file_system, made = files.locate(spark, folder)
-    file_system.mkdirs(made)
-    file_system.deleteOnExit(made)
-    return folder
+    """A new shared folder that lasts until the enclosing `workspace` or the application ends."""
+    enclosing = _workspace.get()
+    if enclosing:
+        return files.join(enclosing, uuid.uuid4().hex)
+    folder = files.OwnFolder(spark, shared_folder(spark), "temporary")
+    folder.remove_at_exit()
+    return folder.path
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, cutting their lineage."""
     spark = rows.sparkSession
     folder = temporary_folder(spark)
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

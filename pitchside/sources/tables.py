@@ -22,11 +22,19 @@ SOURCE_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    path = files.join(data_dir, f"{name}.parquet")
-    return spark.read.schema(schemas.ddl(SOURCE_TABLES[name])).parquet(path)
+    return spark.read.schema(schemas.ddl(SOURCE_TABLES[name])).parquet(_path(data_dir, name))
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this source table."""
+    return files.exists(spark, _path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: schemas.Schema) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it vanish."""
     nulls = [f"CAST(NULL AS {kind}) AS {schemas.quoted(name)}" for name, kind in schema.items()]
     return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return files.join(data_dir, f"{name}.parquet")
