@@ -1,7 +1,7 @@
 """The few calculations that Spark's functions cannot express, on one bounded group at a time.
 
 Callers make sure that a group fits a task (see `pitchside.operators.skew`). The functions are
-sent to the executors by value, so these need numpy and pandas but not this library.
+sent to the executors by value, so these need numpy and pyarrow but not this library.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ import sys
 import unicodedata
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
-# Strength is 100 times a rating of Colley's method, whose equations are solved this closely.
-MEAN_STRENGTH, STRENGTH_PER_WIN, STRENGTH_TOLERANCE = 100.0, 50.0, 1e-9
+# Strength is a multiple of the rating of Colley's method, whose equations are solved this closely.
+MEAN_STRENGTH, STRENGTH_PER_WIN, STRENGTH_TOLERANCE = 100.0, 50.0, 1e-10
 GRAM_LENGTH = 3
 
 
-def linked_groups(links: pd.DataFrame) -> pd.DataFrame:
+def linked_groups(links: pa.Table) -> pa.Table:
     """For each team of one league season, the least id and the size of its connected group."""
-    teams, home, away = _number_teams(links)
+    teams, (home, away) = _number_teams(links)
     root = np.arange(len(teams))
     while (root[home] != root[away]).any():
         np.minimum.at(root, np.maximum(root[home], root[away]), np.minimum(root[home], root[away]))
@@ -32,37 +32,42 @@ def linked_groups(links: pd.DataFrame) -> pd.DataFrame:
     return _per_team(links, teams, group_id=teams[root], group_size=np.bincount(root)[root])
 
 
-def elo_ratings(games: pd.DataFrame) -> pd.DataFrame:
+def elo_ratings(games: pa.Table) -> pa.Table:
     """Play through the rounds of teams that only meet each other, from their start ratings."""
-    games = games.sort_values(["season", "round"])
-    teams, home, away = _number_teams(games)
+    games = games.sort_by([("season", "ascending"), ("round", "ascending")])
+    column = {name: games[name].to_numpy() for name in games.column_names}
+    teams, sides = _number_teams(games)
     rating = np.empty(len(teams))
-    rating[home], rating[away] = games["home_start"], games["away_start"]
-    home_score = (games["home_margin"].to_numpy() + 1) / 2
-    periods = games[["season", "round"]].to_numpy()
-    borders = np.flatnonzero((periods[1:] != periods[:-1]).any(axis=1)) + 1
+    rating[sides] = column["home_start"], column["away_start"]
+    home_score = (column["home_margin"] + 1) / 2
+    starts_period = np.r_[True, (np.diff(column["season"]) != 0) | (np.diff(column["round"]) != 0)]
+    starts = np.flatnonzero(starts_period).tolist()
 
-    sides = np.stack([home, away])
     before, after = np.empty(sides.shape), np.empty(sides.shape)
-    for period in map(slice, [0, *borders], [*borders, len(games)]):
-        home_rating, away_rating = before[:, period] = rating[sides[:, period]]
+    for period in map(slice, starts, [*starts[1:], len(games)]):
+        playing = sides[:, period]
+        home_rating, away_rating = before[:, period] = rating[playing]
         expected = 1 / (1 + 10 ** ((away_rating - home_rating) / ELO_SCALE))
         change = ELO_STEP * (home_score[period] - expected)
-        np.add.at(rating, home[period], change)
-        np.subtract.at(rating, away[period], change)
-        after[:, period] = rating[sides[:, period]]
+        np.add.at(rating, playing[0], change)
+        np.subtract.at(rating, playing[1], change)
+        after[:, period] = rating[playing]
 
-    rated = {name: np.tile(games[name], 2) for name in ("league_id", "season", "round")}
-    rated.update(team_id=teams[sides.ravel()], rating_before=before.ravel(), rating_after=after.ravel())
-    return pd.DataFrame(rated).drop_duplicates(["season", "round", "team_id"])
+    _, once = np.unique(starts_period.cumsum() * len(teams) + sides, return_index=True)
+    rated = {name: column[name][once % len(games)] for name in ("league_id", "season", "round")}
+    rated.update(team_id=teams[sides.flat[once]])
+    return pa.table({**rated, "rating_before": before.flat[once], "rating_after": after.flat[once]})
 
 
-def strengths(games: pd.DataFrame) -> pd.DataFrame:
+def strengths(games: pa.Table) -> pa.Table:
     """Solve the strength equations of teams that only meet each other, by conjugate gradients."""
-    teams, home, away = _number_teams(games)
-    team, opponent = np.concatenate([home, away]), np.concatenate([away, home])
-    margin = np.concatenate([games["home_margin"], -games["home_margin"]])
-    mp, wins, losses = (np.bincount(team, counts) for counts in (None, margin > 0, margin < 0))
+    teams, sides = _number_teams(games)
+    team, opponent = sides.ravel(), sides[::-1].ravel()
+    margin = np.outer([1, -1], games["home_margin"].to_numpy()).ravel()
+    mp, wins, losses = (
+        np.bincount(counted, minlength=len(teams))
+        for counted in (team, team[margin > 0], team[margin < 0])
+    )
 
     above_mean, residual = np.zeros(len(teams)), STRENGTH_PER_WIN * (wins - losses)
     direction, size = np.zeros(len(teams)), np.inf
@@ -73,14 +78,12 @@ def strengths(games: pd.DataFrame) -> pd.DataFrame:
         effect = (2 + mp) * direction - np.bincount(team, direction[opponent])
         step = size / (direction @ effect)
         above_mean, residual = above_mean + step * direction, residual - step * effect
-    return _per_team(
-        games, teams, mp=mp, w=wins.astype(int), l=losses.astype(int), above_mean=above_mean
-    )
+    return _per_team(games, teams, mp=mp, w=wins, l=losses, above_mean=above_mean)
 
 
-def name_grams(names: pd.Series) -> pd.Series:
+def name_grams(names: pa.Array) -> pa.Array:
     """Each name's sorted, distinct letter triples within words, without accents or case."""
-    return names.fillna("").map(_grams)
+    return pa.array([_grams(name or "") for name in names.to_pylist()], pa.list_(pa.string()))
 
 
 def _grams(name: str) -> list[str]:
@@ -90,12 +93,13 @@ def _grams(name: str) -> list[str]:
     return sorted({w[i : i + GRAM_LENGTH] for w in words for i in range(len(w) - GRAM_LENGTH + 1)})
 
 
-def _number_teams(games: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted team ids, and each game's home and away team as places in them."""
-    teams, places = np.unique(np.concatenate([games["home"], games["away"]]), return_inverse=True)
-    return teams, places[: len(games)], places[len(games) :]
+def _number_teams(games: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted team ids, and the games' home and away teams as two rows of places in them."""
+    both_sides = np.concatenate([games["home"].to_numpy(), games["away"].to_numpy()])
+    teams, places = np.unique(both_sides, return_inverse=True)
+    return teams, places.reshape(2, -1)
 
 
-def _per_team(games: pd.DataFrame, teams: np.ndarray, **figures: np.ndarray) -> pd.DataFrame:
-    season = {name: games[name].iloc[0] for name in ("league_id", "season")}
-    return pd.DataFrame({**season, "team_id": teams, **figures})
+def _per_team(games: pa.Table, teams: np.ndarray, **figures: np.ndarray) -> pa.Table:
+    season = {name: pa.repeat(games[name][0], len(teams)) for name in ("league_id", "season")}
+    return pa.table({**season, "team_id": teams, **figures})

@@ -15,6 +15,11 @@ _HOURS_MINUTES = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _KICKOFF = rf"{_DAY}T{_HOURS_MINUTES}:[0-5][0-9][+-]{_HOURS_MINUTES}"
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select a costly value as a generator, which Spark does not copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def matching(text: Column, pattern: str) -> Column:
     """The text itself if the whole of it matches the regular expression."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)

@@ -23,6 +23,7 @@ from pitchside.functions.scores import AWAY_WIN, DRAW, HOME_WIN
 PRIOR_MATCHES, TYPICAL_GOALS, TYPICAL_POINTS, TYPICAL_DRAWS = 10, 1.3, 1.4, 0.25
 # The ridge penalty, in training rows: it steadies a small league and fades on a large one.
 PENALTY_ROWS = 40.0
+TOLERANCE = 1e-4
 MIN_PROBABILITY = 1e-6
 
 _OPPOSITE = {"home": "away", "away": "home"}
@@ -126,7 +127,7 @@ class DrawForecast(Forecast):
         return played.select(_match_signals(), F.expr(self.targets["p_draw"]).alias("label"))
 
     def estimator(self, penalty: float) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=penalty)
+        return LogisticRegression(family="binomial", regParam=penalty, tol=TOLERANCE)
 
     def predict(self, model: Model, features: DataFrame) -> DataFrame:
         return _class_chances(model, features, {"p_draw": 1})
@@ -155,7 +156,7 @@ class OutcomeForecast(Forecast):
         return played.select(_match_signals(), F.col("match_result").alias("label"))
 
     def estimator(self, penalty: float) -> Estimator:
-        return LogisticRegression(family="multinomial", regParam=penalty)
+        return LogisticRegression(family="multinomial", regParam=penalty, tol=TOLERANCE)
 
     def predict(self, model: Model, features: DataFrame) -> DataFrame:
         return _class_chances(model, features, self._CLASSES)
@@ -181,7 +182,7 @@ class GoalsForecast(Forecast):
         return home.unionByName(away)
 
     def estimator(self, penalty: float) -> Estimator:
-        return GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-3)
+        return GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=TOLERANCE)
 
     def predict(self, model: Model, features: DataFrame) -> DataFrame:
         for side in _OPPOSITE:
@@ -190,7 +191,5 @@ class GoalsForecast(Forecast):
         return features
 
     def error(self) -> Column:
-        return F.expr("(pow(expected_home - goals_home, 2) + pow(expected_away - goals_away, 2)) / 2")
-
-
-FORECASTS = {kind.name: kind() for kind in (DrawForecast, OutcomeForecast, GoalsForecast)}
+        home, away = (F.col(expected) - F.col(goals) for expected, goals in self.targets.items())
+        return (home**2 + away**2) / 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.schemas import TEAM_SEASON
@@ -15,6 +15,8 @@ PROFILE_FIGURES = ("draws_pcts", "no_draw_max", "goals_mean", "goals_diff")
 DEFAULT_PROFILES = 5
 
 _SEED = 7
+# Fitting ends once no centre moves by more than this many standard deviations.
+_SETTLED = 0.02
 _SCALED = [f"scaled_{name}" for name in PROFILE_FIGURES]
 
 Centres = dict[int, list[float]]
@@ -28,12 +30,8 @@ def cluster_teams(performance: DataFrame, path: str, profiles: int = DEFAULT_PRO
     """
     teams = materialize(performance.select(*TEAM_SEASON, *PROFILE_FIGURES))
     scaling = _scaling(teams)
-    points = teams.withColumns(
-        {
-            scaled: (F.col(name) - scale["mean"]) / scale["deviation"] if scale["deviation"] else F.lit(0.0)
-            for scaled, (name, scale) in zip(_SCALED, scaling.items())
-        }
-    )
+    standardized = (_standardized(name, **scale) for name, scale in scaling.items())
+    points = teams.withColumns(dict(zip(_SCALED, standardized)))
     clustered, centres = _use_every_cluster(_k_means(points, profiles), profiles)
     with new_version(teams.sparkSession, path) as version:
         version.details.update(scaling=scaling, centres=centres)
@@ -57,12 +55,17 @@ def _scaling(teams: DataFrame) -> dict[str, dict[str, float]]:
     return teams.selectExpr(*moments).first().asDict(recursive=True)
 
 
+def _standardized(name: str, mean: float, deviation: float) -> Column:
+    return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+
+
 def _k_means(points: DataFrame, profiles: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*_SCALED)))
-    model = KMeans(k=profiles, seed=_SEED, tol=0.02, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The block solver fails on fewer distinct points than clusters.
+    k_means = KMeans(k=profiles, seed=_SEED, tol=_SETTLED, solver="row", predictionCol="cluster_id")
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _use_every_cluster(clustered: DataFrame, profiles: int) -> tuple[DataFrame, Centres]:
@@ -72,7 +75,7 @@ def _use_every_cluster(clustered: DataFrame, profiles: int) -> tuple[DataFrame,
         point = F.array(*_SCALED)
         mixed = clustered.groupBy("cluster_id").agg((F.min(point) < F.max(point)).alias("is_mixed"))
         movable = _with_distance(clustered, centres).join(mixed.where("is_mixed"), "cluster_id")
-        farthest = movable.agg(F.max(F.struct("distance", point.alias("point")))["point"]).first()[0]
+        farthest = movable.agg(F.max_by(point, F.struct("distance", point))).first()[0]
         if farthest is None:
             break
         moved = F.when(point == F.lit(farthest), unused).otherwise(F.col("cluster_id"))

@@ -48,14 +48,13 @@ def train(forecast: Forecast, features: DataFrame, first_held_out: int, path: st
     if not baseline["rows"]:
         raise ValueError(f"there is no played match before season {first_held_out} to learn from")
 
-    model = forecast.fit(training, baseline["rows"])
     constant = held_out.withColumns({name: F.lit(baseline[name]) for name in forecast.targets})
     with new_version(spark, path) as version:
-        (rows, model_error), (_, baseline_error), _ = concurrently(
-            spark,
-            lambda: _mean_error(forecast, forecast.predict(model, held_out)),
-            lambda: _mean_error(forecast, constant),
-            lambda: model.save(files.join(version.folder, _MODEL_FOLDER)),
+        folder = files.join(version.folder, _MODEL_FOLDER)
+        forecast.fit(training, baseline["rows"]).save(folder)
+        predicted = forecast.predict(forecast.model_type.load(folder), held_out)
+        (rows, model_error), (_, baseline_error) = concurrently(
+            spark, lambda: _mean_error(forecast, predicted), lambda: _mean_error(forecast, constant)
         )
         evaluation = Evaluation(
             forecast.name, forecast.error_name, baseline["rows"], rows, model_error, baseline_error
@@ -65,10 +64,10 @@ def train(forecast: Forecast, features: DataFrame, first_held_out: int, path: st
     return evaluation
 
 
-def predict(forecast: Forecast, features: DataFrame, path: str) -> DataFrame:
-    """Score fixtures, played or not, with the model saved at the path."""
-    model = _load(features.sparkSession, forecast, path)
-    return forecast.predict(model, features).selectExpr("fixture_id", *SEASON, *forecast.shown)
+def predict(forecast: Forecast, features: DataFrame, path: str, *also: str) -> DataFrame:
+    """Score fixtures with the model saved at the path; ``also`` names further columns to keep."""
+    scored = forecast.predict(_load(features.sparkSession, forecast, path), features)
+    return scored.selectExpr("fixture_id", *SEASON, *forecast.shown, *also)
 
 
 def saved_evaluation(spark: SparkSession, path: str) -> Evaluation:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.scores import POINTS_FOR_WIN
-from pitchside.operators.sides import team_sides
+from pitchside.operators.sides import SIDES, of_side, team_sides
 from pitchside.operators.skew import OrderedGroups
 from pitchside.schemas import SEASON, TEAM_SEASON
 
@@ -20,7 +20,6 @@ _SEASON_SO_FAR = {
     "gf": "scored",
     "ga": "conceded",
 }
-_SIDES = {"home": "is_home", "away": "NOT is_home"}
 
 
 def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFrame:
@@ -53,15 +52,11 @@ def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFram
         .withColumn("no_draw_series", F.expr("mp - last_draw"))
         .join(values, ["team_id", "season"], "left")
     )
-
-    def of_side(side: str, column: str, name: str) -> str:
-        return f"max(if({_SIDES[side]}, {column}, NULL)) AS {name}"
-
     columns = [
-        *[of_side(side, "team_id", f"team_{side}_id") for side in _SIDES],
-        *[of_side(side, name, f"{side}_{name}") for side in _SIDES for name in TEAM_FEATURES],
+        *[f"{of_side(side, 'team_id')} AS team_{side}_id" for side in SIDES],
+        *[f"{of_side(side, name)} AS {side}_{name}" for side in SIDES for name in TEAM_FEATURES],
         "max(match_result) AS match_result",
-        *[of_side(side, "scored", f"goals_{side}") for side in _SIDES],
+        *[f"{of_side(side, 'scored')} AS goals_{side}" for side in SIDES],
     ]
     per_fixture = kickoffs.groupBy("fixture_id", *SEASON, "round", "fixture_date")
     return per_fixture.agg(*map(F.expr, columns))

@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 from pitchside.functions import in_task
 from pitchside.operators import standings
 from pitchside.operators.cleaning import played
-from pitchside.operators.skew import OrderedGroups, by_group_size
+from pitchside.operators.skew import OrderedGroups, split_by_size
 from pitchside.schemas import SEASON, TEAM_SEASON
 from pitchside.sources.scratch import materialize
 
 GROUP = (*SEASON, "group_id")
 
+_LINK = (*SEASON, "home", "away")
 _TEAM_GROUPS = "league_id bigint, season int, team_id bigint, group_id bigint, group_size bigint"
 
 
 def league_groups(fixtures: DataFrame) -> DataFrame:
     """Each scheduled team's group, and its position there once it has played a match."""
     links = fixtures.selectExpr(
-        "league_id", "league_season AS season", "teams_home_id AS home", "teams_away_id AS away"
+        "fixture_id",
+        "league_id",
+        "league_season AS season",
+        "teams_home_id AS home",
+        "teams_away_id AS away",
     )
     positions = standings.league_table(played(fixtures)).select(*TEAM_SEASON, "team_position")
     teams = team_groups(links).join(positions, list(TEAM_SEASON), "left")
@@ -43,10 +48,8 @@ def league_groups(fixtures: DataFrame) -> DataFrame:
 
 def team_groups(links: DataFrame, level: int = 0) -> DataFrame:
     """Each team's ``group_id``, the least id in its group, from ``home`` and ``away`` ids."""
-    return by_group_size(
-        links.select(*SEASON, "home", "away"),
-        SEASON,
-        lambda small: small.groupBy(*SEASON).applyInPandas(in_task.linked_groups, _TEAM_GROUPS),
+    return split_by_size(links, SEASON).apply(
+        lambda small: small.groupBy(*SEASON).applyInArrow(in_task.linked_groups, _TEAM_GROUPS),
         partial(_groups_by_contraction, level=level),
     )
 
@@ -69,7 +72,7 @@ def _groups_by_contraction(links: DataFrame, level: int) -> DataFrame:
     for side in ("home", "away"):
         of_side = leaders.withColumnRenamed("team_id", side)
         links = links.join(of_side, [*SEASON, side]).drop(side).withColumnRenamed("leader", side)
-    between_leaders = materialize(links.where("home <> away").distinct())
+    between_leaders = materialize(links.where("home <> away").select(*_LINK).distinct())
     merged = team_groups(between_leaders, level + 1).selectExpr(*GROUP, "team_id AS leader")
 
     labelled = materialize(

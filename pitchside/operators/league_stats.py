@@ -117,7 +117,7 @@ def halftime_to_fulltime(raw: DataFrame) -> DataFrame:
 
 
 def draw_rate_by_streak(matches: DataFrame) -> DataFrame:
-    """The share of draws by how long a team had gone without one, and its lift over the league's."""
+    """The share of draws by how long a team had gone without one, and its lift in the league."""
     per_length = (
         streaks.pre_match_streaks(matches)
         .groupBy("league_id", "no_draw_series")

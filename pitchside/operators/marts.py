@@ -11,7 +11,10 @@ from pitchside.functions.rounding import share_half_up
 from pitchside.functions.scores import result_counts, result_name, score_text
 from pitchside.operators import selection, standings
 from pitchside.operators.pulls import UNKNOWN_COUNTRY
+from pitchside.operators.sides import SIDES, of_side
+from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import SEASON
+from pitchside.sources.scratch import materialize
 
 NO_SCORE = ":"
 MATCH_LIST_COLUMNS = (
@@ -26,7 +29,6 @@ MATCH_LIST_COLUMNS = (
 )
 
 _ROUND = [*SEASON, "round"]
-_SIDES = ("home", "away")
 # The schedule's columns under the names that the warehouse gives them.
 _WAREHOUSE_NAMES = {
     "fixture_date": "fixture_date_utc",
@@ -102,11 +104,8 @@ def current_standings_of_matches(matches: DataFrame, teams: DataFrame) -> DataFr
         .groupBy(*SEASON)
         .agg(F.max("round").alias("round"), standings.first_empty_round("round").alias("end"))
     )
-    current = (
-        per_season.groupBy("league_id")
-        .agg(F.max("season").alias("season"), *[F.max_by(c, "season").alias(c) for c in ("round", "end")])
-        .where("round < end")
-    )
+    latest = [F.max_by(name, "season").alias(name) for name in ("season", "round", "end")]
+    current = materialize(per_season.groupBy("league_id").agg(*latest).where("round < end"))
     in_current_season = matches.join(
         current.withColumnRenamed("season", "league_season"),
         list(schemas.PROVIDER_SEASON),
@@ -123,7 +122,8 @@ def current_standings_of_matches(matches: DataFrame, teams: DataFrame) -> DataFr
 
 def league_standings(current: DataFrame, league_id: int, kind: str = "overall") -> DataFrame:
     """One league's current overall, home or away table, in position order."""
-    type_id = standings.STANDINGS_TYPES[selection.one_of("kind", kind, [*standings.STANDINGS_TYPES])]
+    types = standings.STANDINGS_TYPES
+    type_id = types[selection.one_of("kind", kind, list(types))]
     return (
         current.where((F.col("league_id") == league_id) & (F.col("standings_type_id") == type_id))
         .select("team_position", "team_name", *schemas.TABLE_FIGURES)
@@ -138,7 +138,7 @@ def match_results_view(facts: DataFrame, fixture_dates: DataFrame, teams: DataFr
 
 def last_results(dated_facts: DataFrame, teams: DataFrame) -> DataFrame:
     """The matches of each league's current round, from facts that have ``fixture_date_utc``."""
-    latest = dated_facts.join(current_rounds(dated_facts), _ROUND, "left_semi")
+    latest = dated_facts.join(broadcast_if_small(current_rounds(dated_facts)), _ROUND, "left_semi")
     return _match_list(_with_names(latest, teams, "inner"))
 
 
@@ -151,38 +151,29 @@ def next_fixtures(fixtures: DataFrame, teams: DataFrame, seasons: DataFrame) ->
     upcoming = round_status(schedule.where("match_result IS NOT NULL"), seasons).selectExpr(
         "league_id", "current_season AS season", "next_round AS round"
     )
-    return _match_list(_with_names(schedule.join(upcoming, _ROUND, "left_semi"), teams, "left"))
+    in_next_round = schedule.join(broadcast_if_small(upcoming), _ROUND, "left_semi")
+    return _match_list(_with_names(in_next_round, teams, "left"))
 
 
 def performance_view(facts: DataFrame, fact_standings: DataFrame) -> DataFrame:
     """Every match with its streaks and both teams' overall standing after its round."""
+    figures = {"table_pos": "team_position", "draws": "d", "goals_diff": "gd", "pts": "pts"}
     overall = fact_standings.where(F.col("standings_type_id") == standings.OVERALL).select(
-        *_ROUND,
-        "team_id",
-        F.struct(
-            F.col("team_position").alias("table_pos"),
-            F.col("d").alias("draws"),
-            F.col("gd").alias("goals_diff"),
-            "pts",
-            "mp",
-        ).alias("standing"),
+        *_ROUND, "team_id", *figures.values(), share_half_up("d", "mp").alias("draw_share")
     )
-    bridged = facts
-    for side in _SIDES:
-        of_side = overall.withColumnsRenamed({"team_id": f"team_{side}_id", "standing": side})
-        bridged = bridged.join(of_side, [*_ROUND, f"team_{side}_id"], "left")
-    left_out = ("fixture_id", "league_id", "halftime_goals_total", "fulltime_goals_total")
-    return bridged.select(
-        "league_id",
-        "fixture_id",
-        *[name for name in schemas.FACT_RESULTS if name not in left_out],
-        *[
-            F.col(f"{side}.{figure}").alias(f"team_{side}_{figure}")
-            for side in _SIDES
-            for figure in ("table_pos", "draws", "goals_diff", "pts")
-        ],
-        F.expr("abs(home.table_pos - away.table_pos) AS table_pos_diff"),
-        *[share_half_up(f"{s}.draws", f"{s}.mp").alias(f"draw_{s}_pcts") for s in _SIDES],
+    left_out = ("league_id", "halftime_goals_total", "fulltime_goals_total")
+    match = ["league_id", *[name for name in schemas.FACT_RESULTS if name not in left_out]]
+    both_teams = "stack(2, true, team_home_id, false, team_away_id) AS (is_home, team_id)"
+    columns = [
+        *[f"{of_side(s, c)} AS team_{s}_{name}" for s in SIDES for name, c in figures.items()],
+        f"abs({' - '.join(of_side(s, 'team_position') for s in SIDES)}) AS table_pos_diff",
+        *[f"{of_side(s, 'draw_share')} AS draw_{s}_pcts" for s in SIDES],
+    ]
+    return (
+        facts.selectExpr(*match, both_teams)
+        .join(overall, [*_ROUND, "team_id"], "left")
+        .groupBy(match)
+        .agg(*map(F.expr, columns))
     )
 
 
@@ -221,23 +212,28 @@ def dashboard_rollup(facts: DataFrame, leagues: DataFrame) -> DataFrame:
                 ELSE 'season' END AS grain"""
     )
     totals = ("matches", "home_wins", "draws", "away_wins", "goals")
+    # Spark rolls no rows up into no rows, but the overall line should always be there.
+    nothing = facts.sparkSession.range(1, numPartitions=1).selectExpr(
+        *[f"0L AS {t}" for t in totals]
+    )
     return (
         per_team.join(leagues.select("league_id", "league_country"), "league_id", "left")
         .withColumn("country", F.coalesce("league_country", F.lit(UNKNOWN_COUNTRY)))
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("country", *SEASON)
         .agg(
             grain,
             *[F.sum(name).alias(name) for name in totals],
             F.count_distinct("team_id").alias("team_count"),
         )
-        .selectExpr(
-            "grain", "country", *SEASON, *totals, "team_count", "draws / matches AS draw_share"
-        )
+        .where("matches > 0 OR grain = 'all'")
+        .select("grain", "country", *SEASON, *totals, "team_count")
+        .withColumn("draw_share", F.try_divide("draws", "matches"))
     )
 
 
 def _with_names(fixtures: DataFrame, teams: DataFrame, how: str) -> DataFrame:
-    for side in _SIDES:
+    for side in SIDES:
         names = teams.selectExpr(f"team_id AS team_{side}_id", f"team_name AS team_{side}_name")
         fixtures = fixtures.join(names, f"team_{side}_id", how)
     return fixtures

@@ -41,7 +41,7 @@ def match_club_names(
     names = clubs.selectExpr("league_id", "club_id", "club_name AS name").unionByName(
         team_names.selectExpr("league_id", "team_id", "team_name AS name"), allowMissingColumns=True
     )
-    grams = F.pandas_udf(in_task.name_grams, "array<string>")
+    grams = F.arrow_udf(in_task.name_grams, "array<string>")
     spelled = materialize(names.withColumn("grams", grams("name")).drop("name"))
     spellings = (
         spelled.where("size(grams) > 0").groupBy(_SPELLING).agg(F.min("team_id").alias("team_id"))
@@ -96,7 +96,11 @@ class _TeamIndex:
 
     def __init__(self, team_grams: DataFrame) -> None:
         members = team_grams.selectExpr(
-            *_GRAM, "size(grams) AS team_size", "rest AS team_rest", "grams AS team_grams", "team_id"
+            *_GRAM,
+            "size(grams) AS team_size",
+            "rest AS team_rest",
+            "grams AS team_grams",
+            "team_id",
         )
         parts = F.ceil(F.count("*") / BLOCK_PART_SIZE).alias("parts")
         self._blocks = members.groupBy(_BLOCK).agg(parts)

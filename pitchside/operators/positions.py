@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.scores import AWAY_WIN, DRAW, HOME_WIN, count_results
 from pitchside.operators import selection, standings
-from pitchside.operators.sides import team_sides
+from pitchside.operators.sides import SIDES, of_side, team_sides
 from pitchside.operators.skew import OrderedGroups, rank_descending
 from pitchside.schemas import SEASON, TEAM_SEASON
 
@@ -44,16 +44,12 @@ def draw_rate_by_table_gap(matches: DataFrame) -> DataFrame:
     going_in = standings.standings_by_round(matches).selectExpr(
         *TEAM_SEASON, "round + 1 AS round", "team_position"
     )
+    home, away = (F.expr(of_side(side, "team_position")) for side in SIDES)
     per_match = (
         team_sides(matches)
         .join(going_in, [*TEAM_SEASON, "round"])
         .groupBy("league_id", "fixture_id", "match_result")
-        .agg(
-            F.expr(
-                """max(if(is_home, team_position, NULL)) - max(if(is_home, NULL, team_position))
-                   AS home_behind_by"""
-            )
-        )
+        .agg((home - away).alias("home_behind_by"))
         .where("home_behind_by IS NOT NULL")
     )
     favourite = f"if(home_behind_by < 0, {HOME_WIN}, {AWAY_WIN})"

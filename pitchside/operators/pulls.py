@@ -9,6 +9,7 @@ from pitchside import schemas
 from pitchside.functions.calendar import week_start
 from pitchside.functions.scores import score_text
 from pitchside.operators import cleaning, merging, standings
+from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import PROVIDER_PULL, PROVIDER_SEASON, STANDINGS_KEY
 
 # 2**14 registers give distinct counts with a standard error below 1 percent.
@@ -23,13 +24,14 @@ def newest_pulls(pulls: DataFrame) -> DataFrame:
 
 def rows_of_newest_pulls(pulls: DataFrame) -> DataFrame:
     """Of each league season, only the rows of its newest pull."""
-    return pulls.join(newest_pulls(pulls), list(PROVIDER_PULL), "left_semi")
+    return pulls.join(broadcast_if_small(newest_pulls(pulls)), list(PROVIDER_PULL), "left_semi")
 
 
 def split_off_last_week(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the earlier pulls, and of those within six days of the newest of all."""
     newest = pulls.agg(F.max("pulled_at").cast("string")).first()[0]
-    is_recent = F.col("pulled_at") >= F.lit(newest).cast("timestamp_ntz") - F.expr("INTERVAL 6 DAYS")
+    week_begins = F.lit(newest).cast("timestamp_ntz") - F.expr("INTERVAL 6 DAYS")
+    is_recent = F.col("pulled_at") >= week_begins
     return pulls.where(~is_recent), pulls.where(is_recent)
 
 
@@ -105,7 +107,7 @@ def pull_changes(pulls: DataFrame) -> DataFrame:
     )
     states = (
         pulls.withColumn("score", score_text("goals_home", "goals_away"))
-        .join(sequence, list(PROVIDER_PULL))
+        .join(broadcast_if_small(sequence), list(PROVIDER_PULL))
         .selectExpr(
             "league_id",
             "league_season AS season",

@@ -24,7 +24,7 @@ from pitchside.functions.in_task import (
     STRENGTH_TOLERANCE,
 )
 from pitchside.operators.groups import GROUP, with_group_ids
-from pitchside.operators.skew import by_group_size
+from pitchside.operators.skew import split_by_size
 from pitchside.schemas import LEAGUE_SEASON, SEASON, TEAM, TEAM_SEASON, ddl
 from pitchside.sources.scratch import materialize
 from pitchside.sources.tables import empty_table
@@ -50,7 +50,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         started = games.withColumns(dict.fromkeys(("home_start", "away_start"), F.lit(ELO_START)))
         return _elo_in_tasks(started, ["league_id"])
 
-    return by_group_size(_games(matches), ["league_id"], whole_leagues, _elo_season_by_season)
+    return split_by_size(_games(matches), ["league_id"]).apply(whole_leagues, _elo_season_by_season)
 
 
 def opponent_adjusted_strength(matches: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def opponent_adjusted_strength(matches: DataFrame) -> DataFrame:
 
     def connected_groups(games: DataFrame) -> DataFrame:
         in_tasks = partial(_strengths_in_tasks, group=GROUP)
-        return by_group_size(with_group_ids(games), GROUP, in_tasks, _strengths_by_joins)
+        return split_by_size(with_group_ids(games), GROUP).apply(in_tasks, _strengths_by_joins)
 
     whole_seasons = partial(_strengths_in_tasks, group=SEASON)
-    solved = by_group_size(_games(matches).drop("round"), SEASON, whole_seasons, connected_groups)
+    solved = split_by_size(_games(matches), SEASON).apply(whole_seasons, connected_groups)
     opponents_above_mean = F.expr(f"(2 + mp) * above_mean - {STRENGTH_PER_WIN}D * (w - l)")
     return solved.withColumns(
         {
@@ -76,6 +76,7 @@ def opponent_adjusted_strength(matches: DataFrame) -> DataFrame:
 
 def _games(matches: DataFrame) -> DataFrame:
     return matches.selectExpr(
+        "fixture_id",
         "league_id",
         "league_season AS season",
         "league_round AS round",
@@ -96,7 +97,7 @@ def _ascending(games: DataFrame, period: str) -> list[int]:
 
 
 def _elo_in_tasks(games: DataFrame, group: Sequence[str]) -> DataFrame:
-    return games.groupBy(*group).applyInPandas(in_task.elo_ratings, ddl(_ELO_RATINGS))
+    return games.groupBy(*group).applyInArrow(in_task.elo_ratings, ddl(_ELO_RATINGS))
 
 
 def _elo_season_by_season(games: DataFrame) -> DataFrame:
@@ -110,11 +111,15 @@ def _elo_season_by_season(games: DataFrame) -> DataFrame:
             latest = materialize(per_team.select(*TEAM, "newest.*"))
         started = games.where(F.col("season") == season)
         for side in ("home", "away"):
-            carried = latest.selectExpr("league_id", f"team_id AS {side}", f"rating_after AS {side}_start")
+            carried = latest.selectExpr(
+                "league_id", f"team_id AS {side}", f"rating_after AS {side}_start"
+            )
             started = started.join(carried, ["league_id", side], "left")
         started = started.fillna(ELO_START, ["home_start", "away_start"])
         in_tasks = partial(_elo_in_tasks, group=GROUP)
-        rated.append(materialize(by_group_size(started, GROUP, in_tasks, _elo_round_by_round)))
+        rated.append(
+            materialize(split_by_size(started, GROUP).apply(in_tasks, _elo_round_by_round))
+        )
     return reduce(DataFrame.unionByName, rated)
 
 
@@ -140,7 +145,7 @@ def _elo_round_by_round(games: DataFrame) -> DataFrame:
 
 
 def _strengths_in_tasks(games: DataFrame, group: Sequence[str]) -> DataFrame:
-    return games.groupBy(*group).applyInPandas(in_task.strengths, ddl(_STRENGTHS))
+    return games.groupBy(*group).applyInArrow(in_task.strengths, ddl(_STRENGTHS))
 
 
 def _strengths_by_joins(games: DataFrame) -> DataFrame:
@@ -178,5 +183,8 @@ def _strengths_by_joins(games: DataFrame) -> DataFrame:
         )
         step = size / teams.agg(F.sum(direction * effect)).first()[0]
         teams = teams.withColumns(
-            {"above_mean": F.col("above_mean") + step * direction, "residual": residual - step * effect}
+            {
+                "above_mean": F.col("above_mean") + step * direction,
+                "residual": residual - step * effect,
+            }
         )

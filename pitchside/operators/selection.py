@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.sides import team_sides
+from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import TEAM
 
 ALL = "all"
@@ -92,7 +93,7 @@ def in_scope(raw: DataFrame, leagues: Leagues = ALL, seasons: Seasons = ALL) ->
 def league_spans(matches: DataFrame) -> DataFrame:
     """For each league, whether it has matches in ``several_seasons``."""
     several = F.min("league_season") < F.max("league_season")
-    return matches.groupBy("league_id").agg(several.alias("several_seasons"))
+    return broadcast_if_small(matches.groupBy("league_id").agg(several.alias("several_seasons")))
 
 
 def select_matches(matches: DataFrame, seasons: Seasons = ALL, teams: Teams = ALL) -> DataFrame:

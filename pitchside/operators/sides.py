@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 KICKOFF_ORDER = ("fixture_date", "fixture_id")
-
-_BOTH_SIDES = """
-    stack(
-        2,
-        teams_home_id, teams_home_name, teams_away_id, true, goals_home, goals_away,
-        teams_away_id, teams_away_name, teams_home_id, false, goals_away, goals_home
-    ) AS (team_id, team_name, opponent_id, is_home, gf, ga)
-"""
+# Each side, and the SQL condition that picks its rows from `team_sides`.
+SIDES = {"home": "is_home", "away": "NOT is_home"}
 
 
 def team_sides(fixtures: DataFrame, *also: str) -> DataFrame:
     """Two rows per fixture, with goals for and against; ``also`` names further columns to keep."""
-    return fixtures.selectExpr(
+    # Only the flag is exploded, so that columns which a caller does not use are never read.
+    return fixtures.selectExpr("*", "explode(array(true, false)) AS is_home").selectExpr(
         "league_id",
         "league_season AS season",
         "league_round AS round",
         "fixture_id",
         "fixture_date",
-        _BOTH_SIDES,
+        "if(is_home, teams_home_id, teams_away_id) AS team_id",
+        "if(is_home, teams_home_name, teams_away_name) AS team_name",
+        "if(is_home, teams_away_id, teams_home_id) AS opponent_id",
+        "is_home",
+        "if(is_home, goals_home, goals_away) AS gf",
+        "if(is_home, goals_away, goals_home) AS ga",
         "match_result",
         *also,
     )
+
+
+def of_side(side: str, value: str) -> str:
+    """SQL aggregate over a fixture's two rows: the value of its ``home`` or its ``away`` side."""
+    return f"max(if({SIDES[side]}, {value}, NULL))"

@@ -10,18 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchside.sources.scratch import materialize
+from pitchside.sources.sizing import input_bytes
 
 MAX_GROUP_ROWS_SETTING = "spark.pitchside.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # Input of at most this many bytes per allowed row is less than one task's worth as a whole
-# (by default, half of one of Spark's input splits), so its groups need no counting.
-_BYTES_PER_ROW = 64
+# (by default, an eighth of one of Spark's input splits), so its groups need no counting.
+_BYTES_PER_ROW = 16
+# Enough to estimate the size of a group near the limit to about 3 percent.
+_SAMPLED_ROWS_AT_LIMIT = 2000
+# A shuffle by group is balanced if each core gets at least this many of the largest.
+_GROUPS_PER_CORE = 3
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -29,31 +35,50 @@ _UNSLICED = -1
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of groups that fit one task from those of oversized groups, if any.
+class Split(NamedTuple):
+    """Rows parted by the size of their group. Every row is in one of the two parts."""
 
-    The groups of a large input are counted here. If some are oversized the rows are written
-    down, so pass only the columns that are needed. The group columns must not be null.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    group = list(group)
+    ordinary: DataFrame
+    oversized: DataFrame | None
+    #: Whether the ordinary groups are known to be so many that shuffling by group is balanced.
+    is_even: bool
 
-    def oversized_groups(counted: DataFrame) -> DataFrame:
-        return counted.groupBy(group).count().where(F.col("count") > limit).select(group)
+    def apply(self, ordinary: Transform, oversized: Transform) -> DataFrame:
+        """Transform each part in its own way and put the results together."""
+        result = ordinary(self.ordinary)
+        return result if self.oversized is None else result.unionByName(oversized(self.oversized))
 
-    if _input_bytes(rows) <= limit * _BYTES_PER_ROW or oversized_groups(rows).isEmpty():
-        return rows, None
-    rows = materialize(rows)
-    oversized = materialize(oversized_groups(rows))
-    return rows.join(oversized, group, "left_anti"), rows.join(oversized, group, "left_semi")
 
+def split_by_size(rows: DataFrame, group: Sequence[str]) -> Split:
+    """Part the rows of groups that fit one task from those of oversized groups, if any.
 
-def by_group_size(
-    rows: DataFrame, group: Sequence[str], ordinary: Transform, oversized: Transform
-) -> DataFrame:
-    """Apply ``ordinary`` to the groups that fit one task and ``oversized`` to the others."""
-    small, large = split_by_size(rows, group)
-    return ordinary(small) if large is None else ordinary(small).unionByName(oversized(large))
+    The rows may be written down on the way, so pass only the columns that are needed. The
+    group columns must not be null.
+    """
+    limit, group = _max_group_rows(rows), list(group)
+    if _is_small(rows):
+        return Split(rows, None, is_even=False)
+    can_sample = "fixture_id" in rows.columns
+    rows = rows if can_sample else materialize(rows)
+    fits = F.col("size") <= limit
+    ordinary_size = F.when(fits, F.col("size")).otherwise(0)
+    oversized_groups, largest, total = (
+        _group_sizes(rows, group, limit)
+        .agg(F.count_if(~fits), F.max(ordinary_size), F.sum(ordinary_size))
+        .first()
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_even = bool(total) and largest * _GROUPS_PER_CORE * cores <= total
+    if not oversized_groups:
+        return Split(rows, None, is_even)
+    rows = materialize(rows) if can_sample else rows
+    keys = materialize(_group_sizes(rows, group, limit).where(~fits).select(group))
+    return Split(rows.join(keys, group, "left_anti"), rows.join(keys, group, "left_semi"), is_even)
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Broadcast per-group totals if all their input is small; else Spark sizes them as it runs."""
+    return F.broadcast(summary) if _is_small(summary) else summary
 
 
 @dataclass(frozen=True)
@@ -70,7 +95,7 @@ class OrderedGroups:
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
     ) -> OrderedGroups:
         """Slice the oversized groups and leave the others whole."""
-        small, large = split_by_size(rows, group)
+        small, large, _ = split_by_size(rows, group)
         if large is None:
             return cls(small, group, order, False)
         sliced = cls.sliced(large, group, order)
@@ -151,7 +176,7 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str
         ranks = ahead.rows.select(*group, value, (F.col("ahead") + 1).alias(name))
         return oversized.join(ranks, [*group, value])
 
-    return by_group_size(rows, group, whole, sliced)
+    return split_by_size(rows, group).apply(whole, sliced)
 
 
 def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -159,7 +184,22 @@ def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowS
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are read from; huge where Spark does not know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _max_group_rows(rows) * _BYTES_PER_ROW
+
+
+def _group_sizes(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
+    """Each group's ``size``, estimated where rows are fixtures. It only ever picks the plan.
+
+    Unlike `DataFrame.sample`, a draw by hash of the fixture id is pushed down to the scan, so
+    the estimate spares the parsing and shuffling that the rows otherwise take.
+    """
+    share = 1.0
+    if "fixture_id" in rows.columns:
+        share = min(share, _SAMPLED_ROWS_AT_LIMIT / limit)
+        rows = rows.where(F.xxhash64("fixture_id") / 2.0**64 + 0.5 <= share)
+    return rows.groupBy(group).agg((F.count("*") / share).alias("size"))

@@ -4,10 +4,11 @@ Teams start in order of points, goal difference, name and id. In the overall tab
 then *rises* if the team directly above has the same points and won fewer of their direct
 matches. A rising team changes places with that team, unless that one rises too.
 
-The work is shuffled by team first and by single table second, never by league. In a league
-season of ordinary size, each line carries the teams it is ahead of, and windows do the rest.
-An oversized one is added up before it is shuffled, ranked in slices, and its neighbours meet
-their direct matches in a join.
+Where league seasons are many and small, one shuffle by league season serves every step. Where
+one of them stands out, the work is shuffled by team first and by single table second. Either
+way each line carries the teams it is ahead of, and windows do the rest. A league season too
+large even for that is added up before it is shuffled and ranked in slices, and its neighbours
+meet their direct matches in a join.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pitchside import schemas
 from pitchside.functions.parsing import MAX_ROUND
 from pitchside.functions.scores import POINTS_FOR_WIN
 from pitchside.operators import selection
-from pitchside.operators.sides import team_sides
-from pitchside.operators.skew import OrderedGroups, by_group_size
+from pitchside.operators.sides import SIDES, team_sides
+from pitchside.operators.skew import OrderedGroups, broadcast_if_small, split_by_size
 from pitchside.schemas import PULL, SEASON, TABLE_FIGURES
 from pitchside.sources.scratch import materialize
 
@@ -31,16 +32,18 @@ OVERALL, HOME, AWAY = 1, 2, 3
 STANDINGS_TYPES = {"overall": OVERALL, "home": HOME, "away": AWAY}
 ALL_TYPES = (OVERALL, HOME, AWAY)
 
-_GROUNDS = {"home": "is_home", "away": "NOT is_home"}
 _GROUNDS_OF_TYPE = {OVERALL: ("home", "away"), HOME: ("home",), AWAY: ("away",)}
 _TALLIES = {"w": "int(gf > ga)", "d": "int(gf = ga)", "l": "int(gf < ga)", "gf": "gf", "ga": "ga"}
 _GROUND_TALLIES = {
     f"{tally}_{ground}": f"if({played_there}, {value}, 0)"
-    for ground, played_there in _GROUNDS.items()
+    for ground, played_there in SIDES.items()
     for tally, value in _TALLIES.items()
 }
 _MEETING = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
 _LEAD_HOLDS = "lead.since <= round AND round < lead.until"
+_NOBODY = "CAST(NULL AS array<bigint>)"
+# The rounds that were played are gathered as the bits of two 64-bit words.
+_ROUNDS_PER_WORD = MAX_ROUND // 2 + 1
 
 
 def league_table(matches: DataFrame, seasons: selection.Seasons = selection.ALL) -> DataFrame:
@@ -68,8 +71,7 @@ def home_away_standings_by_round(matches: DataFrame, spot: str | None = None) ->
 
 def season_tables(matches: DataFrame, types: Sequence[int] = ALL_TYPES) -> DataFrame:
     """One table per league season and standings type, over all of the season's matches."""
-    as_one_round = team_sides(matches).withColumns({"round": F.lit(1), "end": F.lit(2)})
-    return _tables(as_one_round, SEASON, types).selectExpr(
+    return _tables(team_sides(matches), SEASON, types, by_round=False).selectExpr(
         *SEASON, "standings_type_id", "team_id", "team_name", "team_position", *TABLE_FIGURES
     )
 
@@ -83,16 +85,21 @@ def round_tables(
     before its first round without a match, and a resting team keeps its figures.
     """
     pull = ["pulled_at"] if per_pull else []
-    scope = list(PULL if per_pull else SEASON)
-    sides = team_sides(matches, *pull)
-    ends = sides.groupBy(scope).agg(first_empty_round("round").alias("end"))
-    return _tables(sides.join(ends, scope), scope, types).selectExpr(*schemas.FACT_STANDINGS, *pull)
+    tables = _tables(team_sides(matches, *pull), PULL if per_pull else SEASON, types, by_round=True)
+    return tables.selectExpr(*schemas.FACT_STANDINGS, *pull)
 
 
-def first_empty_round(round_number: Column | str) -> Column:
-    """Aggregate: the least round number, from 1 up, that no row has."""
-    every_round = F.sequence(F.lit(1), F.lit(MAX_ROUND + 1))
-    return F.array_min(F.array_except(every_round, F.collect_set(round_number)))
+def first_empty_round(round_number: str, over: Sequence[str] = ()) -> Column:
+    """The least round, from 1 up, that no row has: an aggregate, or a window ``over`` keys."""
+    window = f"OVER (PARTITION BY {', '.join(over)})" if over else ""
+
+    def unbroken_rounds_from(first: int) -> str:
+        bit = f"{round_number} - {first}"
+        seen = f"bit_or(if({bit} >= 0 AND {bit} < {_ROUNDS_PER_WORD}, 1L << {bit}, 0L)) {window}"
+        return f"bit_count({seen} & ~({seen} + 1))"
+
+    early, late = unbroken_rounds_from(1), unbroken_rounds_from(1 + _ROUNDS_PER_WORD)
+    return F.expr(f"1 + {early} + if({early} = {_ROUNDS_PER_WORD}, {late}, 0)")
 
 
 def _spot_types(spot: str | None) -> list[int]:
@@ -107,16 +114,30 @@ def _with_spot(tables: DataFrame) -> DataFrame:
     return named.withColumnRenamed("standings_type_id", "spot")
 
 
-def _tables(sides: DataFrame, scope: Sequence[str], types: Sequence[int]) -> DataFrame:
-    """The tables of every round before ``end``, each league season by the way that fits its size."""
+def _tables(
+    sides: DataFrame, scope: Sequence[str], types: Sequence[int], by_round: bool
+) -> DataFrame:
+    """Ranked table lines; unless ``by_round``, a whole season counts as a single round."""
     team = [*scope, "team_id"]
     pair = [*team, "opponent_id"]
     table = [*scope, "standings_type_id", "round"]
-    tallies = [f"{value} AS {name}" for name, value in _GROUND_TALLIES.items()]
+    seasons = split_by_size(sides if by_round else sides.withColumn("round", F.lit(1)), scope)
+
+    def with_end(rows: DataFrame, in_place: bool = False) -> DataFrame:
+        if not by_round:
+            return rows.withColumn("end", F.lit(2))
+        if in_place:
+            return rows.withColumn("end", first_empty_round("round", over=scope))
+        ends = rows.groupBy(*scope).agg(first_empty_round("round").alias("end"))
+        return rows.join(broadcast_if_small(ends), list(scope))
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        # One shuffle by team serves every step up to the ranking.
-        tallied = rows.repartition(*team).selectExpr("*", f"{_MEETING} AS meeting", *tallies)
+        if seasons.is_even:
+            rows = with_end(rows.repartition(*scope), in_place=True)
+        else:
+            rows = with_end(rows).repartition(*team)
+        tallies = [f"{value} AS {name}" for name, value in _GROUND_TALLIES.items()]
+        tallied = rows.selectExpr("*", f"{_MEETING} AS meeting", *tallies)
         lines = _table_lines(_totals_by_round(_with_lead(tallied, pair), team), table, types)
         return _rank_whole(lines, table, head_to_head=OVERALL in types)
 
@@ -125,15 +146,15 @@ def _tables(sides: DataFrame, scope: Sequence[str], types: Sequence[int]) -> Dat
             F.expr(f"min({_MEETING}) AS meeting")
         )
         leads = _with_lead(first_meetings, pair).where("lead IS NOT NULL").select(*pair, "lead")
-        per_round = rows.groupBy(*team, "round", "end").agg(
+        per_round = rows.groupBy(*team, "round").agg(
             F.min("team_name").alias("team_name"),
             F.lit(None).cast(leads.schema["lead"].dataType).alias("lead"),
             *[F.expr(f"sum({value}) AS {name}") for name, value in _GROUND_TALLIES.items()],
         )
-        lines = _table_lines(_totals_by_round(per_round, team), table, types)
+        lines = _table_lines(_totals_by_round(with_end(per_round), team), table, types)
         return _rank_sliced(lines.drop("ahead_of"), leads, pair, table)
 
-    return by_group_size(sides, scope, ordinary, oversized)
+    return seasons.apply(ordinary, oversized)
 
 
 def _with_lead(meetings: DataFrame, pair: Sequence[str]) -> DataFrame:
@@ -145,7 +166,7 @@ def _with_lead(meetings: DataFrame, pair: Sequence[str]) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at_home, away = (
         F.coalesce(F.expr(f"min(if({there}, meeting, NULL))").over(so_far)["outcome"], F.lit(0))
-        for there in _GROUNDS.values()
+        for there in SIDES.values()
     )
     lead = F.struct(
         "opponent_id",
@@ -180,12 +201,12 @@ def _table_lines(totals: DataFrame, table: Sequence[str], types: Sequence[int])
     def line(type_id: int) -> str:
         grounds = _GROUNDS_OF_TYPE[type_id]
         figures = [" + ".join(f"{tally}_{ground}" for ground in grounds) for tally in _TALLIES]
-        return ", ".join([str(type_id), "led" if type_id == OVERALL else "slice(led, 1, 0)", *figures])
+        ahead_of = "led" if type_id == OVERALL else _NOBODY
+        return ", ".join([str(type_id), ahead_of, *figures])
 
     lines = f"stack({len(types)}, {', '.join(map(line, types))})"
-    led = f"filter(leads, lead -> {_LEAD_HOLDS}).opponent_id" if OVERALL in types else "array(0L)"
     return (
-        totals.withColumn("led", F.expr(led))
+        totals.withColumn("led", F.expr(f"filter(leads, lead -> {_LEAD_HOLDS}).opponent_id"))
         .selectExpr("*", f"{lines} AS (standings_type_id, ahead_of, {', '.join(_TALLIES)})")
         .selectExpr(
             *table,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.functions.scores import DRAW, goal_total
-from pitchside.operators.sides import KICKOFF_ORDER, team_sides
+from pitchside.operators.sides import KICKOFF_ORDER, SIDES, of_side, team_sides
 from pitchside.operators.skew import OrderedGroups
 from pitchside.schemas import PULL, SEASON, TEAM_SEASON
 
@@ -56,7 +56,7 @@ def match_facts(fixtures: DataFrame) -> DataFrame:
         streaks.where("match_result IS NOT NULL")
         .groupBy(*SEASON, "fixture_id")
         .agg(
-            *[F.expr(f"max(if(is_home, {c}, NULL)) AS {name}") for c, name in from_home_side.items()],
+            *[F.expr(of_side("home", c)).alias(name) for c, name in from_home_side.items()],
             *[F.expr(f"max({c}) AS {c}") for c in ("round", "match_result", *halftime)],
             *_both_teams_streaks(),
         )
@@ -102,7 +102,7 @@ def _streaks(sides: DataFrame, scope: Sequence[str], *also: str) -> DataFrame:
 
 def _both_teams_streaks() -> list[Column]:
     return [
-        F.expr(f"max(if({on_side}, {streak}_series, NULL)) AS {streak}_{side}")
-        for side, on_side in (("home", "is_home"), ("away", "NOT is_home"))
+        F.expr(of_side(side, f"{streak}_series")).alias(f"{streak}_{side}")
+        for side in SIDES
         for streak in ("no_draw", "draw")
     ]

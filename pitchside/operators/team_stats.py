@@ -129,7 +129,9 @@ def top_draw_teams(
     )
 
 
-def team_correct_scores(matches: DataFrame, seasons: Seasons = ALL, teams: Teams = ALL) -> DataFrame:
+def team_correct_scores(
+    matches: DataFrame, seasons: Seasons = ALL, teams: Teams = ALL
+) -> DataFrame:
     """How often each score, home goals first, occurred in a team's home and away matches.
 
     A list of teams also shows their opponents in those matches; a single name shows that team.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.jobs import bulk_load, extract, history_files, pipeline, rebuild, weekly
+from pitchside.jobs import bulk_load, extract, history_files, loading, rebuild, weekly
 from pitchside.operators import cleaning, marts, merging, pulls, standings, streaks
 from pitchside.operators.selection import ALL, Leagues, Seasons
 from pitchside.plans import inputs
@@ -35,7 +35,9 @@ def restore_history_files(
     return history_files.derived_totals(spark, folder)
 
 
-def bulk_load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulk_load_staging(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the history files, load them into typed staging tables, and report each table."""
     folder = inputs.output_folder(spark, output_dir)
     history = files.join(folder, "history")
@@ -44,7 +46,9 @@ def bulk_load_staging(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_log.drop("loaded_at", "outcome")
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stage the history, rebuild the warehouse from it, and give each table's control totals."""
     store = inputs.output_store(spark, output_dir)
     sources = ("raw_fixtures", "teams", "seasons", "leagues")
@@ -76,8 +80,8 @@ def restore_then_weekly_load(
 ) -> DataFrame:
     """Restore all history, keep it current with the weekly pulls, and give the match facts."""
     store = inputs.output_store(spark, output_dir)
-    for mode in pipeline.MODES:
-        pipeline.load(store, data_dir, mode)
+    for mode in loading.MODES:
+        loading.load(store, data_dir, mode)
     return store.read(tables.FACT_RESULTS).select(*schemas.FACT_RESULTS)
 
 
@@ -85,7 +89,8 @@ def replace_season_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history's schedule, then replace each pulled league season by its newest pull."""
-    store, pulled = inputs.output_store(spark, output_dir), read_table(spark, data_dir, "weekly_pulls")
+    store = inputs.output_store(spark, output_dir)
+    pulled = read_table(spark, data_dir, "weekly_pulls")
     with store.transaction() as transaction:
         staging.store_history(transaction, tables.FIXTURES, inputs.fixtures(spark, data_dir))
     with store.transaction() as transaction:
@@ -98,7 +103,8 @@ def upsert_dim_fixtures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fixture dimension, then let pulled fixtures replace stored ones or join them."""
-    store, pulled = inputs.output_store(spark, output_dir), read_table(spark, data_dir, "weekly_pulls")
+    store = inputs.output_store(spark, output_dir)
+    pulled = read_table(spark, data_dir, "weekly_pulls")
     with store.transaction() as transaction:
         dates = marts.dim_fixtures(inputs.fixtures(spark, data_dir))
         staging.store_history(transaction, tables.DIM_FIXTURES, dates)
@@ -112,7 +118,8 @@ def append_new_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the round tables of earlier pulls, then of the last week's, never changing a row."""
-    store, pulled = inputs.output_store(spark, output_dir), read_table(spark, data_dir, "weekly_pulls")
+    store = inputs.output_store(spark, output_dir)
+    pulled = read_table(spark, data_dir, "weekly_pulls")
     scope = LeagueSeasons.of(pulls.newest_pulls(pulled), "league_season")
     for run in pulls.split_off_last_week(pulled):
         with store.transaction() as transaction:
@@ -121,12 +128,15 @@ def append_new_standings(
     return store.read(tables.FACT_STANDINGS).drop("id")
 
 
-def restate_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restate_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the history's round tables, then restate each pulled season from its newest pull.
 
     Unlike the weekly load, this lets late matches and amended scores reach earlier rounds.
     """
-    store, pulled = inputs.output_store(spark, output_dir), read_table(spark, data_dir, "weekly_pulls")
+    store = inputs.output_store(spark, output_dir)
+    pulled = read_table(spark, data_dir, "weekly_pulls")
     with store.transaction() as transaction:
         transaction.clear(tables.FACT_STANDINGS)
         lines = standings.round_tables(inputs.matches(spark, data_dir))
@@ -144,15 +154,17 @@ def results_keep_first(
     store, versions = inputs.output_store(spark, output_dir), inputs.pulled_matches(spark, data_dir)
     with store.transaction() as transaction:
         staging.merge_results(transaction, versions, keep)
-    stored = store.read(tables.RESULTS).select("fixture_id", "pulled_at", *list(schemas.RESULTS)[1:])
-    return stored.join(pulls.result_history(versions), "fixture_id")
+    key, *result = schemas.RESULTS
+    stored = store.read(tables.RESULTS).select(key, "pulled_at", *result)
+    return stored.join(pulls.result_history(versions), key)
 
 
 def draw_series_keep_last(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Work out the pre-match streaks of every pull, and store each fixture's newest."""
-    store, pulled = inputs.output_store(spark, output_dir), read_table(spark, data_dir, "weekly_pulls")
+    store = inputs.output_store(spark, output_dir)
+    pulled = read_table(spark, data_dir, "weekly_pulls")
     with store.transaction() as transaction:
         staging.merge_results(transaction, cleaning.match_versions(pulled))
         staging.merge_draw_series(transaction, cleaning.fixture_schedule(pulled, per_pull=True))
@@ -160,7 +172,10 @@ def draw_series_keep_last(
 
 
 def continue_fact_ids(
-    spark: SparkSession, data_dir: str, open_season: int = OPEN_SEASON, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    open_season: int = OPEN_SEASON,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the facts of finished seasons, then append the rest with ids that follow on."""
     store = inputs.output_store(spark, output_dir)

@@ -26,7 +26,8 @@ SELECT fixture_id, league_id, season, league_round AS round,
     goals_home, goals_away, score_halftime_home, score_halftime_away,
     halftime_goals_total, fulltime_goals_total, match_result
 FROM spelled h
-JOIN (SELECT fixture_id, so_far FROM spelled WHERE team_id = teams_away_id) a USING (fixture_id)
+JOIN (SELECT fixture_id, pulled_at, so_far FROM spelled WHERE team_id = teams_away_id) a
+    USING (fixture_id, pulled_at)
 WHERE team_id = teams_home_id AND match_result IS NOT NULL
 UNION ALL
 SELECT f.* FROM fact_results f

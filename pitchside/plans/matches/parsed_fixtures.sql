@@ -10,7 +10,8 @@ WITH landed AS (
         CASE WHEN regexp_full_match(trim(right(league_round, 2), ' '), '[0-9]+')
             THEN nullif(try_cast(right(league_round, 2) AS INTEGER), 0) END AS round,
         CASE WHEN regexp_full_match(
-                fixture_date, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d[+-]([01]\d|2[0-3]):[0-5]\d')
+                fixture_date,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d[+-]([01]\d|2[0-3]):[0-5]\d')
             THEN try_strptime(fixture_date[1:19], '%Y-%m-%dT%H:%M:%S') - to_minutes(
                 if(fixture_date[20] = '-', -1, 1) * (60 * try_cast(fixture_date[21:22] AS INTEGER)
                     + try_cast(fixture_date[24:25] AS INTEGER))) END AS kickoff,

@@ -12,8 +12,9 @@ from pitchside.operators import cleaning, selection
 from pitchside.operators.sides import team_sides
 from pitchside.plans import inputs
 from pitchside.session import concurrently
-from pitchside.sources import csv_files, files
+from pitchside.sources import csv_files, files, responses
 from pitchside.sources.scratch import materialize
+from pitchside.sources.sizing import spread_if_small
 from pitchside.sources.tables import read_table
 from pitchside.sources.versions import publish_table
 
@@ -35,6 +36,12 @@ def extract_fixtures_to_csv(
     return extract.read_fixture_extract(spark, extract_path)
 
 
+def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses that give no fixtures and must be requested again, with the reason."""
+    landed = spread_if_small(read_table(spark, data_dir, "api_responses"), "response_id")
+    return responses.unusable_responses(responses.parse_responses(landed))
+
+
 def clean_matches(spark: SparkSession, data_dir: str, keep_unplayed: bool = False) -> DataFrame:
     """Played regular-season matches with result, totals and score texts: the base of analyses."""
     return cleaning.clean_matches(read_table(spark, data_dir, "raw_fixtures"), keep_unplayed)
@@ -50,11 +57,19 @@ def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.match_results(read_table(spark, data_dir, "raw_fixtures"))
 
 
-def rejected_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_fixtures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every raw fixture that cleaning leaves out, and list them with the reason."""
     rejected = cleaning.rejected_rows(read_table(spark, data_dir, "raw_fixtures"))
     return publish_table(rejected, inputs.output_folder(spark, output_dir)).select(
-        "fixture_id", "league_id", "league_season", "league_round", "fixture_date", "reason", "copies"
+        "fixture_id",
+        "league_id",
+        "league_season",
+        "league_round",
+        "fixture_date",
+        "reason",
+        "copies",
     )
 
 

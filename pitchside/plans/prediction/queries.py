@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.models import profiles, training
+from pitchside.models import outlook, profiles, training
 from pitchside.models.forecasts import DrawForecast, Forecast, GoalsForecast, OutcomeForecast
 from pitchside.operators import features, ratings, team_stats
 from pitchside.plans import inputs
@@ -64,6 +64,39 @@ def expected_goals_model(
     return _forecast(spark, data_dir, GoalsForecast(), first_season, output_dir)
 
 
+def exact_score_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = FIRST_FORECAST_SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The likeliest exact score of each later fixture and its chance, next to the real score."""
+    return outlook.likeliest_scores(expected_goals_model(spark, data_dir, first_season, output_dir))
+
+
+def season_projection(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = FIRST_FORECAST_SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The points that each team can expect at the end of a season with fixtures still to play."""
+    teams = ("team_home_id", "team_away_id")
+    outcomes = _forecast(spark, data_dir, OutcomeForecast(), first_season, output_dir, *teams)
+    return outlook.projected_points(outcomes)
+
+
+def draw_forecast_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = FIRST_FORECAST_SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Whether draws come as often as forecast, at every level of the forecast."""
+    chances = draw_probability_model(spark, data_dir, first_season, output_dir)
+    return outlook.draw_calibration(chances)
+
+
 def team_draw_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,13 +107,21 @@ def team_draw_clusters(
 
 def _store_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     fixtures, values = inputs.fixtures(spark, data_dir), inputs.squad_values(spark, data_dir)
-    return publish_table(features.pre_match_features(fixtures, values), files.join(folder, "features"))
+    known = features.pre_match_features(fixtures, values)
+    return publish_table(known, files.join(folder, "features"))
 
 
 def _forecast(
-    spark: SparkSession, data_dir: str, forecast: Forecast, first_season: int, output_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    forecast: Forecast,
+    first_season: int,
+    output_dir: str | None,
+    *also: str,
 ) -> DataFrame:
     folder = inputs.output_folder(spark, output_dir)
-    stored, model_path = _store_features(spark, data_dir, folder), files.join(folder, f"{forecast.name}_model")
+    stored = _store_features(spark, data_dir, folder)
+    model_path = files.join(folder, f"{forecast.name}_model")
     training.train(forecast, stored, first_season, model_path)
-    return training.predict(forecast, stored.where(F.col("season") >= first_season), model_path)
+    later = stored.where(F.col("season") >= first_season)
+    return training.predict(forecast, later, model_path, *also)

@@ -21,7 +21,8 @@ FROM compared
 WHERE was_there <> is_there OR old_date IS DISTINCT FROM new_date
 UNION ALL
 SELECT league_id, season, pulled_at, fixture_id,
-    CASE WHEN old_score IS NULL THEN 'scored' WHEN new_score IS NULL THEN 'blanked' ELSE 'amended' END,
+    CASE WHEN old_score IS NULL THEN 'scored'
+         WHEN new_score IS NULL THEN 'blanked' ELSE 'amended' END,
     old_score, new_score
 FROM compared
 WHERE was_there AND is_there AND old_score IS DISTINCT FROM new_score

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.operators import cleaning, marts, pulls, quality, standings
-from pitchside.operators.quality import CheckResult, PrimaryKey
+from pitchside.operators import marts, pulls, quality, standings
+from pitchside.operators.quality import PrimaryKey
 from pitchside.plans import inputs
 from pitchside.plans.warehouse.queries import dim_league_season
-from pitchside.schemas import STANDINGS_KEY
+from pitchside.schemas import POSITION_KEY, SEASON, STANDINGS_KEY
+from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
 from pitchside.sources.tables import read_table
 from pitchside.sources.versions import publish_table
@@ -23,31 +24,36 @@ def check_primary_keys(
     Standings that are only ever appended to are checked for positions that two teams hold.
     """
     sources = {name: read_table(spark, data_dir, name) for name in checks.SOURCE_KEYS}
-    restored = standings.round_tables(inputs.matches(spark, data_dir))
-    appended = pulls.first_standings(inputs.pulled_matches(spark, data_dir))
-    position_key = [name if name != "team_id" else "team_position" for name in STANDINGS_KEY]
+    matches, pulled = inputs.matches(spark, data_dir), inputs.pulled_matches(spark, data_dir)
+    restored, appended = concurrently(
+        spark,
+        lambda: materialize(standings.round_tables(matches).select(*STANDINGS_KEY)),
+        lambda: materialize(pulls.first_standings(pulled).select(*POSITION_KEY)),
+    )
     keys = [
         *checks.source_keys(sources),
         PrimaryKey("fact_standings", restored, STANDINGS_KEY),
-        PrimaryKey("append_new_standings", appended, position_key),
+        PrimaryKey("append_new_standings", appended, POSITION_KEY),
     ]
-    return _report(quality.check_primary_keys(keys), inputs.output_folder(spark, output_dir))
+    findings = publish_table(quality.repeated_keys(keys), inputs.output_folder(spark, output_dir))
+    return quality.primary_key_summary(keys, findings)
 
 
 def check_foreign_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the warehouse's seven links from facts to dimensions; store the missing keys."""
-    fixtures = materialize(inputs.fixtures(spark, data_dir))
-    matches = cleaning.played(fixtures)
-    keys = checks.foreign_keys(
-        marts.with_warehouse_names(matches),
-        materialize(standings.round_tables(matches).select(*STANDINGS_KEY)),
-        read_table(spark, data_dir, "teams"),
-        read_table(spark, data_dir, "seasons"),
-        fixtures,
+    matches = inputs.matches(spark, data_dir)
+    result_keys = ("fixture_id", *SEASON, "team_home_id", "team_away_id")
+    results, lines = concurrently(
+        spark,
+        lambda: materialize(marts.with_warehouse_names(matches).select(*result_keys)),
+        lambda: materialize(standings.round_tables(matches).select(*STANDINGS_KEY)),
     )
-    return _report(quality.check_foreign_keys(keys), inputs.output_folder(spark, output_dir))
+    teams, seasons = (read_table(spark, data_dir, name) for name in ("teams", "seasons"))
+    keys = checks.foreign_keys(results, lines, teams, seasons, inputs.fixtures(spark, data_dir))
+    findings = publish_table(quality.missing_keys(keys), inputs.output_folder(spark, output_dir))
+    return quality.foreign_key_summary(keys, findings)
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,11 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_column_rules(rules)
 
 
+def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams scheduled twice in a round or at one kick-off, which distorts tables and streaks."""
+    return quality.schedule_conflicts(inputs.fixtures(spark, data_dir))
+
+
 def pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between consecutive pulls of a season: fixtures, dates and scores."""
     return pulls.pull_changes(read_table(spark, data_dir, "weekly_pulls"))
@@ -72,8 +83,3 @@ def stale_standings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pull_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct fixtures and teams the pulls cover each week and so far, by sketches."""
     return pulls.pull_coverage(read_table(spark, data_dir, "weekly_pulls"))
-
-
-def _report(result: CheckResult, path: str) -> DataFrame:
-    publish_table(result.findings, path)
-    return result.summary

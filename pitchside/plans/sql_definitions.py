@@ -12,7 +12,9 @@ _SOURCE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)")
 def load_definitions(*more_folders: Path) -> dict[str, str]:
     """Every ``.sql`` file of this package by its name, with those it selects from put in front."""
     folders = (Path(__file__).parent, *more_folders)
-    texts = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")}
+    texts = {
+        path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")
+    }
     return {name: _standalone(name, texts) for name in sorted(texts)}
 
 

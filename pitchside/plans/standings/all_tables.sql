@@ -30,7 +30,8 @@ WITH sides AS (
     GROUP BY ALL
 ), started AS (
     SELECT *, gf - ga AS gd, 3 * w + d AS pts, row_number() OVER start_order AS place,
-        if(lag(3 * w + d) OVER start_order = 3 * w + d, lag(team_id) OVER start_order, NULL) AS rival
+        if(lag(3 * w + d) OVER start_order = 3 * w + d, lag(team_id) OVER start_order, NULL)
+            AS rival
     FROM totals
     WINDOW start_order AS (
         PARTITION BY pulled_at, league_id, season, standings_type_id, cutoff

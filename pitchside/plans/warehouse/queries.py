@@ -44,7 +44,9 @@ def fact_standings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read(tables.FACT_STANDINGS).select(*schemas.FACT_STANDINGS)
 
 
-def current_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def current_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every league's current overall, home and away tables, with team names."""
     matches, teams = inputs.matches(spark, data_dir), read_table(spark, data_dir, "teams")
     store = inputs.output_store(spark, output_dir)
@@ -89,9 +91,12 @@ def next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.next_fixtures(inputs.fixtures(spark, data_dir), teams, seasons)
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store result and goal totals for dashboards, from one league season up to all countries."""
-    summary = marts.dashboard_rollup(_played(spark, data_dir), read_table(spark, data_dir, "leagues"))
+    leagues = read_table(spark, data_dir, "leagues")
+    summary = marts.dashboard_rollup(_played(spark, data_dir), leagues)
     return publish_table(summary, inputs.output_folder(spark, output_dir))
 
 

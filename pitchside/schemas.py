@@ -30,6 +30,7 @@ PROVIDER_PULL = (*PROVIDER_SEASON, "pulled_at")
 TEAM = ("league_id", "team_id")
 TEAM_SEASON = (*SEASON, "team_id")
 STANDINGS_KEY = (*SEASON, "standings_type_id", "round", "team_id")
+POSITION_KEY = (*SEASON, "standings_type_id", "round", "team_position")
 
 # The provider's fields of a fixture. An underscore stands for a dot in its JSON path.
 RAW_FIXTURES = {

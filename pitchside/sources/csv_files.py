@@ -1,8 +1,7 @@
 """CSV datasets that can be read back without loss, except that empty text becomes null.
 
-Fields are always read as text, matched by their header name and then converted to declared
-types. Provider extracts spell their headers with dots (``teams.home.id``); in DataFrames the
-dots become underscores.
+Fields are matched to declared types by their header name. Provider extracts spell their headers
+with dots (``teams.home.id``); in DataFrames the dots become underscores.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside import schemas
-from pitchside.functions.parsing import conversion_sql
 from pitchside.session import concurrently
 from pitchside.sources import files
 from pitchside.sources.versions import current_folder, new_version
@@ -27,13 +25,16 @@ _DIALECT = {
 }
 # Text may hold line breaks, and a file whose header differs from its neighbours' is refused.
 READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# Files with line breaks in their fields cannot be split, so each is kept to about one split.
+MAX_ROWS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Add the rows to a folder as CSV files with headers."""
-    names = map(schemas.quoted, rows.columns)
-    text = rows.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in names])
-    text.write.options(**_DIALECT).csv(str(folder), mode="append", lineSep="\n")
+    moments = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    exact = rows.withColumns({name: rows[schemas.quoted(name)].cast("string") for name in moments})
+    writer = exact.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.save(str(folder), "csv", "append", partition_by)
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:
@@ -54,34 +55,30 @@ def dotted_name(column: str) -> str:
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field of a CSV dataset as text; `FileNotFoundError` if there is no such dataset."""
-    text = spark.read.options(**READ_OPTIONS).csv(current_folder(spark, path), inferSchema=False)
-    return text.toDF(*[name.replace(".", "_") for name in text.columns])
+    text = spark.read.options(**READ_OPTIONS).csv(current_folder(spark, path))
+    return text.toDF(*map(_column_name, text.columns))
 
 
-def convert(text: DataFrame, schema: schemas.Schema, optional: Iterable[str] = ()) -> DataFrame:
-    """Give text columns their declared types; a value that does not fit fails the job.
+def read_csv(
+    spark: SparkSession, path: str, schema: schemas.Schema, optional: Iterable[str] = ()
+) -> DataFrame:
+    """A CSV dataset with declared types; a value that does not fit its type fails the job.
 
     Undeclared columns are dropped. Only ``optional`` ones may be missing, and are then null.
     """
-    present = set(text.columns)
-    missing = set(schema) - present - set(optional)
+    folder = current_folder(spark, path)
+    headers = spark.read.options(**READ_OPTIONS).csv(folder).columns
+    found = {_column_name(header): schemas.quoted(header) for header in headers}
+    missing = set(schema) - set(found) - set(optional)
     if missing:
-        raise ValueError(f"the CSV header lacks {sorted(missing)}")
-    return text.selectExpr(
-        *[
-            f"{_strictly(name, kind) if name in present else f'CAST(NULL AS {kind})'} AS {name}"
-            for name, kind in schema.items()
-        ]
+        raise ValueError(f"the header of {path} lacks {sorted(missing)}")
+    in_file_order = {header: schema.get(_column_name(header), "string") for header in headers}
+    rows = spark.read.options(**READ_OPTIONS).csv(folder, schemas.ddl(in_file_order))
+    return rows.selectExpr(
+        *[f"CAST({found.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in schema.items()]
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: schemas.Schema, optional: Iterable[str] = ()
-) -> DataFrame:
-    """A CSV dataset with declared types, whatever the order of its columns."""
-    return convert(read_csv_text(spark, path), schema, optional)
-
-
 def read_extracts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Provider extracts, such as one per season, as one dataset of raw fixtures.
 
@@ -110,8 +107,5 @@ def back_up(
     return backup_name
 
 
-def _strictly(name: str, kind: str) -> str:
-    if kind == "string":
-        return name
-    refusal = f"raise_error(concat('{name} takes {kind} values, not: ', {name}))"
-    return f"if({name} IS NULL, NULL, coalesce({conversion_sql(name, kind)}, {refusal}))"
+def _column_name(header: str) -> str:
+    return header.replace(".", "_")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside import schemas
+from pitchside.functions.parsing import evaluated_once
 
 HTTP_OK = 200
 
@@ -44,9 +45,10 @@ _STRICT_JSON = {
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with the JSON texts of its fixtures, or the ``reason`` why it is unusable."""
     wrapped = F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END))
-    parsed = responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    well_formed = F.expr("envelope.closed AND envelope.malformed IS NULL AND size(envelope.bodies) = 1")
-    elements = F.expr("get(envelope.bodies, 0).response")
+    envelope = evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    parsed = responses.withColumn("envelope", envelope).select("*", "envelope.*")
+    well_formed = F.expr("closed AND malformed IS NULL AND size(bodies) = 1")
+    elements = F.expr("get(bodies, 0).response")
     reason = (
         F.when(~F.col("status_code").eqNullSafe(HTTP_OK), "bad_status")
         .when(F.col("body").isNull(), "no_body")

@@ -11,7 +11,7 @@ One run writes to a store at a time; any number may read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +20,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside import schemas
+from pitchside.session import concurrently
 from pitchside.sources import files, scratch
 from pitchside.sources.tables import empty_table
 from pitchside.sources.versions import Version, latest_version, new_version
@@ -28,7 +29,7 @@ from pitchside.sources.versions import Version, latest_version, new_version
 MAX_LOADS = 8
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A stored table.
 
@@ -113,6 +114,14 @@ class Transaction(Snapshot):
         """Add the rows; return them as written."""
         return self._add(table, _Load(rows=self._write_rows(table, rows), replaces=None))
 
+    def append_split(self, column: str, tables: Mapping[int, Table], rows: DataFrame) -> None:
+        """In one pass, add each row to the table that its ``column`` names; all are alike."""
+        folder = self._write_rows(next(iter(tables.values())), rows, column)
+        for value, table in tables.items():
+            part = files.join(folder, f"{column}={value}")
+            if files.exists(self.spark, files.join(self._version.path, part)):
+                self._add(table, _Load(rows=part, replaces=None))
+
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Swap the rows in for the stored ones with their keys; return them as written.
 
@@ -120,8 +129,14 @@ class Transaction(Snapshot):
         """
         if not self._loads(table):
             return self.append(table, rows)
-        written = self._write_rows(table, rows)
-        replaced = written if keys is None else self._write_keys(table, keys)
+        if keys is None:
+            written = replaced = self._write_rows(table, rows)
+        else:
+            written, replaced = concurrently(
+                self.spark,
+                lambda: self._write_rows(table, rows),
+                lambda: self._write_keys(table, keys),
+            )
         return self._add(table, _Load(rows=written, replaces=replaced))
 
     def _add(self, table: Table, load: _Load) -> DataFrame:
@@ -141,18 +156,20 @@ class Transaction(Snapshot):
     def _set_loads(self, table: Table, loads: list[_Load]) -> None:
         self._version.details[table.full_name] = {"columns": dict(table.columns), "loads": loads}
 
-    def _write_rows(self, table: Table, rows: DataFrame) -> str:
-        typed = rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()])
+    def _write_rows(self, table: Table, rows: DataFrame, *split_by: str) -> str:
+        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        rows, folders = rows.selectExpr(*declared, *split_by), list(split_by)
         if table.season_column:
-            typed = typed.sortWithinPartitions(table.season_column, "league_id")
-        return self._write(table, typed, table.season_column)
+            folders.append(table.season_column)
+            rows = rows.sortWithinPartitions(*folders, "league_id")
+        return self._write(table, rows, folders)
 
     def _write_keys(self, table: Table, keys: DataFrame) -> str:
-        return self._write(table, keys.select(*table.replaced_by).distinct(), None)
+        return self._write(table, keys.select(*table.replaced_by).distinct(), [])
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: str | None) -> str:
+    def _write(self, table: Table, rows: DataFrame, partition_by: list[str]) -> str:
         folder = files.join(self._version.name, f"{table.full_name}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(files.join(self._version.path, folder), partitionBy=partition_by)
+        rows.write.partitionBy(partition_by).parquet(files.join(self._version.path, folder))
         return folder
 
 

@@ -7,7 +7,7 @@ also across stops. Read their folders with ``spark.read.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchside import schemas
 from pitchside.operators import cleaning
@@ -15,25 +15,25 @@ from pitchside.sources import csv_files
 from pitchside.streaming.triggers import start
 
 RESULT_FEED = schemas.pick(
-    schemas.FACT_RESULTS, [*schemas.SEASON, "fixture_id", "goals_home", "goals_away", "match_result"]
+    schemas.FACT_RESULTS,
+    [*schemas.SEASON, "fixture_id", "goals_home", "goals_away", "match_result"],
 )
 
 
 def landed_pulls(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed rows of the CSV extracts that land in a folder, as a stream."""
-    headers = dict.fromkeys(map(csv_files.dotted_name, schemas.WEEKLY_PULLS), "string")
+    headers = {csv_files.dotted_name(name): kind for name, kind in schemas.WEEKLY_PULLS.items()}
     reader = spark.readStream.schema(schemas.ddl(headers)).options(**csv_files.READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.csv(str(folder)).toDF(*schemas.WEEKLY_PULLS)
-    return csv_files.convert(text, schemas.WEEKLY_PULLS)
+    return reader.csv(str(folder)).toDF(*schemas.WEEKLY_PULLS)
 
 
 def ingest_pulls(
     pulled_rows: DataFrame, table_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every row of the stream, uncleaned, to a Parquet landing table."""
-    return start(pulled_rows.writeStream.format("parquet").option("path", table_path), checkpoint, every)
+    return start(_parquet_sink(pulled_rows, table_path), checkpoint, every)
 
 
 def announce_results(
@@ -46,4 +46,8 @@ def announce_results(
     """
     matches = cleaning.match_versions(pulled_rows).withColumnRenamed("league_season", "season")
     unseen = matches.select(*RESULT_FEED).dropDuplicates()
-    return start(unseen.writeStream.format("parquet").option("path", feed_path), checkpoint, every)
+    return start(_parquet_sink(unseen, feed_path), checkpoint, every)
+
+
+def _parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
+    return stream.writeStream.format("parquet").option("path", str(path))

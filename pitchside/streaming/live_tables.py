@@ -8,6 +8,7 @@ a store of its own. See `pitchside.streaming.triggers` for ``checkpoint`` and ``
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,9 @@ _WEEK = ("league_id", "week_start")
 _WEEKLY_COUNTS = ("matches", "draws", "goals")
 
 _NEWEST_PULLS = Table("live", "newest_pulls", _FIXTURE_COLUMNS, PROVIDER_SEASON)
-_FIRST_VERSIONS = Table("live", "first_versions", _FIXTURE_COLUMNS, (*PROVIDER_SEASON, "fixture_id"))
+_FIRST_VERSIONS = Table(
+    "live", "first_versions", _FIXTURE_COLUMNS, (*PROVIDER_SEASON, "fixture_id")
+)
 _LAST_VERSIONS = Table("live", "last_versions", _FIXTURE_COLUMNS, ("league_id", "fixture_id"))
 
 CURRENT_STANDINGS = Table("live", "current_standings", schemas.CURRENT_STANDINGS, ("league_id",))
@@ -67,10 +70,16 @@ def keep_facts_current(
 
 
 def keep_standings_current(
-    pulled_rows: DataFrame, teams: DataFrame, store: Store, checkpoint: str, every: str | None = None
+    pulled_rows: DataFrame,
+    teams: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `CURRENT_STANDINGS` as each league's newest pull shows them, amendments included."""
-    return start_updates(pulled_rows, store, partial(update_standings, teams=teams), checkpoint, every)
+    return start_updates(
+        pulled_rows, store, partial(update_standings, teams=teams), checkpoint, every
+    )
 
 
 def keep_streaks_current(
@@ -97,13 +106,14 @@ def update_facts(transaction: Transaction, pulled_rows: DataFrame) -> None:
     )
     outdated = staging.outdated_schedules(earlier_schedule, new_results)
     affected = batch.pulls.select(*PROVIDER_SEASON).union(outdated.select(*PROVIDER_SEASON))
-    facts.restate_results(transaction, LeagueSeasons.of(materialize(affected.distinct()), "league_season"))
+    scope = LeagueSeasons.of(materialize(affected.distinct()), "league_season")
+    facts.restate_results(transaction, scope)
 
 
 def update_standings(transaction: Transaction, pulled_rows: DataFrame, teams: DataFrame) -> None:
     """Take in a batch, and replace the current standings of its leagues."""
     batch = PullBatch.of(pulled_rows)
-    staging.keep_newest_pulls(transaction, _NEWEST_PULLS, PullBatch(batch.pulls, batch.matches))
+    staging.keep_newest_pulls(transaction, _NEWEST_PULLS, replace(batch, fixtures=batch.matches))
     matches = transaction.read(_NEWEST_PULLS).join(batch.pulls, "league_id", "left_semi")
     current = marts.current_standings_of_matches(matches, teams)
     transaction.replace(CURRENT_STANDINGS, current, keys=batch.pulls)

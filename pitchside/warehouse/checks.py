@@ -11,7 +11,6 @@ from pitchside import schemas
 from pitchside.operators import marts, quality
 from pitchside.operators.quality import ColumnRules, ForeignKey, PrimaryKey
 from pitchside.schemas import SEASON, STANDINGS_KEY
-from pitchside.session import concurrently
 from pitchside.sources.store import Snapshot, Table
 from pitchside.warehouse import tables
 
@@ -74,7 +73,11 @@ def source_keys(sources: Mapping[str, DataFrame]) -> list[PrimaryKey]:
 
 
 def foreign_keys(
-    results: DataFrame, standings: DataFrame, teams: DataFrame, seasons: DataFrame, fixtures: DataFrame
+    results: DataFrame,
+    standings: DataFrame,
+    teams: DataFrame,
+    seasons: DataFrame,
+    fixtures: DataFrame,
 ) -> list[ForeignKey]:
     """The seven links from the two fact tables to the dimensions."""
     team_ids, season_keys = teams.select("team_id"), seasons.select(*SEASON)
@@ -90,7 +93,9 @@ def foreign_keys(
     ]
 
 
-def column_rules(schedule: DataFrame, teams: DataFrame, league_seasons: DataFrame) -> list[ColumnRules]:
+def column_rules(
+    schedule: DataFrame, teams: DataFrame, league_seasons: DataFrame
+) -> list[ColumnRules]:
     """The required columns, and the text lengths that readers of these tables may count on."""
     league = {"league_name": 100, "league_country": 100}
     fixture = {"fixture_timestamp": 50, **league, "teams_home_name": 50, "teams_away_name": 50}
@@ -117,9 +122,4 @@ def warehouse_violations(snapshot: Snapshot) -> DataFrame:
         read(tables.DIM_LEAGUE_SEASON),
         read(tables.DIM_FIXTURES),
     )
-    repeated, orphaned = concurrently(
-        snapshot.spark,
-        lambda: quality.check_primary_keys(keys).findings,
-        lambda: quality.check_foreign_keys(links).findings,
-    )
-    return repeated.unionByName(orphaned)
+    return quality.repeated_keys(keys).unionByName(quality.missing_keys(links))

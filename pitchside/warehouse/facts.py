@@ -21,7 +21,8 @@ def append_results(transaction: Transaction, facts: DataFrame) -> DataFrame:
 def restate_results(transaction: Transaction, scope: LeagueSeasons) -> None:
     """Replace the match facts of pulled league seasons from their staged schedule and results."""
     schedule = scope.read(transaction, tables.FIXTURES)
-    facts = streaks.match_facts(pulls.with_known_results(schedule, transaction.read(tables.RESULTS)))
+    fixtures = pulls.with_known_results(schedule, transaction.read(tables.RESULTS))
+    facts = streaks.match_facts(fixtures)
     transaction.replace(FACT_RESULTS, _numbered_results(transaction, facts), keys=scope.keys)
 
 
@@ -33,10 +34,13 @@ def append_standings(transaction: Transaction, lines: DataFrame) -> DataFrame:
 def overwrite_standings(transaction: Transaction, lines: DataFrame) -> None:
     """Make the lines the whole fact table; fail if one of its keys repeats."""
     transaction.clear(FACT_STANDINGS)
-    quality.require_unique(append_standings(transaction, lines), STANDINGS_KEY)
+    stored = append_standings(transaction, lines)
+    quality.require_unique(quality.PrimaryKey(FACT_STANDINGS.name, stored, STANDINGS_KEY))
 
 
-def append_absent_standings(transaction: Transaction, lines: DataFrame, scope: LeagueSeasons) -> None:
+def append_absent_standings(
+    transaction: Transaction, lines: DataFrame, scope: LeagueSeasons
+) -> None:
     """Add those lines of these league seasons that are not stored; no stored row changes."""
     stored = scope.read(transaction, FACT_STANDINGS)
     append_standings(transaction, merging.absent_rows(stored, lines, STANDINGS_KEY))

@@ -20,22 +20,32 @@ from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
 from pitchside.sources.store import Table, Transaction
 from pitchside.warehouse import tables
-from pitchside.warehouse.batches import LeagueSeasons, PullBatch
+from pitchside.warehouse.batches import PullBatch
 
 _FIXTURE = ["fixture_id"]
 
 
-def derive_history(raw: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
-    """Work out the six `tables.DERIVED` datasets of a raw extract and hand each to ``write``."""
-    spark = raw.sparkSession
+def derive_history(raw: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """Clean a raw extract once; give its per-fixture datasets and the lines of its round tables."""
     fixtures = materialize(cleaning.schedule_with_results(raw))
     matches = cleaning.played(fixtures)
+    per_fixture = {
+        tables.FIXTURES: fixtures.select(*schemas.SCHEDULE),
+        tables.RESULTS: matches.select(*schemas.RESULTS),
+        tables.DRAW_SERIES: streaks.draw_series(matches),
+    }
+    return per_fixture, standings.round_tables(matches)
+
+
+def stage_history(transaction: Transaction, raw: DataFrame) -> None:
+    """Replace the six `tables.DERIVED` by what a raw extract gives, and forget all pulls."""
+    for table in (*tables.DERIVED, *tables.PULL_BOOKKEEPING):
+        transaction.clear(table)
+    per_fixture, lines = derive_history(raw)
     concurrently(
-        spark,
-        lambda: _write_by_type(standings.round_tables(matches), write),
-        lambda: write(tables.FIXTURES, fixtures.select(*schemas.SCHEDULE)),
-        lambda: write(tables.RESULTS, matches.select(*schemas.RESULTS)),
-        lambda: write(tables.DRAW_SERIES, streaks.draw_series(matches)),
+        transaction.spark,
+        partial(_append_lines, transaction, as_history(lines)),
+        *(partial(store_history, transaction, table, rows) for table, rows in per_fixture.items()),
     )
 
 
@@ -56,7 +66,9 @@ def keep_newest_pulls(transaction: Transaction, table: Table, batch: PullBatch)
     """
     pull = list(PROVIDER_PULL)
     logged = transaction.read(tables.LOADED_PULLS)
-    newest = pulls.newest_pulls(logged.unionByName(batch.pulls)).join(batch.pulls, pull, "left_semi")
+    unlogged = merging.absent_rows(logged, batch.pulls, pull)
+    newest_known = pulls.newest_pulls(logged.unionByName(batch.pulls))
+    newest = newest_known.join(batch.pulls, pull, "left_semi")
     fixtures = (
         transaction.read(table)
         .unionByName(batch.fixtures.select(*table.columns))
@@ -66,11 +78,13 @@ def keep_newest_pulls(transaction: Transaction, table: Table, batch: PullBatch)
     concurrently(
         transaction.spark,
         lambda: transaction.replace(table, fixtures, keys=newest),
-        lambda: transaction.append(tables.LOADED_PULLS, merging.absent_rows(logged, batch.pulls, pull)),
+        lambda: transaction.append(tables.LOADED_PULLS, unlogged),
     )
 
 
-def merge_results(transaction: Transaction, pulled_matches: DataFrame, keep: str = FIRST) -> DataFrame:
+def merge_results(
+    transaction: Transaction, pulled_matches: DataFrame, keep: str = FIRST
+) -> DataFrame:
     """Keep one result per fixture, by default the oldest; return the results that were stored."""
     versions = pulled_matches.select(*tables.RESULTS.columns)
     changes = merging.winning_changes(transaction.read(tables.RESULTS), versions, _FIXTURE, keep)
@@ -88,20 +102,17 @@ def outdated_schedules(schedule: DataFrame, new_results: DataFrame) -> DataFrame
 def merge_draw_series(transaction: Transaction, schedules: DataFrame) -> None:
     """Work out each pull's streaks from the stored results, and keep a fixture's newest."""
     known = pulls.with_known_results(schedules, transaction.read(tables.RESULTS))
-    stored, versions = transaction.read(tables.DRAW_SERIES), streaks.draw_series(known, per_pull=True)
+    versions = streaks.draw_series(known, per_pull=True)
+    stored = transaction.read(tables.DRAW_SERIES)
     changes = merging.winning_changes(stored, versions, _FIXTURE, LAST, ties_win=True)
     transaction.replace(tables.DRAW_SERIES, changes)
 
 
 def append_round_tables(transaction: Transaction, batch: PullBatch) -> None:
     """Insert the lines of the three round tables that are not stored yet."""
-    scope = LeagueSeasons.of(batch.pulls, "league_season")
-
-    def append_absent(table: Table, lines: DataFrame) -> None:
-        key = [name for name in schemas.STANDINGS_KEY if name in table.columns]
-        transaction.append(table, merging.absent_rows(scope.read(transaction, table), lines, key))
-
-    _write_by_type(pulls.first_standings(batch.matches), append_absent)
+    stored = staged_standings(partial(batch.scope.read, transaction))
+    lines = pulls.first_standings(batch.matches)
+    _append_lines(transaction, merging.absent_rows(stored, lines, schemas.STANDINGS_KEY))
 
 
 def staged_standings(read: Callable[[Table], DataFrame]) -> DataFrame:
@@ -113,11 +124,5 @@ def staged_standings(read: Callable[[Table], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, typed)
 
 
-def _write_by_type(lines: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
-    lines = materialize(lines)
-
-    def write_type(type_id: int, table: Table) -> None:
-        write(table, lines.where(F.col("standings_type_id") == type_id).drop("standings_type_id"))
-
-    writes = (partial(write_type, *typed) for typed in tables.ROUND_TABLES.items())
-    concurrently(lines.sparkSession, *writes)
+def _append_lines(transaction: Transaction, lines: DataFrame) -> None:
+    transaction.append_split("standings_type_id", tables.ROUND_TABLES, lines)

@@ -58,7 +58,9 @@ WAREHOUSE = (
 CURRENT_STANDINGS = Table("view", "current_standings", schemas.CURRENT_STANDINGS)
 
 # The pulls that staging has taken in, and what the warehouse has yet to take from staging.
-LOADED_PULLS = Table("log", "loaded_pulls", schemas.pick(schemas.WEEKLY_PULLS, schemas.PROVIDER_PULL))
+LOADED_PULLS = Table(
+    "log", "loaded_pulls", schemas.pick(schemas.WEEKLY_PULLS, schemas.PROVIDER_PULL)
+)
 PENDING_SEASONS = Table("log", "pending_seasons", schemas.LEAGUE_SEASON)
 PENDING_FIXTURES = Table("log", "pending_fixtures", DIM_FIXTURES.columns)
 PULL_BOOKKEEPING = (LOADED_PULLS, PENDING_SEASONS, PENDING_FIXTURES)

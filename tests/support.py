@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchside import schemas
+from pitchside.sources.store import Store, Table
 from pitchside.sources.tables import SOURCE_TABLES
 
 SEASON_START = datetime.datetime(2022, 8, 6, 15)
@@ -74,6 +75,12 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in rows.select(*columns or rows.columns).collect())
 
 
+def content(store: Store, tables: Iterable[Table]) -> dict[str, list[tuple]]:
+    """The rows of stored tables, without the ids that depend on the order of loading."""
+    snapshot = store.snapshot()
+    return {table.full_name: values(snapshot.read(table).drop("id")) for table in tables}
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that knows the folder's source tables by name."""
     connection = duckdb.connect()
