@@ -38,7 +38,6 @@ _USED_COLUMNS = (
     "score_halftime_home",
     "score_halftime_away",
 )
-_PARSES = "league_round IS NOT NULL AND fixture_date IS NOT NULL"
 
 
 def has_score() -> Column:
@@ -46,6 +45,11 @@ def has_score() -> Column:
     return F.expr("goals_home IS NOT NULL AND goals_away IS NOT NULL")
 
 
+def used_columns(raw: DataFrame, per_pull: bool = False) -> DataFrame:
+    """Only those of the provider's columns that anything is made from."""
+    return raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull))
+
+
 def _in_stage(stage: str) -> Column:
     return F.col("league_round").contains(stage)
 
@@ -58,23 +62,17 @@ def _pull_key(per_pull: bool) -> list[str]:
     return ["pulled_at"] if per_pull else []
 
 
-def _parsed(raw: DataFrame, stage: str) -> DataFrame:
-    return raw.where(_in_stage(stage) & _has_two_teams()).withColumns(
-        {
-            "league_round": round_number("league_round"),
-            "fixture_date": kickoff_utc("fixture_date"),
-        }
+def _parsed(raw: DataFrame) -> DataFrame:
+    return raw.withColumns(
+        {"league_round": round_number("league_round"), "fixture_date": kickoff_utc("fixture_date")}
     )
 
 
-def _distinct_fixtures(raw: DataFrame, stage: str, per_pull: bool) -> DataFrame:
+def _parsed_once_each(raw: DataFrame, per_pull: bool) -> DataFrame:
     # League and season are in the key so that filters on them still reach the scan. The few
-    # rows that do not parse are dropped last, which keeps Spark from parsing every row twice.
-    return (
-        _parsed(raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull)), stage)
-        .dropDuplicates(["fixture_id", *schemas.PROVIDER_SEASON, *_pull_key(per_pull)])
-        .where(_PARSES)
-    )
+    # rows that do not parse are dropped later, which keeps Spark from parsing every row twice.
+    key = ["fixture_id", *schemas.PROVIDER_SEASON, *_pull_key(per_pull)]
+    return _parsed(used_columns(raw, per_pull)).dropDuplicates(key)
 
 
 def _with_result(fixtures: DataFrame) -> DataFrame:
@@ -96,13 +94,16 @@ def clean_matches(raw: DataFrame, keep_unplayed: bool = False, per_pull: bool =
     Kick-offs are in UTC and missing half-time goals count as 0. With ``keep_unplayed``,
     fixtures without a full score stay, with a null ``match_result``.
     """
-    wanted = raw if keep_unplayed else raw.where(has_score())
-    return _with_result(_distinct_fixtures(wanted, RESULT_STAGE, per_pull))
+    wanted = raw.where(_in_stage(RESULT_STAGE) & _has_two_teams())
+    if not keep_unplayed:
+        wanted = wanted.where(has_score())
+    return _with_result(valid(_parsed_once_each(wanted, per_pull)))
 
 
 def match_versions(raw: DataFrame) -> DataFrame:
     """The rows of `clean_matches` with their copies. It works row by row, so it takes a stream."""
-    return _with_result(_parsed(raw.where(has_score()), RESULT_STAGE).where(_PARSES))
+    wanted = raw.where(_in_stage(RESULT_STAGE) & _has_two_teams() & has_score())
+    return _with_result(valid(_parsed(wanted)))
 
 
 def match_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
@@ -112,13 +113,25 @@ def match_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
 
 def schedule_with_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
     """Every scheduled fixture; goals and ``match_result`` are null unless it is a clean match."""
+    return valid(all_fixtures(raw.where(_in_stage(SCHEDULE_STAGE)), per_pull))
+
+
+def all_fixtures(raw: DataFrame, per_pull: bool = False) -> DataFrame:
+    """`schedule_with_results` and the fixtures that it leaves out, which are not `valid`."""
+    is_scheduled = _in_stage(SCHEDULE_STAGE) & _has_two_teams()
     counts = _in_stage(RESULT_STAGE) & has_score()
-    blanked = raw.withColumns({c: F.when(counts, F.col(c)) for c in ("goals_home", "goals_away")})
-    fixtures = _with_result(_distinct_fixtures(blanked, SCHEDULE_STAGE, per_pull))
+    kept_if = {"league_round": is_scheduled, "goals_home": counts, "goals_away": counts}
+    blanked = raw.withColumns({name: F.when(kept, F.col(name)) for name, kept in kept_if.items()})
+    fixtures = _with_result(_parsed_once_each(blanked, per_pull))
     as_text = fixtures.withColumn("fixture_timestamp", F.col("fixture_timestamp").cast("string"))
     return as_text.selectExpr(*schemas.SCHEDULE | schemas.RESULTS, *_pull_key(per_pull))
 
 
+def valid(fixtures: DataFrame) -> DataFrame:
+    """The parsed fixtures that have a round number and a kick-off."""
+    return fixtures.where("league_round IS NOT NULL AND fixture_date IS NOT NULL")
+
+
 def played(fixtures: DataFrame) -> DataFrame:
     """The matches among the rows of `schedule_with_results`."""
     return fixtures.where("match_result IS NOT NULL")

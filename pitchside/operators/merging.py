@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.selection import one_of
 from pitchside.sources.scratch import materialize
+from pitchside.sources.sizing import input_bytes
 
 FIRST, LAST = "first", "last"
 
+_DWARFS = 20
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _IDS_PER_TASK = 2**33
 
@@ -42,7 +44,19 @@ def winning_changes(
         F.expr(f"stored.pulled_at {is_better} offered.pulled_at"), F.lit(keep == FIRST)
     )
     same_key = [F.col(f"stored.{name}") == F.col(f"offered.{name}") for name in key]
-    return offered.join(stored.alias("stored"), [*same_key, stored_stays], "left_anti")
+    concerned = narrowed_to(stored, versions, key).alias("stored")
+    return offered.join(concerned, [*same_key, stored_stays], "left_anti")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows that include all those with the batch's keys.
+
+    An anti or outer join would shuffle the whole table for the smallest batch. So a table
+    that dwarfs the batch is first cut down by a semi-join, whose keys Spark can broadcast.
+    """
+    if input_bytes(stored) <= _DWARFS * input_bytes(batch):
+        return stored
+    return stored.join(batch.select(*key), list(key), "left_semi")
 
 
 def absent_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -49,7 +49,9 @@ def newest_standings(pulls: DataFrame) -> DataFrame:
 
 def with_known_results(schedule: DataFrame, results: DataFrame) -> DataFrame:
     """Add to each pulled fixture its stored result, if that was known by the time of the pull."""
-    known = results.selectExpr("fixture_id AS result_of", "pulled_at AS known_at", *schemas.SCORE)
+    known = merging.narrowed_to(results, schedule, ["fixture_id"]).selectExpr(
+        "fixture_id AS result_of", "pulled_at AS known_at", *schemas.SCORE
+    )
     in_time = F.expr("fixture_id = result_of AND (known_at IS NULL OR known_at <= pulled_at)")
     scheduled = schedule.selectExpr(*schemas.SCHEDULE, "pulled_at")
     return scheduled.join(known, in_time, "left").drop("result_of", "known_at")

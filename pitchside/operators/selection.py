@@ -90,10 +90,10 @@ def in_scope(raw: DataFrame, leagues: Leagues = ALL, seasons: Seasons = ALL) ->
     return raw
 
 
-def league_spans(matches: DataFrame) -> DataFrame:
-    """For each league, whether it has matches in ``several_seasons``."""
-    several = F.min("league_season") < F.max("league_season")
-    return broadcast_if_small(matches.groupBy("league_id").agg(several.alias("several_seasons")))
+def league_spans(rows: DataFrame, season_column: str = "league_season") -> DataFrame:
+    """For each league, whether it has rows in ``several_seasons``."""
+    several = F.min(season_column) < F.max(season_column)
+    return broadcast_if_small(rows.groupBy("league_id").agg(several.alias("several_seasons")))
 
 
 def select_matches(matches: DataFrame, seasons: Seasons = ALL, teams: Teams = ALL) -> DataFrame:

@@ -81,6 +81,11 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if _is_small(summary) else summary
 
 
+def computed_once(totals: DataFrame) -> DataFrame:
+    """Write down totals that a plan uses twice, unless their input is too small to matter."""
+    return totals if _is_small(totals) else materialize(totals)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, with an order that has no ties inside a group."""

@@ -1,8 +1,6 @@
 """League tables: overall, home and away, for a whole season or after every round.
 
-Teams start in order of points, goal difference, name and id. In the overall table a team
-then *rises* if the team directly above has the same points and won fewer of their direct
-matches. A rising team changes places with that team, unless that one rises too.
+See `pitchside.operators.table_order` for the order of teams.
 
 Where league seasons are many and small, one shuffle by league season serves every step. Where
 one of them stands out, the work is shuffled by team first and by single table second. Either
@@ -14,18 +12,19 @@ meet their direct matches in a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.functions.parsing import MAX_ROUND
 from pitchside.functions.scores import POINTS_FOR_WIN
-from pitchside.operators import selection
+from pitchside.operators import selection, table_order
 from pitchside.operators.sides import SIDES, team_sides
-from pitchside.operators.skew import OrderedGroups, broadcast_if_small, split_by_size
-from pitchside.schemas import PULL, SEASON, TABLE_FIGURES
-from pitchside.sources.scratch import materialize
+from pitchside.operators.skew import broadcast_if_small, split_by_size
+from pitchside.operators.table_order import LEAD_HOLDS, MEETING, NO_LEAD
+from pitchside.schemas import SEASON, TABLE_FIGURES
 
 # Values of `standings_type_id`, and their names.
 OVERALL, HOME, AWAY = 1, 2, 3
@@ -39,9 +38,6 @@ _GROUND_TALLIES = {
     for ground, played_there in SIDES.items()
     for tally, value in _TALLIES.items()
 }
-_MEETING = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
-_LEAD_HOLDS = "lead.since <= round AND round < lead.until"
-_NOBODY = "CAST(NULL AS array<bigint>)"
 # The rounds that were played are gathered as the bits of two 64-bit words.
 _ROUNDS_PER_WORD = MAX_ROUND // 2 + 1
 
@@ -71,7 +67,9 @@ def home_away_standings_by_round(matches: DataFrame, spot: str | None = None) ->
 
 def season_tables(matches: DataFrame, types: Sequence[int] = ALL_TYPES) -> DataFrame:
     """One table per league season and standings type, over all of the season's matches."""
-    return _tables(team_sides(matches), SEASON, types, by_round=False).selectExpr(
+    as_one_round = team_sides(matches).withColumn("round", F.lit(1))
+    tables = _Tables(SEASON, types, by_round=False).of(as_one_round)
+    return tables.selectExpr(
         *SEASON, "standings_type_id", "team_id", "team_name", "team_position", *TABLE_FIGURES
     )
 
@@ -85,7 +83,7 @@ def round_tables(
     before its first round without a match, and a resting team keeps its figures.
     """
     pull = ["pulled_at"] if per_pull else []
-    tables = _tables(team_sides(matches, *pull), PULL if per_pull else SEASON, types, by_round=True)
+    tables = _Tables([*SEASON, *pull], types, by_round=True).of(team_sides(matches, *pull))
     return tables.selectExpr(*schemas.FACT_STANDINGS, *pull)
 
 
@@ -114,148 +112,118 @@ def _with_spot(tables: DataFrame) -> DataFrame:
     return named.withColumnRenamed("standings_type_id", "spot")
 
 
-def _tables(
-    sides: DataFrame, scope: Sequence[str], types: Sequence[int], by_round: bool
-) -> DataFrame:
-    """Ranked table lines; unless ``by_round``, a whole season counts as a single round."""
-    team = [*scope, "team_id"]
-    pair = [*team, "opponent_id"]
-    table = [*scope, "standings_type_id", "round"]
-    seasons = split_by_size(sides if by_round else sides.withColumn("round", F.lit(1)), scope)
-
-    def with_end(rows: DataFrame, in_place: bool = False) -> DataFrame:
-        if not by_round:
-            return rows.withColumn("end", F.lit(2))
-        if in_place:
-            return rows.withColumn("end", first_empty_round("round", over=scope))
-        ends = rows.groupBy(*scope).agg(first_empty_round("round").alias("end"))
-        return rows.join(broadcast_if_small(ends), list(scope))
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        if seasons.is_even:
-            rows = with_end(rows.repartition(*scope), in_place=True)
-        else:
-            rows = with_end(rows).repartition(*team)
-        tallies = [f"{value} AS {name}" for name, value in _GROUND_TALLIES.items()]
-        tallied = rows.selectExpr("*", f"{_MEETING} AS meeting", *tallies)
-        lines = _table_lines(_totals_by_round(_with_lead(tallied, pair), team), table, types)
-        return _rank_whole(lines, table, head_to_head=OVERALL in types)
-
-    def oversized(rows: DataFrame) -> DataFrame:
-        first_meetings = rows.groupBy(*pair, "round", "is_home").agg(
-            F.expr(f"min({_MEETING}) AS meeting")
-        )
-        leads = _with_lead(first_meetings, pair).where("lead IS NOT NULL").select(*pair, "lead")
-        per_round = rows.groupBy(*team, "round").agg(
-            F.min("team_name").alias("team_name"),
-            F.lit(None).cast(leads.schema["lead"].dataType).alias("lead"),
-            *[F.expr(f"sum({value}) AS {name}") for name, value in _GROUND_TALLIES.items()],
+@dataclass(frozen=True)
+class _Tables:
+    """The tables of some standings ``types``; the columns of ``scope`` name a league season."""
+
+    scope: Sequence[str]
+    types: Sequence[int]
+    by_round: bool
+
+    @property
+    def _team(self) -> list[str]:
+        return [*self.scope, "team_id"]
+
+    @property
+    def _pair(self) -> list[str]:
+        return [*self._team, "opponent_id"]
+
+    @property
+    def _table(self) -> list[str]:
+        return [*self.scope, "standings_type_id", "round"]
+
+    def of(self, sides: DataFrame) -> DataFrame:
+        """The ranked lines, each league season by the plan that fits its size."""
+        seasons = split_by_size(sides, self.scope)
+        ordinary = self._by_league_season if seasons.is_even else self._by_team
+        return seasons.apply(ordinary, self._in_slices)
+
+    def _by_league_season(self, sides: DataFrame) -> DataFrame:
+        end = first_empty_round("round", over=self.scope)
+        return self._by_windows(sides.repartition(*self.scope).withColumn("end", end))
+
+    def _by_team(self, sides: DataFrame) -> DataFrame:
+        sides = self._with_end(sides) if self.by_round else sides
+        return self._by_windows(sides.repartition(*self._team))
+
+    def _by_windows(self, sides: DataFrame) -> DataFrame:
+        met = table_order.with_lead(sides.withColumn("meeting", F.expr(MEETING)), self._pair)
+        add_up = self._running_totals if self.by_round else self._totals_per_round
+        lines = self._lines(add_up(_tallied(met)))
+        return table_order.rank_whole(lines, self._table, head_to_head=OVERALL in self.types)
+
+    def _in_slices(self, sides: DataFrame) -> DataFrame:
+        totals = self._totals_per_round(_tallied(sides).withColumn("lead", F.expr(NO_LEAD)))
+        if self.by_round:
+            totals = self._with_end(totals).withColumn("lead", F.expr(NO_LEAD))
+            totals = self._running_totals(totals)
+        first_meetings = sides.groupBy(*self._pair, "round", "is_home").agg(
+            F.expr(f"min({MEETING}) AS meeting")
         )
-        lines = _table_lines(_totals_by_round(with_end(per_round), team), table, types)
-        return _rank_sliced(lines.drop("ahead_of"), leads, pair, table)
-
-    return seasons.apply(ordinary, oversized)
-
-
-def _with_lead(meetings: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Add ``lead`` where the team is ahead of its opponent from this round until they next meet.
-
-    Only the earliest match on each ground counts, among the rounds so far.
-    """
-    in_order = Window.partitionBy(*pair).orderBy("round")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_home, away = (
-        F.coalesce(F.expr(f"min(if({there}, meeting, NULL))").over(so_far)["outcome"], F.lit(0))
-        for there in SIDES.values()
-    )
-    lead = F.struct(
-        "opponent_id",
-        F.col("round").alias("since"),
-        F.lead("round", 1, MAX_ROUND + 1).over(in_order).alias("until"),
-    )
-    return meetings.withColumn("lead", F.when(at_home + away > 0, lead))
-
-
-def _totals_by_round(tallied: DataFrame, team: Sequence[str]) -> DataFrame:
-    """Each team's running tallies, once for every round from its first match until ``end``."""
-    in_order = f"PARTITION BY {', '.join(team)} ORDER BY round"
-    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    whole_season = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
-        tallied.selectExpr(
-            *team,
+        leads = table_order.with_lead(first_meetings, self._pair).select(*self._pair, "lead")
+        is_overall = F.col("standings_type_id") == OVERALL
+        return table_order.rank_sliced(self._lines(totals), self._table, leads, is_overall)
+
+    def _with_end(self, rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy(*self.scope).agg(first_empty_round("round").alias("end"))
+        return rows.join(broadcast_if_small(ends), list(self.scope))
+
+    def _totals_per_round(self, tallied: DataFrame) -> DataFrame:
+        sums = [F.expr(f"sum({name}) AS {name}") for name in _GROUND_TALLIES]
+        return tallied.groupBy(*self._team, "round").agg(*_name_and_leads(), *sums)
+
+    def _running_totals(self, tallied: DataFrame) -> DataFrame:
+        """Each team's tallies so far, once for every round from its first match until ``end``."""
+        in_order = f"PARTITION BY {', '.join(self._team)} ORDER BY round"
+        so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+        running = tallied.selectExpr(
+            *self._team,
+            "team_name",
+            "lead",
             "round",
             f"least(lead(round) OVER ({in_order}), end) AS next_change",
-            f"min(team_name) OVER ({whole_season}) AS team_name",
-            f"collect_list(lead) OVER ({whole_season}) AS leads",
             *[f"sum({name}) OVER ({so_far}) AS {name}" for name in _GROUND_TALLIES],
         )
-        .where("round < next_change")
-        .withColumn("round", F.expr("explode(sequence(round, next_change - 1))"))
-    )
-
-
-def _table_lines(totals: DataFrame, table: Sequence[str], types: Sequence[int]) -> DataFrame:
-    """One line per standings type in which the team has a match, with the teams it is ahead of."""
-
-    def line(type_id: int) -> str:
-        grounds = _GROUNDS_OF_TYPE[type_id]
-        figures = [" + ".join(f"{tally}_{ground}" for ground in grounds) for tally in _TALLIES]
-        ahead_of = "led" if type_id == OVERALL else _NOBODY
-        return ", ".join([str(type_id), ahead_of, *figures])
-
-    lines = f"stack({len(types)}, {', '.join(map(line, types))})"
-    return (
-        totals.withColumn("led", F.expr(f"filter(leads, lead -> {_LEAD_HOLDS}).opponent_id"))
-        .selectExpr("*", f"{lines} AS (standings_type_id, ahead_of, {', '.join(_TALLIES)})")
-        .selectExpr(
-            *table,
-            "team_id",
-            "team_name",
-            "ahead_of",
-            *_TALLIES,
-            "w + d + l AS mp",
-            "gf - ga AS gd",
-            f"{POINTS_FOR_WIN} * w + d AS pts",
+        # Only a round's last row makes a step, so a team has at most `MAX_ROUND` of them.
+        figures = ", ".join(_GROUND_TALLIES)
+        step = f"if(round < next_change, struct(round, next_change, {figures}), NULL)"
+        return (
+            running.groupBy(*self._team)
+            .agg(*_name_and_leads(), F.expr(f"collect_list({step}) AS steps"))
+            .selectExpr(*self._team, "team_name", "leads", "inline(steps)")
+            .withColumn("round", F.expr("explode(sequence(round, next_change - 1))"))
         )
-        .where("mp > 0")
-    )
 
-
-def _start_order() -> list[Column]:
-    return [F.desc("pts"), F.desc("gd"), F.asc_nulls_last("team_name"), F.asc("team_id")]
+    def _lines(self, totals: DataFrame) -> DataFrame:
+        """A line per standings type in which the team has a match, with those it is ahead of."""
+
+        def line(type_id: int) -> str:
+            grounds = _GROUNDS_OF_TYPE[type_id]
+            figures = [" + ".join(f"{tally}_{ground}" for ground in grounds) for tally in _TALLIES]
+            return ", ".join([str(type_id), *figures])
+
+        lines = f"stack({len(self.types)}, {', '.join(map(line, self.types))})"
+        return (
+            totals.withColumn("led", F.expr(f"filter(leads, lead -> {LEAD_HOLDS}).opponent_id"))
+            .selectExpr("*", f"{lines} AS (standings_type_id, {', '.join(_TALLIES)})")
+            .selectExpr(
+                *self._table,
+                "team_id",
+                "team_name",
+                f"if(standings_type_id = {OVERALL}, led, NULL) AS ahead_of",
+                *_TALLIES,
+                "w + d + l AS mp",
+                "gf - ga AS gd",
+                f"{POINTS_FOR_WIN} * w + d AS pts",
+            )
+            .where("mp > 0")
+        )
 
 
-def _rank_whole(lines: DataFrame, table: Sequence[str], head_to_head: bool) -> DataFrame:
-    in_table = Window.partitionBy(*table).orderBy(*_start_order())
-    position = F.row_number().over(in_table).cast("bigint")
-    if head_to_head:
-        level = F.lag("pts").over(in_table) == F.col("pts")
-        ahead = F.array_contains("ahead_of", F.lag("team_id").over(in_table))
-        lines = lines.withColumn("rises", F.coalesce(level & ahead, F.lit(False)))
-        rises = F.col("rises")
-        moves_up = rises & ~F.lag(rises, 1, False).over(in_table)
-        moves_down = ~rises & F.lead(rises, 1, False).over(in_table)
-        position = position - moves_up.cast("int") + moves_down.cast("int")
-    return lines.withColumn("team_position", position).drop("ahead_of", "rises")
+def _tallied(sides: DataFrame) -> DataFrame:
+    return sides.selectExpr("*", *[f"{value} AS {name}" for name, value in _GROUND_TALLIES.items()])
 
 
-def _rank_sliced(
-    lines: DataFrame, leads: DataFrame, pair: list[str], table: Sequence[str]
-) -> DataFrame:
-    placed = OrderedGroups.sliced(materialize(lines), table, _start_order()).numbered("place")
-    placed, place = materialize(placed.rows), [*table, "place"]
-    overall = placed.where(F.col("standings_type_id") == OVERALL)
-    above = overall.selectExpr(*table, "place + 1 AS place", "pts", "team_id AS opponent_id")
-    rising = materialize(
-        overall.join(above, [*place, "pts"]).join(leads, pair).where(_LEAD_HOLDS).select(place)
-    )
-    below_rising = rising.withColumn("place", F.col("place") + 1)
-    moves = rising.join(below_rising, place, "left_anti").selectExpr(
-        *table, "stack(2, place, -1, place - 1, 1) AS (place, move)"
-    )
-    return (
-        placed.join(moves, place, "left")
-        .withColumn("team_position", F.expr("place + coalesce(move, 0)"))
-        .drop("place", "move")
-    )
+def _name_and_leads() -> list[Column]:
+    """Aggregates per team. Oversized league seasons pass no leads, so the list is bounded."""
+    return [F.min("team_name").alias("team_name"), F.collect_list("lead").alias("leads")]

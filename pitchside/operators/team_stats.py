@@ -12,6 +12,7 @@ from pitchside.functions.scores import DRAW, count_results, score_text
 from pitchside.operators import runs, selection, standings
 from pitchside.operators.selection import ALL, Seasons, Teams
 from pitchside.operators.sides import team_sides
+from pitchside.operators.skew import computed_once
 from pitchside.schemas import TEAM, TEAM_SEASON
 
 DEFAULT_LIST_LENGTH = 15
@@ -43,7 +44,7 @@ def team_names(matches: DataFrame) -> DataFrame:
 
 def team_directory(matches: DataFrame) -> DataFrame:
     """`team_names` with ``ids_for_name`` and ``names_for_id``; both are 1 where a name is safe."""
-    names = team_names(matches)
+    names = computed_once(team_names(matches))
     ids_for_name = names.groupBy("league_id", "team_name").agg(F.count("*").alias("ids_for_name"))
     names_for_id = names.groupBy(*TEAM).agg(F.count("*").alias("names_for_id"))
     return (
@@ -81,12 +82,10 @@ def team_draw_summary(matches: DataFrame, seasons: Seasons = ALL) -> DataFrame:
         "draws_pcts_total": percentage(draws, match_num),
     }
     shown = selection.season_columns(matches, seasons)
-    wide = (
-        _draw_counts(matches, TEAM_SEASON)
-        .groupBy(*TEAM)
-        .agg(*_by_season(("draws", "match_num", "draws_pcts"), shown), *_named(totals))
-    )
-    return _totals_for_several_seasons(wide, totals, matches)
+    per_season = computed_once(_draw_counts(matches, TEAM_SEASON))
+    cells = _by_season(("draws", "match_num", "draws_pcts"), shown)
+    wide = per_season.groupBy(*TEAM).agg(*cells, *_named(totals))
+    return _totals_for_several_seasons(wide, totals, per_season)
 
 
 def top_draw_teams(
@@ -100,7 +99,8 @@ def top_draw_teams(
     if type(season) is not int:
         selection.one_of("season", season, ("total",))
 
-    teams = _draw_counts(selection.in_seasons(matches, ALL if season == "total" else season), TEAM)
+    chosen = selection.in_seasons(matches, ALL if season == "total" else season)
+    teams = computed_once(_draw_counts(chosen, TEAM))
     # The bottom of a list is the top of its mirrored order. Spark cuts every list to `top`
     # rows within each task before it shuffles, so no league is ever sorted whole.
     lists = teams.selectExpr(
@@ -193,7 +193,7 @@ def draw_performance_wide(
 
     The totals cover all seasons, and are null in a league that has only one.
     """
-    table = standings.league_table(matches).select(
+    table = computed_once(standings.league_table(matches)).select(
         *TEAM_SEASON, "d", "mp", *_named(_table_figures())
     )
     figures = runs.run_figures()
@@ -212,7 +212,7 @@ def draw_performance_wide(
         .groupBy(*TEAM)
         .agg(*_by_season(PERFORMANCE_FIGURES, shown), *_named(totals))
     )
-    report = _totals_for_several_seasons(wide, totals, matches)
+    report = _totals_for_several_seasons(wide, totals, table)
     return selection.narrow_report(report, matches, teams=teams)
 
 
@@ -245,10 +245,10 @@ def _by_season(figures: Sequence[str], seasons: Sequence[int]) -> list[Column]:
 
 
 def _totals_for_several_seasons(
-    report: DataFrame, totals: Iterable[str], matches: DataFrame
+    report: DataFrame, totals: Iterable[str], per_season: DataFrame
 ) -> DataFrame:
     return (
-        report.join(selection.league_spans(matches), "league_id")
+        report.join(selection.league_spans(per_season, "season"), "league_id")
         .withColumns({name: F.when(F.col("several_seasons"), F.col(name)) for name in totals})
         .drop("several_seasons")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import catalog, market_values, name_matching, team_stats
+from pitchside.operators.sides import team_sides
 from pitchside.plans import inputs
 from pitchside.session import concurrently
 from pitchside.sources import files
@@ -40,7 +41,8 @@ def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_club_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the valuation site's club names to the provider's team ids by their spelling."""
-    names = team_stats.team_names(inputs.matches(spark, data_dir))
+    sides = team_sides(inputs.matches_with_copies(spark, data_dir))
+    names = sides.select("league_id", "team_id", "team_name").distinct()
     return name_matching.match_club_names(read_table(spark, data_dir, "scraped_clubs"), names)
 
 

@@ -18,6 +18,11 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_matches(read_table(spark, data_dir, "raw_fixtures"))
 
 
+def matches_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`matches` without the shuffle that drops copies, for results that copies cannot change."""
+    return cleaning.match_versions(read_table(spark, data_dir, "raw_fixtures"))
+
+
 def fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule of the history, with the results of the fixtures that were played."""
     return cleaning.schedule_with_results(read_table(spark, data_dir, "raw_fixtures"))

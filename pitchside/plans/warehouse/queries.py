@@ -77,7 +77,8 @@ def result_shares_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_round_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's current season, current round and next round."""
-    return marts.round_status(_played(spark, data_dir), read_table(spark, data_dir, "seasons"))
+    played = marts.with_warehouse_names(inputs.matches_with_copies(spark, data_dir))
+    return marts.round_status(played, read_table(spark, data_dir, "seasons"))
 
 
 def last_results(spark: SparkSession, data_dir: str) -> DataFrame:

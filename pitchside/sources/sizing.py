@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 # Compressed input of this size is enough work for a task that formats or parses text.
 _WORTH_A_TASK = 256 * 1024
-_ONE_SPLIT = 128 * 1024 * 1024
+# Up to this size, a Parquet file often has just one or two row groups.
+_FEW_ROW_GROUPS = 16 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,8 +16,8 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Share out input that may be a single Parquet row group; larger input is left unshuffled."""
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Share out input that few tasks would read; larger input is left unshuffled."""
     size = input_bytes(rows)
     tasks = min(size // _WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key) if tasks > 1 and size <= _ONE_SPLIT else rows
+    return rows.repartition(tasks, key) if tasks > 1 and size <= _FEW_ROW_GROUPS else rows

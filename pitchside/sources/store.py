@@ -180,6 +180,12 @@ class Store:
     spark: SparkSession
     path: str
 
+    def create_if_missing(self) -> None:
+        """Publish a first, empty version unless there is one."""
+        if latest_version(self.spark, self.path) is None:
+            with new_version(self.spark, self.path):
+                pass
+
     def snapshot(self) -> Snapshot:
         """The store as last published. Later loads do not change what the snapshot reads."""
         version = latest_version(self.spark, self.path)

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pitchside.operators.cleaning import used_columns
 from pitchside.sources.store import Store, Transaction
 
 
@@ -21,13 +22,13 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def start_updates(
-    stream: DataFrame,
+    pulled_rows: DataFrame,
     store: Store,
     update: Callable[[Transaction, DataFrame], None],
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Apply each batch to the store as one change.
+    """Apply each batch of a stream of pulled rows to the store as one change.
 
     Spark replays a batch that it has not marked as done, so ``update`` must be idempotent.
     """
@@ -36,4 +37,7 @@ def start_updates(
         with replace(store, spark=rows.sparkSession).transaction() as transaction:
             update(transaction, rows)
 
-    return start(stream.writeStream.foreachBatch(apply_batch), checkpoint, every)
+    store.create_if_missing()
+    # A batch is handed over with all its columns, so the unused ones are dropped beforehand.
+    narrow = used_columns(pulled_rows, per_pull=True)
+    return start(narrow.writeStream.foreachBatch(apply_batch), checkpoint, every)

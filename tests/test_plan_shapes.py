@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators import merging
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups, split_by_size
 from pitchside.plans.registry import named_queries
 from tests.support import values
@@ -61,6 +62,19 @@ def test_one_league_season_of_the_facts_is_read_alone(spark, folders):
     assert "= 2020" in re.search("PartitionFilters.*", plan)[0] and "EqualTo(league_id,7)" in plan
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    def versions(ids, pulled_at: str):
+        return ids.selectExpr("id AS fixture_id", f"TIMESTAMP_NTZ '{pulled_at}' AS pulled_at")
+
+    stored = versions(spark.range(3_000_000), "2022-11-08")
+    batch = versions(spark.range(-1, 2), "2022-11-15")
+
+    changes = merging.winning_changes(stored, batch, ["fixture_id"], merging.FIRST)
+
+    assert "BroadcastHashJoin LeftSemi" in plan_of(changes)
+    assert values(changes, "fixture_id") == [(-1,)]
+
+
 def test_a_group_with_a_third_of_all_rows_is_found_and_shared_out(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, 20_000)

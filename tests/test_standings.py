@@ -49,7 +49,8 @@ def matches_of(spark, copies: int = 1):
 
 
 @pytest.fixture(scope="module", params=["by_team", "by_league_season", "in_slices"])
-def positions(request, spark):
+def planned_matches(request, spark):
+    """The cases, many times over, in a session that picks the named plan for them."""
     session = spark.newSession()
     limit = {"by_team": 10**6, "by_league_season": 6, "in_slices": 1}[request.param]
     session.conf.set(MAX_GROUP_ROWS_SETTING, limit)
@@ -58,9 +59,18 @@ def positions(request, spark):
     split = split_by_size(team_sides(matches), schemas.SEASON)
     assert split.is_even == (request.param == "by_league_season")
     assert (split.oversized is not None) == (request.param == "in_slices")
-    return values(
-        standings.standings_by_round(matches), "league_id", "round", "team_position", "team_id"
-    )
+    return matches
+
+
+@pytest.fixture(scope="module")
+def positions(planned_matches):
+    tables = standings.standings_by_round(planned_matches)
+    return values(tables, "league_id", "round", "team_position", "team_id")
+
+
+def test_every_plan_gives_the_same_season_tables(spark, planned_matches):
+    planned = standings.season_tables(planned_matches).where(f"league_id < {len(CASES)}")
+    assert values(planned) == values(standings.season_tables(matches_of(spark)))
 
 
 @pytest.mark.parametrize("case", CASES)
