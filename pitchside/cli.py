@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "every": {"help": "keep running at this interval, like '10 minutes'"},
     "kind": {"choices": [*_STREAMS_TO_FILES, *_STREAMS_TO_STORE]},
     "mode": {"choices": loading.MODES},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "see the command list"},
     "statement": {"help": "a Spark SQL query"},
     "leagues": {"type": int, "nargs": "+", "help": "league ids (default: all)"},
     "seasons": {"type": int, "nargs": "+", "help": "starting years (default: all)"},
@@ -124,6 +124,12 @@ def _stream_standings(
     running.awaitTermination()
 
 
+def _list(spark: SparkSession) -> None:
+    """Print the name and the purpose of every ready-made query."""
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output=None) -> DataFrame:
     """Run a ready-made query over the source tables."""
     rows = named_queries()[name](spark, data_dir)
@@ -154,6 +160,7 @@ _COMMANDS: dict[str, Command] = {
     "report": _report,
     "stream": _stream,
     "stream-standings": _stream_standings,
+    "list": _list,
     "query": _query,
     "sql": _sql,
     "superseded": _superseded,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,13 @@ def strengths(games: pa.Table) -> pa.Table:
     return _per_team(games, teams, mp=mp, w=wins, l=losses, above_mean=above_mean)
 
 
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each batch."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 def name_grams(names: pa.Array) -> pa.Array:
     """Each name's sorted, distinct letter triples within words, without accents or case."""
     return pa.array([_grams(name or "") for name in names.to_pylist()], pa.list_(pa.string()))

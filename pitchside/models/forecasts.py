@@ -25,13 +25,19 @@ PRIOR_MATCHES, TYPICAL_GOALS, TYPICAL_POINTS, TYPICAL_DRAWS = 10, 1.3, 1.4, 0.25
 PENALTY_ROWS = 40.0
 TOLERANCE = 1e-4
 MIN_PROBABILITY = 1e-6
+# A score above this is a data error, and counts as this many goals so as not to wreck the fit.
+MOST_GOALS = 30
 
 _OPPOSITE = {"home": "away", "away": "home"}
 
 
+def _plausible(total: str, matches: str = "1") -> str:
+    return f"least(greatest({total}, 0), {MOST_GOALS} * {matches})"
+
+
 def _rate(side: str, total: str, typical: float) -> str:
-    shrunk = f"greatest({side}_{total}, 0) + {PRIOR_MATCHES * typical}D"
-    return f"(({shrunk}) / ({side}_mp + {PRIOR_MATCHES}))"
+    so_far = _plausible(f"{side}_{total}", matches=f"{side}_mp")
+    return f"(({so_far} + {PRIOR_MATCHES * typical}D) / ({side}_mp + {PRIOR_MATCHES}))"
 
 
 def _goal_rate(side: str, total: str) -> str:
@@ -83,7 +89,7 @@ def _class_chances(model: Model, features: DataFrame, classes: dict[str, int]) -
 
 
 class Forecast(ABC):
-    """What to learn from played fixtures, and how to state and judge the predictions."""
+    """What to learn from played fixtures, and how to state and score the predictions."""
 
     name: str
     model_type: type[MLReadable]
@@ -176,7 +182,7 @@ class GoalsForecast(Forecast):
 
     def examples(self, played: DataFrame) -> DataFrame:
         home, away = (
-            played.select(_side_signals(side), F.expr(f"greatest(goals_{side}, 0) AS label"))
+            played.select(_side_signals(side), F.expr(_plausible(f"goals_{side}")).alias("label"))
             for side in _OPPOSITE
         )
         return home.unionByName(away)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import iso_date
+from pitchside.operators.skew import broadcast_if_small
 from pitchside.operators.standings import first_empty_round
 from pitchside.schemas import SEASON
 
@@ -28,7 +29,7 @@ def country_leagues(catalog: DataFrame, country: str | None = None) -> DataFrame
         .distinct()
     )
     per_country = leagues.groupBy("country_name").agg(F.count("*").alias("leagues_in_country"))
-    return leagues.join(per_country, "country_name")
+    return leagues.join(broadcast_if_small(per_country), "country_name")
 
 
 def season_details(catalog: DataFrame, league_id: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.scores import POINTS_FOR_WIN
 from pitchside.operators.sides import SIDES, of_side, team_sides
-from pitchside.operators.skew import OrderedGroups
+from pitchside.operators.skew import OrderedGroups, computed_once
 from pitchside.schemas import SEASON, TEAM_SEASON
 
 TEAM_FEATURES = ("mp", "draws", "pts", "gf", "ga", "no_draw_series", "market_value")
@@ -46,7 +46,7 @@ def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFram
         .sums_before(**totals)
         .maxima_before(last_draw=F.expr("if(is_result AND scored = conceded, mp + 1, 0)"))
     )
-    values = squad_values.withColumnRenamed("total_market_value", "market_value")
+    values = computed_once(squad_values).withColumnRenamed("total_market_value", "market_value")
     kickoffs = (
         timeline.rows.where("NOT is_result")
         .withColumn("no_draw_series", F.expr("mp - last_draw"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchside.functions import in_task
 from pitchside.operators import standings
 from pitchside.operators.cleaning import played
-from pitchside.operators.skew import OrderedGroups, split_by_size
+from pitchside.operators.skew import OrderedGroups, computed_once, split_by_size
 from pitchside.schemas import SEASON, TEAM_SEASON
 from pitchside.sources.scratch import materialize
 
@@ -83,4 +83,4 @@ def _groups_by_contraction(links: DataFrame, level: int) -> DataFrame:
     groups = labelled.groupBy(*SEASON, "label").agg(
         F.min("team_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return labelled.join(groups, [*SEASON, "label"]).drop("label")
+    return labelled.join(computed_once(groups), [*SEASON, "label"]).drop("label")

@@ -107,11 +107,13 @@ def halftime_to_fulltime(raw: DataFrame) -> DataFrame:
 
     This takes raw rows, because cleaning fills an unknown half-time score with zeros.
     """
-    reported = raw.dropna(subset=["score_halftime_home", "score_halftime_away"])
+    halftime = ("score_halftime_home", "score_halftime_away")
+    reported = raw.where(" AND ".join(f"{goals} IS NOT NULL" for goals in halftime))
     return (
         clean_matches(reported)
-        .groupBy("league_id", F.col("halftime_match_result").alias("halftime_score"))
-        .agg(*result_counts())
+        .groupBy("league_id", *halftime)
+        .agg(score_text(*halftime).alias("halftime_score"), *result_counts())
+        .drop(*halftime)
         .withColumn("draw_share", F.expr("draws / matches"))
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import in_task
+from pitchside.operators.skew import computed_once
 from pitchside.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
@@ -47,10 +48,11 @@ def match_club_names(
         spelled.where("size(grams) > 0").groupBy(_SPELLING).agg(F.min("team_id").alias("team_id"))
     )
     equal = spellings.where("team_id IS NOT NULL").withColumn("similarity", F.lit(1.0))
+    matched = computed_once(equal.unionByName(_nearest_teams(spellings, min_similarity)))
     return (
         spelled.where("club_id IS NOT NULL")
         .drop("team_id")
-        .join(equal.unionByName(_nearest_teams(spellings, min_similarity)), _SPELLING, "left")
+        .join(matched, _SPELLING, "left")
         .select("club_id", "league_id", "team_id", "similarity")
     )
 
@@ -79,7 +81,7 @@ def _rarest_first(spellings: DataFrame, min_similarity: float) -> DataFrame:
     frequencies = single_grams.groupBy(_GRAM).agg(F.count("team_id").alias("teams"))
     by_rarity = Window.partitionBy(*_SPELLING).orderBy("teams", "gram")
     return (
-        single_grams.join(frequencies, _GRAM)
+        single_grams.join(computed_once(frequencies), _GRAM)
         .withColumns(
             {
                 "rest": F.size("grams") + 1 - F.row_number().over(by_rarity),
@@ -103,7 +105,7 @@ class _TeamIndex:
             "team_id",
         )
         parts = F.ceil(F.count("*") / BLOCK_PART_SIZE).alias("parts")
-        self._blocks = members.groupBy(_BLOCK).agg(parts)
+        self._blocks = computed_once(members.groupBy(_BLOCK).agg(parts))
         self._members = (
             members.join(self._blocks, _BLOCK)
             .withColumn("part", F.expr("pmod(xxhash64(team_grams), parts)"))

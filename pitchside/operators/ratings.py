@@ -126,7 +126,7 @@ def _elo_season_by_season(games: DataFrame) -> DataFrame:
 def _elo_round_by_round(games: DataFrame) -> DataFrame:
     sides = materialize(_sides(games).sortWithinPartitions("round"))
     start = F.expr("max(if(team_id = home, home_start, away_start)) AS rating_after")
-    ratings, rated = sides.groupBy(*TEAM_SEASON).agg(start), []
+    ratings, rated = materialize(sides.groupBy(*TEAM_SEASON).agg(start)), []
     expected = 1 / (1 + F.pow(10.0, F.expr("opponent_rating - rating_before") / ELO_SCALE))
     change = F.sum(ELO_STEP * ((F.col("margin") + 1) / 2 - expected))
     for round_number in _ascending(sides, "round"):

@@ -76,16 +76,20 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> Split:
     return Split(rows.join(keys, group, "left_anti"), rows.join(keys, group, "left_semi"), is_even)
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Broadcast per-group totals if all their input is small; else Spark sizes them as it runs."""
-    return F.broadcast(summary) if _is_small(summary) else summary
-
-
 def computed_once(totals: DataFrame) -> DataFrame:
-    """Write down totals that a plan uses twice, unless their input is too small to matter."""
+    """Write down totals that are used twice or joined back, unless all their input is small.
+
+    Spark cannot split a hot key's join while one side is an aggregation on the join key. Once
+    that side is a table, Spark broadcasts it if its size allows, and else splits the join.
+    """
     return totals if _is_small(totals) else materialize(totals)
 
 
+def broadcast_if_small(totals: DataFrame) -> DataFrame:
+    """Like `computed_once`, but totals of a small input are broadcast outright."""
+    return F.broadcast(totals) if _is_small(totals) else materialize(totals)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, with an order that has no ties inside a group."""

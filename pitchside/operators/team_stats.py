@@ -48,8 +48,8 @@ def team_directory(matches: DataFrame) -> DataFrame:
     ids_for_name = names.groupBy("league_id", "team_name").agg(F.count("*").alias("ids_for_name"))
     names_for_id = names.groupBy(*TEAM).agg(F.count("*").alias("names_for_id"))
     return (
-        names.join(ids_for_name, ["league_id", "team_name"])
-        .join(names_for_id, list(TEAM))
+        names.join(computed_once(ids_for_name), ["league_id", "team_name"])
+        .join(computed_once(names_for_id), list(TEAM))
         .select(*names.columns, "ids_for_name", "names_for_id")
     )
 

@@ -120,7 +120,7 @@ def append_new_standings(
     """Load the round tables of earlier pulls, then of the last week's, never changing a row."""
     store = inputs.output_store(spark, output_dir)
     pulled = read_table(spark, data_dir, "weekly_pulls")
-    scope = LeagueSeasons.of(pulls.newest_pulls(pulled), "league_season")
+    scope = LeagueSeasons.of(materialize(pulls.newest_pulls(pulled)), "league_season")
     for run in pulls.split_off_last_week(pulled):
         with store.transaction() as transaction:
             lines = pulls.first_standings(cleaning.clean_matches(run, per_pull=True))
@@ -142,7 +142,7 @@ def restate_standings(
         lines = standings.round_tables(inputs.matches(spark, data_dir))
         facts.append_standings(transaction, staging.as_history(lines))
     with store.transaction() as transaction:
-        scope = LeagueSeasons.of(pulls.newest_pulls(pulled), "league_season")
+        scope = LeagueSeasons.of(materialize(pulls.newest_pulls(pulled)), "league_season")
         facts.restate_standings(transaction, pulls.newest_standings(pulled), scope)
     return store.read(tables.FACT_STANDINGS).drop("id")
 

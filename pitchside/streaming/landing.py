@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchside import schemas
+from pitchside.functions.in_task import without_copies
 from pitchside.operators import cleaning
 from pitchside.sources import csv_files
 from pitchside.streaming.triggers import start
@@ -21,7 +22,10 @@ RESULT_FEED = schemas.pick(
 
 
 def landed_pulls(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The typed rows of the CSV extracts that land in a folder, as a stream."""
+    """The typed rows of the CSV extracts that land in a folder, as a stream.
+
+    A file whose header is not that of `schemas.WEEKLY_PULLS`, in order, stops the stream.
+    """
     headers = {csv_files.dotted_name(name): kind for name, kind in schemas.WEEKLY_PULLS.items()}
     reader = spark.readStream.schema(schemas.ddl(headers)).options(**csv_files.READ_OPTIONS)
     if files_per_batch:
@@ -45,8 +49,9 @@ def announce_results(
     short key per announced score, spread over all shuffle partitions.
     """
     matches = cleaning.match_versions(pulled_rows).withColumnRenamed("league_season", "season")
-    unseen = matches.select(*RESULT_FEED).dropDuplicates()
-    return start(_parquet_sink(unseen, feed_path), checkpoint, every)
+    # A stream is deduplicated only after its shuffle, where a flood of copies would be one task.
+    thinned = matches.select(*RESULT_FEED).mapInArrow(without_copies, schemas.ddl(RESULT_FEED))
+    return start(_parquet_sink(thinned.dropDuplicates(), feed_path), checkpoint, every)
 
 
 def _parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -20,6 +20,7 @@ from pitchside.functions.calendar import week_start
 from pitchside.functions.scores import DRAW
 from pitchside.operators import cleaning, marts, merging, streaks
 from pitchside.operators.sides import team_sides
+from pitchside.operators.skew import computed_once
 from pitchside.schemas import PROVIDER_SEASON, TEAM_SEASON
 from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
@@ -122,7 +123,7 @@ def update_standings(transaction: Transaction, pulled_rows: DataFrame, teams: Da
 def update_streaks(transaction: Transaction, pulled_rows: DataFrame) -> None:
     """Take in a batch, and replace the streaks of the teams whose matches it changes."""
     added, displaced = _merge_versions(transaction, _FIRST_VERSIONS, pulled_rows, merging.FIRST)
-    teams = team_sides(added.unionByName(displaced)).select(*TEAM_SEASON).distinct()
+    teams = computed_once(team_sides(added.unionByName(displaced)).select(*TEAM_SEASON).distinct())
     sides = team_sides(transaction.read(_FIRST_VERSIONS)).join(teams, teams.columns, "left_semi")
     transaction.replace(TEAM_STREAKS, streaks.running_streaks(sides), keys=teams)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchside import schemas
 from pitchside.operators import cleaning, merging, pulls, standings, streaks
 from pitchside.operators.merging import FIRST, LAST
+from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import PROVIDER_PULL, PROVIDER_SEASON
 from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
@@ -68,7 +69,7 @@ def keep_newest_pulls(transaction: Transaction, table: Table, batch: PullBatch)
     logged = transaction.read(tables.LOADED_PULLS)
     unlogged = merging.absent_rows(logged, batch.pulls, pull)
     newest_known = pulls.newest_pulls(logged.unionByName(batch.pulls))
-    newest = newest_known.join(batch.pulls, pull, "left_semi")
+    newest = broadcast_if_small(newest_known.join(batch.pulls, pull, "left_semi"))
     fixtures = (
         transaction.read(table)
         .unionByName(batch.fixtures.select(*table.columns))
@@ -95,7 +96,8 @@ def outdated_schedules(schedule: DataFrame, new_results: DataFrame) -> DataFrame
     """The stored schedules whose streaks change because an older pull's result came late."""
     arrived = new_results.selectExpr("fixture_id AS result_of", "pulled_at AS known_at")
     is_late = F.expr("fixture_id = result_of AND known_at <= pulled_at")
-    concerned = schedule.join(arrived, is_late, "left_semi").select(*PROVIDER_SEASON).distinct()
+    changed = schedule.join(arrived, is_late, "left_semi")
+    concerned = broadcast_if_small(changed.select(*PROVIDER_SEASON).distinct())
     return schedule.where("pulled_at IS NOT NULL").join(concerned, concerned.columns, "left_semi")
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from pitchside import schemas
 from pitchside.cli import main
-from pitchside.jobs import build, history_files
+from pitchside.jobs import build, bulk_load, history_files
+from pitchside.operators.market_values import squad_values
 from pitchside.plans.loads.queries import continue_fact_ids, results_keep_first
 from pitchside.plans.sql_definitions import load_definitions
 from pitchside.sources import csv_files
@@ -106,6 +107,30 @@ def test_a_restore_supersedes_the_last_and_needs_all_ten_datasets(spark, folders
     assert values(totals, "league_id", "season") == [(1, 2021)] * 6
 
 
+def test_hand_kept_files_load_by_header_and_bad_lines_are_set_aside(spark, store, tmp_path):
+    hand_kept = {
+        "teams": "team,id\nAlpha,1\nBeta,two\n",
+        "leagues": "league_id,league_level,league_name,league_country\n1,2,One,Aland\n",
+        "seasons": "season_id,league_id,start_date,end_date,rounds\n2022,1,2022-08-01,2023-06-01,",
+        "team_market_values": (
+            "team,season,squad,age,foreigners,market_value,total_market_value\n"
+            "1,2022,30,25.0,4,10,300\n1,2022,31,25.0,4,10,310\n"
+        ),
+    }
+    for name, text in hand_kept.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    history_files.restore_history_files(frame(spark, schemas.RAW_FIXTURES, []), str(tmp_path))
+
+    bulk_load.bulk_load(store, str(tmp_path))
+
+    assert values(store.read(tables.TEAM)) == [(1, "Alpha")]
+    assert values(store.read(tables.SEASON), "season", "rounds") == [(2022, None)]
+    assert values(squad_values(store.read(tables.MARKET_VALUE))) == [(1, 2022, 310)]
+    assert values(store.read(tables.QUARANTINE)) == [
+        ("team", "team_id", '{"team_id":"two","team_name":"Beta"}')
+    ]
+
+
 @pytest.mark.parametrize("sources", ["sample", "awkward", "empty"])
 def test_ids_go_on_from_the_greatest_stored(spark, folders, sources):
     stored = continue_fact_ids(spark, folders[sources])

@@ -75,6 +75,25 @@ def test_goals_forecast_against_the_training_means(spark, scale, most_error):
     assert error <= most_error * baseline
 
 
+@pytest.mark.parametrize(
+    ("query", "forecast", "below"),
+    [
+        (queries.draw_probability_model, ["p_draw"], 1),
+        (queries.match_outcome_model, ["p_draw", "p_home", "p_away"], 1),
+        (queries.expected_goals_model, ["expected_home", "expected_away"], 100),
+        (queries.exact_score_forecast, ["p_score"], 1),
+    ],
+)
+def test_absurd_scores_and_missing_values_give_usable_forecasts(
+    spark, folders, query, forecast, below
+):
+    later = inputs.fixtures(spark, folders["awkward"]).where("league_season >= 2021")
+    scored = query(spark, folders["awkward"])
+
+    assert values(scored, "fixture_id") == values(later, "fixture_id")
+    assert all(0 < value < below for row in values(scored, *forecast) for value in row)
+
+
 def test_no_score_is_likelier_than_the_forecast_one(spark):
     rates = [0.2, 0.99, 1.5, 3.7, 24.1]
     schema = schemas.FACT_RESULTS | {"expected_home": "double", "expected_away": "double"}

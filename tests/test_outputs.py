@@ -11,6 +11,7 @@ from pitchside.operators import quality
 from pitchside.plans.catalog.queries import load_market_values
 from pitchside.plans.matches.queries import rejected_fixtures
 from pitchside.plans.quality.queries import approx_pull_coverage
+from pitchside.plans.registry import named_queries
 from pitchside.sources.versions import read_published
 from tests.support import data_dir, duckdb_over, frame, values, write_sources
 
@@ -68,6 +69,13 @@ def test_a_query_is_saved_from_the_command_line(spark, folders, tmp_path, capsys
     assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("v000001-*")]
 
 
+def test_every_query_is_listed_with_its_purpose(spark, capsys):
+    main(["list"])
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(purposes) == list(named_queries())
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_key_with_a_null_is_neither_repeated_nor_missing(spark):
     rows = frame(spark, schemas.TEAMS, [{"team_id": value} for value in (1, 1, 1, 2, None, None)])
     unique = [quality.PrimaryKey("unique", rows, ["team_id"])]

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.operators import merging
+from pitchside.operators import merging, pulls
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups, split_by_size
 from pitchside.plans.registry import named_queries
 from tests.support import values
@@ -75,6 +75,25 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     assert values(changes, "fixture_id") == [(-1,)]
 
 
+def test_totals_too_many_to_broadcast_are_joined_back_in_parts(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr(
+        "id AS fixture_id",
+        "if(id % 100 = 0, id, -1) AS league_id",
+        "2022 + int(id < 0) AS league_season",
+        "int(id = 0) AS pulled_at",
+    )
+
+    newest = pulls.rows_of_newest_pulls(rows)
+
+    assert newest.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(newest)
+
+
 def test_a_group_with_a_third_of_all_rows_is_found_and_shared_out(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, 20_000)
