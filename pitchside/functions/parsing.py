@@ -41,7 +41,8 @@ def conversion_sql(column: str, data_type: str) -> str:
 
 def round_number(label: str) -> Column:
     """The number, 1 to 99, in the last two characters of a label like ``Regular Season - 7``."""
-    return matching(F.expr(f"trim(substring({label}, -2, 2))"), "0?[1-9]|[1-9][0-9]").cast("int")
+    ending = f"trim(substring({label}, -2, 2))"
+    return F.expr(rf"if({ending} RLIKE r'\A(?:0?[1-9]|[1-9][0-9])\z', int({ending}), NULL)")
 
 
 def iso_date(text: Column) -> Column:
@@ -55,5 +56,5 @@ def kickoff_utc(text: str) -> Column:
     hours = f"try_cast(substring({text}, 21, 2) AS int)"
     minutes = f"try_cast(substring({text}, 24, 2) AS int)"
     offset = f"if(contains({text}, '+'), 1, -1) * (60 * {hours} + {minutes})"
-    in_utc = F.expr(f"{local_time} - CAST({offset} AS INTERVAL MINUTE)")
-    return F.when(F.col(text).rlike(rf"\A{_KICKOFF}\z"), in_utc)
+    in_utc = f"{local_time} - CAST({offset} AS INTERVAL MINUTE)"
+    return F.expr(rf"if({text} RLIKE r'\A{_KICKOFF}\z', {in_utc}, NULL)")

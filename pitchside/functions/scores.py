@@ -11,11 +11,17 @@ RESULT_NAMES = ("draw", "home_win", "away_win")
 
 POINTS_FOR_WIN = 3
 
+GOALS = ("goals_home", "goals_away")
+HALFTIME_GOALS = ("score_halftime_home", "score_halftime_away")
+
 
 def match_result(goals_home: str, goals_away: str) -> Column:
     """The result code of a score, or null unless both sides have one."""
-    home, away = F.col(goals_home), F.col(goals_away)
-    return F.when(home > away, HOME_WIN).when(home < away, AWAY_WIN).when(home == away, DRAW)
+    return F.expr(
+        f"""CASE WHEN {goals_home} > {goals_away} THEN {HOME_WIN}
+                 WHEN {goals_home} < {goals_away} THEN {AWAY_WIN}
+                 WHEN {goals_home} = {goals_away} THEN {DRAW} END"""
+    )
 
 
 def result_name(code: str) -> Column:
@@ -25,7 +31,7 @@ def result_name(code: str) -> Column:
 
 def count_results(code: int) -> Column:
     """Aggregate: the rows whose ``match_result`` is this code."""
-    return F.count_if(F.col("match_result") == code)
+    return F.expr(f"count_if(match_result = {code})")
 
 
 def result_counts() -> list[Column]:
@@ -40,9 +46,9 @@ def result_counts() -> list[Column]:
 
 def score_text(goals_home: str, goals_away: str) -> Column:
     """A score like ``2:1``, or null unless both sides have one."""
-    return F.concat(F.col(goals_home).cast("string"), F.lit(":"), F.col(goals_away).cast("string"))
+    return F.expr(f"concat(string({goals_home}), ':', string({goals_away}))")
 
 
 def goal_total(goals_home: str, goals_away: str) -> Column:
     """Both sides' goals added in 64 bits."""
-    return F.col(goals_home).cast("bigint") + F.col(goals_away)
+    return F.expr(f"bigint({goals_home}) + {goals_away}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.functions.parsing import kickoff_utc, round_number
-from pitchside.functions.scores import goal_total, match_result, score_text
+from pitchside.functions.scores import GOALS, HALFTIME_GOALS, goal_total, match_result, score_text
 
 # Words in the provider's stage label. Results count in the regular season only, while the
 # schedule also lists other regular stages.
@@ -39,53 +39,11 @@ _USED_COLUMNS = (
     "score_halftime_away",
 )
 
-
-def has_score() -> Column:
-    """Whether both sides' goals are known."""
-    return F.expr("goals_home IS NOT NULL AND goals_away IS NOT NULL")
-
-
-def used_columns(raw: DataFrame, per_pull: bool = False) -> DataFrame:
-    """Only those of the provider's columns that anything is made from."""
-    return raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull))
-
-
-def _in_stage(stage: str) -> Column:
-    return F.col("league_round").contains(stage)
-
-
-def _has_two_teams() -> Column:
-    return F.expr("teams_home_id <> teams_away_id")
-
-
-def _pull_key(per_pull: bool) -> list[str]:
-    return ["pulled_at"] if per_pull else []
-
-
-def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {"league_round": round_number("league_round"), "fixture_date": kickoff_utc("fixture_date")}
-    )
-
-
-def _parsed_once_each(raw: DataFrame, per_pull: bool) -> DataFrame:
-    # League and season are in the key so that filters on them still reach the scan. The few
-    # rows that do not parse are dropped later, which keeps Spark from parsing every row twice.
-    key = ["fixture_id", *schemas.PROVIDER_SEASON, *_pull_key(per_pull)]
-    return _parsed(used_columns(raw, per_pull)).dropDuplicates(key)
-
-
-def _with_result(fixtures: DataFrame) -> DataFrame:
-    goals, halftime = ("goals_home", "goals_away"), ("score_halftime_home", "score_halftime_away")
-    return fixtures.fillna(0, list(halftime)).withColumns(
-        {
-            "halftime_goals_total": goal_total(*halftime),
-            "fulltime_goals_total": goal_total(*goals),
-            "match_result": match_result(*goals),
-            "halftime_match_result": score_text(*halftime),
-            "fulltime_match_result": score_text(*goals),
-        }
-    )
+# The cleaning rules, as SQL conditions on a raw row.
+HAS_SCORE = "goals_home IS NOT NULL AND goals_away IS NOT NULL"
+_HAS_TWO_TEAMS = "teams_home_id <> teams_away_id"
+_IN_RESULT_STAGE = f"contains(league_round, '{RESULT_STAGE}')"
+_IN_SCHEDULE_STAGE = f"contains(league_round, '{SCHEDULE_STAGE}')"
 
 
 def clean_matches(raw: DataFrame, keep_unplayed: bool = False, per_pull: bool = False) -> DataFrame:
@@ -94,36 +52,40 @@ def clean_matches(raw: DataFrame, keep_unplayed: bool = False, per_pull: bool =
     Kick-offs are in UTC and missing half-time goals count as 0. With ``keep_unplayed``,
     fixtures without a full score stay, with a null ``match_result``.
     """
-    wanted = raw.where(_in_stage(RESULT_STAGE) & _has_two_teams())
-    if not keep_unplayed:
-        wanted = wanted.where(has_score())
-    return _with_result(valid(_parsed_once_each(wanted, per_pull)))
+    rules = [_IN_RESULT_STAGE, _HAS_TWO_TEAMS] + ([] if keep_unplayed else [HAS_SCORE])
+    return _with_result(valid(_parsed_once_each(raw.where(" AND ".join(rules)), per_pull)))
 
 
 def match_versions(raw: DataFrame) -> DataFrame:
     """The rows of `clean_matches` with their copies. It works row by row, so it takes a stream."""
-    wanted = raw.where(_in_stage(RESULT_STAGE) & _has_two_teams() & has_score())
+    wanted = raw.where(f"{_IN_RESULT_STAGE} AND {_HAS_TWO_TEAMS} AND {HAS_SCORE}")
     return _with_result(valid(_parsed(wanted)))
 
 
-def match_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
+def match_results(raw: DataFrame) -> DataFrame:
     """The results dataset: winner flags, goals, totals and result code of every match."""
-    return clean_matches(raw, per_pull=per_pull).select(*schemas.RESULTS, *_pull_key(per_pull))
+    return clean_matches(raw).selectExpr(*schemas.RESULTS)
+
+
+def fixture_schedule(raw: DataFrame, per_pull: bool = False) -> DataFrame:
+    """The schedule dataset: who meets whom and when, played or not."""
+    return schedule_with_results(raw, per_pull).selectExpr(*schemas.SCHEDULE, *_pull_key(per_pull))
 
 
 def schedule_with_results(raw: DataFrame, per_pull: bool = False) -> DataFrame:
     """Every scheduled fixture; goals and ``match_result`` are null unless it is a clean match."""
-    return valid(all_fixtures(raw.where(_in_stage(SCHEDULE_STAGE)), per_pull))
+    return valid(all_fixtures(raw.where(_IN_SCHEDULE_STAGE), per_pull))
 
 
 def all_fixtures(raw: DataFrame, per_pull: bool = False) -> DataFrame:
     """`schedule_with_results` and the fixtures that it leaves out, which are not `valid`."""
-    is_scheduled = _in_stage(SCHEDULE_STAGE) & _has_two_teams()
-    counts = _in_stage(RESULT_STAGE) & has_score()
-    kept_if = {"league_round": is_scheduled, "goals_home": counts, "goals_away": counts}
-    blanked = raw.withColumns({name: F.when(kept, F.col(name)) for name, kept in kept_if.items()})
+    kept_if = {
+        "league_round": f"{_IN_SCHEDULE_STAGE} AND {_HAS_TWO_TEAMS}",
+        **dict.fromkeys(GOALS, f"{_IN_RESULT_STAGE} AND {HAS_SCORE}"),
+    }
+    blanked = raw.withColumns({c: F.expr(f"if({kept}, {c}, NULL)") for c, kept in kept_if.items()})
     fixtures = _with_result(_parsed_once_each(blanked, per_pull))
-    as_text = fixtures.withColumn("fixture_timestamp", F.col("fixture_timestamp").cast("string"))
+    as_text = fixtures.withColumn("fixture_timestamp", F.expr("string(fixture_timestamp)"))
     return as_text.selectExpr(*schemas.SCHEDULE | schemas.RESULTS, *_pull_key(per_pull))
 
 
@@ -137,24 +99,55 @@ def played(fixtures: DataFrame) -> DataFrame:
     return fixtures.where("match_result IS NOT NULL")
 
 
-def fixture_schedule(raw: DataFrame, per_pull: bool = False) -> DataFrame:
-    """The schedule dataset: who meets whom and when, played or not."""
-    return schedule_with_results(raw, per_pull).select(*schemas.SCHEDULE, *_pull_key(per_pull))
-
-
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Each raw fixture that is no clean match, whole, with the first reason and its copies."""
 
-    def fails(test: Column) -> Column:
-        return ~test.eqNullSafe(True)
+    def fails(rule: str) -> Column:
+        return F.expr(f"({rule}) IS NOT TRUE")
 
     reason = (
-        F.when(fails(_in_stage(RESULT_STAGE)), "other_stage")
+        F.when(fails(_IN_RESULT_STAGE), "other_stage")
         .when(round_number("league_round").isNull(), "bad_round")
         .when(kickoff_utc("fixture_date").isNull(), "bad_date")
-        .when(fails(_has_two_teams()), "bad_teams")
-        .when(F.coalesce("goals_home", "goals_away").isNull(), "unplayed")
-        .when(~has_score(), "half_score")
+        .when(fails(_HAS_TWO_TEAMS), "bad_teams")
+        .when(F.coalesce(*GOALS).isNull(), "unplayed")
+        .when(fails(HAS_SCORE), "half_score")
     )
     rejected = raw.withColumn("reason", reason).where("reason IS NOT NULL")
     return rejected.groupBy(rejected.columns).agg(F.count("*").alias("copies"))
+
+
+def used_columns(raw: DataFrame, per_pull: bool = False) -> DataFrame:
+    """Only those of the provider's columns that anything is made from."""
+    return raw.selectExpr(*_USED_COLUMNS, *_pull_key(per_pull))
+
+
+def _pull_key(per_pull: bool) -> list[str]:
+    return ["pulled_at"] if per_pull else []
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    return raw.withColumns(
+        {"league_round": round_number("league_round"), "fixture_date": kickoff_utc("fixture_date")}
+    )
+
+
+def _parsed_once_each(raw: DataFrame, per_pull: bool) -> DataFrame:
+    # League and season are in the key so that filters on them still reach the scan. The few
+    # rows that do not parse are dropped later, which keeps Spark from parsing every row twice.
+    key = ["fixture_id", *schemas.PROVIDER_SEASON, *_pull_key(per_pull)]
+    return _parsed(used_columns(raw, per_pull)).dropDuplicates(key)
+
+
+def _with_result(fixtures: DataFrame) -> DataFrame:
+    halftime = {name: f"coalesce({name}, 0)" for name in HALFTIME_GOALS}
+    return fixtures.withColumns(
+        {
+            **{name: F.expr(filled) for name, filled in halftime.items()},
+            "halftime_goals_total": goal_total(*halftime.values()),
+            "fulltime_goals_total": goal_total(*GOALS),
+            "match_result": match_result(*GOALS),
+            "halftime_match_result": score_text(*halftime.values()),
+            "fulltime_match_result": score_text(*GOALS),
+        }
+    )

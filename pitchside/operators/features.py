@@ -11,7 +11,6 @@ from pitchside.operators.skew import OrderedGroups, computed_once
 from pitchside.schemas import SEASON, TEAM_SEASON
 
 TEAM_FEATURES = ("mp", "draws", "pts", "gf", "ga", "no_draw_series", "market_value")
-GOAL_LABELS = ("goals_home", "goals_away")
 
 _SEASON_SO_FAR = {
     "mp": "1",
@@ -23,7 +22,7 @@ _SEASON_SO_FAR = {
 
 
 def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFrame:
-    """Each fixture with both teams' `TEAM_FEATURES`; its result and `GOAL_LABELS` come last.
+    """Each fixture with both teams' `TEAM_FEATURES`; its result and goals come last, as labels.
 
     Features only use the season's matches with a strictly earlier kick-off. To that end a
     fixture enters a team's timeline twice: as a kick-off, which reads the totals so far, and

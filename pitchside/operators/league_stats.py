@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.rounding import mean_of_rounded, percentage, percentage_sql
 from pitchside.functions.scores import (
     DRAW,
+    HALFTIME_GOALS,
     RESULT_NAMES,
     count_results,
     result_counts,
@@ -107,13 +108,12 @@ def halftime_to_fulltime(raw: DataFrame) -> DataFrame:
 
     This takes raw rows, because cleaning fills an unknown half-time score with zeros.
     """
-    halftime = ("score_halftime_home", "score_halftime_away")
-    reported = raw.where(" AND ".join(f"{goals} IS NOT NULL" for goals in halftime))
+    reported = raw.where(" AND ".join(f"{goals} IS NOT NULL" for goals in HALFTIME_GOALS))
     return (
         clean_matches(reported)
-        .groupBy("league_id", *halftime)
-        .agg(score_text(*halftime).alias("halftime_score"), *result_counts())
-        .drop(*halftime)
+        .groupBy("league_id", *HALFTIME_GOALS)
+        .agg(score_text(*HALFTIME_GOALS).alias("halftime_score"), *result_counts())
+        .drop(*HALFTIME_GOALS)
         .withColumn("draw_share", F.expr("draws / matches"))
     )
 

@@ -9,6 +9,8 @@ team in the club's league is found exactly, but without comparing all pairs:
    by that place, so blocks that cannot be good enough are skipped whole.
 3. A club's rarest grams are tried first. What they find raises the bar for its other grams,
    which rules out common ones, like those of "United".
+4. A 64-bit digest of the grams bounds the similarity once more (Sandes, Teodoro and Melo, 2020),
+   so few of the remaining candidates have their grams compared.
 """
 
 from __future__ import annotations
@@ -77,7 +79,8 @@ def _rarest_first(spellings: DataFrame, min_similarity: float) -> DataFrame:
     ``rest`` counts the spelling's grams from this one on; ``try_no`` numbers those that any
     team has.
     """
-    single_grams = spellings.withColumn("gram", F.explode("grams"))
+    digest = "aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, hash(gram))) AS digest"
+    single_grams = spellings.selectExpr("*", digest).withColumn("gram", F.explode("grams"))
     frequencies = single_grams.groupBy(_GRAM).agg(F.count("team_id").alias("teams"))
     by_rarity = Window.partitionBy(*_SPELLING).orderBy("teams", "gram")
     return (
@@ -102,6 +105,7 @@ class _TeamIndex:
             "size(grams) AS team_size",
             "rest AS team_rest",
             "grams AS team_grams",
+            "digest AS team_digest",
             "team_id",
         )
         parts = F.ceil(F.count("*") / BLOCK_PART_SIZE).alias("parts")
@@ -114,12 +118,14 @@ class _TeamIndex:
 
     def matches(self, probes: DataFrame, bar: Column) -> DataFrame:
         """The teams that share a probe's gram and are at least ``bar`` similar to its spelling."""
+        differing = "bit_count(digest ^ team_digest)"
         return (
             probes.where(F.expr("rest / size(grams)") >= bar)
             .join(self._blocks, _GRAM)
             .where(_similarity("least(rest, team_rest)") >= bar)
             .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
             .join(self._members, [*_BLOCK, "part"])
+            .where(_similarity(f"((size(grams) + team_size - {differing}) DIV 2)") >= bar)
             .withColumn("similarity", _similarity("size(array_intersect(grams, team_grams))"))
             .where(F.col("similarity") >= bar)
             .select(*_SPELLING, "team_id", "similarity")

@@ -150,7 +150,7 @@ def pull_changes(pulls: DataFrame) -> DataFrame:
 def pull_contents(pulls: DataFrame) -> DataFrame:
     """Each pull's rows, its distinct fixtures, and those of them that have a score."""
     per_fixture = pulls.groupBy(*PROVIDER_PULL, "fixture_id").agg(
-        F.count("*").alias("copies"), F.bool_or(cleaning.has_score()).alias("has_score")
+        F.count("*").alias("copies"), F.expr(f"bool_or({cleaning.HAS_SCORE}) AS has_score")
     )
     return per_fixture.groupBy(*PROVIDER_PULL).agg(
         F.sum("copies").alias("row_count"),

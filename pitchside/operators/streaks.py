@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.functions.scores import DRAW, goal_total
+from pitchside.functions.scores import DRAW, GOALS, HALFTIME_GOALS, goal_total
 from pitchside.operators.sides import KICKOFF_ORDER, SIDES, of_side, team_sides
 from pitchside.operators.skew import OrderedGroups
 from pitchside.schemas import PULL, SEASON, TEAM_SEASON
@@ -42,28 +42,26 @@ def match_facts(fixtures: DataFrame) -> DataFrame:
     The home side carries the match's own columns through the streak windows, so no join is
     needed to put them together again.
     """
-    halftime = ("score_halftime_home", "score_halftime_away")
     from_home_side = {
         "team_id": "team_home_id",
         "opponent_id": "team_away_id",
         "gf": "goals_home",
         "ga": "goals_away",
     }
-    streaks = _streaks(
-        team_sides(fixtures, *halftime), SEASON, "round", "opponent_id", "gf", "ga", *halftime
-    )
+    sides = team_sides(fixtures, *HALFTIME_GOALS)
+    streaks = _streaks(sides, SEASON, "round", "opponent_id", "gf", "ga", *HALFTIME_GOALS)
     return (
         streaks.where("match_result IS NOT NULL")
         .groupBy(*SEASON, "fixture_id")
         .agg(
             *[F.expr(of_side("home", c)).alias(name) for c, name in from_home_side.items()],
-            *[F.expr(f"max({c}) AS {c}") for c in ("round", "match_result", *halftime)],
+            *[F.expr(f"max({c}) AS {c}") for c in ("round", "match_result", *HALFTIME_GOALS)],
             *_both_teams_streaks(),
         )
         .withColumns(
             {
-                "halftime_goals_total": goal_total(*halftime),
-                "fulltime_goals_total": goal_total("goals_home", "goals_away"),
+                "halftime_goals_total": goal_total(*HALFTIME_GOALS),
+                "fulltime_goals_total": goal_total(*GOALS),
             }
         )
         .selectExpr(*schemas.FACT_RESULTS)
@@ -83,7 +81,7 @@ def running_streaks(sides: DataFrame) -> DataFrame:
 
 def _timeline(sides: DataFrame, scope: Sequence[str], *also: str) -> OrderedGroups:
     team = [*scope, "team_id"]
-    needed = sides.select(*team, *KICKOFF_ORDER, "is_home", "match_result", *also)
+    needed = sides.selectExpr(*team, *KICKOFF_ORDER, "is_home", "match_result", *also)
     return OrderedGroups.of(needed, team, KICKOFF_ORDER).numbered("match_no")
 
 

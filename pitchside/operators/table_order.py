@@ -29,18 +29,15 @@ def with_lead(meetings: DataFrame, pair: Sequence[str]) -> DataFrame:
 
     Only the earliest ``meeting`` on each ground counts, among the rounds so far.
     """
-    in_order = Window.partitionBy(*pair).orderBy("round")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = f"PARTITION BY {', '.join(pair)} ORDER BY round"
     at_home, away = (
-        F.coalesce(F.expr(f"min(if({there}, meeting, NULL))").over(so_far)["outcome"], F.lit(0))
+        f"(min(if({there}, meeting, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)).outcome"
         for there in SIDES.values()
     )
-    lead = F.struct(
-        "opponent_id",
-        F.col("round").alias("since"),
-        F.lead("round", 1, MAX_ROUND + 1).over(in_order).alias("until"),
-    )
-    return meetings.withColumn("lead", F.when(at_home + away > 0, lead))
+    is_ahead = F.expr(f"coalesce({at_home}, 0) + coalesce({away}, 0) > 0")
+    next_meeting = f"lead(round, 1, {MAX_ROUND + 1}) OVER ({in_order})"
+    lead = F.expr(f"struct(opponent_id, round AS since, {next_meeting} AS until)")
+    return meetings.withColumn("lead", F.when(is_ahead, lead))
 
 
 def rank_whole(lines: DataFrame, table: Sequence[str], head_to_head: bool) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.functions.scores import GOALS
 from pitchside.models import outlook, profiles, training
 from pitchside.models.forecasts import DrawForecast, Forecast, GoalsForecast, OutcomeForecast
 from pitchside.operators import features, ratings, team_stats
@@ -21,7 +22,7 @@ def pre_match_features(
 ) -> DataFrame:
     """Store what was known of both teams before each fixture, with the result as label."""
     stored = _store_features(spark, data_dir, inputs.output_folder(spark, output_dir))
-    return stored.drop(*features.GOAL_LABELS)
+    return stored.drop(*GOALS)
 
 
 def team_ratings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
