@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -121,3 +122,14 @@ def test_a_workspace_is_in_the_shared_folder_and_cleans_up_only_itself(spark):
         assert passing.exists()
 
     assert lasting.exists() and not passing.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def on_a_cluster(settings: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    named = on_a_cluster({scratch.SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    assert scratch.shared_folder(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(on_a_cluster({}))
