@@ -208,3 +208,18 @@ CURRENT_STANDINGS = {
     "team_name": "string",
 } | TABLE_FIGURES
 LEAGUE_SEASON = {"league_id": "bigint", "season": "int"}
+TEAM_STREAKS = LEAGUE_SEASON | {
+    "team_id": "bigint",
+    "matches": "bigint",
+    "last_match_date": "timestamp_ntz",
+    "no_draw_series": "bigint",
+    "draw_series": "bigint",
+}
+WEEKLY_DRAW_RATES = {
+    "league_id": "bigint",
+    "week_start": "date",
+    "matches": "bigint",
+    "draws": "bigint",
+    "goals": "bigint",
+    "draw_share": "double",
+}

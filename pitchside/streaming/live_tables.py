@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchside import schemas
 from pitchside.functions.calendar import week_start
-from pitchside.functions.scores import DRAW
+from pitchside.functions.scores import DRAW, GOALS
 from pitchside.operators import cleaning, marts, merging, streaks
 from pitchside.operators.sides import team_sides
 from pitchside.operators.skew import computed_once
@@ -29,38 +29,23 @@ from pitchside.streaming.triggers import start_updates
 from pitchside.warehouse import facts, staging, tables
 from pitchside.warehouse.batches import LeagueSeasons, PullBatch
 
-_FIXTURE_COLUMNS = schemas.SCHEDULE | schemas.SCORE | schemas.PULLED_AT
 _WEEK = ("league_id", "week_start")
 _WEEKLY_COUNTS = ("matches", "draws", "goals")
 
-_NEWEST_PULLS = Table("live", "newest_pulls", _FIXTURE_COLUMNS, PROVIDER_SEASON)
-_FIRST_VERSIONS = Table(
-    "live", "first_versions", _FIXTURE_COLUMNS, (*PROVIDER_SEASON, "fixture_id")
-)
-_LAST_VERSIONS = Table("live", "last_versions", _FIXTURE_COLUMNS, ("league_id", "fixture_id"))
+# Of each match, a stream keeps only the columns that its table is made from.
+_MATCH = schemas.SCHEDULE | schemas.SCORE | schemas.PULLED_AT
+_VERSION = ("league_id", "fixture_id", "pulled_at", "fixture_date", "match_result")
+_TEAMS = ("teams_home_id", "teams_home_name", "teams_away_id", "teams_away_name")
+_FOR_TEAMS = schemas.pick(_MATCH, [*_VERSION, "league_season", "league_round", *_TEAMS, *GOALS])
+_FOR_WEEKS = schemas.pick(_MATCH, [*_VERSION, "fulltime_goals_total"])
+
+_NEWEST_PULLS = Table("live", "newest_pulls", _FOR_TEAMS, PROVIDER_SEASON)
+_FIRST_VERSIONS = Table("live", "first_versions", _FOR_TEAMS, (*PROVIDER_SEASON, "fixture_id"))
+_LAST_VERSIONS = Table("live", "last_versions", _FOR_WEEKS, ("league_id", "fixture_id"))
 
 CURRENT_STANDINGS = Table("live", "current_standings", schemas.CURRENT_STANDINGS, ("league_id",))
-TEAM_STREAKS = Table(
-    "live",
-    "team_streaks",
-    schemas.LEAGUE_SEASON
-    | {
-        "team_id": "bigint",
-        "matches": "bigint",
-        "last_match_date": "timestamp_ntz",
-        "no_draw_series": "bigint",
-        "draw_series": "bigint",
-    },
-    TEAM_SEASON,
-)
-WEEKLY_DRAW_RATES = Table(
-    "live",
-    "weekly_draw_rates",
-    {"league_id": "bigint", "week_start": "date"}
-    | dict.fromkeys(_WEEKLY_COUNTS, "bigint")
-    | {"draw_share": "double"},
-    _WEEK,
-)
+TEAM_STREAKS = Table("live", "team_streaks", schemas.TEAM_STREAKS, TEAM_SEASON)
+WEEKLY_DRAW_RATES = Table("live", "weekly_draw_rates", schemas.WEEKLY_DRAW_RATES, _WEEK)
 
 
 def keep_facts_current(
@@ -78,9 +63,8 @@ def keep_standings_current(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `CURRENT_STANDINGS` as each league's newest pull shows them, amendments included."""
-    return start_updates(
-        pulled_rows, store, partial(update_standings, teams=teams), checkpoint, every
-    )
+    update = partial(update_standings, teams=teams)
+    return start_updates(pulled_rows, store, update, checkpoint, every)
 
 
 def keep_streaks_current(
