@@ -99,7 +99,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, fl
     words = texts.select(F.explode(F.array_append(F.array_distinct(known), "")).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
     total = counts.get("", 0)
-    return {word: math.log((total + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    return {word: 1 + math.log((total + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
 def _postings(template: Template, idf: Mapping[str, float]) -> Iterator[_Posting]:
