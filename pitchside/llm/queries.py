@@ -11,13 +11,31 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, decontamination, license_scan, quality_rules, sharding
+from pitchside.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    warc,
+)
 from pitchside.llm.columns import text_or_empty
 from pitchside.llm.license_templates import BASE_TEMPLATES
+from pitchside.llm.secret_candidates import BASE_RULES
+from pitchside.llm.secret_examples import planted_findings
 from pitchside.llm.tables import read_table
+from pitchside.sources.scratch import temporary_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 8
+FOLDS = 5
+# The classifier's metadata is the size class that a document declares. Language and source are
+# left out, so that it judges a text and not where the text came from.
+QUALITY_METADATA = ("floor(log2(coalesce(n_chars, length(text), 0) + 1.0))",)
 
 
 def default_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
@@ -25,6 +43,14 @@ def default_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     return bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def quality_model(
+    spark: SparkSession, docs: DataFrame, data_dir: str
+) -> quality_classifier.QualityModel:
+    """The classifier that a data folder's labels give, without the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return quality_classifier.fit_classifier(docs, labels, QUALITY_METADATA)
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +65,12 @@ def token_round_trip(
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked with."""
+    classes = jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's structure counts, and whether its language and source would keep it."""
     return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
@@ -47,6 +79,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, by the fixed rules and by the network."""
+    docs = read_table(spark, data_dir, "documents")
+    model = secret_scan.fit_secret_model(planted_findings(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_RULES),
+        F.sha2(spelled(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in benchmark items, and in which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -58,6 +110,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of good quality, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality_classifier.score_documents(docs, quality_model(spark, docs, data_dir))
+    predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is read back of each page once all pages have been archived as WARC."""
+    folder = temporary_folder(spark)
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1(F.col("payload")).alias("payload_digest"),
+        *("record_type", "refers_to"),
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names outright, and those that its notices imply."""
     base_names = [template.name for template in BASE_TEMPLATES]
@@ -86,6 +160,19 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier document has too."""
+    return line_dedup.dedupe_lines(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "text", "n_removed_lines"),
+        _listed(F.col("removed_blocks.earlier_id")).alias("earlier_ids"),
+    )
+
+
+def _held_out() -> Column:
+    """Whether a document is in the fold that is never learned from; one without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
+
+
 def _listed(values: Column) -> Column:
     """The distinct values, sorted as strings and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
