@@ -33,6 +33,11 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int) -> DataFrame:
+    """A stored table for a join: broadcast if it has at most so many rows, and else shuffled."""
+    return table.hint("broadcast" if table.count() <= max_rows else "shuffle_hash")
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate by a key, for a later join with rows among which that key may be hot.
 

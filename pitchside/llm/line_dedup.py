@@ -59,7 +59,8 @@ def dedupe_lines(
             "n_removed_lines": F.coalesce(edit.n_lines - F.size(edit.kept), F.lit(0)).cast("long"),
         }
 
-    return with_lookup(docs, _document(), edits, edited)
+    # Edits grow with the corpus. A hash join spares sorting the texts.
+    return with_lookup(docs, _document(), edits.hint("shuffle_hash"), edited)
 
 
 def _document() -> Column:

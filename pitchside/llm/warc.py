@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.columns import digest, let, text_or_empty
-from pitchside.llm.frames import per_key, stored, with_lookup
+from pitchside.llm.frames import broadcast_if_few, per_key, stored, with_lookup
 from pitchside.llm.warc_source import WarcSource
 
 _PAGE_HEADER = "Page-ID"
+_MAX_BROADCAST_ORIGINALS = 200_000
 # Fixed values of the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http; msgtype=response"
@@ -63,9 +64,8 @@ def write_pages(
         .select("payload_key", "first.page_id", "first.url")
     )
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = with_lookup(
-        rows, F.col("payload_key"), stored(originals), lambda original: _record(original, date)
-    )
+    originals = broadcast_if_few(stored(originals), _MAX_BROADCAST_ORIGINALS)
+    records = with_lookup(rows, F.col("payload_key"), originals, lambda first: _record(first, date))
     records.select("headers", "block").write.format("warc").save(path, mode="append")
 
 
