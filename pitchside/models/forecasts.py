@@ -2,7 +2,8 @@
 
 The models are linear in a few signals and are fitted by Spark ML, which only gathers sums of
 the signals' size. A team's rates are shrunk towards typical ones, so that the first matches of
-a season do not look like extremes.
+a season do not look like extremes. No score is altered: an absurd one does little harm because
+signals level off smoothly and the fit of goals weighs it down.
 """
 
 from __future__ import annotations
@@ -25,23 +26,20 @@ PRIOR_MATCHES, TYPICAL_GOALS, TYPICAL_POINTS, TYPICAL_DRAWS = 10, 1.3, 1.4, 0.25
 PENALTY_ROWS = 40.0
 TOLERANCE = 1e-4
 MIN_PROBABILITY = 1e-6
-# A score above this is a data error, and counts as this many goals so as not to wreck the fit.
-MOST_GOALS = 30
+# A score of this many goals has half the weight of an ordinary one, and higher ones fade out.
+HALF_WEIGHT_GOALS = 20
 
 _OPPOSITE = {"home": "away", "away": "home"}
 
 
-def _plausible(total: str, matches: str = "1") -> str:
-    return f"least(greatest({total}, 0), {MOST_GOALS} * {matches})"
-
-
-def _rate(side: str, total: str, typical: float) -> str:
-    so_far = _plausible(f"{side}_{total}", matches=f"{side}_mp")
-    return f"(({so_far} + {PRIOR_MATCHES * typical}D) / ({side}_mp + {PRIOR_MATCHES}))"
+def _form(side: str, total: str, typical: float) -> str:
+    """A team's rate per match, on a scale that is logarithmic near the typical rate and bounded."""
+    rate = f"(({side}_{total} + {PRIOR_MATCHES * typical}D) / ({side}_mp + {PRIOR_MATCHES}))"
+    return f"(2 * ({rate} - {typical}D) / (abs({rate}) + {typical}D))"
 
 
 def _goal_rate(side: str, total: str) -> str:
-    return f"ln({_rate(side, total, TYPICAL_GOALS)})"
+    return _form(side, total, TYPICAL_GOALS)
 
 
 def _value_gap(side: str) -> str:
@@ -59,8 +57,8 @@ def _match_signals() -> Column:
         value_gap,
         f"pow({form_gap} + {value_gap} / 2, 2)",
         f"{_scoring('home')} + {_scoring('away')}",
-        f"{_rate('home', 'pts', TYPICAL_POINTS)} - {_rate('away', 'pts', TYPICAL_POINTS)}",
-        f"{_rate('home', 'draws', TYPICAL_DRAWS)} + {_rate('away', 'draws', TYPICAL_DRAWS)}",
+        f"{_form('home', 'pts', TYPICAL_POINTS)} - {_form('away', 'pts', TYPICAL_POINTS)}",
+        f"{_form('home', 'draws', TYPICAL_DRAWS)} + {_form('away', 'draws', TYPICAL_DRAWS)}",
         "log1p(home_no_draw_series) + log1p(away_no_draw_series)",
     )
 
@@ -182,13 +180,17 @@ class GoalsForecast(Forecast):
 
     def examples(self, played: DataFrame) -> DataFrame:
         home, away = (
-            played.select(_side_signals(side), F.expr(_plausible(f"goals_{side}")).alias("label"))
+            played.select(_side_signals(side), F.col(f"goals_{side}").alias("label"))
             for side in _OPPOSITE
         )
-        return home.unionByName(away)
+        weight = 1 / (1 + (F.col("label") / HALF_WEIGHT_GOALS) ** 4)
+        # A negative number is no count, so it says nothing about a Poisson rate.
+        return home.unionByName(away).where("label >= 0").withColumn("weight", weight)
 
     def estimator(self, penalty: float) -> Estimator:
-        return GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=TOLERANCE)
+        return GeneralizedLinearRegression(
+            family="poisson", regParam=penalty, tol=TOLERANCE, weightCol="weight"
+        )
 
     def predict(self, model: Model, features: DataFrame) -> DataFrame:
         for side in _OPPOSITE:
