@@ -19,7 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 # Strength is a multiple of the rating of Colley's method, whose equations are solved this closely.
 MEAN_STRENGTH, STRENGTH_PER_WIN, STRENGTH_TOLERANCE = 100.0, 50.0, 1e-10
-GRAM_LENGTH = 3
 
 
 def linked_groups(links: pa.Table) -> pa.Table:
@@ -89,16 +88,9 @@ def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from distinct.to_batches()
 
 
-def name_grams(names: pa.Array) -> pa.Array:
-    """Each name's sorted, distinct letter triples within words, without accents or case."""
-    return pa.array([_grams(name or "") for name in names.to_pylist()], pa.list_(pa.string()))
-
-
-def _grams(name: str) -> list[str]:
-    decomposed = unicodedata.normalize("NFD", name)
-    plain = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()
-    words = "".join(c if c.isalpha() or c.isdecimal() else " " for c in plain).split()
-    return sorted({w[i : i + GRAM_LENGTH] for w in words for i in range(len(w) - GRAM_LENGTH + 1)})
+def decomposed(names: pa.Array) -> pa.Array:
+    """Names in Unicode's normal form D, with accents apart from their letters."""
+    return pa.array([unicodedata.normalize("NFD", name) for name in names.to_pylist()], pa.string())
 
 
 def _number_teams(games: pa.Table) -> tuple[np.ndarray, np.ndarray]:

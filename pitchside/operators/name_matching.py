@@ -23,6 +23,7 @@ from pitchside.operators.skew import computed_once
 from pitchside.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
+GRAM_LENGTH = 3
 # A block of teams is salted into parts of about this size, so that no join key is hot.
 BLOCK_PART_SIZE = 1000
 
@@ -44,8 +45,7 @@ def match_club_names(
     names = clubs.selectExpr("league_id", "club_id", "club_name AS name").unionByName(
         team_names.selectExpr("league_id", "team_id", "team_name AS name"), allowMissingColumns=True
     )
-    grams = F.arrow_udf(in_task.name_grams, "array<string>")
-    spelled = materialize(names.withColumn("grams", grams("name")).drop("name"))
+    spelled = materialize(_decomposed(materialize(names)).withColumn("grams", _grams()).drop("name"))
     spellings = (
         spelled.where("size(grams) > 0").groupBy(_SPELLING).agg(F.min("team_id").alias("team_id"))
     )
@@ -59,6 +59,27 @@ def match_club_names(
     )
 
 
+def _decomposed(names: DataFrame) -> DataFrame:
+    """Take accents apart from their letters. Only distinct names beyond ASCII go to Python."""
+    decompose = F.arrow_udf(in_task.decomposed, "string")
+    accented = names.select("name").where("octet_length(name) > length(name)").distinct()
+    forms = materialize(accented.withColumn("form", decompose("name")))
+    joined = names.join(forms, "name", "left")
+    return joined.withColumn("name", F.coalesce("form", "name")).drop("form")
+
+
+def _grams() -> Column:
+    """A decomposed name's sorted, distinct letter triples within words, without accents or case."""
+    plain = F.lower(F.regexp_replace(F.coalesce("name", F.lit("")), r"\p{M}", ""))
+    words = F.regexp_extract_all(plain, F.lit(rf"[\p{{L}}\p{{Nd}}]{{{GRAM_LENGTH},}}"), 0)
+
+    def of_word(word: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(word) - (GRAM_LENGTH - 1))
+        return F.transform(starts, lambda start: F.substring(word, start, GRAM_LENGTH))
+
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(words, of_word))))
+
+
 def _nearest_teams(spellings: DataFrame, min_similarity: float) -> DataFrame:
     """The best team for each spelling that has no ``team_id`` of its own."""
     ordered = materialize(_rarest_first(spellings, min_similarity))
