@@ -24,6 +24,10 @@ Teams = str | Sequence[str]
 Choice = TypeVar("Choice")
 
 
+class FixedSeasons(tuple):
+    """Seasons that a report shows whether or not they were played, to keep its columns fixed."""
+
+
 def one_of(argument: str, value: Choice, choices: Sequence[Choice]) -> Choice:
     """Return the value if it is among the choices, which all have one type."""
     if type(value) is not type(choices[0]):
@@ -66,13 +70,21 @@ def known_teams(matches: DataFrame, teams: Teams) -> list[str] | None:
 
 
 def season_columns(matches: DataFrame, seasons: Seasons) -> list[int]:
-    """The seasons that a wide report shows: those named, played or not, or else all played."""
-    named = as_list("seasons", seasons, int)
+    """The seasons that a wide report shows: `FixedSeasons`, known ones, or else all played."""
+    named = list(seasons) if isinstance(seasons, FixedSeasons) else known_seasons(matches, seasons)
     if named is not None:
         return named
     return sorted(row[0] for row in matches.select("league_season").distinct().collect())
 
 
+def teams_of_single_season(report: DataFrame, per_season: DataFrame, seasons: Seasons) -> DataFrame:
+    """If one season is chosen rather than a list, keep only the teams that have a row for it."""
+    if type(seasons) is not int:
+        return report
+    played = per_season.where(F.col("season") == seasons)
+    return report.join(played, list(TEAM), "left_semi").select(report.columns)
+
+
 def in_seasons(matches: DataFrame, seasons: Seasons) -> DataFrame:
     """The matches of exactly the chosen seasons."""
     wanted = known_seasons(matches, seasons)

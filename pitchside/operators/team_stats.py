@@ -1,4 +1,8 @@
-"""Reports with a row per team: draws, goals, exact scores, direct records and draw performance."""
+"""Reports with a row per team: draws, goals, exact scores, direct records and draw performance.
+
+Reports with seasons side by side list every team for a list of seasons, with zeros where it did
+not play, and only the season's own teams for a single one.
+"""
 
 from __future__ import annotations
 
@@ -85,7 +89,8 @@ def team_draw_summary(matches: DataFrame, seasons: Seasons = ALL) -> DataFrame:
     per_season = computed_once(_draw_counts(matches, TEAM_SEASON))
     cells = _by_season(("draws", "match_num", "draws_pcts"), shown)
     wide = per_season.groupBy(*TEAM).agg(*cells, *_named(totals))
-    return _totals_for_several_seasons(wide, totals, per_season)
+    report = _totals_for_several_seasons(wide, totals, per_season)
+    return selection.teams_of_single_season(report, per_season, seasons)
 
 
 def top_draw_teams(
@@ -165,7 +170,8 @@ def team_goals_performance(
     )
     cells = _by_season(("goals_mean", "goals_diff"), selection.season_columns(matches, seasons))
     wide = per_season.groupBy(*TEAM).agg(F.count("*").alias("seasons"), *cells).drop("seasons")
-    return selection.narrow_report(wide, matches, teams=teams)
+    report = selection.teams_of_single_season(wide, per_season, seasons)
+    return selection.narrow_report(report, matches, teams=teams)
 
 
 def draw_performance(matches: DataFrame, seasons: Seasons = ALL, teams: Teams = ALL) -> DataFrame:
@@ -213,6 +219,7 @@ def draw_performance_wide(
         .agg(*_by_season(PERFORMANCE_FIGURES, shown), *_named(totals))
     )
     report = _totals_for_several_seasons(wide, totals, table)
+    report = selection.teams_of_single_season(report, table, seasons)
     return selection.narrow_report(report, matches, teams=teams)
 
 

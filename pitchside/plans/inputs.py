@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import cleaning, market_values
+from pitchside.operators.selection import FixedSeasons
 from pitchside.sources import scratch
 from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
 
 # The seasons that wide reports show side by side unless others are asked for.
-REPORT_SEASONS = (2018, 2019, 2020, 2021, 2022)
+REPORT_SEASONS = FixedSeasons([2018, 2019, 2020, 2021, 2022])
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:

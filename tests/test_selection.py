@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 
 from pitchside import schemas
-from pitchside.operators import cleaning, league_stats, runs, selection, standings, team_stats
+from pitchside.operators import (
+    cleaning,
+    league_stats,
+    positions,
+    runs,
+    selection,
+    standings,
+    team_stats,
+)
 from tests.support import fixture, frame, values
 
 
@@ -94,6 +102,28 @@ def test_a_wide_report_shows_every_played_season_by_default(matches):
     assert counts == ["count_2019", "count_2021", "count_2022", "count_total"]
 
 
+TEAM_REPORTS = [
+    team_stats.team_draw_summary,
+    team_stats.team_goals_performance,
+    team_stats.draw_performance_wide,
+]
+
+
+@pytest.mark.parametrize(
+    "report", [*TEAM_REPORTS, league_stats.results_by_season, positions.draws_by_position]
+)
+def test_a_wide_report_refuses_an_unknown_season(matches, report):
+    for seasons in (1999, [2022, 1999]):
+        with pytest.raises(ValueError, match="unknown seasons"):
+            report(matches, seasons)
+
+
+@pytest.mark.parametrize("report", TEAM_REPORTS)
+def test_a_single_season_lists_its_own_teams_and_a_list_all(matches, report):
+    assert values(report(matches, 2021), "team_id") == [(1,), (2,)]
+    assert report(matches, [2021]).count() == 5
+
+
 def test_unplayed_fixtures_can_be_kept_without_a_result(spark):
     raw = [fixture(1, 1, 1, 2, "0:0"), fixture(2, 2, 1, 2), fixture(3, 3, 1, 2, goals_home=1)]
     kept = cleaning.clean_matches(frame(spark, schemas.RAW_FIXTURES, raw), keep_unplayed=True)
