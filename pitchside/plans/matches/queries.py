@@ -39,7 +39,7 @@ def extract_fixtures_to_csv(
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses that give no fixtures and must be requested again, with the reason."""
     landed = spread_if_small(read_table(spark, data_dir, "api_responses"), "response_id")
-    return responses.unusable_responses(responses.parse_responses(landed))
+    return responses.fruitless_responses(responses.parse_responses(landed))
 
 
 def clean_matches(spark: SparkSession, data_dir: str, keep_unplayed: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ SELECT response_id, requested_at, status_code,
          WHEN NOT json_valid(body) THEN 'malformed_body'
          WHEN json_type(body) <> 'OBJECT' THEN 'malformed_body'
          WHEN coalesce(json_type(body, '$.response'), 'NULL') = 'NULL' THEN 'no_fixture_list'
-         WHEN json_type(body, '$.response') <> 'ARRAY' THEN 'malformed_body' END AS reason
+         WHEN json_type(body, '$.response') <> 'ARRAY' THEN 'malformed_body'
+         WHEN json_array_length(body, '$.response') = 0 THEN 'no_fixtures' END AS reason
 FROM api_responses
 WHERE reason IS NOT NULL

@@ -73,6 +73,9 @@ RAW_FIXTURES = {
     "score_penalty_home": "int",
     "score_penalty_away": "int",
 }
+# The column in which a reader of text gives a line that does not have the fields of its header.
+RAGGED_LINE = "ragged_line"
+
 PULLED_AT = {"pulled_at": "timestamp_ntz"}
 WEEKLY_PULLS = RAW_FIXTURES | PULLED_AT
 API_RESPONSES = {

@@ -7,15 +7,17 @@ with dots (``teams.home.id``); in DataFrames the dots become underscores.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.session import concurrently
 from pitchside.sources import files
-from pitchside.sources.versions import current_folder, new_version
+from pitchside.sources.versions import current_folder, latest_version, new_version
 
 _DIALECT = {
     "header": True,
@@ -25,8 +27,11 @@ _DIALECT = {
 }
 # Text may hold line breaks, and a file whose header differs from its neighbours' is refused.
 READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# Spark takes every field for null that reads like a missing one, so those get another spelling.
+_KEEP_EMPTY_TEXT = {"nullValue": "\0missing\0"}
 # Files with line breaks in their fields cannot be split, so each is kept to about one split.
 MAX_ROWS_PER_FILE = 250_000
+SUPERSEDED_BACKUPS = "_superseded"
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -37,10 +42,14 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     writer.save(str(folder), "csv", "append", partition_by)
 
 
-def publish_csv(rows: DataFrame, path: str) -> None:
-    """Make the rows the content of a CSV dataset, in place of any earlier content."""
+def publish_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> None:
+    """Make the rows the content of a CSV dataset, in place of any earlier content.
+
+    With ``keep_empty_text``, `read_csv` will tell a quoted empty field from a missing one.
+    """
     with new_version(rows.sparkSession, path) as version:
         write_csv(rows, version.folder)
+        version.details["keep_empty_text"] = keep_empty_text
 
 
 def dotted(rows: DataFrame) -> DataFrame:
@@ -54,9 +63,22 @@ def dotted_name(column: str) -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field of a CSV dataset as text; `FileNotFoundError` if there is no such dataset."""
-    text = spark.read.options(**READ_OPTIONS).csv(current_folder(spark, path))
-    return text.toDF(*map(_column_name, text.columns))
+    """Every field of a CSV dataset as text; `FileNotFoundError` if there is no such dataset.
+
+    A line with more or fewer fields than the header is given whole in `schemas.RAGGED_LINE`.
+    """
+    folder, ragged = current_folder(spark, path), schemas.RAGGED_LINE
+    headers = spark.read.options(**READ_OPTIONS).csv(folder).columns
+    lenient = READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": ragged}
+    as_text = schemas.ddl(dict.fromkeys([*headers, ragged], "string"))
+    # Spark only counts the fields of a line when all columns are in use.
+    in_use = ", ".join([ragged, *map(schemas.quoted, headers)])
+    return (
+        spark.read.options(**lenient)
+        .csv(folder, as_text)
+        .withColumn(ragged, F.expr(f"if({ragged} IS NULL, NULL, coalesce({in_use}))"))
+        .toDF(*map(_column_name, headers), ragged)
+    )
 
 
 def read_csv(
@@ -73,7 +95,9 @@ def read_csv(
     if missing:
         raise ValueError(f"the header of {path} lacks {sorted(missing)}")
     in_file_order = {header: schema.get(_column_name(header), "string") for header in headers}
-    rows = spark.read.options(**READ_OPTIONS).csv(folder, schemas.ddl(in_file_order))
+    version = latest_version(spark, path)
+    exact = _KEEP_EMPTY_TEXT if version and version.details.get("keep_empty_text") else {}
+    rows = spark.read.options(**READ_OPTIONS, **exact).csv(folder, schemas.ddl(in_file_order))
     return rows.selectExpr(
         *[f"CAST({found.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in schema.items()]
     )
@@ -97,13 +121,21 @@ def back_up(
 ) -> str:
     """Save the rows as ``name_YYYY_MM_DD[_tail].csv`` in the folder, and return that name.
 
-    The date defaults to today. A backup of the same name is replaced; all others stay.
+    The date defaults to today. A backup is a plain folder of CSV files that any tool can read. It
+    takes the place of one of the same name, which is kept in `SUPERSEDED_BACKUPS`; all others stay.
     """
     day = (run_date or datetime.date.today()).strftime("%Y_%m_%d")
     backup_name = "_".join(filter(None, [name, day, tail])) + ".csv"
     if "/" in backup_name:
         raise ValueError(f"a backup's name cannot hold a slash: {backup_name!r}")
-    publish_csv(rows, files.join(folder, backup_name))
+    draft = files.OwnFolder(rows.sparkSession, folder, "_draft")
+    try:
+        write_csv(rows, draft.path)
+    except BaseException:
+        draft.remove()
+        raise
+    former = files.join(folder, SUPERSEDED_BACKUPS, f"{backup_name}-{uuid.uuid4().hex}")
+    draft.publish_as(files.join(folder, backup_name), former)
     return backup_name
 
 

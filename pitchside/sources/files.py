@@ -49,6 +49,7 @@ class OwnFolder:
     """A new, uniquely named folder. No other kind of folder is ever removed by this library."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = join(parent, self.name)
         self._file_system, self._made = _locate(spark, self.path)
@@ -58,6 +59,15 @@ class OwnFolder:
         """Remove the folder with all that was written into it."""
         self._file_system.delete(self._made, True)
 
+    def publish_as(self, path: str, former: str) -> None:
+        """Give the folder its final name. What had that name is kept as ``former``."""
+        (_, target), (_, kept) = _locate(self._spark, path), _locate(self._spark, former)
+        if self._file_system.exists(target):
+            self._file_system.mkdirs(kept.getParent())
+            self._file_system.rename(target, kept)
+        if self._file_system.exists(target) or not self._file_system.rename(self._made, target):
+            raise FileExistsError(f"{path} could not be replaced")
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._file_system.deleteOnExit(self._made)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,23 +32,28 @@ FIXTURE_JSON = f"""
 """
 
 # Spark stops reading at the end of the first JSON value. A body is therefore parsed inside an
-# envelope, whose last field is only reached if the body is exactly one well-formed value.
-_ENVELOPE_START, _ENVELOPE_END = '{"bodies":[', '],"closed":true}'
-_ENVELOPE = "bodies array<struct<response: array<string>>>, closed boolean, malformed string"
+# envelope, followed by a seal that is only reached if the body is exactly one well-formed value.
+# The seal is the body's own hash, which the body cannot contain.
+_ENVELOPE = '{"bodies":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}'
+_ENVELOPE_TYPE = "bodies array<struct<response: array<string>, seal: string>>, malformed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# Only a body that matches this can list a string whose text reads as a JSON object.
+_MAY_QUOTE_AN_OBJECT = r'[\[,]\s*"[ {\\]'
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with the JSON texts of its fixtures, or the ``reason`` why it is unusable."""
-    wrapped = F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END))
-    envelope = evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    seal = F.sha2("body", 256)
+    wrapped = F.format_string(_ENVELOPE, seal, "body")
+    envelope = evaluated_once(F.from_json(wrapped, _ENVELOPE_TYPE, _STRICT_JSON))
     parsed = responses.withColumn("envelope", envelope).select("*", "envelope.*")
-    well_formed = F.expr("closed AND malformed IS NULL AND size(bodies) = 1")
-    elements = F.expr("get(bodies, 0).response")
+    sealed = F.expr("array(get(bodies, 0).seal, get(bodies, 2).seal)") == F.array_repeat(seal, 2)
+    well_formed = F.expr("malformed IS NULL AND size(bodies) = 3") & sealed
+    elements = F.expr("get(bodies, 1).response")
     reason = (
         F.when(~F.col("status_code").eqNullSafe(HTTP_OK), "bad_status")
         .when(F.col("body").isNull(), "no_body")
@@ -60,24 +65,33 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "requested_at",
         "status_code",
         reason.alias("reason"),
-        F.when(reason.isNull(), elements).alias("elements"),
+        F.when(reason.isNull(), _without_strings(elements)).alias("elements"),
     )
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
-    """The rows of `parse_responses` that give no fixtures, with the reason."""
+    """The rows of `parse_responses` that hold no list of fixtures, with the reason."""
     return parsed.where("reason IS NOT NULL").drop("elements")
 
 
-def response_fixtures(parsed: DataFrame) -> DataFrame:
-    """One flat row per fixture in the rows of `parse_responses`; ill-typed values are null."""
-    elements = parsed.selectExpr("response_id", "posexplode(elements) AS (place, element)")
-    nested = elements.select(
-        "response_id",
+def fruitless_responses(parsed: DataFrame) -> DataFrame:
+    """The `unusable_responses`, and those whose list is empty, with the reason ``no_fixtures``."""
+    reason = F.coalesce("reason", F.when(F.size("elements") == 0, "no_fixtures"))
+    return unusable_responses(parsed.withColumn("reason", reason))
+
+
+def response_fixtures(parsed: DataFrame, *also: str) -> DataFrame:
+    """One flat row per fixture in the rows of `parse_responses`; ill-typed values are null.
+
+    ``also`` names further columns of the responses to keep.
+    """
+    kept = ("response_id", *also)
+    nested = parsed.selectExpr(*kept, "posexplode(elements) AS (place, element)").select(
+        *kept,
         (F.col("place") + 1).alias("element_no"),
         F.from_json("element", FIXTURE_JSON).alias("element"),
     )
-    return flatten(nested.select("response_id", "element_no", "element.*"))
+    return flatten(nested.select(*kept, "element_no", "element.*"))
 
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
@@ -90,6 +104,14 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     )
 
 
+def _without_strings(elements: Column) -> Column:
+    """Null for the elements that are JSON strings, which Spark hands over without their quotes."""
+    typed = F.from_json("body", "response array<variant>").response
+    is_string = F.transform(typed, lambda value: F.schema_of_variant(value) == "STRING")
+    others = F.zip_with(elements, is_string, lambda text, drop: F.when(drop, None).otherwise(text))
+    return F.when(F.col("body").rlike(_MAY_QUOTE_AN_OBJECT), others).otherwise(elements)
+
+
 def _leaf_paths(struct: StructType) -> Iterator[list[str]]:
     for field in struct.fields:
         if isinstance(field.dataType, StructType):

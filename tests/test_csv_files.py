@@ -66,7 +66,8 @@ def test_conversion_takes_whole_floats_and_sets_the_rest_aside(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,goals.home,won\n1,2.0,True\n2,2.5,False\n3,,\n4,1,maybe\n")
     schema = {"id": "bigint", "goals_home": "int", "won": "boolean"}
 
-    accepted, rejected = convert_or_reject(csv_files.read_csv_text(spark, str(tmp_path)), schema)
+    conversion = convert_or_reject(csv_files.read_csv_text(spark, str(tmp_path)), schema)
+    accepted, rejected = conversion.accepted, conversion.rejected
 
     assert values(accepted) == [(1, 2, True), (3, None, None)]
     assert values(rejected) == [
@@ -75,11 +76,17 @@ def test_conversion_takes_whole_floats_and_sets_the_rest_aside(spark, tmp_path):
     ]
 
 
+def test_a_dataset_can_tell_empty_text_from_null(spark, tmp_path):
+    rows = frame(spark, schemas.TEAMS, [{"team_id": 1, "team_name": ""}, {"team_id": 2}])
+    csv_files.publish_csv(rows, str(tmp_path), keep_empty_text=True)
+    assert values(csv_files.read_csv(spark, str(tmp_path), schemas.TEAMS)) == [(1, ""), (2, None)]
+
+
 def test_a_backup_replaces_its_namesake_and_no_other(spark, tmp_path):
     folder, day = tmp_path / "not" / "there", datetime.date(2022, 3, 4)
 
     def backed_up(name: str) -> list[tuple]:
-        return values(csv_files.read_csv(spark, str(folder / name), {"id": "bigint"}))
+        return values(spark.read.csv(str(folder / name), "id long", header=True))
 
     tailed = csv_files.back_up(spark.range(1), str(folder), "ids", "full", day)
     csv_files.back_up(spark.range(3), str(folder), "ids", run_date=day)
@@ -87,6 +94,7 @@ def test_a_backup_replaces_its_namesake_and_no_other(spark, tmp_path):
 
     assert (tailed, plain) == ("ids_2022_03_04_full.csv", "ids_2022_03_04.csv")
     assert (backed_up(tailed), backed_up(plain)) == ([(0,)], [(7,)])
+    assert not any(entry.is_dir() for entry in (folder / plain).iterdir())
 
 
 def test_a_backup_is_dated_today_by_default(spark, tmp_path):

@@ -30,6 +30,9 @@ def test_only_a_whole_json_object_with_a_list_is_usable(spark):
         (200, GOOD[:-2]): "malformed_body",
         (200, GOOD + " and more"): "malformed_body",
         (200, GOOD + "]}"): "malformed_body",
+        (200, GOOD + '],"closed":true} junk'): "malformed_body",
+        (200, GOOD + ',{"seal":""}]} junk'): "malformed_body",
+        (200, GOOD + '],"bodies":[{},' + GOOD): "malformed_body",
         (200, GOOD + GOOD): "malformed_body",
         (200, f"{GOOD},{GOOD}"): "malformed_body",
         (200, f"[{GOOD}]"): "malformed_body",
@@ -52,6 +55,19 @@ def test_an_empty_list_is_usable(spark):
     assert responses.unusable_responses(parsed(spark, (200, ' {"response": []}\n'))).isEmpty()
 
 
+def test_an_empty_list_is_still_reported_as_giving_no_fixtures(spark):
+    answers = parsed(spark, (200, '{"response": []}'), (200, GOOD), (500, GOOD))
+    found = values(responses.fruitless_responses(answers), "response_id", "reason")
+    assert found == [(0, "no_fixtures"), (2, "bad_status")]
+
+
+def test_a_string_is_no_fixture_whatever_it_says(spark):
+    fixture = {"fixture": {"id": 7}}
+    body = json.dumps({"response": [json.dumps(fixture), fixture, "\n" + json.dumps(fixture)]})
+    found = values(responses.response_fixtures(parsed(spark, (200, body))), "element_no", "fixture_id")
+    assert found == [(1, None), (2, 7), (3, None)]
+
+
 def test_a_value_of_a_wrong_type_is_null_and_spoils_nothing_else(spark):
     elements = [
         {"fixture": {"id": "7", "referee": "Zoë \"Z\""}, "goals": {"home": 1.5, "away": 2}},
