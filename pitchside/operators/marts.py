@@ -136,6 +136,17 @@ def match_results_view(facts: DataFrame, fixture_dates: DataFrame, teams: DataFr
     return _match_list(fixture_dates.join(_with_names(facts, teams, "inner"), "fixture_id", "left"))
 
 
+def fixture_list(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
+    """`match_results_view` in one pass over the schedule with its results."""
+    boxed_names = teams.select("team_id", F.struct("team_name").alias("team_name"))
+    named = _with_names(with_warehouse_names(fixtures), boxed_names, "left")
+    names = [f"team_{side}_name" for side in SIDES]
+    is_shown = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("match_result", *names)))
+    shown = {name: F.col(name).team_name for name in names}
+    shown |= {name: F.col(name) for name in ("league_id", "season", "round", "goals_home")}
+    return _match_list(named.withColumns({n: F.when(is_shown, c) for n, c in shown.items()}))
+
+
 def last_results(dated_facts: DataFrame, teams: DataFrame) -> DataFrame:
     """The matches of each league's current round, from facts that have ``fixture_date_utc``."""
     latest = dated_facts.join(broadcast_if_small(current_rounds(dated_facts)), _ROUND, "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside import schemas
 from pitchside.operators import cleaning, marts, standings, streaks
 from pitchside.plans import inputs
+from pitchside.sources.scratch import materialize
 from pitchside.sources.tables import read_table
 from pitchside.sources.versions import publish_table
 from pitchside.warehouse import facts, staging, tables
@@ -58,14 +59,12 @@ def current_standings(
 
 def match_results_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable list of all fixtures, with team names and the score of those played."""
-    fixtures, teams = inputs.fixtures(spark, data_dir), read_table(spark, data_dir, "teams")
-    played = marts.with_warehouse_names(cleaning.played(fixtures)).drop("fixture_date_utc")
-    return marts.match_results_view(played, marts.dim_fixtures(fixtures), teams)
+    return marts.fixture_list(inputs.fixtures(spark, data_dir), read_table(spark, data_dir, "teams"))
 
 
 def match_performance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its streaks and both teams' standing after that round."""
-    matches = inputs.matches(spark, data_dir)
+    matches = materialize(inputs.matches(spark, data_dir))
     overall = standings.round_tables(matches, [standings.OVERALL])
     return marts.performance_view(streaks.match_facts(matches), overall)
 
