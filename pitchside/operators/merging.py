@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.selection import one_of
@@ -64,34 +63,15 @@ def absent_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def greatest_id(stored: DataFrame) -> int:
-    """The greatest ``id`` in a table, or 0 if it is empty."""
-    return stored.agg(F.max("id")).first()[0] or 0
-
-
 def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, in no particular order.
 
     Each task counts its own rows, and the counts are written down with them, so the ids are
-    the same if a later task runs again. Only one total per task is collected.
-    """
-    counted = materialize(
-        rows.withColumns(
-            {
-                "_task": F.spark_partition_id(),
-                "_row": F.monotonically_increasing_id() % _IDS_PER_TASK,
-            }
-        )
-    )
-    sizes = dict(counted.groupBy("_task").count().collect())
-    earlier_tasks = (sizes.get(task, 0) for task in range(max(sizes, default=0)))
-    first_ids = ", ".join(f"{first}L" for first in accumulate(earlier_tasks, initial=after + 1))
-    return counted.selectExpr(*rows.columns, f"array({first_ids})[_task] + _row AS id")
-
-
-def with_unique_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Give the rows distinct ids above ``after``, with gaps but without a pass of their own.
-
-    Write the result without shuffling it again: ids are only stable within one task attempt.
+    the same if a later task runs again. Only one total per task is added up in one place.
     """
-    return rows.withColumn("id", F.monotonically_increasing_id() + (after + 1))
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    counted = materialize(rows.withColumns({"_task": F.spark_partition_id(), "_row": place}))
+    first_id = F.sum("count").over(Window.orderBy("_task")) - F.col("count") + (after + 1)
+    first_ids = counted.groupBy("_task").count().select("_task", first_id.alias("_first"))
+    numbered = counted.join(materialize(first_ids), "_task")
+    return numbered.selectExpr(*rows.columns, "_first + _row AS id")

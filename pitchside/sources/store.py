@@ -1,9 +1,8 @@
 """A set of Parquet tables that change together or not at all.
 
-The store is one versioned output (see `pitchside.sources.versions`) whose marker lists the
-loads that make up each table. A load is a folder of rows and, if it replaces anything, a
-folder of the keys that it replaces. Reading a table unions its loads and anti-joins those
-keys, so loading a league season writes that league season and nothing else.
+The store is one versioned output (see `pitchside.sources.versions`) whose marker maps each
+partition of each table to plain Parquet folders. A load reads the partitions that its keys fall
+into, writes them anew and points the marker at the new folders. All others stay as they are.
 
 One run writes to a store at a time; any number may read.
 """
@@ -11,13 +10,12 @@ One run writes to a store at a time; any number may read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
-from typing import TypedDict
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.session import concurrently
@@ -25,24 +23,34 @@ from pitchside.sources import files, scratch
 from pitchside.sources.tables import empty_table
 from pitchside.sources.versions import Version, latest_version, new_version
 
-# Beyond this many loads, all but a table's first are merged, to keep its read plan short.
-MAX_LOADS = 8
+DEFAULT_BUCKETS = 8
+
+# How a column places a row; any other column does so by its value. The provider numbers a season's
+# fixtures consecutively, so blocks of ids keep a pull within a few partitions.
+_BUCKETED = {
+    "league_id": "pmod(hash(bigint(league_id)), {buckets})",
+    "fixture_id": "pmod(shiftright(bigint(fixture_id), 10), 4 * {buckets})",
+}
+_PARTITION, _WHOLE_TABLE = "part", "all"
+
+#: The folders of each partition, relative to the store.
+_Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table.
 
-    ``replaced_by`` names the columns by which a load replaces earlier rows. A table with a
-    ``season_column`` has a folder per season and is sorted by league within its files; a
-    folder per league would mean files of a few hundred rows.
+    ``replaced_by`` names the columns by which a load replaces earlier rows, and ``partitioned_by``
+    those of them that decide a row's partition. Rows that are given without the table's ``id``
+    get unique ones above all that it has had.
     """
 
     layer: str
     name: str
     columns: schemas.Schema
     replaced_by: Sequence[str] = ()
-    season_column: str | None = None
+    partitioned_by: Sequence[str] = ()
 
     @property
     def full_name(self) -> str:
@@ -50,60 +58,95 @@ class Table:
         return f"{self.layer}.{self.name}"
 
 
-class _Load(TypedDict):
-    rows: str
-    replaces: str | None
-
-
 class Snapshot:
     """The tables as they were in one version of the store."""
 
     def __init__(self, spark: SparkSession, version: Version) -> None:
         self.spark = spark
         self._version = version
+        self._tables = version.details.setdefault("tables", {})
+        self._looked_up: dict[tuple, tuple[DataFrame, set[str]]] = {}
 
     def table_names(self) -> list[str]:
         """The full names of the tables that were created or written."""
-        return sorted(self._version.details)
+        return sorted(self._tables)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        return self._combine(table, self._loads(table))
+    def is_empty(self, table: Table) -> bool:
+        """Whether nothing was written to the table since it was emptied; this reads no data."""
+        return not self._folders(table)
 
-    def _loads(self, table: Table) -> list[_Load]:
-        stored = self._version.details.get(table.full_name)
-        if stored and stored["columns"] != table.columns:
-            raise ValueError(f"{table.full_name} is stored with other columns: {stored['columns']}")
-        return stored["loads"] if stored else []
+    def greatest_id(self, table: Table) -> int:
+        """The greatest ``id`` that the table has had since it was emptied, or 0."""
+        return self._entry(table)["greatest_id"]
 
-    def _combine(self, table: Table, loads: Sequence[_Load]) -> DataFrame:
-        if not loads:
-            return empty_table(self.spark, table.columns)
-        rows = self._scan(loads[0]["rows"], table.columns)
-        for load in loads[1:]:
-            if load["replaces"]:
-                rows = rows.join(self._keys(table, load), list(table.replaced_by), "left_anti")
-            rows = rows.unionByName(self._scan(load["rows"], table.columns))
-        return rows.selectExpr(*table.columns)
-
-    def _keys(self, table: Table, load: _Load) -> DataFrame:
-        return self._scan(load["replaces"], schemas.pick(table.columns, table.replaced_by))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows; none if it was never written.
 
-    def _scan(self, folder: str, columns: schemas.Schema) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(columns))
-        return reader.parquet(files.join(self._version.path, folder))
+        With ``near``, only the partitions that those rows fall into are read. They need not have
+        all of the partitioning columns: leagues alone stand for all their seasons.
+        """
+        folders = self._folders(table)
+        names = folders if near is None else self._partitions_near(table, near)
+        return self._scan(table, {name: folders[name] for name in names})
+
+    def _entry(self, table: Table) -> dict:
+        entry = self._tables.get(table.full_name) or _empty_entry(table)
+        if entry["columns"] != table.columns:
+            raise ValueError(f"{table.full_name} is stored with other columns: {entry['columns']}")
+        return entry
+
+    def _folders(self, table: Table) -> _Folders:
+        return self._entry(table)["partitions"]
+
+    def _partition_name(self, columns: Sequence[str]) -> Column:
+        buckets = self._version.details["buckets"]
+        places = (_BUCKETED.get(name, name).format(buckets=buckets) for name in columns)
+        return F.concat_ws("_", *(F.expr(f"coalesce(string({place}), 'null')") for place in places))
+
+    def _partitions_near(self, table: Table, rows: DataFrame) -> list[str]:
+        """The stored partitions that the rows fall into. One name per partition is collected."""
+        stored = self._folders(table)
+        given = tuple(name for name in table.partitioned_by if name in rows.columns)
+        if not stored or not given:
+            return list(stored)
+        if (id(rows), given) not in self._looked_up:
+            found = rows.select(self._partition_name(given)).distinct().collect()
+            self._looked_up[id(rows), given] = rows, {row[0] for row in found}
+        _, wanted = self._looked_up[id(rows), given]
+
+        def as_given(name: str) -> str:
+            places = dict(zip(table.partitioned_by, name.split("_")))
+            return "_".join(places[column] for column in given)
+
+        return [name for name in stored if as_given(name) in wanted]
+
+    def _scan(self, table: Table, folders: _Folders) -> DataFrame:
+        paths = [files.join(self._version.path, one) for some in folders.values() for one in some]
+        if not paths:
+            return empty_table(self.spark, table.columns)
+        reader = self.spark.read.schema(schemas.ddl(table.columns))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class Transaction(Snapshot):
     """The store's next version. It sees its own writes; threads may write different tables."""
 
-    def drop_all(self) -> None:
-        """Forget every table."""
-        self._version.details.clear()
+    def before_next_write(self) -> Snapshot:
+        """The tables as they are now, whatever this transaction goes on to write."""
+        details = {**self._version.details, "tables": dict(self._tables)}
+        return Snapshot(self.spark, replace(self._version, details=details))
+
+    def drop_all(self, buckets: int | None = None) -> None:
+        """Forget every table. Only now can the store take another number of ``buckets``."""
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"a store needs at least one bucket: {buckets}")
+        self._tables.clear()
+        self._looked_up.clear()
+        self._version.details["buckets"] = buckets or self._version.details["buckets"]
 
     def clear(self, table: Table) -> None:
         """Create the table, or empty it."""
-        self._set_loads(table, [])
+        self._tables[table.full_name] = _empty_entry(table)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content; return them as written."""
@@ -112,70 +155,90 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows; return them as written."""
-        return self._add(table, _Load(rows=self._write_rows(table, rows), replaces=None))
+        return self._add(table, self._write(table, rows))
 
     def append_split(self, column: str, tables: Mapping[int, Table], rows: DataFrame) -> None:
         """In one pass, add each row to the table that its ``column`` names; all are alike."""
-        folder = self._write_rows(next(iter(tables.values())), rows, column)
+        folder = self._write_files(next(iter(tables.values())), rows, column)
         for value, table in tables.items():
-            part = files.join(folder, f"{column}={value}")
-            if files.exists(self.spark, files.join(self._version.path, part)):
-                self._add(table, _Load(rows=part, replaces=None))
+            self._add(table, self._written(table, files.join(folder, f"{column}={value}")))
 
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Swap the rows in for the stored ones with their keys; return them as written.
 
-        Give ``keys`` to also drop the stored rows of keys that have no new ones.
+        Give ``keys``, which must include those of the rows, to also drop the stored rows of keys
+        that have no new ones.
         """
-        if not self._loads(table):
-            return self.append(table, rows)
         if keys is None:
-            written = replaced = self._write_rows(table, rows)
+            new = self._write(table, rows)
+            self._drop_keys(table, self._scan(table, new), new.keys() & self._folders(table).keys())
         else:
-            written, replaced = concurrently(
+            new, _ = concurrently(
                 self.spark,
-                lambda: self._write_rows(table, rows),
-                lambda: self._write_keys(table, keys),
+                lambda: self._write(table, rows),
+                lambda: self._drop_keys(table, keys, self._partitions_near(table, keys)),
             )
-        return self._add(table, _Load(rows=written, replaces=replaced))
-
-    def _add(self, table: Table, load: _Load) -> DataFrame:
-        loads = [*self._loads(table), load]
-        if len(loads) > MAX_LOADS:
-            loads = [loads[0], self._merged(table, loads[1:])]
-        self._set_loads(table, loads)
-        return self._combine(table, [load])
-
-    def _merged(self, table: Table, loads: Sequence[_Load]) -> _Load:
-        keys = [self._keys(table, load) for load in loads if load["replaces"]]
-        return _Load(
-            rows=self._write_rows(table, self._combine(table, loads)),
-            replaces=self._write_keys(table, reduce(DataFrame.unionByName, keys)) if keys else None,
-        )
-
-    def _set_loads(self, table: Table, loads: list[_Load]) -> None:
-        self._version.details[table.full_name] = {"columns": dict(table.columns), "loads": loads}
-
-    def _write_rows(self, table: Table, rows: DataFrame, *split_by: str) -> str:
+        return self._add(table, new)
+
+    def _drop_keys(self, table: Table, keys: DataFrame, partitions: Iterable[str]) -> None:
+        """Write these partitions anew without the rows of the keys."""
+        untouched = dict(self._folders(table))
+        touched = {name: untouched.pop(name) for name in partitions}
+        if touched:
+            key = list(table.replaced_by)
+            others = self._scan(table, touched).join(keys.select(key), key, "left_anti")
+            self._update(table, partitions=untouched | self._write(table, others))
+
+    def _add(self, table: Table, new: _Folders) -> DataFrame:
+        stored, rows = self._folders(table), self._scan(table, new)
+        grown = {name: stored.get(name, []) + folders for name, folders in new.items()}
+        self._update(table, partitions=stored | grown)
+        if new and "id" in table.columns:
+            greatest = rows.agg(F.max("id")).first()[0] or 0
+            self._update(table, greatest_id=max(greatest, self.greatest_id(table)))
+        return rows
+
+    def _update(self, table: Table, **changes: object) -> None:
+        self._tables[table.full_name] = self._entry(table) | changes
+
+    def _write(self, table: Table, rows: DataFrame) -> _Folders:
+        return self._written(table, self._write_files(table, rows))
+
+    def _write_files(self, table: Table, rows: DataFrame, *split_by: str) -> str:
+        subfolders = list(split_by)
+        if table.partitioned_by:
+            subfolders.append(_PARTITION)
+            # One file per partition, unless it is so large that Spark spreads it over several.
+            placed = rows.withColumn(_PARTITION, self._partition_name(table.partitioned_by))
+            rows = placed.hint("rebalance", _PARTITION)
+            rows = rows.sortWithinPartitions(*subfolders, *table.partitioned_by)
+        if "id" in table.columns and "id" not in rows.columns:
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + self.greatest_id(table) + 1)
         declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        rows, folders = rows.selectExpr(*declared, *split_by), list(split_by)
-        if table.season_column:
-            folders.append(table.season_column)
-            rows = rows.sortWithinPartitions(*folders, "league_id")
-        return self._write(table, rows, folders)
-
-    def _write_keys(self, table: Table, keys: DataFrame) -> str:
-        return self._write(table, keys.select(*table.replaced_by).distinct(), [])
-
-    def _write(self, table: Table, rows: DataFrame, partition_by: list[str]) -> str:
         folder = files.join(self._version.name, f"{table.full_name}-{uuid.uuid4().hex[:8]}")
-        rows.write.partitionBy(partition_by).parquet(files.join(self._version.path, folder))
+        writer = rows.selectExpr(*declared, *subfolders).write.partitionBy(subfolders)
+        writer.parquet(files.join(self._version.path, folder))
         return folder
 
+    def _written(self, table: Table, folder: str) -> _Folders:
+        if not table.partitioned_by:
+            return {_WHOLE_TABLE: [folder]}
+        prefix = f"{_PARTITION}="
+        return {
+            name.removeprefix(prefix): [files.join(folder, name)]
+            for name in files.names_in(self.spark, files.join(self._version.path, folder))
+            if name.startswith(prefix)
+        }
+
 
 @dataclass(frozen=True)
 class Store:
-    """The tables kept under one path."""
+    """The tables kept under one path.
+
+    Leagues are spread over a number of buckets, which is `DEFAULT_BUCKETS` unless the store was
+    built with another (`pitchside.jobs.build`). A load costs as much as the buckets that it
+    touches hold, so a large store wants many.
+    """
 
     spark: SparkSession
     path: str
@@ -183,7 +246,7 @@ class Store:
     def create_if_missing(self) -> None:
         """Publish a first, empty version unless there is one."""
         if latest_version(self.spark, self.path) is None:
-            with new_version(self.spark, self.path):
+            with self.transaction():
                 pass
 
     def snapshot(self) -> Snapshot:
@@ -201,4 +264,9 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the block at once when it ends, or none if it fails."""
         with scratch.workspace(self.spark), new_version(self.spark, self.path) as version:
+            version.details.setdefault("buckets", DEFAULT_BUCKETS)
             yield Transaction(self.spark, version)
+
+
+def _empty_entry(table: Table) -> dict:
+    return {"columns": dict(table.columns), "partitions": {}, "greatest_id": 0}

@@ -39,13 +39,16 @@ _TEAMS = ("teams_home_id", "teams_home_name", "teams_away_id", "teams_away_name"
 _FOR_TEAMS = schemas.pick(_MATCH, [*_VERSION, "league_season", "league_round", *_TEAMS, *GOALS])
 _FOR_WEEKS = schemas.pick(_MATCH, [*_VERSION, "fulltime_goals_total"])
 
-_NEWEST_PULLS = Table("live", "newest_pulls", _FOR_TEAMS, PROVIDER_SEASON)
-_FIRST_VERSIONS = Table("live", "first_versions", _FOR_TEAMS, (*PROVIDER_SEASON, "fixture_id"))
-_LAST_VERSIONS = Table("live", "last_versions", _FOR_WEEKS, ("league_id", "fixture_id"))
+_LEAGUE = ("league_id",)
+_NEWEST_PULLS = Table("live", "newest_pulls", _FOR_TEAMS, PROVIDER_SEASON, PROVIDER_SEASON)
+_FIRST_VERSIONS = Table(
+    "live", "first_versions", _FOR_TEAMS, (*PROVIDER_SEASON, "fixture_id"), PROVIDER_SEASON
+)
+_LAST_VERSIONS = Table("live", "last_versions", _FOR_WEEKS, (*_LEAGUE, "fixture_id"), _LEAGUE)
 
-CURRENT_STANDINGS = Table("live", "current_standings", schemas.CURRENT_STANDINGS, ("league_id",))
-TEAM_STREAKS = Table("live", "team_streaks", schemas.TEAM_STREAKS, TEAM_SEASON)
-WEEKLY_DRAW_RATES = Table("live", "weekly_draw_rates", schemas.WEEKLY_DRAW_RATES, _WEEK)
+CURRENT_STANDINGS = Table("live", "current_standings", schemas.CURRENT_STANDINGS, _LEAGUE, _LEAGUE)
+TEAM_STREAKS = Table("live", "team_streaks", schemas.TEAM_STREAKS, TEAM_SEASON, schemas.SEASON)
+WEEKLY_DRAW_RATES = Table("live", "weekly_draw_rates", schemas.WEEKLY_DRAW_RATES, _WEEK, _LEAGUE)
 
 
 def keep_facts_current(
@@ -83,13 +86,14 @@ def keep_draw_rates_current(
 
 def update_facts(transaction: Transaction, pulled_rows: DataFrame) -> None:
     """Merge a batch into staging, and restate the facts of the league seasons it affects."""
-    batch, earlier_schedule = PullBatch.of(pulled_rows), transaction.read(tables.FIXTURES)
-    new_results, _ = concurrently(
+    batch, earlier = PullBatch.of(pulled_rows), transaction.before_next_write()
+    new_results, *_ = concurrently(
         transaction.spark,
         lambda: staging.merge_results(transaction, batch.matches),
         lambda: staging.keep_newest_pulls(transaction, tables.FIXTURES, batch),
+        lambda: staging.note_fixture_seasons(transaction, batch),
     )
-    outdated = staging.outdated_schedules(earlier_schedule, new_results)
+    outdated = staging.outdated_schedules(earlier, new_results)
     affected = batch.pulls.select(*PROVIDER_SEASON).union(outdated.select(*PROVIDER_SEASON))
     scope = LeagueSeasons.of(materialize(affected.distinct()), "league_season")
     facts.restate_results(transaction, scope)
@@ -99,16 +103,18 @@ def update_standings(transaction: Transaction, pulled_rows: DataFrame, teams: Da
     """Take in a batch, and replace the current standings of its leagues."""
     batch = PullBatch.of(pulled_rows)
     staging.keep_newest_pulls(transaction, _NEWEST_PULLS, replace(batch, fixtures=batch.matches))
-    matches = transaction.read(_NEWEST_PULLS).join(batch.pulls, "league_id", "left_semi")
+    leagues = batch.pulls.select("league_id")
+    matches = transaction.read(_NEWEST_PULLS, near=leagues).join(leagues, "league_id", "left_semi")
     current = marts.current_standings_of_matches(matches, teams)
-    transaction.replace(CURRENT_STANDINGS, current, keys=batch.pulls)
+    transaction.replace(CURRENT_STANDINGS, current, keys=leagues)
 
 
 def update_streaks(transaction: Transaction, pulled_rows: DataFrame) -> None:
     """Take in a batch, and replace the streaks of the teams whose matches it changes."""
     added, displaced = _merge_versions(transaction, _FIRST_VERSIONS, pulled_rows, merging.FIRST)
     teams = computed_once(team_sides(added.unionByName(displaced)).select(*TEAM_SEASON).distinct())
-    sides = team_sides(transaction.read(_FIRST_VERSIONS)).join(teams, teams.columns, "left_semi")
+    nearby = team_sides(transaction.read(_FIRST_VERSIONS, near=added))
+    sides = nearby.join(teams, teams.columns, "left_semi")
     transaction.replace(TEAM_STREAKS, streaks.running_streaks(sides), keys=teams)
 
 
@@ -126,7 +132,7 @@ def update_draw_rates(transaction: Transaction, pulled_rows: DataFrame) -> None:
     added, displaced = _merge_versions(transaction, _LAST_VERSIONS, pulled_rows, merging.LAST)
     changes = counts(added, 1).unionByName(counts(displaced, -1))
     weeks = changes.select(*_WEEK).distinct()
-    stored = transaction.read(WEEKLY_DRAW_RATES).join(weeks, weeks.columns, "left_semi")
+    stored = transaction.read(WEEKLY_DRAW_RATES, near=weeks).join(weeks, weeks.columns, "left_semi")
     totals = (
         changes.unionByName(stored.drop("draw_share"))
         .groupBy(*_WEEK)
@@ -141,7 +147,7 @@ def _merge_versions(
     transaction: Transaction, table: Table, pulled_rows: DataFrame, keep: str
 ) -> tuple[DataFrame, DataFrame]:
     """Store the batch's winning versions of matches; return them and those they displace."""
-    key, stored = list(table.replaced_by), transaction.read(table)
     versions = cleaning.match_versions(pulled_rows).select(*table.columns)
+    key, stored = list(table.replaced_by), transaction.read(table, near=pulled_rows)
     added = transaction.replace(table, merging.winning_changes(stored, versions, key, keep))
     return added, stored.join(added, key, "left_semi")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.operators import marts, quality
@@ -52,6 +53,12 @@ CONTROL_VALUES = {
     "dim_fixtures": "day(fixture_date_utc)",
     "dim_standings_type": "standings_type_id",
 }
+_VIEW_CONTROL_VALUES = {
+    "match_results": "round",
+    "performance": "table_pos_diff",
+    "result_shares": "if(match_result = 'draw', bigint(round(100 * results_pcts)), NULL)",
+    "current_standings": _WEIGHTED_POINTS,
+}
 
 
 def control_totals(snapshot: Snapshot, *counted: Table) -> DataFrame:
@@ -67,6 +74,30 @@ def control_totals(snapshot: Snapshot, *counted: Table) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
+def season_totals(snapshot: Snapshot) -> DataFrame:
+    """For each league season with facts, the rows and control sums of both fact tables."""
+    facts, lines = (
+        snapshot.read(table).selectExpr(*SEASON, f"{CONTROL_VALUES[table.name]} AS {name}")
+        for table, name in ((tables.FACT_RESULTS, "fact"), (tables.FACT_STANDINGS, "standings"))
+    )
+    totals = (
+        F.expr(total)
+        for name in ("fact", "standings")
+        for total in (f"count({name}) AS {name}_rows", f"coalesce(sum({name}), 0) AS {name}_sum")
+    )
+    return facts.unionByName(lines, allowMissingColumns=True).groupBy(*SEASON).agg(*totals)
+
+
+def view_totals(spark: SparkSession) -> DataFrame:
+    """The rows and a control sum of the four main views, as the session knows them by name."""
+    totals = (
+        f"""SELECT '{name}' AS view_name, count(*) AS row_count,
+            coalesce(sum({control}), 0) AS control_sum FROM {name}"""
+        for name, control in _VIEW_CONTROL_VALUES.items()
+    )
+    return spark.sql(" UNION ALL ".join(totals))
+
+
 def source_keys(sources: Mapping[str, DataFrame]) -> list[PrimaryKey]:
     """The keys of the given source tables."""
     return [PrimaryKey(name, rows, SOURCE_KEYS[name]) for name, rows in sources.items()]

@@ -13,22 +13,26 @@ from pitchside.warehouse.batches import LeagueSeasons
 from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS
 
 
-def append_results(transaction: Transaction, facts: DataFrame) -> DataFrame:
-    """Add match facts, numbered on from the greatest stored id; return them as stored."""
-    return transaction.append(FACT_RESULTS, _numbered_results(transaction, facts))
+def append_results(transaction: Transaction, facts: DataFrame, gapless: bool = False) -> DataFrame:
+    """Add match facts with ids above all stored ones; return them as stored.
+
+    Ids that follow on without gaps take one more pass over the facts.
+    """
+    if gapless:
+        facts = merging.with_serial_ids(facts, transaction.greatest_id(FACT_RESULTS))
+    return transaction.append(FACT_RESULTS, facts)
 
 
 def restate_results(transaction: Transaction, scope: LeagueSeasons) -> None:
     """Replace the match facts of pulled league seasons from their staged schedule and results."""
     schedule = scope.read(transaction, tables.FIXTURES)
-    fixtures = pulls.with_known_results(schedule, transaction.read(tables.RESULTS))
-    facts = streaks.match_facts(fixtures)
-    transaction.replace(FACT_RESULTS, _numbered_results(transaction, facts), keys=scope.keys)
+    fixtures = pulls.with_known_results(schedule, transaction.read(tables.RESULTS, near=schedule))
+    transaction.replace(FACT_RESULTS, streaks.match_facts(fixtures), keys=scope.keys)
 
 
 def append_standings(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Add standings with new ids; return them as stored."""
-    return transaction.append(FACT_STANDINGS, _numbered_standings(transaction, lines))
+    return transaction.append(FACT_STANDINGS, lines)
 
 
 def overwrite_standings(transaction: Transaction, lines: DataFrame) -> None:
@@ -48,34 +52,25 @@ def append_absent_standings(
 
 def restate_standings(transaction: Transaction, lines: DataFrame, scope: LeagueSeasons) -> None:
     """Replace all standings of these league seasons by the lines, even if there are none."""
-    transaction.replace(FACT_STANDINGS, _numbered_standings(transaction, lines), keys=scope.keys)
+    transaction.replace(FACT_STANDINGS, lines, keys=scope.keys)
 
 
 def upsert_dim_fixtures(transaction: Transaction, pulled_dates: DataFrame) -> None:
     """Give every pulled fixture the kick-off of its newest pull; no fixture is ever removed."""
-    stored = transaction.read(tables.DIM_FIXTURES)
+    stored = transaction.read(tables.DIM_FIXTURES, near=pulled_dates)
     changes = merging.winning_changes(stored, pulled_dates, ["fixture_id"], merging.LAST)
     transaction.replace(tables.DIM_FIXTURES, changes)
 
 
-def refresh_current_standings(transaction: Transaction) -> None:
-    """Replace the stored current standings from both fact tables."""
-    rounds = materialize(marts.current_rounds(transaction.read(FACT_RESULTS)))
-    lines = LeagueSeasons.of(rounds).read(transaction, FACT_STANDINGS)
+def refresh_current_standings(transaction: Transaction, scope: LeagueSeasons | None = None) -> None:
+    """Work out the stored current standings anew, for the leagues of a scope or else for all."""
+    if scope is None:
+        transaction.clear(tables.CURRENT_STANDINGS)
+        leagues, facts = None, transaction.read(FACT_RESULTS)
+    else:
+        leagues = scope.keys.select("league_id")
+        facts = transaction.read(FACT_RESULTS, near=leagues).join(leagues, "league_id", "left_semi")
+    rounds = materialize(marts.current_rounds(facts))
+    lines = transaction.read(FACT_STANDINGS, near=rounds)
     current = marts.current_standings(lines, rounds, transaction.read(tables.DIM_TEAM))
-    transaction.overwrite(tables.CURRENT_STANDINGS, current)
-
-
-def _by_league_season(rows: DataFrame) -> DataFrame:
-    """Bring each league season into one file; Spark spreads an oversized one over several."""
-    return rows.hint("rebalance", *SEASON)
-
-
-def _numbered_results(transaction: Transaction, facts: DataFrame) -> DataFrame:
-    greatest = merging.greatest_id(transaction.read(FACT_RESULTS))
-    return merging.with_serial_ids(_by_league_season(facts), greatest)
-
-
-def _numbered_standings(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    greatest = merging.greatest_id(transaction.read(FACT_STANDINGS))
-    return merging.with_unique_ids(_by_league_season(lines), greatest)
+    transaction.replace(tables.CURRENT_STANDINGS, current, keys=leagues)

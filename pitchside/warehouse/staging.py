@@ -19,9 +19,10 @@ from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import PROVIDER_PULL, PROVIDER_SEASON
 from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
-from pitchside.sources.store import Table, Transaction
+from pitchside.sources.store import Snapshot, Table, Transaction
+from pitchside.sources.tables import empty_table
 from pitchside.warehouse import tables
-from pitchside.warehouse.batches import PullBatch
+from pitchside.warehouse.batches import LeagueSeasons, PullBatch
 
 _FIXTURE = ["fixture_id"]
 
@@ -42,12 +43,14 @@ def stage_history(transaction: Transaction, raw: DataFrame) -> None:
     """Replace the six `tables.DERIVED` by what a raw extract gives, and forget all pulls."""
     for table in (*tables.DERIVED, *tables.PULL_BOOKKEEPING):
         transaction.clear(table)
+    add_history(transaction, raw)
+
+
+def add_history(transaction: Transaction, raw: DataFrame) -> None:
+    """Add what a raw extract gives to the `tables.DERIVED`, which must not have its fixtures."""
     per_fixture, lines = derive_history(raw)
-    concurrently(
-        transaction.spark,
-        partial(_append_lines, transaction, as_history(lines)),
-        *(partial(store_history, transaction, table, rows) for table, rows in per_fixture.items()),
-    )
+    appends = (partial(transaction.append, t, as_history(rows)) for t, rows in per_fixture.items())
+    concurrently(transaction.spark, partial(_append_lines, transaction, as_history(lines)), *appends)
 
 
 def store_history(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
@@ -66,12 +69,12 @@ def keep_newest_pulls(transaction: Transaction, table: Table, batch: PullBatch)
     Stored rows of that same pull stay, so a pull may come in parts.
     """
     pull = list(PROVIDER_PULL)
-    logged = transaction.read(tables.LOADED_PULLS)
+    logged = transaction.read(tables.LOADED_PULLS, near=batch.pulls)
     unlogged = merging.absent_rows(logged, batch.pulls, pull)
     newest_known = pulls.newest_pulls(logged.unionByName(batch.pulls))
     newest = broadcast_if_small(newest_known.join(batch.pulls, pull, "left_semi"))
     fixtures = (
-        transaction.read(table)
+        transaction.read(table, near=batch.pulls)
         .unionByName(batch.fixtures.select(*table.columns))
         .join(newest, pull, "left_semi")
         .distinct()
@@ -88,24 +91,41 @@ def merge_results(
 ) -> DataFrame:
     """Keep one result per fixture, by default the oldest; return the results that were stored."""
     versions = pulled_matches.select(*tables.RESULTS.columns)
-    changes = merging.winning_changes(transaction.read(tables.RESULTS), versions, _FIXTURE, keep)
+    stored = transaction.read(tables.RESULTS, near=versions)
+    changes = merging.winning_changes(stored, versions, _FIXTURE, keep)
     return transaction.replace(tables.RESULTS, changes)
 
 
-def outdated_schedules(schedule: DataFrame, new_results: DataFrame) -> DataFrame:
-    """The stored schedules whose streaks change because an older pull's result came late."""
+def note_fixture_seasons(transaction: Transaction, batch: PullBatch) -> None:
+    """Record in which league seasons the batch shows its fixtures, for `outdated_schedules`."""
+    table = tables.FIXTURE_SEASONS
+    places = batch.fixtures.select(*table.columns).distinct()
+    known = transaction.read(table, near=batch.fixtures)
+    transaction.append(table, merging.absent_rows(known, places, list(table.columns)))
+
+
+def outdated_schedules(earlier: Snapshot, new_results: DataFrame) -> DataFrame:
+    """The stored schedules whose streaks change because an older pull's result came late.
+
+    A fixture may have moved, so they are found through `tables.FIXTURE_SEASONS`.
+    """
+    if earlier.is_empty(tables.FIXTURE_SEASONS):
+        return empty_table(earlier.spark, tables.FIXTURES.columns)
+    places = earlier.read(tables.FIXTURE_SEASONS, near=new_results)
+    schedule = earlier.read(tables.FIXTURES, near=places.join(new_results, _FIXTURE, "left_semi"))
     arrived = new_results.selectExpr("fixture_id AS result_of", "pulled_at AS known_at")
     is_late = F.expr("fixture_id = result_of AND known_at <= pulled_at")
     changed = schedule.join(arrived, is_late, "left_semi")
     concerned = broadcast_if_small(changed.select(*PROVIDER_SEASON).distinct())
-    return schedule.where("pulled_at IS NOT NULL").join(concerned, concerned.columns, "left_semi")
+    pulled = schedule.where("pulled_at IS NOT NULL")
+    return materialize(pulled.join(concerned, concerned.columns, "left_semi"))
 
 
 def merge_draw_series(transaction: Transaction, schedules: DataFrame) -> None:
     """Work out each pull's streaks from the stored results, and keep a fixture's newest."""
-    known = pulls.with_known_results(schedules, transaction.read(tables.RESULTS))
+    known = pulls.with_known_results(schedules, transaction.read(tables.RESULTS, near=schedules))
     versions = streaks.draw_series(known, per_pull=True)
-    stored = transaction.read(tables.DRAW_SERIES)
+    stored = transaction.read(tables.DRAW_SERIES, near=schedules)
     changes = merging.winning_changes(stored, versions, _FIXTURE, LAST, ties_win=True)
     transaction.replace(tables.DRAW_SERIES, changes)
 

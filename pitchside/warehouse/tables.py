@@ -3,6 +3,9 @@
 Staging holds what the provider sent (``api``), what is calculated from it (``cal``) and the
 scraped values (``val``). The ``warehouse`` has two fact tables that share four dimensions.
 ``pulled_at`` names the pull that a row came from, and is null for restored history.
+
+Tables of league seasons are partitioned by league bucket and season. Those with a row per fixture
+are partitioned by its id, so a fixture is found even after it has moved to another league season.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from pitchside.operators.standings import AWAY, HOME, OVERALL
 from pitchside.schemas import PULLED_AT
 from pitchside.sources.store import Table
 
-_BY_FIXTURE = {"replaced_by": ("fixture_id",)}
-_BY_SEASON = {"replaced_by": schemas.SEASON, "season_column": "season"}
-_BY_PROVIDER_SEASON = {"replaced_by": schemas.PROVIDER_SEASON, "season_column": "league_season"}
+_BY_FIXTURE, _BY_LEAGUE, _BY_SEASON, _BY_PROVIDER_SEASON = (
+    {"replaced_by": key, "partitioned_by": key}
+    for key in (("fixture_id",), ("league_id",), schemas.SEASON, schemas.PROVIDER_SEASON)
+)
 _ID = {"id": "bigint"}
 
 FIXTURES = Table("api", "fixtures", schemas.SCHEDULE | PULLED_AT, **_BY_PROVIDER_SEASON)
@@ -54,16 +58,18 @@ WAREHOUSE = (
     DIM_STANDINGS_TYPE,
 )
 
-# A stored view, replaced whole whenever the standings change.
-CURRENT_STANDINGS = Table("view", "current_standings", schemas.CURRENT_STANDINGS)
+# A stored view. The leagues whose facts change are replaced in the same step.
+CURRENT_STANDINGS = Table("view", "current_standings", schemas.CURRENT_STANDINGS, **_BY_LEAGUE)
 
-# The pulls that staging has taken in, and what the warehouse has yet to take from staging.
-LOADED_PULLS = Table(
-    "log", "loaded_pulls", schemas.pick(schemas.WEEKLY_PULLS, schemas.PROVIDER_PULL)
-)
+# The pulls that staging has taken in, the league seasons in which they showed each fixture, and
+# what the warehouse has yet to take from staging.
+_PULL = schemas.pick(schemas.WEEKLY_PULLS, schemas.PROVIDER_PULL)
+_PLACE = schemas.pick(schemas.WEEKLY_PULLS, ["fixture_id", *schemas.PROVIDER_SEASON])
+LOADED_PULLS = Table("log", "loaded_pulls", _PULL, **_BY_PROVIDER_SEASON)
+FIXTURE_SEASONS = Table("log", "fixture_seasons", _PLACE, **_BY_FIXTURE)
 PENDING_SEASONS = Table("log", "pending_seasons", schemas.LEAGUE_SEASON)
 PENDING_FIXTURES = Table("log", "pending_fixtures", DIM_FIXTURES.columns)
-PULL_BOOKKEEPING = (LOADED_PULLS, PENDING_SEASONS, PENDING_FIXTURES)
+PULL_BOOKKEEPING = (LOADED_PULLS, FIXTURE_SEASONS, PENDING_SEASONS, PENDING_FIXTURES)
 
 BULK_LOAD_RUNS = Table(
     "log",

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import Context
+
 from pyspark.sql import DataFrame
 
 from pitchside import schemas
 from pitchside.operators import marts
-from pitchside.sources.store import Snapshot
+from pitchside.sources.store import Snapshot, Store, Transaction
 from pitchside.warehouse import tables
 
+_SERVED_STORE_SETTING = "spark.pitchside.servedStore"
+
 
 def warehouse_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The views over one state of the store, by name."""
@@ -19,7 +25,7 @@ def warehouse_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     schedule = snapshot.read(tables.FIXTURES).join(results, "fixture_id", "left")
     return {
         "match_results": marts.match_results_view(facts, dates, teams),
-        "match_performance": marts.performance_view(facts, snapshot.read(tables.FACT_STANDINGS)),
+        "performance": marts.performance_view(facts, snapshot.read(tables.FACT_STANDINGS)),
         "result_shares": marts.result_shares_view(facts, league_seasons),
         "current_standings": snapshot.read(tables.CURRENT_STANDINGS),
         "league_round_status": marts.round_status(facts, league_seasons),
@@ -28,8 +34,23 @@ def warehouse_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def register_views(snapshot: Snapshot) -> None:
-    """Make the warehouse's tables and views known to ``spark.sql``; call again after a load."""
+def register_views(store: Store) -> None:
+    """Make the warehouse's tables and views known to ``spark.sql`` in the store's session.
+
+    They follow every load that this session finishes. Call again to see those of other sessions.
+    """
+    snapshot = store.snapshot()
     stored = {table.name: snapshot.read(table) for table in tables.WAREHOUSE}
     for name, rows in (stored | warehouse_views(snapshot)).items():
         rows.createOrReplaceTempView(name)
+    store.spark.conf.set(_SERVED_STORE_SETTING, store.path)
+
+
+@contextmanager
+def warehouse_change(store: Store) -> Iterator[Transaction]:
+    """A transaction on the warehouse, after which its registered views show the new rows."""
+    with store.transaction() as transaction:
+        yield transaction
+    if store.spark.conf.get(_SERVED_STORE_SETTING, None) == store.path:
+        # What the views write down must outlast any workspace that the load runs in.
+        Context().run(register_views, store)

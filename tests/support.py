@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -81,6 +83,13 @@ def content(store: Store, tables: Iterable[Table]) -> dict[str, list[tuple]]:
     return {table.full_name: values(snapshot.read(table).drop("id")) for table in tables}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that knows the folder's source tables by name."""
     connection = duckdb.connect()

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitchside.operators import merging, pulls
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups, split_by_size
 from pitchside.plans.registry import named_queries
-from tests.support import values
+from pitchside.sources.store import Store
+from pitchside.warehouse import tables
+from pitchside.warehouse.batches import LeagueSeasons
+from tests.support import fixture, plan_of, values, write_sources
 
 QUERIES = named_queries()
 
 
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -56,10 +52,37 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, folders):
     assert "row_number(), 15, Partial" in plan
 
 
-def test_one_league_season_of_the_facts_is_read_alone(spark, folders):
-    stored = QUERIES["fact_results"](spark, folders["sample"])
-    plan = plan_of(stored.where("league_id = 7 AND season = 2020"))
-    assert "= 2020" in re.search("PartitionFilters.*", plan)[0] and "EqualTo(league_id,7)" in plan
+def test_one_league_season_of_the_facts_is_read_alone(spark, folders, tmp_path):
+    stored = QUERIES["fact_results"](spark, folders["sample"], str(tmp_path))
+    scope = LeagueSeasons.of(stored.orderBy("fixture_id").limit(1))
+    rows = Store(spark, str(tmp_path)).snapshot().read(tables.FACT_RESULTS, near=scope.keys)
+    assert len(rows.inputFiles()) == 1 < len(stored.inputFiles())
+    assert "EqualTo(league_id,7)" in plan_of(rows.where("league_id = 7"))
+
+
+@pytest.mark.parametrize("name", ["match_results_view", "match_performance_view"])
+def test_the_match_views_scan_the_raw_fixtures_once(spark, folders, name, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    plans.append(plan_of(QUERIES[name](spark, folders["sample"])))
+    assert len(re.findall(r"Location.*raw_fixtures", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "most_shuffles"),
+    [("team_pre_match_streaks", 2), ("league_table", 3), ("standings_by_round", 2)],
+)
+def test_plans_for_large_even_input_shuffle_little(spark, tmp_path, name, most_shuffles):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, 100)
+    raw = [fixture(n, 1 + n % 2, 1, 2, "1:0", league_id=n // 2) for n in range(2_000)]
+    plan = plan_of(QUERIES[name](session, write_sources(tmp_path, {"raw_fixtures": raw})))
+    assert shuffles(plan) <= most_shuffles
 
 
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,10 @@ import pytest
 
 from pitchside.schemas import LEAGUE_SEASON, SEASON
 from pitchside.sources import scratch, versions
-from pitchside.sources.store import MAX_LOADS, Table
-from tests.support import frame, values
+from pitchside.sources.store import Table
+from tests.support import frame, plan_of, values
 
-GOALS = Table("test", "goals", LEAGUE_SEASON | {"goals": "int"}, SEASON, "season")
+GOALS = Table("test", "goals", LEAGUE_SEASON | {"goals": "int"}, SEASON, SEASON)
 
 
 def goals(spark, *rows: tuple):
@@ -25,7 +26,7 @@ def test_replacing_a_league_season_writes_nothing_else(spark, store):
         transaction.append(
             GOALS, goals(spark, (1, 2021, 5), (1, 2022, 6), (2, 2022, 7), (3, 2022, 8))
         )
-    history_files = set(store.read(GOALS).inputFiles())
+    earlier_files = set(store.snapshot().read(GOALS, near=goals(spark, (1, 2021))).inputFiles())
 
     with store.transaction() as transaction:
         transaction.replace(
@@ -33,7 +34,7 @@ def test_replacing_a_league_season_writes_nothing_else(spark, store):
         )
 
     assert values(store.read(GOALS)) == [(1, 2021, 5), (1, 2022, 9), (2, 2022, 7)]
-    assert history_files < set(store.read(GOALS).inputFiles())
+    assert earlier_files and earlier_files < set(store.read(GOALS).inputFiles())
 
 
 def test_a_failed_change_leaves_no_trace(spark, store):
@@ -71,22 +72,31 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert values(store.read(GOALS)) == [(2, 2022, 2)]
 
 
-def test_many_loads_are_merged_without_touching_the_first(spark, store):
-    with store.transaction() as transaction:
-        transaction.append(GOALS, goals(spark, (0, 2021, 0), (1, 2022, 0), (9, 2022, 0)))
-    history_files = set(store.read(GOALS).inputFiles())
+def test_no_load_of_many_writes_outside_its_own_partition(spark, store):
+    def partitions(paths: set[str]) -> set[str]:
+        return {Path(path).parent.name for path in paths}
+
     with store.transaction() as transaction:
-        transaction.replace(GOALS, goals(spark), keys=goals(spark, (9, 2022)))
-        transaction.append(GOALS, goals(spark, (0, 2021, 1)))
-    for number in range(MAX_LOADS - 1):
+        transaction.append(GOALS, goals(spark, *itertools.product(range(20), (2021, 2022), [0])))
+    for league in range(20):
+        batch, before = goals(spark, (league, 2022, 1)), set(store.read(GOALS).inputFiles())
+        own = partitions(store.snapshot().read(GOALS, near=batch).inputFiles())
         with store.transaction() as transaction:
-            transaction.replace(GOALS, goals(spark, (1, 2022, number)))
+            transaction.replace(GOALS, batch)
+        assert len(own) == 1 and partitions(before ^ set(store.read(GOALS).inputFiles())) == own
 
     stored, unused = store.read(GOALS), versions.superseded_folders(spark, store.path)
-    assert values(stored) == [(0, 2021, 0), (0, 2021, 1), (1, 2022, MAX_LOADS - 2)]
-    assert history_files < set(stored.inputFiles())
-    assert len(unused) == MAX_LOADS - 2
-    assert not any(folder in path for folder in unused for path in stored.inputFiles())
+    assert values(stored) == [(n, year, year - 2021) for n in range(20) for year in (2021, 2022)]
+    assert "Join" not in plan_of(stored) and "Union" not in plan_of(stored)
+    assert unused and not any(folder in path for folder in unused for path in stored.inputFiles())
+
+
+def test_leagues_alone_stand_for_all_their_seasons_in_any_number_of_buckets(spark, store):
+    with store.transaction() as transaction:
+        transaction.drop_all(buckets=1000)
+        transaction.append(GOALS, goals(spark, (1, 2021, 5), (1, None, 6), (2, 2021, 7)))
+    found = store.snapshot().read(GOALS, near=spark.range(1, 2).toDF("league_id"))
+    assert values(found) == [(1, None, 6), (1, 2021, 5)]
 
 
 def test_a_table_is_not_read_with_other_columns(store):
