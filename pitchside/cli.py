@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.jobs import (
+    backfill,
     build,
     bulk_load,
     extract,
@@ -39,6 +40,7 @@ _STREAMS_TO_STORE = {
 # How each parameter of a command is given. Those with a default become options.
 _ARGUMENTS = {
     "store": {"help": "folder of the store"},
+    "buckets": {"type": int, "help": "partitions that each season's leagues are spread over"},
     "data_dir": {"help": "folder of the source tables"},
     "history_dir": {"help": "folder of the history's CSV datasets"},
     "extracts": {"nargs": "+", "help": "raw CSV extracts, such as one per season"},
@@ -56,9 +58,9 @@ _ARGUMENTS = {
 }
 
 
-def _build(spark: SparkSession, store: str) -> None:
+def _build(spark: SparkSession, store: str, buckets=None) -> None:
     """Create the empty staging and warehouse tables, dropping what they held."""
-    build.build_store(Store(spark, store))
+    build.build_store(Store(spark, store), buckets)
 
 
 def _extract(spark: SparkSession, data_dir: str, extract_path: str, output: str) -> None:
@@ -96,6 +98,12 @@ def _weekly(spark: SparkSession, store: str, extract_path: str, leagues=ALL, sea
     weekly.weekly_load(Store(spark, store), extract_path, leagues, seasons)
 
 
+def _backfill(spark: SparkSession, store: str, data_dir: str, leagues=ALL, seasons=ALL) -> None:
+    """Add the league seasons of the landed responses that the store does not have yet."""
+    landed, history = (read_table(spark, data_dir, n) for n in ("api_responses", "raw_fixtures"))
+    backfill.backfill(Store(spark, store), landed, history, leagues, seasons)
+
+
 def _report(spark: SparkSession, data_dir: str, output: str, seasons=ALL) -> DataFrame:
     """Write the league draw report."""
     reports.write_league_report(read_table(spark, data_dir, "raw_fixtures"), output, seasons)
@@ -138,7 +146,7 @@ def _query(spark: SparkSession, name: str, data_dir: str, output=None) -> DataFr
 
 def _sql(spark: SparkSession, store: str, statement: str, output=None) -> DataFrame:
     """Run SQL over the warehouse's tables and views."""
-    register_views(Store(spark, store).snapshot())
+    register_views(Store(spark, store))
     rows = spark.sql(statement)
     return versions.publish_table(rows, output) if output else rows
 
@@ -157,6 +165,7 @@ _COMMANDS: dict[str, Command] = {
     "rebuild": _rebuild,
     "load": _load,
     "weekly": _weekly,
+    "backfill": _backfill,
     "report": _report,
     "stream": _stream,
     "stream-standings": _stream_standings,

@@ -1,12 +1,13 @@
-"""The league draw report, written as a set of tables."""
+"""The league draw report and the report of one season, each written as a set of tables."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchside.operators import cleaning, league_stats, selection
+from pitchside.operators import cleaning, league_stats, positions, selection, team_stats
 from pitchside.session import concurrently
 from pitchside.sources import files, scratch
 from pitchside.sources.versions import current_folder, new_version
@@ -17,6 +18,13 @@ REPORT_TABLES = {
     "results_by_month": league_stats.results_by_month,
     "correct_scores": league_stats.correct_scores,
 }
+SEASON_TABLES = {
+    "draw_performance_wide": team_stats.draw_performance_wide,
+    "team_goals_performance": team_stats.team_goals_performance,
+    "team_draw_summary": team_stats.team_draw_summary,
+    "results_by_season": league_stats.results_by_season,
+    "draws_by_position": positions.draws_by_position,
+}
 
 
 def write_league_report(
@@ -38,3 +46,40 @@ def read_league_report(spark: SparkSession, path: str, table: str = "summary") -
     """One table of the report that was last written under the path."""
     name = selection.one_of("table", table, list(REPORT_TABLES))
     return spark.read.parquet(files.join(current_folder(spark, path), name))
+
+
+def write_season_report(matches: DataFrame, path: str, season: int) -> None:
+    """Replace the `SEASON_TABLES` under the path, all at once, by those of one known season.
+
+    They list only the leagues and teams that played it, except that a league with a single season
+    reports that one. So a column ``season`` takes the place of the year in the column names.
+    """
+    if type(season) is not int:
+        raise TypeError(f"season takes a value of type int: {season!r}")
+    spark = matches.sparkSession
+    selection.known_seasons(matches, season)
+    reported = F.expr(
+        f"""CASE WHEN min(league_season) = max(league_season) THEN min(league_season)
+                 WHEN bool_or(league_season = {season}) THEN {season} END AS reported"""
+    )
+    with scratch.workspace(spark), new_version(spark, path) as version:
+        leagues = scratch.materialize(matches.groupBy("league_id").agg(reported).dropna())
+        as_chosen = F.expr(f"if(league_season = reported, {season}, league_season)")
+        aligned = scratch.materialize(
+            matches.join(leagues, "league_id").withColumn("league_season", as_chosen)
+        )
+
+        def write(name: str) -> None:
+            report = leagues.toDF("league_id", "season").join(
+                SEASON_TABLES[name](aligned, season), "league_id"
+            )
+            plain = report.toDF(*(column.removesuffix(f"_{season}") for column in report.columns))
+            plain.write.parquet(files.join(version.folder, name))
+
+        concurrently(spark, *(partial(write, name) for name in SEASON_TABLES))
+
+
+def read_season_report(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One table of the season's report that was last written under the path."""
+    name = selection.one_of("table", table, list(SEASON_TABLES))
+    return spark.read.parquet(files.join(current_folder(spark, path), name))

@@ -29,19 +29,26 @@ def likeliest_scores(expected_goals: DataFrame) -> DataFrame:
     )
 
 
-def projected_points(outcomes: DataFrame) -> DataFrame:
-    """Each team's points so far, and those it can expect once its schedule is played out."""
-    sides = outcomes.selectExpr(
+def projected_points(outcomes: DataFrame, open_fixture_ids: DataFrame) -> DataFrame:
+    """Each team's points so far, and those it can expect once its open fixtures are played.
+
+    ``unplayed`` counts those. Fixtures that will never have a result, such as cancelled ones,
+    count as ``void`` and earn nothing.
+    """
+    marked = outcomes.join(open_fixture_ids.withColumn("is_open", F.lit(True)), "fixture_id", "left")
+    sides = marked.selectExpr(
         "*",
         f"""stack(2, team_home_id, {HOME_WIN}, p_home, team_away_id, {AWAY_WIN}, p_away)
             AS (team_id, win, p_win)""",
     )
     earned = f"if(match_result = win, {POINTS_FOR_WIN}, int(match_result = {DRAW}))"
+    expected = f"if(is_open, {POINTS_FOR_WIN} * p_win + p_draw, 0)"
     return sides.groupBy(*TEAM_SEASON).agg(
         F.expr("count(match_result) AS mp"),
-        F.expr("count_if(match_result IS NULL) AS unplayed"),
+        F.expr("count_if(match_result IS NULL AND is_open) AS unplayed"),
+        F.expr("count_if(match_result IS NULL AND is_open IS NULL) AS void"),
         F.expr(f"coalesce(sum({earned}), 0) AS pts"),
-        F.expr(f"sum(coalesce({earned}, {POINTS_FOR_WIN} * p_win + p_draw)) AS projected_pts"),
+        F.expr(f"sum(coalesce({earned}, {expected})) AS projected_pts"),
     )
 
 

@@ -33,6 +33,7 @@ class Evaluation:
     held_out_rows: int
     model_error: float | None
     baseline_error: float | None
+    baseline: dict[str, float]
 
 
 def train(forecast: Forecast, features: DataFrame, first_held_out: int, path: str) -> Evaluation:
@@ -44,26 +45,35 @@ def train(forecast: Forecast, features: DataFrame, first_held_out: int, path: st
     is_held_out = F.col("season") >= first_held_out
     training, held_out = played.where(~is_held_out), played.where(is_held_out)
     means = [f"avg({truth}) AS {name}" for name, truth in forecast.targets.items()]
-    baseline = training.selectExpr("count(*) AS rows", *means).first()
-    if not baseline["rows"]:
+    baseline = training.selectExpr("count(*) AS rows", *means).first().asDict()
+    rows = baseline.pop("rows")
+    if not rows:
         raise ValueError(f"there is no played match before season {first_held_out} to learn from")
 
-    constant = held_out.withColumns({name: F.lit(baseline[name]) for name in forecast.targets})
     with new_version(spark, path) as version:
         folder = files.join(version.folder, _MODEL_FOLDER)
-        forecast.fit(training, baseline["rows"]).save(folder)
+        forecast.fit(training, rows).save(folder)
         predicted = forecast.predict(forecast.model_type.load(folder), held_out)
-        (rows, model_error), (_, baseline_error) = concurrently(
-            spark, lambda: _mean_error(forecast, predicted), lambda: _mean_error(forecast, constant)
-        )
-        evaluation = Evaluation(
-            forecast.name, forecast.error_name, baseline["rows"], rows, model_error, baseline_error
-        )
+        evaluation = evaluate(forecast, predicted, rows, baseline)
         version.details.update(asdict(evaluation))
     _log.info("saved a model at %s: %s", path, evaluation)
     return evaluation
 
 
+def evaluate(
+    forecast: Forecast, predicted: DataFrame, training_rows: int, baseline: dict[str, float]
+) -> Evaluation:
+    """Score the predictions of played fixtures, and the constant ones of a baseline."""
+    constant = predicted.withColumns({name: F.lit(mean) for name, mean in baseline.items()})
+    (rows, model_error), (_, baseline_error) = concurrently(
+        predicted.sparkSession,
+        lambda: _mean_error(forecast, predicted),
+        lambda: _mean_error(forecast, constant),
+    )
+    errors = (model_error, baseline_error)
+    return Evaluation(forecast.name, forecast.error_name, training_rows, rows, *errors, baseline)
+
+
 def predict(forecast: Forecast, features: DataFrame, path: str, *also: str) -> DataFrame:
     """Score fixtures with the model saved at the path; ``also`` names further columns to keep."""
     scored = forecast.predict(_load(features.sparkSession, forecast, path), features)

@@ -17,6 +17,8 @@ from pitchside.functions.scores import GOALS, HALFTIME_GOALS, goal_total, match_
 # schedule also lists other regular stages.
 RESULT_STAGE = "Regular Season"
 SCHEDULE_STAGE = "Regular"
+# The provider's statuses of a fixture that is not started, postponed or suspended.
+OPEN_STATUSES = ("NS", "PST", "SUSP")
 
 _USED_COLUMNS = (
     "fixture_id",
@@ -99,6 +101,12 @@ def played(fixtures: DataFrame) -> DataFrame:
     return fixtures.where("match_result IS NOT NULL")
 
 
+def open_fixture_ids(raw: DataFrame) -> DataFrame:
+    """The ``fixture_id`` of each fixture whose status says that it is still to be played."""
+    is_open = F.col("fixture_status_short").isin(*OPEN_STATUSES)
+    return raw.where(is_open).select("fixture_id").distinct()
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Each raw fixture that is no clean match, whole, with the first reason and its copies."""
 

@@ -21,15 +21,20 @@ _SEASON_SO_FAR = {
 }
 
 
-def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFrame:
+def pre_match_features(
+    fixtures: DataFrame, squad_values: DataFrame, per_pull: bool = False
+) -> DataFrame:
     """Each fixture with both teams' `TEAM_FEATURES`; its result and goals come last, as labels.
 
     Features only use the season's matches with a strictly earlier kick-off. To that end a
     fixture enters a team's timeline twice: as a kick-off, which reads the totals so far, and
-    as a result, which adds to them after all kick-offs of the same moment.
+    as a result, which adds to them after all kick-offs of the same moment. With ``per_pull``,
+    each pull is looked at alone.
     """
-    events = team_sides(fixtures).selectExpr(
-        *TEAM_SEASON,
+    pull = ["pulled_at"] if per_pull else []
+    team = [*TEAM_SEASON, *pull]
+    events = team_sides(fixtures, *pull).selectExpr(
+        *team,
         "round",
         "fixture_date",
         "fixture_id",
@@ -41,7 +46,7 @@ def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFram
     )
     totals = {name: F.expr(f"if(is_result, {adds}, 0)") for name, adds in _SEASON_SO_FAR.items()}
     timeline = (
-        OrderedGroups.of(events, TEAM_SEASON, ["fixture_date", "is_result", "fixture_id"])
+        OrderedGroups.of(events, team, ["fixture_date", "is_result", "fixture_id"])
         .sums_before(**totals)
         .maxima_before(last_draw=F.expr("if(is_result AND scored = conceded, mp + 1, 0)"))
     )
@@ -57,5 +62,5 @@ def pre_match_features(fixtures: DataFrame, squad_values: DataFrame) -> DataFram
         "max(match_result) AS match_result",
         *[f"{of_side(side, 'scored')} AS goals_{side}" for side in SIDES],
     ]
-    per_fixture = kickoffs.groupBy("fixture_id", *SEASON, "round", "fixture_date")
+    per_fixture = kickoffs.groupBy("fixture_id", *SEASON, *pull, "round", "fixture_date")
     return per_fixture.agg(*map(F.expr, columns))

@@ -28,15 +28,8 @@ _TEAM_GROUPS = "league_id bigint, season int, team_id bigint, group_id bigint, g
 
 def league_groups(fixtures: DataFrame) -> DataFrame:
     """Each scheduled team's group, and its position there once it has played a match."""
-    links = fixtures.selectExpr(
-        "fixture_id",
-        "league_id",
-        "league_season AS season",
-        "teams_home_id AS home",
-        "teams_away_id AS away",
-    )
     positions = standings.league_table(played(fixtures)).select(*TEAM_SEASON, "team_position")
-    teams = team_groups(links).join(positions, list(TEAM_SEASON), "left")
+    teams = team_groups(fixture_links(fixtures)).join(positions, list(TEAM_SEASON), "left")
     in_group = OrderedGroups.of(teams, GROUP, [F.asc_nulls_last("team_position"), "team_id"])
     return in_group.numbered("place").rows.selectExpr(
         *TEAM_SEASON,
@@ -46,6 +39,17 @@ def league_groups(fixtures: DataFrame) -> DataFrame:
     )
 
 
+def fixture_links(fixtures: DataFrame) -> DataFrame:
+    """Scheduled fixtures as the links that `team_groups` takes."""
+    return fixtures.selectExpr(
+        "fixture_id",
+        "league_id",
+        "league_season AS season",
+        "teams_home_id AS home",
+        "teams_away_id AS away",
+    )
+
+
 def team_groups(links: DataFrame, level: int = 0) -> DataFrame:
     """Each team's ``group_id``, the least id in its group, from ``home`` and ``away`` ids."""
     return split_by_size(links, SEASON).apply(

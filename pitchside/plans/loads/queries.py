@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.jobs import bulk_load, extract, history_files, loading, rebuild, weekly
+from pitchside.jobs import (
+    backfill,
+    build,
+    bulk_load,
+    extract,
+    history_files,
+    loading,
+    rebuild,
+    weekly,
+)
 from pitchside.operators import cleaning, marts, merging, pulls, standings, streaks
 from pitchside.operators.selection import ALL, Leagues, Seasons
 from pitchside.plans import inputs
@@ -14,7 +25,7 @@ from pitchside.session import concurrently
 from pitchside.sources import files
 from pitchside.sources.scratch import materialize, workspace
 from pitchside.sources.store import Store
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import empty_table, read_table
 from pitchside.warehouse import checks, facts, staging, tables
 from pitchside.warehouse.batches import LeagueSeasons, PullBatch
 
@@ -49,10 +60,10 @@ def bulk_load_staging(
 def rebuild_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the history, rebuild the warehouse from it, and give each table's control totals."""
-    store = inputs.output_store(spark, output_dir)
-    sources = ("raw_fixtures", "teams", "seasons", "leagues")
-    rebuild.full_load(store, *(read_table(spark, data_dir, name) for name in sources))
+    """Bulk load the history's CSV files, rebuild the warehouse, and give its control totals."""
+    folder = inputs.output_folder(spark, output_dir)
+    store = Store(spark, files.join(folder, "store"))
+    _rebuild_from_files(store, data_dir, files.join(folder, "history"))
     return checks.control_totals(store.snapshot(), *tables.WAREHOUSE, tables.CURRENT_STANDINGS)
 
 
@@ -85,6 +96,71 @@ def restore_then_weekly_load(
     return store.read(tables.FACT_RESULTS).select(*schemas.FACT_RESULTS)
 
 
+def weekly_run_by_league(
+    spark: SparkSession,
+    data_dir: str,
+    league_season: tuple[int, int] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load one league season's pulls into a restored store, then the rest; give totals after each.
+
+    By default the first run takes the league season that was pulled last.
+    """
+    folder = inputs.output_folder(spark, output_dir)
+    store, extract_path = Store(spark, files.join(folder, "store")), files.join(folder, "pulls.csv")
+    pulled = read_table(spark, data_dir, "weekly_pulls")
+    concurrently(
+        spark,
+        lambda: loading.load(store, data_dir, loading.FULL),
+        lambda: extract.extract_pulls(pulled, extract_path),
+    )
+    newest_first = pulled.orderBy(F.desc("pulled_at"), *schemas.PROVIDER_SEASON)
+    first_run = league_season or newest_first.select(*schemas.PROVIDER_SEASON).first() or ()
+
+    def totals_after(run_no: int, *scope: int) -> DataFrame:
+        weekly.weekly_load(store, extract_path, *scope, keep_stored_results=True)
+        return checks.season_totals(store.snapshot()).selectExpr(f"{run_no} AS run_no", "*")
+
+    return totals_after(1, *first_run).unionByName(totals_after(2))
+
+
+def backfill_landed_seasons(
+    spark: SparkSession,
+    data_dir: str,
+    leagues: Leagues = ALL,
+    seasons: Seasons = ALL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Restore the history, add the league seasons of the landed responses, and give all totals."""
+    store = inputs.output_store(spark, output_dir)
+    loading.load(store, data_dir, loading.FULL)
+    restored = store.read(tables.FACT_RESULTS).groupBy(*schemas.SEASON).count()
+    landed, history = (read_table(spark, data_dir, n) for n in ("api_responses", "raw_fixtures"))
+    backfill.backfill(store, landed, history, leagues, seasons)
+    totals = checks.season_totals(store.snapshot())
+    return totals.join(restored, list(schemas.SEASON), "left").selectExpr(
+        *schemas.SEASON, "count IS NULL AS backfilled", *totals.drop(*schemas.SEASON).columns
+    )
+
+
+def serve_warehouse_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ask the warehouse's views by name after a build, a full load and a weekly load."""
+    folder = inputs.output_folder(spark, output_dir)
+    store = Store(spark, files.join(folder, "store"))
+    stages = {
+        "built": lambda: build.build_store(store),
+        "restored": lambda: _rebuild_from_files(store, data_dir, files.join(folder, "history")),
+        "updated": lambda: loading.load(store, data_dir, loading.INCREMENTAL),
+    }
+    figures = []
+    for stage, run in stages.items():
+        run()
+        figures.append(materialize(checks.view_totals(spark).selectExpr(f"'{stage}' AS stage", "*")))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def replace_season_schedule(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -184,17 +260,30 @@ def continue_fact_ids(
         match_facts = materialize(streaks.match_facts(inputs.matches(spark, data_dir)))
         with store.transaction() as transaction:
             transaction.clear(tables.FACT_RESULTS)
-            facts.append_results(transaction, match_facts.where(load_no == 1))
+            facts.append_results(transaction, match_facts.where(load_no == 1), gapless=True)
         with store.transaction() as transaction:
-            facts.append_results(transaction, match_facts.where(load_no == 2))
+            facts.append_results(transaction, match_facts.where(load_no == 2), gapless=True)
     stored = store.read(tables.FACT_RESULTS)
     return stored.select("fixture_id", *schemas.SEASON, load_no.alias("load_no"), "id")
 
 
+def _rebuild_from_files(store: Store, data_dir: str, history: str) -> None:
+    no_values = empty_table(store.spark, schemas.SCRAPED_MARKET_VALUES)
+    _write_history_files(store.spark, data_dir, history, team_market_values=no_values)
+    bulk_load.bulk_load(store, history)
+    rebuild.rebuild_warehouse(store)
+
+
 def _write_history_files(
-    spark: SparkSession, data_dir: str, folder: str, leagues: Leagues = ALL, seasons: Seasons = ALL
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    leagues: Leagues = ALL,
+    seasons: Seasons = ALL,
+    **lookups: DataFrame,
 ) -> None:
-    lookups = {name: read_table(spark, data_dir, name) for name in history_files.LOOKUP_DATASETS}
+    for name in history_files.LOOKUP_DATASETS.keys() - lookups.keys():
+        lookups[name] = read_table(spark, data_dir, name)
     history_files.export_lookups(spark, lookups, folder)
     raw = read_table(spark, data_dir, "raw_fixtures")
     history_files.restore_history_files(raw, folder, leagues, seasons)

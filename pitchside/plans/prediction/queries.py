@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.scores import GOALS
-from pitchside.models import outlook, profiles, training
+from pitchside.jobs import forecast_log
+from pitchside.models import outlook, profiles, title_race, training
 from pitchside.models.forecasts import DrawForecast, Forecast, GoalsForecast, OutcomeForecast
-from pitchside.operators import features, ratings, team_stats
+from pitchside.operators import cleaning, features, pulls, ratings, team_stats
 from pitchside.plans import inputs
 from pitchside.sources import files
-from pitchside.sources.versions import publish_table
+from pitchside.sources.store import Store
+from pitchside.sources.tables import read_table
+from pitchside.sources.versions import new_version, publish_table
 
 # Models learn from the seasons before this one, and forecast it and all later ones.
 FIRST_FORECAST_SEASON = 2021
 
+_log = logging.getLogger(__name__)
+
 
 def pre_match_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -84,7 +92,8 @@ def season_projection(
     """The points that each team can expect at the end of a season with fixtures still to play."""
     teams = ("team_home_id", "team_away_id")
     outcomes = _forecast(spark, data_dir, OutcomeForecast(), first_season, output_dir, *teams)
-    return outlook.projected_points(outcomes)
+    still_open = cleaning.open_fixture_ids(read_table(spark, data_dir, "raw_fixtures"))
+    return outlook.projected_points(outcomes, still_open)
 
 
 def draw_forecast_calibration(
@@ -98,6 +107,35 @@ def draw_forecast_calibration(
     return outlook.draw_calibration(chances)
 
 
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of ending a running season with the most or fewest points of its group."""
+    still_open = cleaning.open_fixture_ids(read_table(spark, data_dir, "raw_fixtures"))
+    return title_race.title_chances(inputs.fixtures(spark, data_dir), still_open)
+
+
+def weekly_forecast_log(
+    spark: SparkSession,
+    data_dir: str,
+    first_season: int = FIRST_FORECAST_SEASON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Log forecasts of each pull's coming week, and settle them as later pulls show results.
+
+    The earlier pulls are one run and those of the last week another.
+    """
+    folder = inputs.output_folder(spark, output_dir)
+    store, model_path = Store(spark, files.join(folder, "store")), files.join(folder, "model")
+    history = _store_features(spark, data_dir, folder)
+    training.train(OutcomeForecast(), history, first_season, model_path)
+    for run in pulls.split_off_last_week(read_table(spark, data_dir, "weekly_pulls")):
+        forecast_log.log_forecasts(store, run, inputs.squad_values(spark, data_dir), model_path)
+    evaluation = forecast_log.evaluate_log(store, model_path)
+    with new_version(spark, files.join(folder, "evaluation")) as report:
+        report.details.update(asdict(evaluation))
+    _log.info("settled forecasts: %s", evaluation)
+    return store.read(forecast_log.FORECAST_LOG).drop("settled_at")
+
+
 def team_draw_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

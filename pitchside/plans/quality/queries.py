@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.operators import marts, pulls, quality, standings
+from pitchside.operators import doubts, marts, pulls, quality, standings
 from pitchside.operators.quality import PrimaryKey
 from pitchside.plans import inputs
 from pitchside.plans.warehouse.queries import dim_league_season
@@ -83,3 +83,8 @@ def stale_standings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pull_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct fixtures and teams the pulls cover each week and so far, by sketches."""
     return pulls.pull_coverage(read_table(spark, data_dir, "weekly_pulls"))
+
+
+def doubtful_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches that count although their status, winner flags or period scores contradict them."""
+    return doubts.doubtful_results(read_table(spark, data_dir, "raw_fixtures"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.jobs import reports
 from pitchside.operators import league_stats, team_stats
-from pitchside.operators.selection import ALL, Seasons, Teams
+from pitchside.operators.selection import ALL, Seasons, Teams, season_columns
 from pitchside.plans import inputs
 from pitchside.plans.inputs import REPORT_SEASONS
+from pitchside.schemas import TEAM, TEAM_SEASON
 from pitchside.sources.tables import read_table
 
 
@@ -98,3 +100,21 @@ def draw_performance_wide(
 ) -> DataFrame:
     """The team draw report with seasons side by side and totals over all seasons."""
     return team_stats.draw_performance_wide(inputs.matches(spark, data_dir), seasons, teams)
+
+
+def one_season_report(
+    spark: SparkSession, data_dir: str, season: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write five reports on one season, by default the last but one, and give its teams' figures."""
+    matches, counts = inputs.matches(spark, data_dir), ("match_num", "draws")
+    shown = (*TEAM_SEASON, *counts, *team_stats.PERFORMANCE_FIGURES)
+    if season is None:
+        season = min(season_columns(matches, ALL)[-2:], default=None)
+    if season is None:
+        no_counts = dict.fromkeys(counts, F.lit(0).cast("bigint"))
+        return team_stats.draw_performance(matches).withColumns(no_counts).select(*shown)
+    path = inputs.output_folder(spark, output_dir)
+    reports.write_season_report(matches, path, season)
+    summary = reports.read_season_report(spark, path, "team_draw_summary").select(*TEAM, *counts)
+    performance = reports.read_season_report(spark, path, "draw_performance_wide")
+    return performance.join(summary, list(TEAM)).select(*shown)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.operators import groups, positions, standings, team_stats
+from pitchside.operators import groups, moves, positions, standings, team_stats
 from pitchside.operators.selection import ALL, Seasons
 from pitchside.plans import inputs
+from pitchside.sources.tables import read_table
 
 
 def league_table(spark: SparkSession, data_dir: str, seasons: Seasons = ALL) -> DataFrame:
@@ -64,3 +65,9 @@ def market_value_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate groups that share one league id, and each team's position in its own."""
     return groups.league_groups(inputs.fixtures(spark, data_dir))
+
+
+def league_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted and relegated teams, with their position and draw share before and after."""
+    leagues = read_table(spark, data_dir, "leagues")
+    return moves.league_moves(inputs.fixtures(spark, data_dir), leagues)

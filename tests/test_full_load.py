@@ -8,7 +8,7 @@ from pitchside import schemas
 from pitchside.cli import main
 from pitchside.jobs import build, bulk_load, history_files
 from pitchside.operators.market_values import squad_values
-from pitchside.plans.loads.queries import continue_fact_ids, results_keep_first
+from pitchside.plans.loads.queries import continue_fact_ids, rebuild_warehouse, results_keep_first
 from pitchside.plans.sql_definitions import load_definitions
 from pitchside.sources import csv_files
 from pitchside.sources.store import Store
@@ -44,7 +44,7 @@ def loaded(spark, folders, tmp_path_factory) -> Store:
     ("view", "definition"),
     [
         ("match_results", "match_results_view"),
-        ("match_performance", "match_performance_view"),
+        ("performance", "match_performance_view"),
         ("result_shares", "result_shares_view"),
         ("current_standings", "current_standings"),
         ("league_round_status", "league_round_status"),
@@ -91,7 +91,29 @@ def test_building_drops_the_content_and_defines_the_views(spark, store):
     build.build_store(store)
 
     assert values(build.table_sizes(store), "row_count") == [(0,)] * 16
-    assert spark.table("match_performance").isEmpty()
+    assert spark.table("performance").isEmpty()
+
+
+def test_views_follow_the_loads_and_a_scoped_full_load_cannot_drop_leagues(spark, store, tmp_path):
+    sources = {
+        "raw_fixtures": [fixture(1, 1, 1, 2, "1:0"), fixture(2, 1, 3, 4, "0:0", league_id=2)],
+        "weekly_pulls": pull(1, fixture(3, 2, 2, 1)),
+    }
+    folder = write_sources(tmp_path, sources)
+    build.build_store(store)
+    for mode, fixtures in (("full", 2), ("incremental", 3)):
+        main(["load", mode, store.path, folder])
+        assert spark.table("match_results").count() == fixtures
+
+    with pytest.raises(ValueError, match="would drop"):
+        main(["load", "full", store.path, folder, "--leagues", "1"])
+    assert values(store.read(tables.FIXTURES), "fixture_id") == [(2,), (3,)]
+
+
+def test_a_rebuild_goes_through_the_bulk_load(spark, folders, tmp_path):
+    rebuild_warehouse(spark, folders["awkward"], str(tmp_path))
+    log = Store(spark, str(tmp_path / "store")).read(tables.BULK_LOAD_RUNS)
+    assert log.count() == len(tables.STAGING)
 
 
 def test_a_restore_supersedes_the_last_and_needs_all_ten_datasets(spark, folders, tmp_path):
@@ -109,12 +131,12 @@ def test_a_restore_supersedes_the_last_and_needs_all_ten_datasets(spark, folders
 
 def test_hand_kept_files_load_by_header_and_bad_lines_are_set_aside(spark, store, tmp_path):
     hand_kept = {
-        "teams": "team,id\nAlpha,1\nBeta,two\n",
+        "teams": "team,id,remark\nAlpha,1,\nBeta,two,\nGamma,3,4,\n",
         "leagues": "league_id,league_level,league_name,league_country\n1,2,One,Aland\n",
         "seasons": "season_id,league_id,start_date,end_date,rounds\n2022,1,2022-08-01,2023-06-01,",
         "team_market_values": (
             "team,season,squad,age,foreigners,market_value,total_market_value\n"
-            "1,2022,30,25.0,4,10,300\n1,2022,31,25.0,4,10,310\n"
+            "1,2022,30,25.0,4,10,300\n1,2022,31,25.0,4,10,310\n1,2022,32,25,4,4,10,320\n"
         ),
     }
     for name, text in hand_kept.items():
@@ -126,9 +148,10 @@ def test_hand_kept_files_load_by_header_and_bad_lines_are_set_aside(spark, store
     assert values(store.read(tables.TEAM)) == [(1, "Alpha")]
     assert values(store.read(tables.SEASON), "season", "rounds") == [(2022, None)]
     assert values(squad_values(store.read(tables.MARKET_VALUE))) == [(1, 2022, 310)]
-    assert values(store.read(tables.QUARANTINE)) == [
-        ("team", "team_id", '{"team_id":"two","team_name":"Beta"}')
-    ]
+    ragged_team, ill_typed, ragged_value = values(store.read(tables.QUARANTINE))
+    assert ill_typed == ("team", "team_id", '{"team_id":"two","team_name":"Beta"}')
+    assert ragged_team[:2] == ("team", "ragged_line") and "Gamma,3,4," in ragged_team[2]
+    assert ragged_value[:2] == ("team_market_value", "ragged_line") and "25,4,4" in ragged_value[2]
 
 
 @pytest.mark.parametrize("sources", ["sample", "awkward", "empty"])

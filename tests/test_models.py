@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchside import schemas
 from pitchside.models import outlook, profiles, training
 from pitchside.models.forecasts import DrawForecast, GoalsForecast, OutcomeForecast
-from pitchside.operators import standings
+from pitchside.operators import cleaning, standings
 from pitchside.plans import inputs
 from pitchside.plans.prediction import queries
 from pitchside.sources.versions import read_published
@@ -138,6 +138,27 @@ def test_a_projection_starts_from_the_league_table(spark, folders):
     assert (teams.projected_pts - teams.pts).between(0.2 * teams.unplayed, 3 * teams.unplayed).all()
 
 
+def test_only_open_fixtures_add_expected_points(spark):
+    statuses = {1: "FT", 2: "CANC", 3: "FT", 4: "NS"}
+    raw = [{"fixture_id": n, "fixture_status_short": status} for n, status in statuses.items()]
+    chances = {"p_draw": 0.25, "p_home": 0.5, "p_away": 0.25}
+    same = {"league_id": 1, "team_home_id": 1, "team_away_id": 2} | chances
+    outcomes = [
+        {"fixture_id": n, "season": season, "match_result": result} | same
+        for n, season, result in [(1, 2021, 1), (2, 2021, None), (3, 2021, None), (4, 2022, None)]
+    ]
+    projection = outlook.projected_points(
+        frame(spark, schemas.FACT_RESULTS | dict.fromkeys(chances, "double"), outcomes),
+        cleaning.open_fixture_ids(frame(spark, schemas.RAW_FIXTURES, raw * 2)),
+    )
+    assert values(projection.drop("league_id")) == [
+        (2021, 1, 1, 0, 2, 3, 3.0),
+        (2021, 2, 1, 0, 2, 0, 0.0),
+        (2022, 1, 0, 1, 0, 0, 1.75),
+        (2022, 2, 0, 1, 0, 0, 1.0),
+    ]
+
+
 @pytest.fixture(scope="module")
 def features(spark, folders, tmp_path_factory):
     folder = tmp_path_factory.mktemp("features")
