@@ -10,6 +10,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
     {
@@ -59,6 +60,14 @@ def documents(
     return spark.createDataFrame(pa.Table.from_pylist(rows, DOCUMENTS)).repartition(3)
 
 
+def awkward_documents(spark: SparkSession, long_text: str) -> DataFrame:
+    """The `ODD_TEXTS`, a repeated row and a row of nulls, with columns of `CLASHING_NAMES`."""
+    texts = [*ODD_TEXTS, long_text, long_text]
+    docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 99, 99])
+    nulls = spark.createDataFrame(pa.Table.from_pylist([{}], DOCUMENTS))
+    return docs.union(nulls).withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+
+
 def prose(random: Random, words: int, vocabulary: int = 5_000) -> str:
     """Made-up words."""
     return " ".join(f"w{random.randrange(vocabulary)}" for _ in range(words))
