@@ -26,6 +26,11 @@ class Ragged(NamedTuple):
         """Cut values into arrays of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_lists(cls, column: pa.Array) -> Ragged:
+        """View a column of arrays of numbers."""
+        return cls.of_lengths(column.flatten().to_numpy(), pc.list_value_length(column).to_numpy())
+
     @classmethod
     def of_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> Ragged:
         """View each entry of a binary or string column as an array of numbers."""

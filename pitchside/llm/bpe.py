@@ -72,7 +72,9 @@ def encode(
     pieces = _stitch(chunks, chunk_chars, overlap_chars).repartition("text_key", "number")
     ids = pieces.select("text_key", "number", encoded(F.col("piece")).alias("ids"))
     whole = per_key(ids, "text_key", _concatenated("ids", packed).alias("ids"))
-    long_docs = with_lookup(docs.where(is_long), digest(text), whole, lambda e: {"token_ids": e.ids})
+    long_docs = with_lookup(
+        docs.where(is_long), digest(text), whole, lambda found: {"token_ids": found.ids}
+    )
     return docs.where(~is_long).withColumn("token_ids", encoded(text)).union(long_docs)
 
 
@@ -152,7 +154,7 @@ def _overlap_boundaries(size: int, overlap: int, chunks: pa.Array) -> pa.Array:
         starts = np.cumsum([0, *map(len, _PRE_TOKEN.findall(chunk))])
         sure = starts[starts < len(chunk) - _LOOKAHEAD]
         heads.append(sure[sure < overlap])
-        tails.append([start - size for start in sure[sure >= size] if not chunk[start - 1].isspace()])
+        tails.append([at - size for at in sure[sure >= size] if not chunk[at - 1].isspace()])
     places = pa.list_(pa.int64())
     return as_struct(head=pa.array(heads, places), tail=pa.array(tails, places))
 
@@ -208,18 +210,16 @@ def _encode_pieces(vocabulary: Broadcast, packed: bool, pieces: pa.Array) -> pa.
 
     recall = remembered.get
     encoded = [
-        b"".join([recall(pre_token) or merged(pre_token) for pre_token in _PRE_TOKEN.findall(piece)])
-        for piece in pieces.to_pylist()
+        b"".join([recall(pre_token) or merged(pre_token) for pre_token in pre_tokens])
+        for pre_tokens in map(_PRE_TOKEN.findall, pieces.to_pylist())
     ]
     ids = pa.array(encoded, pa.binary())
     return ids if packed else Ragged.of_bytes(ids, "<i4").to_lists()
 
 
 def _decode_ids(tokens: Broadcast, column: pa.Array) -> pa.Array:
-    if pa.types.is_list(column.type):
-        ids = Ragged.of_lengths(column.flatten().to_numpy(), pc.list_value_length(column).to_numpy())
-    else:
-        ids = Ragged.of_bytes(column, "<u4")
+    is_packed = not pa.types.is_list(column.type)
+    ids = Ragged.of_bytes(column, "<u4") if is_packed else Ragged.of_lists(column)
     found = tokens.value.take(ids.values)
     if found.null_count:
         raise IndexError("a token id is not in the vocabulary")

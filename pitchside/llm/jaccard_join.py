@@ -193,7 +193,8 @@ def _split_regions(members: DataFrame, rule: _Rule) -> DataFrame:
     slices = F.ceil(F.col("load") / rule.max_load)
     draw = F.xxhash64("node", "region")
     dealt = members.withColumns({"slice": F.pmod(draw, slices), "is_sample": F.lit(False)})
-    sample = members.where("left").where(F.pmod(draw, F.greatest("residents", F.lit(1))) < PIVOT_SAMPLE)
+    is_drawn = F.pmod(draw, F.greatest("residents", F.lit(1))) < PIVOT_SAMPLE
+    sample = members.where(F.col("left") & is_drawn)
     shown = sample.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
 
     def place(rows: pa.Table) -> pa.Table:
@@ -228,7 +229,7 @@ def _tiles(members: DataFrame, rule: _Rule) -> DataFrame:
     of the core need no tile, and neither do two of visitors.
     """
     rim, core, visitors = (
-        F.ceil(2 * F.col(name) / rule.max_load) for name in ("rim_load", "core_load", "visitor_load")
+        F.ceil(2 * F.col(f"{role}_load") / rule.max_load) for role in ("rim", "core", "visitor")
     )
     first = F.when(F.col("core"), rim).when(F.col("left"), 0).otherwise(rim + core)
     count = F.when(F.col("core"), core).when(F.col("left"), rim).otherwise(visitors)

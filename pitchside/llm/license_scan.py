@@ -93,7 +93,7 @@ def _parse(template: Template) -> tuple[list[str], list[range]]:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """The smoothed IDF of the templates' words over all documents; one count per word is fetched."""
+    """The smoothed IDF of the templates' words over all documents, from one count per word."""
     known = F.filter(plain_words(F.col("text")), lambda word: word.isin(sorted(vocabulary)))
     # The empty word is put into every document to count them in the same pass.
     words = texts.select(F.explode(F.array_append(F.array_distinct(known), "")).alias("word"))

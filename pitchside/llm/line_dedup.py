@@ -129,7 +129,8 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> Da
     return (
         pairs.join(outlines, "doc")
         .join(sources, "earlier")
-        .withColumns({"n_lines": F.size("lines"), "found": in_slices(align_pairs, _ALIGNED, *sides)})
+        .withColumn("n_lines", F.size("lines"))
+        .withColumn("found", in_slices(align_pairs, _ALIGNED, *sides))
         .select("doc", "earlier", "n_lines", F.inline("found"))
         .groupBy("doc", "n_lines")
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))

@@ -78,7 +78,8 @@ def choose_pivots(sample: Members, radius: float) -> list[np.ndarray]:
     while len(sample.node) and len(pivots) < MAX_PIVOTS:
         near = sample.distances(sample.sets.take(np.array([0])).values) <= 2 * radius
         near[0] = True
-        elements, counts = np.unique(sample.take(np.flatnonzero(near)).sets.values, return_counts=True)
+        cluster = sample.take(np.flatnonzero(near))
+        elements, counts = np.unique(cluster.sets.values, return_counts=True)
         pivots.append(elements[2 * counts >= near.sum()])
         sample = sample.take(np.flatnonzero(~near))
     return pivots or [np.empty(0, np.uint64)]
@@ -106,15 +107,14 @@ def split(members: Members, pivots: list[np.ndarray], radius: float) -> list[Pla
 
 def links(members: Members, min_percent: int) -> Iterator[np.ndarray]:
     """Every wanted link once, as blocks of two rows of nodes. Regions are split while it pays."""
-    work = members.left.sum() * members.right.sum()
-    if not work:
+    if not _pair_count(members):
         return
     if len(members.node) > _LEAF_MEMBERS:
         radius = 1 - min_percent / 100
         lefts = np.flatnonzero(members.left)
         sample = members.take(lefts[:: -(-len(lefts) // PIVOT_SAMPLE)])
         regions = split(members, choose_pivots(sample, radius), radius)
-        if sum(region.left.sum() * region.right.sum() for region in regions) <= MIN_SHRINK * work / 2:
+        if sum(map(_pair_count, regions)) <= MIN_SHRINK * _pair_count(members):
             for region in regions:
                 inside = members.take(region.rows)._replace(left=region.left, right=region.right)
                 yield from links(inside, min_percent)
@@ -132,6 +132,12 @@ def least_reachable(count: int, pairs: np.ndarray) -> np.ndarray:
     return root
 
 
+def _pair_count(region: Members | Placement) -> int:
+    """How many pairs a region has to answer for."""
+    both = (region.left & region.right).sum()
+    return region.left.sum() * region.right.sum() - both * (both + 1) // 2
+
+
 def _scattered(nodes: np.ndarray, pivot: np.ndarray) -> np.ndarray:
     """Arbitrary numbers that share out ties between pivots, differently in each split."""
     mixed = (nodes.astype(np.uint64) ^ np.bitwise_xor.reduce(pivot)) * np.uint64(0x9E3779B97F4A7C15)

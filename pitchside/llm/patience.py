@@ -34,22 +34,22 @@ def align(later: Sequence[int], earlier: Sequence[int]) -> list[Match]:
     matches: list[Match] = []
     stretches = [(0, len(later), 0, len(earlier))]
     while stretches:
-        start, stop, other_start, other_stop = stretches.pop()
-        while start < stop and other_start < other_stop and later[start] == earlier[other_start]:
-            matches.append((start, other_start))
-            start, other_start = start + 1, other_start + 1
-        while start < stop and other_start < other_stop and later[stop - 1] == earlier[other_stop - 1]:
-            stop, other_stop = stop - 1, other_stop - 1
-            matches.append((stop, other_stop))
-        if start == stop or other_start == other_stop:
+        start, stop, old_start, old_stop = stretches.pop()
+        while start < stop and old_start < old_stop and later[start] == earlier[old_start]:
+            matches.append((start, old_start))
+            start, old_start = start + 1, old_start + 1
+        while start < stop and old_start < old_stop and later[stop - 1] == earlier[old_stop - 1]:
+            stop, old_stop = stop - 1, old_stop - 1
+            matches.append((stop, old_stop))
+        if start == stop or old_start == old_stop:
             continue
-        anchors = _anchors(_places(later, start, stop), _places(earlier, other_start, other_stop))
-        for line, other in anchors:
-            stretches.append((start, line, other_start, other))
-            start, other_start = line + 1, other + 1
+        anchors = _anchors(_places(later, start, stop), _places(earlier, old_start, old_stop))
+        for line, old_line in anchors:
+            stretches.append((start, line, old_start, old_line))
+            start, old_start = line + 1, old_line + 1
         if anchors:
             matches += anchors
-            stretches.append((start, stop, other_start, other_stop))
+            stretches.append((start, stop, old_start, old_stop))
     return sorted(matches)
 
 
@@ -64,7 +64,8 @@ def _anchors(here: dict[int, list[int]], there: dict[int, list[int]]) -> list[Ma
     """The unique common lines that keep their order; failing those, n-th occurrences pair up."""
     common = [(places, there[line]) for line, places in here.items() if line in there]
     unique = [(own, other) for own, other in common if len(own) == len(other) == 1]
-    return _longest_rising(sorted(pair for own, other in unique or common for pair in zip(own, other)))
+    pairs = (pair for own, other in unique or common for pair in zip(own, other))
+    return _longest_rising(sorted(pairs))
 
 
 def _longest_rising(pairs: list[Match]) -> list[Match]:
@@ -89,7 +90,9 @@ def _runs(matches: list[Match]) -> Iterator[Block]:
         yield Block(lines[0], lines[0] - shift + other_shift, len(lines))
 
 
-def _moved_blocks(later: Sequence[int], earlier: Sequence[int], aligned: set[int]) -> Iterator[Block]:
+def _moved_blocks(
+    later: Sequence[int], earlier: Sequence[int], aligned: set[int]
+) -> Iterator[Block]:
     """Grow a block around each common line that the alignment had to leave out, rarest first."""
     there, covered = _places(earlier, 0, len(earlier)), set(aligned)
     seeds = [at for at, line in enumerate(later) if line in there and at not in covered]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
 from itertools import islice
 from random import Random
 
@@ -63,7 +64,8 @@ def _findings(passages: Sequence[str], random: Random) -> Iterator[dict]:
         words = random.choice(passages).split(" ")
         cut, gap = random.randint(0, len(words)), random.choice("  \n")
         head = (" ".join(words[:cut]) + gap).lstrip() + opening
-        trail = random.choice(["", "", "", ".", ",", random.choice("!#$%*?") * random.randint(1, 3)])
+        noise = random.choice("!#$%*?") * random.randint(1, 3)
+        trail = random.choice(["", "", "", ".", ",", noise])
         text = head + value + closing + trail + gap + " ".join(words[cut:])
         for start, end in sorted({span for rule in CANDIDATE_RULES for span in rule.spans(text)}):
             if start < len(head) + len(value) and end > len(head):
@@ -110,7 +112,7 @@ def _look_alike(random: Random) -> tuple[str, str, str]:
             _characters(random, random.choice([_HEX, _HEX.upper()]), 12, 64),
             _characters(random, string.digits, 12, 19),
             ".".join(numbers),
-            f"{random.randint(1990, 2030)}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T10",
+            f"{date(1990, 1, 1) + timedelta(random.randrange(15_000))}T10:30:00",
             words[0] + "".join(map(str.title, words[1:])) + random.choice(["", numbers[0]]),
             "_".join([*words, numbers[0]]).upper(),
             "/".join(["", *words, f"v{numbers[0]}.html"]),

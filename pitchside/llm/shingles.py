@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     words, distinct = number_words(pc.ascii_lower(texts))
     room = np.where(words.lengths > 0, np.maximum(words.lengths, width), 0)
     padded = Ragged.of_lengths(np.zeros(room.sum(), np.uint64), room)
-    padded.values[padded.offsets[words.owners] + words.places] = hash_strings(distinct)[words.values]
+    slots = padded.offsets[words.owners] + words.places
+    padded.values[slots] = hash_strings(distinct)[words.values]
 
     hashes = padded.values.copy()
     for step in range(1, width):

@@ -17,7 +17,9 @@ _MAX_BROADCAST_ORIGINALS = 200_000
 # Fixed values of the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http; msgtype=response"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def register(spark: SparkSession) -> None:
@@ -84,9 +86,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     shown = ["page_id", "url", "record_type"]
     revisits = stored(pages_of("revisit").select(*shown, F.col("refers_to").alias("record_id")))
     revisited = pages_of("response").join(revisits.select("record_id").distinct(), "record_id")
-    originals = per_key(
-        revisited, "record_id", F.min("page_id").alias("refers_to"), F.min("payload").alias("payload")
-    )
+    one_each = (F.min("page_id").alias("refers_to"), F.min("payload").alias("payload"))
+    originals = per_key(revisited, "record_id", *one_each)
     responses = pages_of("response").select(*shown, F.lit(None).alias("refers_to"), "payload")
     return responses.unionByName(revisits.join(originals, "record_id", "left").drop("record_id"))
 
@@ -99,7 +100,8 @@ def base32_sha1(payload: Column) -> Column:
         return F.concat(*(F.lpad(digits, 8, "0") for digits in fifths))
 
     positional = string.digits + string.ascii_uppercase[:22]
-    return F.translate(let(F.sha1(payload), in_base32), positional, string.ascii_uppercase + "234567")
+    standard = string.ascii_uppercase + "234567"
+    return F.translate(let(F.sha1(payload), in_base32), positional, standard)
 
 
 def _record_id(page_id: Column, url: Column) -> Column:

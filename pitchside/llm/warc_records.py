@@ -15,7 +15,7 @@ from typing import BinaryIO, NamedTuple
 Headers = dict[str, str]
 
 _GZIP_MAGIC = b"\x1f\x8b"
-# A gzip header without time or name whose one extra field, "WL", holds 8 bytes: the member's length.
+# A gzip header without time or name whose one extra field, "WL", holds the member's length.
 _MEMBER_START = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff" + struct.pack("<H2sH", 12, b"WL", 8)
 _LENGTH_BYTES = 8
 _COMPRESSION_LEVEL = 3
@@ -48,7 +48,9 @@ def gzip_member(record: bytes) -> bytes:
     return b"".join([_MEMBER_START, length.to_bytes(_LENGTH_BYTES, "little"), packed, end])
 
 
-def scan(file: BinaryIO, wanted: Callable[[Headers], bool], blocks: bool = True) -> Iterator[Record]:
+def scan(
+    file: BinaryIO, wanted: Callable[[Headers], bool], blocks: bool = True
+) -> Iterator[Record]:
     """The wanted records of a seekable file. No other record's block is ever held or decoded.
 
     The offset of a compressed record is that of its member. Damage raises `ValueError`.
@@ -74,7 +76,7 @@ def scan(file: BinaryIO, wanted: Callable[[Headers], bool], blocks: bool = True)
 
 
 class _Inflater(io.RawIOBase):
-    """One gzip member, inflated only as far as it is read. Its end leaves the file just after it."""
+    """One gzip member, inflated only as far as it is read. Its end leaves the file behind it."""
 
     def __init__(self, file: BinaryIO) -> None:
         self._file = file

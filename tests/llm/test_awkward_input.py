@@ -25,7 +25,7 @@ from tests.llm.support import awkward_documents, in_any_order, prose
 
 
 def items(docs: DataFrame) -> DataFrame:
-    return docs.sparkSession.range(1).select(F.col("id").alias("item_id"), F.lit("one").alias("text"))
+    return docs.sparkSession.sql("SELECT 1 AS item_id, 'one' AS text")
 
 
 def classifier(docs: DataFrame) -> quality_classifier.QualityModel:

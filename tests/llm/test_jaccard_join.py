@@ -14,7 +14,15 @@ from pitchside.llm.components import connected_components
 from pitchside.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from pitchside.llm.queries import near_duplicate_classes
 from pitchside.llm.shingles import shingle_sets
-from tests.llm.support import ODD_TEXTS, by_id, data_dir, documents, in_any_order, prose, sample_rows
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    data_dir,
+    documents,
+    in_any_order,
+    prose,
+    sample_rows,
+)
 
 RESULTS = ("n_shingles", "component_id", "n_links")
 

@@ -16,7 +16,8 @@ GRANT = (
 
 
 def test_every_template_finds_its_own_wording(spark):
-    found = by_id(scan_licenses(documents(spark, (one.wording for one in TEMPLATES))), "license_matches")
+    docs = documents(spark, (template.wording for template in TEMPLATES))
+    found = by_id(scan_licenses(docs), "license_matches")
     for number, template in enumerate(TEMPLATES):
         assert (template.name, template.label, 1.0) in [match[1:] for match in found[number]]
 
@@ -36,7 +37,8 @@ def test_edits_are_tolerated_but_mandatory_phrases_are_not_optional(spark):
 
 
 def test_each_place_of_a_name_is_a_match(spark):
-    texts = ["MIT License, mit-license; mit der license", "submit license", "Licensed under CC BY-NC 4.0."]
+    texts = ["MIT License, mit-license; mit der license", "submit license"]
+    texts.append("Licensed under CC BY-NC 4.0.")
     found = by_id(scan_licenses(documents(spark, texts)), "licenses", "license_matches.start")
     assert found == {0: (["mit"], [0, 2]), 1: ([], []), 2: (["cc-by-nc"], [2])}
 

@@ -34,7 +34,8 @@ def test_shared_blocks_leave_the_later_document_wherever_they_stand(spark):
         [a, "", "Yes.", b, c, d],
         ["Yes.", "Yes."],
     ]
-    assert deduplicated(spark, texts) == [texts[0], [x, y], ["new", "Yes.", "newer"], [""], texts[4]]
+    expected = [texts[0], [x, y], ["new", "Yes.", "newer"], [""], texts[4]]
+    assert deduplicated(spark, texts) == expected
 
 
 def test_common_lines_stay_unless_they_make_a_passage(spark):

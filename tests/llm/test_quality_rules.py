@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from pitchside.llm import quantile_sketch
 from pitchside.llm.quality_rules import filter_documents, judge_documents, measure
 from pitchside.llm.queries import quality_verdicts
-from tests.llm.support import ODD_TEXTS, by_id, data_dir, documents, in_any_order, prose, sample_rows
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    data_dir,
+    documents,
+    in_any_order,
+    prose,
+    sample_rows,
+)
 
 
 def plain_statistics(text: str) -> tuple:
@@ -24,7 +32,8 @@ def plain_statistics(text: str) -> tuple:
     repeated = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copies = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copies, len(repeated), failed
 
 
 def test_statistics_agree_with_plain_counting(spark):
@@ -39,7 +48,8 @@ def test_statistics_agree_with_plain_counting(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = [0.0] * 300 + np.random.default_rng(2).lognormal(0, 2, 1700).tolist()
-    rows = spark.createDataFrame([("k", n % 7, v) for n, v in enumerate(values)], ["key", "part", "v"])
+    dealt = [("k", number % 7, value) for number, value in enumerate(values)]
+    rows = spark.createDataFrame(dealt, ["key", "part", "v"])
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["key", "part"], "v"), ["key"])
     whole = quantile_sketch.sketch(rows, ["key"], "v")
     assert in_any_order(merged.collect()) == in_any_order(whole.collect())

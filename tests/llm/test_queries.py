@@ -42,7 +42,8 @@ def sha256(content: bytes) -> str:
 
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -55,10 +56,12 @@ def test_query_agrees_with_its_definition(spark, name):
 
 
 def test_token_digests_are_those_of_an_independent_encoder(spark):
-    found = {row[0]: row[1:] for row in queries.token_round_trip(spark, data_dir("sf0.01")).collect()}
+    digests = queries.token_round_trip(spark, data_dir("sf0.01"))
+    found = by_id(digests, "n_tokens", "ids_sha256", "decoded_sha256")
     for row in sample_rows("sf0.01", "documents"):
         ids = np.array(ORACLE.encode_ordinary(row["text"]), "<u4")
-        assert found[row["doc_id"]] == (len(ids), sha256(ids.tobytes()), sha256(row["text"].encode()))
+        expected = (len(ids), sha256(ids.tobytes()), sha256(row["text"].encode()))
+        assert found[row["doc_id"]] == expected
 
 
 def test_reports_spell_out_their_findings(spark, tmp_path):

@@ -16,8 +16,9 @@ from pitchside.llm.secret_scan import calibrate, fit_secret_model, recall_thresh
 from pitchside.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, by_id, data_dir, documents
 
+NAMES = "password|passwd|secret|token|api_?key"
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     ("access", "(AKIA[A-Z0-9]+)", 18),
     ("hex", "([0-9a-f]+)", 16),
 ]
@@ -49,7 +50,8 @@ def test_rules_report_the_spans_of_their_plain_patterns(spark, model):
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=200)) for _ in range(200)]
     found = by_id(scan_secrets(documents(spark, texts), model), "secrets")
     for number, text in enumerate(texts):
-        assert [span[:3] for span in found[number] if span.kind != "model"] == plain_spans(text or "")
+        ruled = [span[:3] for span in found[number] if span.kind != "model"]
+        assert ruled == plain_spans(text or "")
 
 
 def test_the_network_adds_what_rules_miss_and_leaves_look_alikes(spark, model):

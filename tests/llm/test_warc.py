@@ -34,7 +34,7 @@ def record(kind: str, uri: str | None, block: bytes) -> bytes:
 def test_equal_payloads_are_stored_once_and_read_back_for_all(spark, tmp_path):
     long = "x" * 3_000_000
     rows = [(5, "http://a/\r\nX: y", NESTED), (2, None, NESTED), (None, "http://c", NESTED)]
-    rows += [(7, "http://d", None), (8, "http://e", ""), (9, "http://f", long), (9, "http://f", long)]
+    rows += [(7, "http://d", None), (8, "http://e", ""), *[(9, "http://f", long)] * 2]
     pages = spark.createDataFrame(rows, PAGES).withColumn("payload", F.lit(1))
     warc.write_pages(pages, str(tmp_path))
     assert in_any_order(warc.read_pages(spark, str(tmp_path)).collect()) == in_any_order(
@@ -89,13 +89,16 @@ def test_pushed_predicates_select_as_sql_does_in_every_layout(spark, tmp_path):
 def test_only_header_predicates_are_taken_over(tmp_path):
     on_payload = ds.Not(ds.IsNull(("payload",)))
     reader = WarcReader(str(tmp_path), payloads=True, max_bytes=1, min_partitions=1)
-    assert reader.pushFilters([ds.EqualTo(("record_type",), "response"), on_payload]) == [on_payload]
+    on_header = ds.EqualTo(("record_type",), "response")
+    assert reader.pushFilters([on_header, on_payload]) == [on_payload]
 
 
 def test_files_are_packed_into_partitions_by_size(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc": 60, "c.warc.gz": 30, ".d.warc": 9, "e.txt": 9}.items():
+    sizes = {"a.warc": 90, "b.warc": 60, "c.warc.gz": 30, ".d.warc": 9, "e.txt": 9}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(b"x" * size)
-    partitions = WarcReader(str(tmp_path), payloads=True, max_bytes=100, min_partitions=1).partitions()
+    reader = WarcReader(str(tmp_path), payloads=True, max_bytes=100, min_partitions=1)
+    partitions = reader.partitions()
     names = [[path.rpartition("/")[2] for path in partition.value] for partition in partitions]
     assert names == [["a.warc"], ["b.warc", "c.warc.gz"]]
 
