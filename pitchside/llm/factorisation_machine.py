@@ -14,6 +14,9 @@ import numpy as np
 
 from pitchside.llm.learning import Weights, descend, sigmoid
 
+# The L2 penalty. It keeps interactions from running wild on rows unlike those of the sample.
+PENALTY = 0.01
+
 
 class Features(NamedTuple):
     """The entries of a sparse matrix with ``count`` rows; no cell comes twice."""
@@ -34,24 +37,20 @@ def logits(weights: Weights, features: Features) -> np.ndarray:
 
 
 def fit(
-    batches: Sequence[tuple[Features, np.ndarray]],
-    penalties: np.ndarray,
-    rank: int,
-    steps: int,
-    seed: int,
+    batches: Sequence[tuple[Features, np.ndarray]], width: int, rank: int, steps: int, seed: int
 ) -> Weights:
-    """Minimise the log loss on batches of features and labels, with an L2 penalty per feature."""
+    """Minimise the penalised log loss on batches of ``width`` features and their labels."""
     random = np.random.default_rng(seed)
     weights = {
         "bias": np.zeros(1),
-        "linear": np.zeros(len(penalties)),
-        "factors": random.normal(0, 0.01 if batches else 0, (rank, len(penalties))),
+        "linear": np.zeros(width),
+        "factors": random.normal(0, 0.01 if batches else 0, (rank, width)),
     }
 
     def penalised(current: Weights, batch: tuple[Features, np.ndarray]) -> Weights:
         slopes = gradient(current, *batch)
         for name in ("linear", "factors"):
-            slopes[name] += penalties * current[name]
+            slopes[name] += PENALTY * current[name]
         return slopes
 
     turns = (batches[step % len(batches)] for step in range(steps if batches else 0))

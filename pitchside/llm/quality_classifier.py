@@ -27,8 +27,6 @@ MIN_SCORE = 0.3
 WORD_BUCKETS, METADATA_BUCKETS, STRUCTURE_FEATURES = 1 << 14, 1 << 10, 13
 _FIRST_STRUCTURE_FEATURE = WORD_BUCKETS + METADATA_BUCKETS
 _BATCH_ROWS, _STEPS = 128, 400
-# Hashed features are many and can learn a sample by heart, so they are held back more.
-_HASHED_PENALTY, _STRUCTURE_PENALTY = 1e-2, 1e-3
 
 
 class QualityModel(NamedTuple):
@@ -62,16 +60,17 @@ def fit_classifier(
         .orderBy("draw")
         .limit(max_rows)
     )
-    inputs = docs.select("doc_id", text_or_empty().alias("text"), _categories(metadata).alias("meta"))
+    row = F.struct(text_or_empty().alias("text"), _categories(metadata).alias("meta"))
     described = in_slices(
         _describe_for_training,
         "columns binary, values binary, structure binary",
         *(F.col("text"), F.col("meta")),
     )
     sample = (
-        inputs.join(F.broadcast(drawn), "doc_id")
+        docs.select("doc_id", row.alias("row"))
+        .join(F.broadcast(drawn), "doc_id")
         .groupBy("draw", "label")
-        .agg(F.min(F.struct("text", "meta")).alias("row"))
+        .agg(F.min("row").alias("row"))
         .select("draw", "label", "row.*")
         .select("draw", "label", described.alias("described"))
         .toArrow()
@@ -105,10 +104,9 @@ class _Description(NamedTuple):
     structure: np.ndarray
 
     def features(self, means: np.ndarray, spreads: np.ndarray) -> Features:
-        count = len(self.structure)
         rows, columns = np.divmod(np.arange(self.structure.size), STRUCTURE_FEATURES)
         return Features(
-            count,
+            len(self.structure),
             np.concatenate([self.columns.owners, rows]),
             np.concatenate([self.columns.values, _FIRST_STRUCTURE_FEATURE + columns]),
             np.concatenate([self.values, np.arcsinh((self.structure - means) / spreads).ravel()]),
@@ -126,11 +124,9 @@ def _categories(metadata: Sequence[str]) -> Column:
 def _describe(texts: pa.Array, categories: pa.Array) -> _Description:
     words, distinct = number_words(texts)
     buckets = (hash_strings(pc.utf8_lower(distinct)) % np.uint64(WORD_BUCKETS)).astype(np.int64)
-    given = Ragged.of_lengths(
-        WORD_BUCKETS + categories.flatten().to_numpy(), pc.list_value_length(categories).to_numpy()
-    )
+    given = Ragged.of_lists(categories)
     cells = np.concatenate([words.owners, given.owners]) * _FIRST_STRUCTURE_FEATURE
-    cells += np.concatenate([buckets[words.values], given.values])
+    cells += np.concatenate([buckets[words.values], WORD_BUCKETS + given.values])
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, _FIRST_STRUCTURE_FEATURE)
 
@@ -189,11 +185,8 @@ def _fit_sample(sample: pa.Table, metadata: tuple[str, ...], rank: int, seed: in
 
     n_batches = -(-len(labels) // _BATCH_ROWS)
     batches = [batch(np.arange(first, len(labels), n_batches)) for first in range(n_batches)]
-    penalties = np.repeat(
-        [_HASHED_PENALTY, _STRUCTURE_PENALTY], [_FIRST_STRUCTURE_FEATURE, STRUCTURE_FEATURES]
-    )
-    steps = max(_STEPS, 3 * n_batches)
-    return QualityModel(fit(batches, penalties, rank, steps, seed), means, spreads, metadata)
+    width, steps = _FIRST_STRUCTURE_FEATURE + STRUCTURE_FEATURES, max(_STEPS, 3 * n_batches)
+    return QualityModel(fit(batches, width, rank, steps, seed), means, spreads, metadata)
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
