@@ -21,7 +21,11 @@ from pitchside.warehouse.views import warehouse_change
 
 
 def backfill(
-    store: Store, landed: DataFrame, history: DataFrame, leagues: Leagues = ALL, seasons: Seasons = ALL
+    store: Store,
+    landed: DataFrame,
+    history: DataFrame,
+    leagues: Leagues = ALL,
+    seasons: Seasons = ALL,
 ) -> None:
     """Add the chosen league seasons of landed responses to staging and the warehouse, all at once.
 
@@ -64,10 +68,11 @@ def _absent_from(fixtures: DataFrame, league_seasons: DataFrame, rows: DataFrame
 def _add_to_warehouse(transaction: Transaction, scope: LeagueSeasons) -> None:
     schedule = scope.read(transaction, tables.FIXTURES)
     results, series = (transaction.read(t, schedule) for t in (tables.RESULTS, tables.DRAW_SERIES))
+    matches = marts.facts_from_staging(schedule, results, series)
     lines = staging.staged_standings(partial(scope.read, transaction))
     concurrently(
         transaction.spark,
-        lambda: facts.append_results(transaction, marts.facts_from_staging(schedule, results, series)),
+        lambda: facts.append_results(transaction, matches),
         lambda: facts.append_standings(transaction, lines),
         lambda: transaction.append(tables.DIM_FIXTURES, marts.dim_fixtures(schedule, "pulled_at")),
     )

@@ -45,7 +45,7 @@ def log_forecasts(
 ) -> None:
     """Forecast each pull's coming week with a saved model, and settle what the pulls decide.
 
-    A forecast is settled by the first later pull that shows a result. Repeating a run changes no row.
+    A forecast is settled by the first later pull that shows a result. A rerun changes no row.
     """
     with store.transaction() as transaction:
         fixtures = materialize(cleaning.schedule_with_results(pulled_rows, per_pull=True))
@@ -55,7 +55,8 @@ def log_forecasts(
         )
         new = merging.absent_rows(transaction.read(FORECAST_LOG, near=fixtures), upcoming, _KEY)
         kept = ("pulled_at", "fixture_date", *_KNOWN, "NULL AS settled_at")
-        transaction.append(FORECAST_LOG, training.predict(OutcomeForecast(), new, model_path, *kept))
+        forecasts = training.predict(OutcomeForecast(), new, model_path, *kept)
+        transaction.append(FORECAST_LOG, forecasts)
         _settle(transaction, cleaning.played(fixtures))
 
 
@@ -73,6 +74,9 @@ def _settle(transaction: Transaction, matches: DataFrame) -> None:
         logged.join(results, "fixture_id")
         .where("shown_at > pulled_at AND coalesce(shown_at < settled_at, true)")
         .groupBy(logged.drop("match_result", "settled_at").columns)
-        .agg(F.expr("min_by(shown, shown_at) AS match_result"), F.min("shown_at").alias("settled_at"))
+        .agg(
+            F.min_by("shown", "shown_at").alias("match_result"),
+            F.min("shown_at").alias("settled_at"),
+        )
     )
     transaction.replace(FORECAST_LOG, decided)

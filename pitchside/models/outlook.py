@@ -35,8 +35,8 @@ def projected_points(outcomes: DataFrame, open_fixture_ids: DataFrame) -> DataFr
     ``unplayed`` counts those. Fixtures that will never have a result, such as cancelled ones,
     count as ``void`` and earn nothing.
     """
-    marked = outcomes.join(open_fixture_ids.withColumn("is_open", F.lit(True)), "fixture_id", "left")
-    sides = marked.selectExpr(
+    still_open = open_fixture_ids.withColumn("is_open", F.lit(True))
+    sides = outcomes.join(still_open, "fixture_id", "left").selectExpr(
         "*",
         f"""stack(2, team_home_id, {HOME_WIN}, p_home, team_away_id, {AWAY_WIN}, p_away)
             AS (team_id, win, p_win)""",

@@ -33,7 +33,7 @@ def title_chances(fixtures: DataFrame, open_fixture_ids: DataFrame) -> DataFrame
     """
     fixtures = materialize(fixtures)
     matches = played(fixtures)
-    unplayed = fixtures.where("match_result IS NULL").join(open_fixture_ids, "fixture_id", "left_semi")
+    unplayed = fixtures.where("match_result IS NULL").join(open_fixture_ids, "fixture_id", "semi")
     to_come = team_sides(_with_chances(unplayed, matches), "p_draw", "p_home").select(
         *TEAM_SEASON, "fixture_id", "is_home", "p_draw", "p_home"
     )

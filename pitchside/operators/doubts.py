@@ -12,7 +12,9 @@ _FINDINGS = {
     "winner_flag": "(teams_{side}_winner IS TRUE) <> (goals_{side} > goals_{other})",
     "negative_goals": "least(goals_{side}, score_halftime_{side}) < 0",
     "halftime_above_final": "score_halftime_{side} > goals_{side}",
-    "fulltime_differs": "score_fulltime_{side} + coalesce(score_extratime_{side}, 0L) <> goals_{side}",
+    "fulltime_differs": (
+        "score_fulltime_{side} + coalesce(score_extratime_{side}, 0L) <> goals_{side}"
+    ),
 }
 
 

@@ -45,7 +45,8 @@ def match_club_names(
     names = clubs.selectExpr("league_id", "club_id", "club_name AS name").unionByName(
         team_names.selectExpr("league_id", "team_id", "team_name AS name"), allowMissingColumns=True
     )
-    spelled = materialize(_decomposed(materialize(names)).withColumn("grams", _grams()).drop("name"))
+    decomposed = _decomposed(materialize(names))
+    spelled = materialize(decomposed.withColumn("grams", _grams()).drop("name"))
     spellings = (
         spelled.where("size(grams) > 0").groupBy(_SPELLING).agg(F.min("team_id").alias("team_id"))
     )

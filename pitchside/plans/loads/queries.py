@@ -157,7 +157,8 @@ def serve_warehouse_views(
     figures = []
     for stage, run in stages.items():
         run()
-        figures.append(materialize(checks.view_totals(spark).selectExpr(f"'{stage}' AS stage", "*")))
+        totals = materialize(checks.view_totals(spark))
+        figures.append(totals.selectExpr(f"'{stage}' AS stage", "*"))
     return reduce(DataFrame.unionByName, figures)
 
 

@@ -105,7 +105,7 @@ def draw_performance_wide(
 def one_season_report(
     spark: SparkSession, data_dir: str, season: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write five reports on one season, by default the last but one, and give its teams' figures."""
+    """Write five reports on one season, by default the last but one; give its teams' figures."""
     matches, counts = inputs.matches(spark, data_dir), ("match_num", "draws")
     shown = (*TEAM_SEASON, *counts, *team_stats.PERFORMANCE_FIGURES)
     if season is None:

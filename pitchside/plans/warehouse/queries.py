@@ -59,7 +59,8 @@ def current_standings(
 
 def match_results_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable list of all fixtures, with team names and the score of those played."""
-    return marts.fixture_list(inputs.fixtures(spark, data_dir), read_table(spark, data_dir, "teams"))
+    fixtures, teams = inputs.fixtures(spark, data_dir), read_table(spark, data_dir, "teams")
+    return marts.fixture_list(fixtures, teams)
 
 
 def match_performance_view(spark: SparkSession, data_dir: str) -> DataFrame:

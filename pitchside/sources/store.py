@@ -213,7 +213,8 @@ class Transaction(Snapshot):
             rows = placed.hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(*subfolders, *table.partitioned_by)
         if "id" in table.columns and "id" not in rows.columns:
-            rows = rows.withColumn("id", F.monotonically_increasing_id() + self.greatest_id(table) + 1)
+            first_id = self.greatest_id(table) + 1
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + first_id)
         declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         folder = files.join(self._version.name, f"{table.full_name}-{uuid.uuid4().hex[:8]}")
         writer = rows.selectExpr(*declared, *subfolders).write.partitionBy(subfolders)

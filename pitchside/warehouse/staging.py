@@ -50,7 +50,8 @@ def add_history(transaction: Transaction, raw: DataFrame) -> None:
     """Add what a raw extract gives to the `tables.DERIVED`, which must not have its fixtures."""
     per_fixture, lines = derive_history(raw)
     appends = (partial(transaction.append, t, as_history(rows)) for t, rows in per_fixture.items())
-    concurrently(transaction.spark, partial(_append_lines, transaction, as_history(lines)), *appends)
+    append_lines = partial(_append_lines, transaction, as_history(lines))
+    concurrently(transaction.spark, append_lines, *appends)
 
 
 def store_history(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def test_an_empty_list_is_still_reported_as_giving_no_fixtures(spark):
 def test_a_string_is_no_fixture_whatever_it_says(spark):
     fixture = {"fixture": {"id": 7}}
     body = json.dumps({"response": [json.dumps(fixture), fixture, "\n" + json.dumps(fixture)]})
-    found = values(responses.response_fixtures(parsed(spark, (200, body))), "element_no", "fixture_id")
-    assert found == [(1, None), (2, 7), (3, None)]
+    found = responses.response_fixtures(parsed(spark, (200, body)))
+    assert values(found, "element_no", "fixture_id") == [(1, None), (2, 7), (3, None)]
 
 
 def test_a_value_of_a_wrong_type_is_null_and_spoils_nothing_else(spark):

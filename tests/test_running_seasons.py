@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, duckdb_over, fixture, values, write_
 OPEN = {"fixture_status_short": "NS"}
 
 
-def exact_chances(points: dict, ratings: dict, games: list, p_draw: float) -> tuple[Counter, Counter]:
+def exact_chances(points: dict, ratings: dict, games: list, p_draw: float) -> tuple:
     def outcomes(home: int, away: int) -> list[tuple[float, dict]]:
         score = 1 / (1 + 10 ** ((ratings[away] - ratings[home]) / 400))
         wins = [((1 - p_draw) * score, {home: 3}), ((1 - p_draw) * (1 - score), {away: 3})]
@@ -36,7 +36,7 @@ def exact_chances(points: dict, ratings: dict, games: list, p_draw: float) -> tu
 
 
 @pytest.mark.parametrize("teams_per_slice", [200, 1])
-def test_title_chances_agree_with_listing_every_outcome(spark, tmp_path, monkeypatch, teams_per_slice):
+def test_title_chances_agree_with_all_outcomes(spark, tmp_path, monkeypatch, teams_per_slice):
     monkeypatch.setattr(title_race, "TEAMS_PER_SLICE", teams_per_slice)
     games = [(1, 3), (4, 1), (3, 4)]
     raw = [fixture(1, 1, 1, 2, "1:0"), fixture(2, 1, 3, 4, "0:0"), fixture(3, 1, 8, 9, "2:0")]

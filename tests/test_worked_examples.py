@@ -27,8 +27,8 @@ SOURCES = {
         *(fixture(7, 4, 1, 4), fixture(8, 4, 2, 1), fixture(1, 1, 1, 2, "2:0")),
     ],
     "weekly_pulls": [
-        *pull(1, fixture(1, 1, 1, 2, "1:0"), fixture(2, 1, 3, 4, "2:0"), fixture(3, 2, 2, 3, "1:1")),
-        *pull(1, fixture(4, 4, 4, 1), fixture(5, 4, 3, 2)),
+        *pull(1, fixture(1, 1, 1, 2, "1:0"), fixture(2, 1, 3, 4, "2:0")),
+        *pull(1, fixture(3, 2, 2, 3, "1:1"), fixture(4, 4, 4, 1), fixture(5, 4, 3, 2)),
         *pull(2, fixture(1, 1, 1, 2, "3:0"), fixture(2, 1, 3, 4, "2:0"), fixture(3, 2, 2, 3)),
         *pull(2, fixture(4, 4, 4, 1, "0:1", **LATE), fixture(6, 4, 3, 2)),
     ],
