@@ -7,7 +7,8 @@ for a task, and goes on inside the task afterwards.
 
 Unrelated texts are all at distance 1 from any pivot, so pivots cannot tell them apart. The first
 regions are therefore neighbourhoods: texts that are connected through the rare shingles of their
-prefixes (`pitchside.llm.shingles`). No link leaves a neighbourhood.
+prefixes (`pitchside.llm.shingles`). No link leaves a neighbourhood. A large region that pivots
+fail to shrink is joined in tiles of bounded size, and a set goes only where its prefix leads.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _text_classes(docs: DataFrame, rule: _Rule) -> DataFrame:
         texts = stored(distinct.withColumns(numbers))
         profiles = stored(profile_texts(texts, rule.shingle_words, rule.min_percent))
 
-        found = stored(_join(_neighbourhoods(profiles), rule))
+        found = stored(_join(profiles.where(F.size("prefix") > 0), rule))
         roots = connected_components(found.select("node", "root"))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         classified = stored(
@@ -131,9 +132,8 @@ def _text_classes(docs: DataFrame, rule: _Rule) -> DataFrame:
         return stored(named, result_folder)
 
 
-def _neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """The sets that may have a link, each a resident of its neighbourhood."""
-    candidates = profiles.where(F.size("prefix") > 0)
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """Make each set a resident of its neighbourhood."""
     postings = candidates.select("node", F.explode("prefix").alias("shingle"))
     firsts = per_key(postings, "shingle", F.min("node").alias("first"))
     roots = connected_components(postings.join(firsts, "shingle").select("node", "first"))
@@ -144,10 +144,11 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _join(members: DataFrame, rule: _Rule) -> DataFrame:
+def _join(candidates: DataFrame, rule: _Rule) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``links``."""
-    leaves, cores = [], []
-    stalled = F.coalesce(F.col("load") > MIN_SHRINK * F.col("parent_load"), F.lit(False))
+    members, leaves, cores = _neighbourhoods(candidates), [], []
+    hardly_smaller = F.coalesce(F.col("load") > MIN_SHRINK * F.col("parent_load"), F.lit(False))
+    stalled = hardly_smaller | (2 * F.col("visitor_load") > F.col("load"))
     while True:
         members = stored(members)
         crowded = stored(_census(members).where(F.col("load") > rule.max_load))
@@ -155,7 +156,7 @@ def _join(members: DataFrame, rule: _Rule) -> DataFrame:
         leaves.append(members.join(crowded, "region", "left_anti") if kinds else members)
         members = members.drop("parent_load").join(crowded, "region")
         if True in kinds:
-            leaves.append(_tiles(members.where(stalled), rule))
+            leaves.append(_tiles(members.where(stalled), candidates, rule))
             cores.append(_core_links(members.where(stalled)))
         if False not in kinds:
             break
@@ -222,11 +223,12 @@ def _placed(rows: pa.Table, radius: float) -> Iterator[pa.Table]:
         )
 
 
-def _tiles(members: DataFrame, rule: _Rule) -> DataFrame:
+def _tiles(members: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
     """Cut regions that pivots cannot shrink into slices, and pair these up in tiles.
 
     Slices hold first the residents outside the core, then the core, then the visitors. Two slices
-    of the core need no tile, and neither do two of visitors.
+    of the core need no tile, and neither do two of visitors. Of the other slices, a set meets only
+    those that have a shingle of its prefix, so a sparse region stays linear in its size.
     """
     rim, core, visitors = (
         F.ceil(2 * F.col(f"{role}_load") / rule.max_load) for role in ("rim", "core", "visitor")
@@ -234,9 +236,23 @@ def _tiles(members: DataFrame, rule: _Rule) -> DataFrame:
     first = F.when(F.col("core"), rim).when(F.col("left"), 0).otherwise(rim + core)
     count = F.when(F.col("core"), core).when(F.col("left"), rim).otherwise(visitors)
     skipped = F.when(F.col("left") & ~F.col("core"), 0).otherwise(count)
-    others = F.concat(_numbers(F.lit(0), first), _numbers(first + skipped, rim + core + visitors))
     own, other = first + F.pmod(F.xxhash64("node"), count), F.col("other")
-    return members.withColumn("other", F.explode(others)).withColumns(
+
+    postings = (
+        members.select("region", "node", own.alias("slice"))
+        .join(candidates.select("node", "prefix"), "node")
+        .select("region", "node", "slice", F.explode("prefix").alias("shingle"))
+        .withColumn("key", F.xxhash64("region", "shingle"))
+    )
+    holders = per_key(postings, "key", F.sort_array(F.collect_set("slice")).alias("slices"))
+    meetings = (
+        postings.join(holders, "key")
+        .groupBy("region", "node")
+        .agg(F.array_distinct(F.flatten(F.collect_set("slices"))).alias("others"))
+    )
+    wanted = F.filter("others", lambda number: ~number.between(first, first + skipped - 1))
+    sent = members.join(meetings, ["region", "node"]).withColumn("other", F.explode(wanted))
+    return sent.withColumns(
         {
             "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
             "left": own <= other,
@@ -245,10 +261,6 @@ def _tiles(members: DataFrame, rule: _Rule) -> DataFrame:
     )
 
 
-def _numbers(start: Column, stop: Column) -> Column:
-    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
-
-
 def _core_links(members: DataFrame) -> DataFrame:
     """The links within cores, which the triangle inequality proves without any comparison."""
     return members.where("core").select("node", "core_root", F.col("core_copies") - F.col("copies"))

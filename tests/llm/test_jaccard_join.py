@@ -75,6 +75,18 @@ def test_classes_and_link_counts_are_exact(spark, max_region, percent):
     assert by_id(found, *RESULTS) == brute_force(dict(enumerate(texts)), percent)
 
 
+def test_a_dense_group_is_linked_without_comparing_it_and_a_chain_stays_whole(spark):
+    random = Random(6)
+    original, ribbon = prose(random, 300), [f"r{number}" for number in range(4_900)]
+    copies = [f"{original} w{number}" for number in range(600)]
+    chain = [" ".join(ribbon[at : at + 80]) for at in range(0, 4_800, 8)]
+    found = by_id(similarity_classes(documents(spark, copies + chain), max_region=64), *RESULTS)
+    assert {found[number][1:] for number in range(600)} == {(0, 599)}
+    assert [found[number][1:] for number in range(600, 1200)] == [
+        (600, links) for links in (1, *[2] * 598, 1)
+    ]
+
+
 def test_the_sample_agrees_with_comparing_all_pairs(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("sf0.001", "documents")}
     assert by_id(near_duplicate_classes(spark, data_dir("sf0.001")), *RESULTS) == brute_force(texts)
