@@ -84,32 +84,41 @@ def _outline() -> Column:
 
 
 def _overlapping(outlines: DataFrame, max_rare_texts: int, passage_words: int) -> DataFrame:
-    """The distinct pairs of a ``doc`` and an ``earlier`` one that it should be aligned with."""
-    worded = F.filter("lines", lambda line: line.words > 0)
+    """The pairs of a ``doc`` and an ``earlier`` one to align, and the lines that point to them."""
+    numbered = F.transform("lines", lambda line, at: line.withField("at", at))
+    worded = F.filter(numbered, lambda line: line.words > 0)
     lines = outlines.select("doc", F.posexplode(worded)).select("doc", "pos", "col.*")
     holders = lines.groupBy("hash", "doc.text_key").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("uses")
+        F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("uses")
     )
     origins = per_key(
         holders,
         "hash",
-        F.min("doc").alias("earlier"),
+        F.min("origin").alias("origin"),
         F.count("*").alias("texts"),
         F.sum("uses").alias("uses"),
     ).where("uses > 1")
-    seen = lines.join(origins, "hash").where("doc != earlier")
+    seen = lines.join(origins, "hash").where("doc != origin.doc")
     run = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     return (
         seen.withColumn("run", run)
         .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc", "run")))
         .where((F.col("texts") <= max_rare_texts) | (F.col("run_words") >= passage_words))
-        .select("doc", "earlier")
-        .distinct()
+        .groupBy("doc", F.col("origin.doc").alias("earlier"))
+        .agg(_extent("at").alias("here"), _extent("origin.at").alias("there"))
     )
 
 
+def _extent(name: str) -> Column:
+    return F.struct(F.min(name).alias("first"), F.max(name).alias("last"))
+
+
 def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> DataFrame:
-    """For each document that changes, the ``blocks`` that go and the line numbers ``kept``."""
+    """For each document that changes, the ``blocks`` that go and the line numbers ``kept``.
+
+    No block is longer than the shorter text, so the longer one is aligned only that far around the
+    shared lines. A book that many documents quote is thus not aligned whole with each of them.
+    """
 
     def align_pairs(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
         found = []
@@ -122,16 +131,31 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> Da
         block = pa.struct(dict.fromkeys(["start", "earlier_start", "length"], pa.int32()))
         return pa.array(found, pa.list_(block))
 
-    sources = outlines.select(F.col("doc").alias("earlier"), F.col("lines.hash").alias("source"))
-    sides = (F.col("lines.hash"), F.col("lines.words"), F.col("source"))
-    block = F.struct("start", "length", F.col("earlier.id").alias("earlier_id"), "earlier_start")
+    reach = F.least(F.size("hashes"), F.size("source"))
+
+    def skipped(extent: str) -> Column:
+        return F.greatest(F.col(extent).first - reach, F.lit(0))
+
+    def around(lines: str, extent: str) -> Column:
+        return F.slice(lines, skipped(extent) + 1, F.col(extent).last + reach + 1 - skipped(extent))
+
+    sides = (around("hashes", "here"), around("words", "here"), around("source", "there"))
+    block = F.struct(
+        (F.col("start") + F.col("skipped_here")).alias("start"),
+        "length",
+        F.col("earlier.id").alias("earlier_id"),
+        (F.col("earlier_start") + F.col("skipped_there")).alias("earlier_start"),
+    )
     removed = F.transform("blocks", lambda one: F.sequence(one.start, one.start + one.length - 1))
     return (
-        pairs.join(outlines, "doc")
-        .join(sources, "earlier")
-        .withColumn("n_lines", F.size("lines"))
-        .withColumn("found", in_slices(align_pairs, _ALIGNED, *sides))
-        .select("doc", "earlier", "n_lines", F.inline("found"))
+        pairs.join(outlines.selectExpr("doc", "lines.hash AS hashes", "lines.words"), "doc")
+        .join(outlines.select("doc", "lines.hash").toDF("earlier", "source"), "earlier")
+        .select(
+            *("doc", "earlier", F.size("hashes").alias("n_lines")),
+            *(skipped(extent).alias(f"skipped_{extent}") for extent in ("here", "there")),
+            in_slices(align_pairs, _ALIGNED, *sides).alias("found"),
+        )
+        .select("*", F.inline("found"))
         .groupBy("doc", "n_lines")
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
         .withColumn("kept", F.array_except(F.expr("sequence(0, n_lines - 1)"), F.flatten(removed)))

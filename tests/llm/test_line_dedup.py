@@ -52,6 +52,14 @@ def test_removed_blocks_name_their_source(spark):
     assert found == {7: (f"{a}\n{b}", 0, []), 8: (f"{x}\n{x}", 2, [(2, 2, 7, 0)])}
 
 
+def test_quotes_are_found_deep_inside_long_documents_on_either_side(spark):
+    book, quote, filler = lines(7, 500), lines(8, 2), lines(9, 400)
+    texts = [book, quote, ["own", *book[300:303]], [*filler[:250], *quote, *filler[250:]]]
+    found = by_id(dedupe_lines(documents(spark, map("\n".join, texts))), "text", "removed_blocks")
+    assert found[2] == ("own", [(1, 3, 0, 300)])
+    assert found[3] == ("\n".join(filler), [(250, 2, 1, 0)])
+
+
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     (text,) = lines(6, 1)
     found = dedupe_lines(documents(spark, [text, text, text, None], ids=[None, 5, 5, 1]))
