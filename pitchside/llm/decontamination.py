@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.columns import digest, let, plain_word_count, plain_words, sliding, text_or_empty
-from pitchside.llm.frames import per_key, stored, with_lookup
+from pitchside.llm.frames import broadcast_if_few, per_key, stored, with_lookup
 
-# An entry of the benchmark's index takes about 100 bytes. A larger index is joined by a shuffle.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
+# A fingerprint or a text's key takes about 100 bytes. More of them are joined by a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 _POSITION_MASK = (1 << 32) - 1
 _SPANS = "array<struct<start:int,end:int>>"
 
@@ -70,7 +70,8 @@ def drop_contaminated(
     overlaps = _overlaps(docs, benchmark, window_words)
     unwanted = overlaps.where(_is_contaminated(F.struct("n_hit", "n_words"), min_hit_percent))
     keyed = docs.select(F.struct("*").alias("doc"), digest(text_or_empty()).alias("text_key"))
-    return keyed.join(unwanted.select("text_key"), "text_key", "left_anti").select("doc.*")
+    keys = broadcast_if_few(unwanted.select("text_key"), MAX_BROADCAST_ROWS)
+    return keyed.join(keys, "text_key", "left_anti").select("doc.*")
 
 
 def _is_contaminated(overlap: Column, min_hit_percent: int) -> Column:
@@ -142,8 +143,6 @@ def _suspect_places(texts: DataFrame, windows: DataFrame, window_words: int) ->
     picks = windows.select("length", F.coalesce(*first_picks).alias("pick"))
     shape = F.struct(F.col("pick.position").alias("before"), "length")
     index = stored(picks.groupBy("pick.fingerprint").agg(F.collect_set(shape).alias("shapes")))
-    if index.count() <= MAX_BROADCAST_FINGERPRINTS:
-        index = F.broadcast(index)
 
     fingerprints = let(
         plain_words(F.col("text")),
@@ -152,7 +151,7 @@ def _suspect_places(texts: DataFrame, windows: DataFrame, window_words: int) ->
     place = F.struct((F.col("position") - F.col("before")).alias("start"), "length")
     return (
         texts.select("text_key", F.inline(fingerprints))
-        .join(index, "fingerprint")
+        .join(broadcast_if_few(index, MAX_BROADCAST_ROWS), "fingerprint")
         .select("text_key", "position", F.inline("shapes"))
         .groupBy("text_key")
         .agg(F.collect_set(place).alias("places"))
@@ -176,10 +175,10 @@ def _occurrences(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> D
         inside = F.filter("places", lambda at: at.start.between(0, F.size(words) - at.length))
         return F.transform(inside, spelled_out)
 
-    candidates = texts.join(suspects, "text_key").select(
-        "text_key", F.inline(let(plain_words(F.col("text")), extended))
-    )
-    return candidates.distinct().join(windows.select("phrase", "item_ids"), "phrase").drop("phrase")
+    # Suspects grow with the corpus, so they are never broadcast. Copies merge before the shuffle.
+    suspected = texts.dropDuplicates(["text_key"]).join(suspects.hint("merge"), "text_key")
+    candidates = suspected.select("text_key", F.inline(let(plain_words(F.col("text")), extended)))
+    return candidates.join(windows.select("phrase", "item_ids"), "phrase").drop("phrase")
 
 
 def _merged_spans(occurrences: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def benchmark(spark, items: list[tuple]):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_FINGERPRINTS, 0])
+@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_ROWS, 0])
 def test_items_of_every_length_are_found_among_many_ties(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_limit)
     random = Random(1)
     items = [(n, prose(random, n, vocabulary=2)) for n in range(3, 30)]
     items += [(1, "ONE!"), (2, "École Kelvin"), (40, "la " * 20), (None, "no id")]
