@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -92,11 +93,21 @@ def slice_bounds(lengths: np.ndarray) -> Iterator[slice]:
         start = stop
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session sets a size of its own.
+
+    Every batch is held several times over outside the JVM's heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def in_slices(compute: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """Compute one value per row from Arrow arrays, a slice of bounded size at a time.
 
     The first column sets the size of a row and must not be null.
     """
+    limit_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
