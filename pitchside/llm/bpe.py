@@ -55,7 +55,7 @@ def encode(
     """Add ``token_ids``: an array, or if ``packed`` the ids as little-endian 32-bit integers.
 
     There are no special tokens. A null or empty text has no ids, and repeated rows stay repeated.
-    Chunk size and overlap change how the work is shared out, never the ids.
+    Bytes that are not UTF-8 count as U+FFFD. Chunk size and overlap never change the ids.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
@@ -66,7 +66,7 @@ def encode(
         kind = "binary" if packed else "array<int>"
         return in_slices(partial(_encode_pieces, vocabulary, packed), kind, piece)
 
-    text = text_or_empty()
+    text = F.make_valid_utf8(text_or_empty())
     is_long = F.length(text) > chunk_chars
     chunks = _chunks(docs.where(is_long).select(digest(text), text), chunk_chars, overlap_chars)
     pieces = _stitch(chunks, chunk_chars, overlap_chars).repartition("text_key", "number")

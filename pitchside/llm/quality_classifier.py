@@ -123,7 +123,7 @@ def _categories(metadata: Sequence[str]) -> Column:
 
 def _describe(texts: pa.Array, categories: pa.Array) -> _Description:
     words, distinct = number_words(texts)
-    buckets = (hash_strings(pc.utf8_lower(distinct)) % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    buckets = (hash_strings(pc.ascii_lower(distinct)) % np.uint64(WORD_BUCKETS)).astype(np.int64)
     given = Ragged.of_lists(categories)
     cells = np.concatenate([words.owners, given.owners]) * _FIRST_STRUCTURE_FEATURE
     cells += np.concatenate([buckets[words.values], WORD_BUCKETS + given.values])

@@ -50,6 +50,12 @@ def test_packed_ids_are_little_endian_words(spark):
     assert encoded.first().token_ids == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # The text is deliberately corrupted.
+    encoded = bpe.encode(spark.sql("SELECT string(X'6F6BFF') AS text"), RANKS)
+    assert encoded.first().token_ids == ORACLE.encode_ordinary("ok\N{REPLACEMENT CHARACTER}")
+
+
 def test_a_cut_character_decodes_to_its_raw_bytes(spark):
     first, *_ = ORACLE.encode_ordinary("漢")
     rows = spark.createDataFrame([(0, [first]), (1, None)], "doc_id long, token_ids array<int>")
