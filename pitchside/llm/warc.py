@@ -31,12 +31,14 @@ def register(spark: SparkSession) -> None:
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of the archives at a path (see `WarcSource`).
 
-    Call this anew for each differently filtered use. Spark 4.1 keeps one reader per loaded Python
-    source, so the predicates pushed down for one use would also apply to the others.
+    Spark 4.1 remembers only the predicates that were last pushed into a loaded Python source. So
+    call this once for each side when differently filtered records meet in a union or a join.
     """
     register(spark)
     parallelism = spark.sparkContext.defaultParallelism
-    return spark.read.format("warc").load(path, payloads=payloads, minPartitions=parallelism)
+    records = spark.read.format("warc").load(path, payloads=payloads, minPartitions=parallelism)
+    # With a predicate that always holds, no query inherits those of the query before it.
+    return records.where("content_length >= 0")
 
 
 def write_pages(

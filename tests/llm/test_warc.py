@@ -77,12 +77,14 @@ def test_pushed_predicates_select_as_sql_does_in_every_layout(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "own.warc.gz").write_bytes(b"".join(map(gzip_member, records)))
+    loaded = warc.read_records(spark, str(tmp_path))
     for predicate, payloads in {
         "record_type IN ('request', 'warcinfo') AND content_length > 1": [b"333"],
         "NOT startswith(target_uri, 'http')": [b"22"],
         "target_uri IS NULL OR length(payload) = 1": [b"1", b"333"],
+        "true": [b"1", b"22", b"333"],
     }.items():
-        found = warc.read_records(spark, str(tmp_path)).where(predicate).collect()
+        found = loaded.where(predicate).collect()
         assert sorted(row.payload for row in found) == sorted(payloads * 4)
 
 
