@@ -38,6 +38,17 @@ def broadcast_if_few(table: DataFrame, max_rows: int) -> DataFrame:
     return table.hint("broadcast" if table.count() <= max_rows else "shuffle_hash")
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` distinct rows: those whose key has the least hash, added as ``draw``.
+
+    Only about twice as many pass a first filter, so the tasks do not each send ``size`` of them.
+    """
+    share = 2 * (size + 50) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), key))
+    likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    return likely.orderBy("draw", *rows.columns).limit(size)
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate by a key, for a later join with rows among which that key may be hot.
 

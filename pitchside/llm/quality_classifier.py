@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitchside.llm.arrays import Ragged, as_struct, hash_strings, in_slices, number_words
 from pitchside.llm.columns import text_or_empty
 from pitchside.llm.factorisation_machine import Features, fit, logits
-from pitchside.llm.frames import unused_name
+from pitchside.llm.frames import hash_sample, stored, unused_name
 from pitchside.llm.learning import Weights, sigmoid
 from pitchside.llm.text_statistics import text_statistics
 
@@ -53,13 +53,8 @@ def fit_classifier(
     any labelled document, the model gives every text 0.5.
     """
     known = labels.where(F.col("quality").isNotNull()).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-        .orderBy("draw")
-        .limit(max_rows)
-    )
+    per_document = stored(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
+    drawn = hash_sample(per_document, "doc_id", max_rows, seed)
     row = F.struct(text_or_empty().alias("text"), _categories(metadata).alias("meta"))
     described = in_slices(
         _describe_for_training,

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.columns import text_or_empty
+from pitchside.llm.frames import hash_sample
 from pitchside.llm.secret_candidates import CANDIDATE_RULES
 from pitchside.llm.secret_network import Candidate
 
@@ -46,14 +48,13 @@ _PLACEHOLDERS = (
 def planted_findings(docs: DataFrame, count: int = 8_000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
-    Their contexts are passages of at most ``count`` documents, drawn by a hash of the text.
+    Their contexts are passages of at most ``count`` documents, drawn by a hash.
     """
-    draw = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passage = F.substring("text", start.cast("int"), _PASSAGE_CHARS)
-    drawn = docs.where(F.col("text") != "").select(draw.alias("draw"), passage.alias("passage"))
-    passages = [row.passage for row in drawn.orderBy("draw").limit(count).collect()]
-    findings = list(islice(_findings(sorted(set(passages)) or [""], Random(seed)), count))
+    text = text_or_empty()
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))) + 1
+    cut = docs.select(F.substring(text, start, _PASSAGE_CHARS).alias("passage"))
+    passages = [row.passage for row in hash_sample(cut, "passage", count, seed).collect()] or [""]
+    findings = list(islice(_findings(passages, Random(seed)), count))
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(findings))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.arrays import in_slices
 from pitchside.llm.columns import text_or_empty
+from pitchside.llm.frames import hash_sample
 from pitchside.llm.learning import Weights, sigmoid
 from pitchside.llm.secret_candidates import BASE_RULES, CANDIDATE_RULES
 from pitchside.llm.secret_network import Candidate, logits, train
@@ -57,8 +58,7 @@ def fit_secret_model(
     """
     parts = [text_or_empty(name).alias(name) for name in Candidate._fields]
     labelled = findings.select(*parts, F.col("is_secret").cast("int").alias("label")).dropna()
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "value"))
-    rows = drawn.orderBy("draw", *labelled.columns).limit(max_findings).collect()
+    rows = hash_sample(labelled, "value", max_findings, seed).collect()
 
     def part(held_out: bool) -> tuple[list[Candidate], np.ndarray]:
         chosen = [row for row in rows if (row.draw % 4 == 0) == held_out]
