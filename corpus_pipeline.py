@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
 ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were
-given. Null texts count as empty and pass every stage that they are not rejected by, extra columns
-are carried along whatever their names, and an empty table gives an empty result.
+given, extra ones included. Null texts count as empty, so only the classifier can reject them. Of
+repeated rows with words, one is left after the third stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
