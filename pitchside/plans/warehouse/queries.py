@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside import schemas
-from pitchside.operators import cleaning, marts, standings, streaks
+from pitchside.operators import marts, standings, streaks
 from pitchside.plans import inputs
 from pitchside.sources.scratch import materialize
 from pitchside.sources.tables import read_table
