@@ -9,9 +9,7 @@ in parallel. A text that fits one chunk is its own only piece and is never shuff
 from __future__ import annotations
 
 import base64
-import heapq
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -24,17 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from pitchside.llm.arrays import Ragged, as_struct, in_slices
+from pitchside.llm.bpe_merges import Merger, Ranks, tokens_by_id
 from pitchside.llm.columns import digest, text_or_empty
 from pitchside.llm.frames import per_key, with_lookup
 
-Ranks = dict[bytes, int]
-
 # The pre-tokens: contractions, runs of letters, digits or other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 # The pattern looks no further ahead than this, so only boundaries nearer a chunk's end are unsure.
 _LOOKAHEAD = 3
-_REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 500_000, 40
+# The last bytes that white space can have in UTF-8.
+_MAY_END_SPACE = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 ID_BYTES = 4
 
 
@@ -58,8 +56,7 @@ def encode(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
-    # The second item is each Python worker's memory of the pre-tokens that it has merged.
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, {}))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(Merger.of(ranks)))
 
     def encoded(piece: Column) -> Column:
         kind = "binary" if packed else "array<int>"
@@ -83,50 +80,12 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     The bytes need not be valid UTF-8 if the ids were cut off somewhere. Null ids give no bytes,
     and an id that is not in the vocabulary is an error.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-    shared = rows.sparkSession.sparkContext.broadcast(tokens)
+    shared = rows.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
     is_packed = isinstance(rows.select("token_ids").schema[0].dataType, BinaryType)
     ids = F.coalesce("token_ids", F.lit(b"") if is_packed else F.array())
     return rows.withColumn("decoded", in_slices(partial(_decode_ids, shared), "binary", ids))
 
 
-def merge_bytes(pre_token: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one pre-token: neighbours merge by rank, the leftmost first among equals.
-
-    A heap of possible merges keeps this fast for pre-tokens of any length.
-    """
-    if pre_token in ranks:
-        return [ranks[pre_token]]
-    size = len(pre_token)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size - 1))
-    merges: list[tuple[int, int, int]] = []
-
-    def offer(start: int, end: int) -> None:
-        rank = ranks.get(pre_token[start:end])
-        if rank is not None:
-            heapq.heappush(merges, (rank, start, end))
-
-    for start in range(size - 1):
-        offer(start, start + 2)
-    while merges:
-        _, start, end = heapq.heappop(merges)
-        middle = end_of[start]
-        if middle == size or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle] = end, size
-        if start > 0:
-            offer(start_before[start], end)
-        if end < size:
-            start_before[end] = start
-            offer(start, end_of[end])
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[pre_token[start : end_of[start]]])
-        start = end_of[start]
-    return ids
-
-
 def _chunks(keyed_texts: DataFrame, size: int, overlap: int) -> DataFrame:
     """The overlapping chunks of each distinct text, spread over the cluster."""
 
@@ -196,26 +155,36 @@ def _concatenated(name: str, flat: bool = True) -> Column:
 
 
 def _encode_pieces(vocabulary: Broadcast, packed: bool, pieces: pa.Array) -> pa.Array:
-    ranks, remembered = vocabulary.value
-
-    def merged(pre_token: str) -> bytes:
-        ids = merge_bytes(pre_token.encode(), ranks)
-        result = struct.pack(f"<{len(ids)}I", *ids)
-        if len(remembered) >= _REMEMBERED_PRE_TOKENS:
-            remembered.clear()
-        if len(pre_token) <= _REMEMBERED_LENGTH:
-            remembered[pre_token] = result
-        return result
-
-    recall = remembered.get
-    encoded = [
-        b"".join([recall(pre_token) or merged(pre_token) for pre_token in pre_tokens])
-        for pre_tokens in map(_PRE_TOKEN.findall, pieces.to_pylist())
-    ]
-    ids = pa.array(encoded, pa.binary())
+    """Split pieces into words and words into pre-tokens, and work on the distinct ones only."""
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        split = map(_PRE_TOKEN.findall, words.cast(pa.string()).to_numpy(zero_copy_only=False))
+        return _by_distinct_parts(pa.array(list(split), pa.list_(pa.string())), merger.encode)
+
+    merger = Merger(*vocabulary.value)
+    ids = _by_distinct_parts(_words(pieces), encode_words)
     return ids if packed else Ragged.of_bytes(ids, "<i4").to_lists()
 
 
+def _words(pieces: pa.Array) -> pa.Array:
+    """Cut before each space that follows anything but white space, which begins a pre-token."""
+    raw = Ragged.of_bytes(pieces, np.uint8)
+    spaces = np.flatnonzero(raw.values == ord(" "))
+    is_cut = np.zeros(len(raw.values) + 1, bool)
+    is_cut[spaces] = ~np.isin(raw.values[spaces - 1], _MAY_END_SPACE, kind="table")
+    is_cut[raw.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = Ragged(raw.values, cuts).to_bytes()
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, raw.offsets), words)
+
+
+def _by_distinct_parts(parts: pa.Array, encode_parts: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each list of parts, their packed ids end to end."""
+    coded = parts.flatten().dictionary_encode()
+    ids = Ragged.of_bytes(encode_parts(coded.dictionary).take(coded.indices), "<i4")
+    return Ragged(ids.values, ids.offsets[parts.offsets]).to_bytes()
+
+
 def _decode_ids(tokens: Broadcast, column: pa.Array) -> pa.Array:
     is_packed = not pa.types.is_list(column.type)
     ids = Ragged.of_bytes(column, "<u4") if is_packed else Ragged.of_lists(column)

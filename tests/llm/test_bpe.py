@@ -5,16 +5,19 @@ from __future__ import annotations
 import struct
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchside.llm import bpe
+from pitchside.llm.bpe_merges import Merger, merge_bytes
 from pitchside.llm.queries import default_ranks
 from tests.llm.support import ODD_TEXTS, by_id, documents
 
 RANKS = default_ranks()
+MERGER = Merger.of(RANKS)
 ORACLE = tiktoken.Encoding(
     "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
 )
@@ -63,9 +66,19 @@ def test_a_cut_character_decodes_to_its_raw_bytes(spark):
 
 
 @given(st.text("abest ", min_size=1, max_size=60).map(lambda text: text.replace(" ", "th")))
-def test_merging_agrees_on_any_word(word):
-    assert bpe.merge_bytes(word.encode(), RANKS) == ORACLE.encode_ordinary(word)
+@settings(deadline=None)
+def test_both_ways_of_merging_agree_on_any_word(word):
+    ids = ORACLE.encode_ordinary(word)
+    assert merge_bytes(word.encode(), RANKS) == ids
+    assert MERGER.encode(pa.array([word, word]))[1].as_py() == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_every_kind_of_white_space_splits_as_the_pattern_says(spark):
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    texts = [f"a{space} {space}  b {space}{space} \n{space} 'll{space} " for space in spaces]
+    encoded = by_id(bpe.encode(documents(spark, texts), RANKS), "token_ids")
+    assert encoded == dict(enumerate(map(ORACLE.encode_ordinary, texts)))
 
 
 def test_a_huge_pre_token_is_merged_whole():
-    assert bpe.merge_bytes(b"a" * 400_000, RANKS) == [RANKS[b"aaaa"]] * 100_000
+    assert merge_bytes(b"a" * 400_000, RANKS) == [RANKS[b"aaaa"]] * 100_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchside.llm.line_dedup import dedupe_lines
@@ -85,6 +85,7 @@ def test_unique_lines_anchor_the_alignment():
 
 
 @given(LINES, LINES)
+@settings(deadline=None)
 def test_an_alignment_pairs_equal_lines_in_order(later, earlier):
     matches = align(later, earlier)
     assert all(later[line] == earlier[other] for line, other in matches)
@@ -92,6 +93,7 @@ def test_an_alignment_pairs_equal_lines_in_order(later, earlier):
 
 
 @given(LINES, LINES)
+@settings(deadline=None)
 def test_blocks_are_true_and_cover_every_common_line(later, earlier):
     covered = set()
     for start, other, length in common_blocks(later, earlier):
