@@ -5,6 +5,9 @@ least hash of every w consecutive ones. Texts that share k + w - 1 words are thu
 a fingerprint, although only about 2 / (w + 1) of the hashes are kept. Fingerprints of documents
 are joined with those of the benchmark. Each hit is extended to the windows that it may belong
 to, these are compared word for word, and overlapping ones are merged into spans.
+
+While the benchmark's fingerprints can be broadcast, hits are extended in the task that reads the
+document, and no text is shuffled. A larger benchmark gives the same results by shuffle joins.
 """
 
 from __future__ import annotations
@@ -84,8 +87,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
         raise ValueError("a window needs at least one word")
     texts = docs.select(digest(text_or_empty()).alias("text_key"), text_or_empty().alias("text"))
     windows = stored(_benchmark_windows(benchmark, window_words))
-    suspects = stored(_suspect_places(texts, windows, window_words))
-    occurrences = stored(_occurrences(texts, suspects, windows))
+    occurrences = stored(_occurrences(_suspect_places(texts, windows, window_words), windows))
     items = (
         occurrences.select("text_key", F.explode("item_ids").alias("item_id"))
         .groupBy("text_key")
@@ -132,53 +134,64 @@ def _winnow(words: Column, scheme: _Scheme) -> Column:
     return let(sliding(words, scheme.gram, F.xxhash64), pick)
 
 
-def _suspect_places(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    """For each text that shares a fingerprint, the places where a window could then stand."""
-    spans = sorted(row.span for row in windows.select("span").distinct().collect())
-    schemes = [_Scheme(span) for span in spans or [window_words]]
+def _fingerprint_index(windows: DataFrame, schemes: list[_Scheme]) -> DataFrame:
+    """The first fingerprint of each window, with the words ``before`` it and the ``length``."""
     first_picks = (
         F.when(F.col("span") == scheme.span, _winnow(F.split("phrase", " "), scheme)[0])
         for scheme in schemes
     )
     picks = windows.select("length", F.coalesce(*first_picks).alias("pick"))
     shape = F.struct(F.col("pick.position").alias("before"), "length")
-    index = stored(picks.groupBy("pick.fingerprint").agg(F.collect_set(shape).alias("shapes")))
+    return picks.groupBy("pick.fingerprint").agg(F.collect_set(shape).alias("shapes"))
 
-    fingerprints = let(
-        plain_words(F.col("text")),
-        lambda words: F.concat(*(_winnow(words, scheme) for scheme in schemes)),
-    )
-    place = F.struct((F.col("position") - F.col("before")).alias("start"), "length")
-    return (
-        texts.select("text_key", F.inline(fingerprints))
-        .join(broadcast_if_few(index, MAX_BROADCAST_ROWS), "fingerprint")
-        .select("text_key", "position", F.inline("shapes"))
-        .groupBy("text_key")
-        .agg(F.collect_set(place).alias("places"))
-    )
 
+def _suspect_places(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """Each ``place`` where a shared fingerprint suggests a window, beside the text's ``words``.
 
-def _occurrences(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> DataFrame:
-    """The suspect places whose words really are those of a window."""
-
-    def extended(words: Column) -> Column:
-        def spelled_out(place: Column) -> Column:
-            end = place.start + place.length
-            phrase = F.transform(F.sequence(place.start, end - 1), lambda at: words[at])
-            return F.struct(
-                F.array_join(phrase, " ").alias("phrase"),
-                place.start.alias("start"),
-                end.alias("end"),
-                F.size(words).cast("long").alias("n_words"),
-            )
+    Spark's generated code hands the words on by reference. They would be copied for every row by
+    a shuffle or a lambda, so none may come between the fingerprints and `_occurrences`.
+    """
+    spans = sorted(row.span for row in windows.select("span").distinct().collect())
+    schemes = [_Scheme(span) for span in spans or [window_words]]
+    index = stored(_fingerprint_index(windows, schemes))
+    words = plain_words(F.col("text")).alias("words")
+    fingerprints = F.concat(*(_winnow(F.col("words"), scheme) for scheme in schemes))
+    place = F.struct((F.col("position") - F.col("before")).alias("start"), "length")
 
-        inside = F.filter("places", lambda at: at.start.between(0, F.size(words) - at.length))
-        return F.transform(inside, spelled_out)
+    def hits(join_hint: str) -> DataFrame:
+        return (
+            texts.select("text_key", words)
+            .withColumn("fingerprints", fingerprints)
+            # The outer form keeps the optimizer from winnowing once more in a test for emptiness.
+            .select("text_key", "words", F.inline_outer("fingerprints"))
+            .join(index.hint(join_hint), "fingerprint")
+            .select("text_key", "words", "position", F.inline("shapes"))
+            .select("text_key", "words", place.alias("place"))
+        )
 
+    if index.count() <= MAX_BROADCAST_ROWS:
+        return hits("broadcast")
     # Suspects grow with the corpus, so they are never broadcast. Copies merge before the shuffle.
-    suspected = texts.dropDuplicates(["text_key"]).join(suspects.hint("merge"), "text_key")
-    candidates = suspected.select("text_key", F.inline(let(plain_words(F.col("text")), extended)))
-    return candidates.join(windows.select("phrase", "item_ids"), "phrase").drop("phrase")
+    suspects = hits("shuffle_hash").groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    return (
+        texts.dropDuplicates(["text_key"])
+        .join(suspects.hint("merge"), "text_key")
+        .select("text_key", words, "places")
+        .select("text_key", "words", F.explode("places").alias("place"))
+    )
+
+
+def _occurrences(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """The suspect places whose words really are those of a window, once for equal texts."""
+    start, length, n_words = F.col("place.start"), F.col("place.length"), F.size("words")
+    candidates = suspects.where(start.between(0, n_words - length)).select(
+        "text_key",
+        F.array_join(F.slice("words", start + 1, length), " ").alias("phrase"),
+        start.alias("start"),
+        (start + length).alias("end"),
+        n_words.cast("long").alias("n_words"),
+    )
+    return candidates.distinct().join(windows.select("phrase", "item_ids"), "phrase").drop("phrase")
 
 
 def _merged_spans(occurrences: DataFrame) -> DataFrame:

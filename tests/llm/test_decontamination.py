@@ -9,6 +9,7 @@ import pytest
 
 from pitchside.llm import decontamination
 from pitchside.llm.decontamination import drop_contaminated, find_contamination
+from pitchside.llm.frames import stored
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 RESULTS = ("n_words", "n_hit", "item_ids", "contaminated")
@@ -64,3 +65,23 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, ["some words"]), benchmark(spark, []))
     assert by_id(found, *RESULTS) == {0: (2, 0, [], False)}
+
+
+def test_a_long_document_and_its_copy_are_hit_from_end_to_end(spark):
+    item = prose(Random(3), 19)
+    docs = documents(spark, [f"{item} and " * 10_000] * 2)
+    found = by_id(find_contamination(docs, benchmark(spark, [(1, item)])), *RESULTS)
+    assert found == dict.fromkeys([0, 1], (200_000, 190_000, [1], True))
+
+
+def test_a_small_benchmark_is_found_in_one_pass_without_shuffling_texts(spark, monkeypatch, capsys):
+    def explained_and_stored(rows):
+        rows.explain("formatted")
+        return stored(rows)
+
+    monkeypatch.setattr(decontamination, "stored", explained_and_stored)
+    drop_contaminated(stored(documents(spark, ["some words"])), benchmark(spark, [(1, "words")]))
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput.*", plans)
+    assert shuffled and not any(re.search(r"\b(text|words)#", columns) for columns in shuffled)
+    assert len(re.findall(r"regexp_extract_all.* AS words#", plans)) == 2  # items and documents
