@@ -1,11 +1,9 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-A rare line that two texts share shows that they overlap. The later document is then aligned with
-the line's earliest holder by patience diff, and loses the common blocks. Pairing with the earliest
-holder only keeps the number of pairs linear however often a line is repeated.
-
-Common lines, such as menus, are no sign of overlap and start no alignment. But where they add up
-to a whole passage they do, so a passage is removed however many documents have it.
+Consecutive lines that were seen before and have enough words for a block show an overlap, however
+many documents have them. The later document is then aligned with each line's earliest holder by
+patience diff, and loses the common blocks. Pairing with the earliest holder only keeps the number
+of pairs linear however often a line is repeated.
 """
 
 from __future__ import annotations
@@ -26,16 +24,13 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 _ALIGNED = "array<struct<start:int,earlier_start:int,length:int>>"
 
 
-def dedupe_lines(
-    docs: DataFrame, min_block_words: int = 8, max_rare_texts: int = 20, passage_words: int = 50
-) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_block_words: int = 8) -> DataFrame:
     """Delete repeated blocks from ``text``; add ``removed_blocks`` and ``n_removed_lines``.
 
-    Lines end at line feeds and are compared without surrounding white space. A line is rare if at
-    most ``max_rare_texts`` distinct texts have it; other lines count where consecutive ones that
-    were seen before have ``passage_words`` words. Blocks of fewer than ``min_block_words`` words
-    stay, since they may agree by chance. A removed block has its ``start`` and ``length`` in lines
-    of the original text, and the ``earlier_id`` and ``earlier_start`` of its source.
+    Lines end at line feeds and are compared without surrounding white space. Blocks of fewer than
+    ``min_block_words`` words stay, since they may agree by chance. A removed block has its
+    ``start`` and ``length`` in lines of the original text, and the ``earlier_id`` and
+    ``earlier_start`` of its source.
 
     Earlier means a lesser ``doc_id``; null ids come last, and a digest of the text breaks ties.
     Rows equal in id and text are one document and get equal results. A null text stays null, and a
@@ -46,7 +41,7 @@ def dedupe_lines(
     with workspace(spark):
         outlines = docs.select(_document().alias("doc"), _outline().alias("lines"))
         outlines = stored(outlines.distinct())
-        pairs = stored(_overlapping(outlines, max_rare_texts, passage_words))
+        pairs = stored(_overlapping(outlines, min_block_words))
         edits = stored(_aligned_blocks(pairs, outlines, min_block_words), edits_folder)
     no_blocks = F.array().cast(edits.schema["blocks"].dataType)
 
@@ -83,27 +78,20 @@ def _outline() -> Column:
     )
 
 
-def _overlapping(outlines: DataFrame, max_rare_texts: int, passage_words: int) -> DataFrame:
+def _overlapping(outlines: DataFrame, min_words: int) -> DataFrame:
     """The pairs of a ``doc`` and an ``earlier`` one to align, and the lines that point to them."""
     numbered = F.transform("lines", lambda line, at: line.withField("at", at))
     worded = F.filter(numbered, lambda line: line.words > 0)
     lines = outlines.select("doc", F.posexplode(worded)).select("doc", "pos", "col.*")
-    holders = lines.groupBy("hash", "doc.text_key").agg(
-        F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("uses")
-    )
     origins = per_key(
-        holders,
-        "hash",
-        F.min("origin").alias("origin"),
-        F.count("*").alias("texts"),
-        F.sum("uses").alias("uses"),
+        lines, "hash", F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("uses")
     ).where("uses > 1")
     seen = lines.join(origins, "hash").where("doc != origin.doc")
     run = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     return (
         seen.withColumn("run", run)
         .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc", "run")))
-        .where((F.col("texts") <= max_rare_texts) | (F.col("run_words") >= passage_words))
+        .where(F.col("run_words") >= min_words)
         .groupBy("doc", F.col("origin.doc").alias("earlier"))
         .agg(_extent("at").alias("here"), _extent("origin.at").alias("there"))
     )

@@ -38,11 +38,18 @@ def test_shared_blocks_leave_the_later_document_wherever_they_stand(spark):
     assert deduplicated(spark, texts) == expected
 
 
-def test_common_lines_stay_unless_they_make_a_passage(spark):
+def test_common_lines_and_passages_stay_only_in_their_first_document(spark):
     menu, passage, own = lines(2, 1), lines(3, 12, words=5), lines(4, 30)
     texts = [[*menu, line] for line in own[:15]] + [[line, *passage] for line in own[15:]]
-    expected = [*texts[:16], *([line] for line in own[16:])]
-    assert deduplicated(spark, texts, max_rare_texts=5) == expected
+    expected = [texts[n] if n in (0, 15) else [line] for n, line in enumerate(own)]
+    assert deduplicated(spark, texts) == expected
+
+
+def test_a_block_goes_however_many_documents_have_it(spark):
+    line, block, short = lines(10, 1, words=8), lines(11, 2, words=4), lines(12, 1, words=7)
+    own = [lines(100 + n, 2) for n in range(40)]
+    texts = [[*line, x, *block, y, *short] for x, y in own]
+    assert deduplicated(spark, texts) == [texts[0], *([x, y, *short] for x, y in own[1:])]
 
 
 def test_removed_blocks_name_their_source(spark):
