@@ -1,26 +1,32 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Consecutive lines that were seen before and have enough words for a block show an overlap, however
-many documents have them. The later document is then aligned with each line's earliest holder by
-patience diff, and loses the common blocks. Pairing with the earliest holder only keeps the number
-of pairs linear however often a line is repeated.
+A window is a run of lines that just reaches the least size of a block, counted forwards or
+backwards from a line with words. Each document is aligned by patience diff with the earliest holder
+of each of its windows, and loses the common blocks.
+
+Every line with words in a repeated block lies in a window within that block, so none is missed,
+however many documents have the block or its single lines. A line gives two windows at most, and a
+window one partner, which keeps the number of pairs linear.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.arrays import in_slices
+from pitchside.llm.arrays import Ragged, as_struct, in_slices
 from pitchside.llm.columns import digest, let, text_or_empty
 from pitchside.llm.frames import per_key, stored, with_lookup
-from pitchside.llm.patience import common_blocks
+from pitchside.llm.patience import Block, blocks_around, common_blocks
 from pitchside.sources.scratch import temporary_folder, workspace
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
+_WINDOWS = "array<struct<hash:bigint,start:int,length:int>>"
 _ALIGNED = "array<struct<start:int,earlier_start:int,length:int>>"
 
 
@@ -40,8 +46,8 @@ def dedupe_lines(docs: DataFrame, min_block_words: int = 8) -> DataFrame:
     edits_folder = temporary_folder(spark)
     with workspace(spark):
         outlines = docs.select(_document().alias("doc"), _outline().alias("lines"))
-        outlines = stored(outlines.distinct())
-        pairs = stored(_overlapping(outlines, min_block_words))
+        outlines = stored(outlines.distinct().withColumn("windows", _windows(min_block_words)))
+        pairs = stored(_overlapping(outlines))
         edits = stored(_aligned_blocks(pairs, outlines, min_block_words), edits_folder)
     no_blocks = F.array().cast(edits.schema["blocks"].dataType)
 
@@ -78,22 +84,48 @@ def _outline() -> Column:
     )
 
 
-def _overlapping(outlines: DataFrame, min_words: int) -> DataFrame:
-    """The pairs of a ``doc`` and an ``earlier`` one to align, and the lines that point to them."""
-    numbered = F.transform("lines", lambda line, at: line.withField("at", at))
-    worded = F.filter(numbered, lambda line: line.words > 0)
-    lines = outlines.select("doc", F.posexplode(worded)).select("doc", "pos", "col.*")
+def _windows(min_words: int) -> Column:
+    """The ``hash``, ``start`` and ``length`` of each window of an outline's ``lines``."""
+    needed = max(min_words, 1)
+
+    def find_windows(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        lines, counts = Ragged.of_lists(hashes), words.flatten().to_numpy()
+        before = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        worded = np.flatnonzero(counts)
+        ahead = np.searchsorted(before, before[worded] + needed)
+        behind = np.searchsorted(before, before[worded + 1] - needed, "right") - 1
+        starts, stops = np.concatenate([worded, behind]), np.concatenate([ahead, worded + 1])
+        owners = np.tile(lines.owners[worded], 2)
+        inside = (starts >= lines.offsets[owners]) & (stops <= lines.offsets[owners + 1])
+        starts, stops = np.divmod(np.unique((starts * len(before) + stops)[inside]), len(before))
+        runs = (lines.values[start:stop].tobytes() for start, stop in zip(starts, stops))
+        windows = as_struct(
+            hash=np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64).view(np.int64),
+            start=lines.places[starts].astype(np.int32),
+            length=(stops - starts).astype(np.int32),
+        )
+        offsets = pa.array(np.searchsorted(starts, lines.offsets), pa.int32())
+        return pa.ListArray.from_arrays(offsets, windows)
+
+    return in_slices(find_windows, _WINDOWS, F.col("lines.hash"), F.col("lines.words"))
+
+
+def _overlapping(outlines: DataFrame) -> DataFrame:
+    """The pairs of a ``doc`` and an ``earlier`` one to align, and their ``shared`` windows."""
+    windows = outlines.select("doc", F.inline("windows"))
     origins = per_key(
-        lines, "hash", F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("uses")
+        windows, "hash", F.min(F.struct("doc", "start")).alias("origin"), F.count("*").alias("uses")
     ).where("uses > 1")
-    seen = lines.join(origins, "hash").where("doc != origin.doc")
-    run = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
+    window = F.struct("start", F.col("origin.start").alias("earlier_start"), "length")
     return (
-        seen.withColumn("run", run)
-        .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc", "run")))
-        .where(F.col("run_words") >= min_words)
+        windows.join(origins, "hash")
+        .where("doc != origin.doc")
         .groupBy("doc", F.col("origin.doc").alias("earlier"))
-        .agg(_extent("at").alias("here"), _extent("origin.at").alias("there"))
+        .agg(
+            F.collect_list(window).alias("shared"),
+            _extent("start").alias("here"),
+            _extent("origin.start").alias("there"),
+        )
     )
 
 
@@ -106,16 +138,22 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> Da
 
     No block is longer than the shorter text, so the longer one is aligned only that far around the
     shared lines. A book that many documents quote is thus not aligned whole with each of them.
+
+    The alignment may scatter the lines of a shared window over blocks that are each too short. A
+    block is then grown around the window itself.
     """
 
-    def align_pairs(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:
+    def align_pairs(
+        later: pa.Array, words: pa.Array, earlier: pa.Array, shared: pa.Array
+    ) -> pa.Array:
         found = []
-        for own, counts, other in zip(later, words, earlier):
-            before = [0, *accumulate(counts.values.to_numpy().tolist())]
-            blocks = common_blocks(own.values.to_numpy().tolist(), other.values.to_numpy().tolist())
-            found.append(
-                [b for b in blocks if before[b.start + b.length] - before[b.start] >= min_words]
-            )
+        for *arrays, windows in zip(later, words, earlier, shared):
+            own, counts, other = (array.values.to_numpy().tolist() for array in arrays)
+            before = [0, *accumulate(counts)]
+            blocks = common_blocks(own, other)
+            long = [b for b in blocks if before[b.start + b.length] - before[b.start] >= min_words]
+            seeds = [Block(**window) for window in windows.as_py()]
+            found.append([*long, *blocks_around(own, other, seeds, long)])
         block = pa.struct(dict.fromkeys(["start", "earlier_start", "length"], pa.int32()))
         return pa.array(found, pa.list_(block))
 
@@ -127,6 +165,10 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> Da
     def around(lines: str, extent: str) -> Column:
         return F.slice(lines, skipped(extent) + 1, F.col(extent).last + reach + 1 - skipped(extent))
 
+    def shifted(window: Column) -> Column:
+        here, there = window.start - skipped("here"), window.earlier_start - skipped("there")
+        return window.withField("start", here).withField("earlier_start", there)
+
     sides = (around("hashes", "here"), around("words", "here"), around("source", "there"))
     block = F.struct(
         (F.col("start") + F.col("skipped_here")).alias("start"),
@@ -141,7 +183,7 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_words: int) -> Da
         .select(
             *("doc", "earlier", F.size("hashes").alias("n_lines")),
             *(skipped(extent).alias(f"skipped_{extent}") for extent in ("here", "there")),
-            in_slices(align_pairs, _ALIGNED, *sides).alias("found"),
+            in_slices(align_pairs, _ALIGNED, *sides, F.transform("shared", shifted)).alias("found"),
         )
         .select("*", F.inline("found"))
         .groupBy("doc", "n_lines")

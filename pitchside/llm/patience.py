@@ -18,6 +18,11 @@ class Block(NamedTuple):
     earlier_start: int
     length: int
 
+    @property
+    def lines(self) -> range:
+        """The numbers of the block's lines in the later text."""
+        return range(self.start, self.start + self.length)
+
 
 def common_blocks(later: Sequence[int], earlier: Sequence[int]) -> list[Block]:
     """The blocks of the patience alignment, followed by those that were moved or repeated."""
@@ -25,6 +30,18 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int]) -> list[Block]:
     return [*_runs(matches), *_moved_blocks(later, earlier, {line for line, _ in matches})]
 
 
+def blocks_around(
+    later: Sequence[int], earlier: Sequence[int], seeds: Sequence[Block], known: Sequence[Block]
+) -> Iterator[Block]:
+    """Grow a block around each seed that has a line outside the blocks known so far."""
+    covered = {at for block in known for at in block.lines}
+    for seed in sorted(seeds):
+        if not covered.issuperset(seed.lines):
+            block = _grown(later, earlier, seed.start, seed.earlier_start)
+            covered.update(block.lines)
+            yield block
+
+
 def align(later: Sequence[int], earlier: Sequence[int]) -> list[Match]:
     """Pairs of equal lines that rise in both texts.
 
@@ -99,10 +116,16 @@ def _moved_blocks(
     for seed in sorted(seeds, key=lambda at: len(there[later[at]])):
         if seed in covered:
             continue
-        shift, start, stop = there[later[seed]][0] - seed, seed, seed + 1
-        while min(start, start + shift) > 0 and later[start - 1] == earlier[start - 1 + shift]:
-            start -= 1
-        while stop < min(len(later), len(earlier) - shift) and later[stop] == earlier[stop + shift]:
-            stop += 1
-        covered.update(range(start, stop))
-        yield Block(start, start + shift, stop - start)
+        block = _grown(later, earlier, seed, there[later[seed]][0])
+        covered.update(block.lines)
+        yield block
+
+
+def _grown(later: Sequence[int], earlier: Sequence[int], line: int, other: int) -> Block:
+    """The longest block that pairs these two equal lines."""
+    shift, start, stop = other - line, line, line + 1
+    while min(start, start + shift) > 0 and later[start - 1] == earlier[start - 1 + shift]:
+        start -= 1
+    while stop < min(len(later), len(earlier) - shift) and later[stop] == earlier[stop + shift]:
+        stop += 1
+    return Block(start, start + shift, stop - start)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 from hypothesis import given, settings
@@ -52,6 +53,33 @@ def test_a_block_goes_however_many_documents_have_it(spark):
     assert deduplicated(spark, texts) == [texts[0], *([x, y, *short] for x, y in own[1:])]
 
 
+def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark):
+    passage = lines(13, 12, words=5)
+    texts = [*([line] for line in passage), passage, passage, ["own", *passage]]
+    assert deduplicated(spark, texts) == [*texts[:13], [""], ["own"]]
+
+
+def test_short_ends_and_blocks_that_the_alignment_scatters_go_too(spark):
+    (long,), (a, b) = lines(14, 1), lines(15, 2, words=5)
+    texts = [[long], ["Yes."], [long, "Yes."], [long, "Yes."], [a, "x", a, b, "y", b], [a, b]]
+    assert deduplicated(spark, texts) == [[long], ["Yes."], ["Yes."], [""], texts[4], [""]]
+
+
+def test_the_lines_left_are_those_that_a_search_of_all_blocks_leaves(spark):
+    random = Random(16)
+    pool = [prose(random, words) for words in (0, 1, 1, 2, 3, 3, 4, 5, 7, 8, 12)]
+    texts = [random.choices(pool, k=random.randint(1, 25)) for _ in range(300)]
+    seen: set[tuple[str, ...]] = set()
+    for text, found in zip(texts, deduplicated(spark, texts)):
+        spans = combinations(range(len(text) + 1), 2)
+        blocks = {(a, b): tuple(text[a:b]) for a, b in spans}
+        repeated = [span for span, block in blocks.items() if block in seen]
+        gone = {at for span in repeated for at in range(*span)}
+        left = [line for at, line in enumerate(text) if line and at not in gone]
+        assert [line for line in found if line] == left
+        seen.update(block for block in blocks.values() if len(" ".join(block).split()) >= 8)
+
+
 def test_removed_blocks_name_their_source(spark):
     a, b, x = lines(5, 3)
     docs = documents(spark, [f"{a}\n{b}", f"{x}\n{x}\n{a}\n{b}"], ids=[7, 8])
