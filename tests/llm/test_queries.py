@@ -68,7 +68,7 @@ def test_reports_spell_out_their_findings(spark, tmp_path):
     # The token is made up for the test.
     text = "é token=0123456789abcdef MIT License. All rights reserved; Apache license"
     folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": text}, {"doc_id": 2}])
-    spans = "assign:8:24,hex:8:24"
+    spans = "assign:2:24,hex:8:24"
     assert sorted(queries.secret_spans(spark, folder).collect()) == [
         (1, 1, 0, 1, sha256(spans.encode()), spans),
         (2, 0, 0, 0, sha256(b""), ""),

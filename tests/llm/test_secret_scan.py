@@ -36,7 +36,7 @@ def model(sample):
 
 def plain_spans(text: str) -> list[tuple]:
     found = [
-        (match.start(1), number, (kind, *match.span(1)))
+        (match.start(), number, (kind, *match.span()))
         for number, (kind, pattern, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -54,6 +54,13 @@ def test_rules_report_the_spans_of_their_plain_patterns(spark, model):
         assert ruled == plain_spans(text or "")
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long(spark, model):
+    texts = ['😀 "API_key" : "0123456789abcdef"', "password = elevenchars"]
+    found = by_id(scan_secrets(documents(spark, texts), model), "secrets")
+    ruled = [[span[:3] for span in found[n] if span.kind != "model"] for n in (0, 1)]
+    assert ruled == [[("assign", 3, 31), ("hex", 15, 31)], []]
+
+
 def test_the_network_adds_what_rules_miss_and_leaves_look_alikes(spark, model):
     secrets = ["ghp_Zk3Lq9XvB2mN8rT4wY7cD1fH6jP0sA5uE3gK", "tR7#kq2Lx9", "h4Gt9!xQ2mVw"]
     texts = [
