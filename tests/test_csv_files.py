@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import gzip
 import itertools
 
 import pytest
@@ -15,6 +16,17 @@ from tests.support import frame, values, week
 HEADER = "fixture.id,league.id,league.season"
 
 
+def test_datasets_are_compressed_and_backups_stay_plain(spark, tmp_path):
+    rows = spark.range(0, 1_000, 1, 1).selectExpr("id", "'Regular Season - 1' AS round")
+
+    csv_files.write_csv(rows, str(tmp_path / "dataset"))
+    backup = csv_files.back_up(rows, str(tmp_path), "rounds")
+
+    (packed,), (plain,) = ((tmp_path / name).glob("part-*") for name in ("dataset", backup))
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert 5 * packed.stat().st_size < plain.stat().st_size
+
+
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     # Every short mix of the characters that are special to CSV, made up for the test.
     letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "é", "\U0001f981"]
