@@ -7,12 +7,15 @@ one of them stands out, the work is shuffled by team first and by single table s
 way each line carries the teams it is ahead of, and windows do the rest. A league season too
 large even for that is added up before it is shuffled and ranked in slices, and its neighbours
 meet their direct matches in a join.
+
+A match becomes up to six lines that are sorted several times, so the number of tasks follows
+the number of matches rather than the size of their shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +25,10 @@ from pitchside.functions.parsing import MAX_ROUND
 from pitchside.functions.scores import POINTS_FOR_WIN
 from pitchside.operators import selection, table_order
 from pitchside.operators.sides import SIDES, team_sides
-from pitchside.operators.skew import broadcast_if_small, split_by_size
+from pitchside.operators.skew import broadcast_if_small, in_ranges, split_by_size
 from pitchside.operators.table_order import LEAD_HOLDS, MEETING, NO_LEAD
 from pitchside.schemas import SEASON, TABLE_FIGURES
+from pitchside.sources.sizing import shuffled
 
 # Values of `standings_type_id`, and their names.
 OVERALL, HOME, AWAY = 1, 2, 3
@@ -119,6 +123,7 @@ class _Tables:
     scope: Sequence[str]
     types: Sequence[int]
     by_round: bool
+    tasks: int | None = None
 
     @property
     def _team(self) -> list[str]:
@@ -135,28 +140,35 @@ class _Tables:
     def of(self, sides: DataFrame) -> DataFrame:
         """The ranked lines, each league season by the plan that fits its size."""
         seasons = split_by_size(sides, self.scope)
-        ordinary = self._by_league_season if seasons.is_even else self._by_team
-        return seasons.apply(ordinary, self._in_slices)
+        sized = replace(self, tasks=seasons.tasks)
+        ordinary = sized._by_league_season if seasons.is_even else sized._by_team
+        return seasons.apply(ordinary, sized._in_slices)
 
     def _by_league_season(self, sides: DataFrame) -> DataFrame:
         end = first_empty_round("round", over=self.scope)
-        return self._by_windows(sides.repartition(*self.scope).withColumn("end", end))
+        together = in_ranges(sides, self.scope, self.tasks).withColumn("end", end)
+        return self._ranked(self._lines_by_windows(together))
 
     def _by_team(self, sides: DataFrame) -> DataFrame:
         sides = self._with_end(sides) if self.by_round else sides
-        return self._by_windows(sides.repartition(*self._team))
+        lines = self._lines_by_windows(shuffled(sides, self._team, self.tasks))
+        # All pulls of a table go to one task, so choosing among them takes no further shuffle.
+        table = [*SEASON, "standings_type_id", *(["round"] if self.by_round else [])]
+        return self._ranked(shuffled(lines, table, self.tasks))
 
-    def _by_windows(self, sides: DataFrame) -> DataFrame:
+    def _lines_by_windows(self, sides: DataFrame) -> DataFrame:
         met = table_order.with_lead(sides.withColumn("meeting", F.expr(MEETING)), self._pair)
         add_up = self._running_totals if self.by_round else self._totals_per_round
-        lines = self._lines(add_up(_tallied(met)))
+        return self._lines(add_up(_tallied(met)))
+
+    def _ranked(self, lines: DataFrame) -> DataFrame:
         return table_order.rank_whole(lines, self._table, head_to_head=OVERALL in self.types)
 
     def _in_slices(self, sides: DataFrame) -> DataFrame:
         totals = self._totals_per_round(_tallied(sides).withColumn("lead", F.expr(NO_LEAD)))
         if self.by_round:
             totals = self._with_end(totals).withColumn("lead", F.expr(NO_LEAD))
-            totals = self._running_totals(totals)
+            totals = self._running_totals(shuffled(totals, self._team, self.tasks))
         first_meetings = sides.groupBy(*self._pair, "round", "is_home").agg(
             F.expr(f"min({MEETING}) AS meeting")
         )

@@ -57,6 +57,13 @@ def test_streaks_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["team_pre_match_streaks"])
 
 
+def test_round_tables_are_written_by_many_tasks(session, folder, tmp_path):
+    QUERIES["restore_history_files"](session, folder, output_dir=str(tmp_path))
+    path = history_files.dataset_paths(session, str(tmp_path))["league_table"]
+    lines = session.read.csv(path, header=True)
+    assert lines.count() == 2_000 and largest_share(lines, F.input_file_name) < 0.15
+
+
 def test_input_of_unknown_size_is_left_to_spark(session):
     rows = session.createDataFrame(session.sparkContext.parallelize([(1,)]), "id long")
     assert tasks_for_input(rows) is None
