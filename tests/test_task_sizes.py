@@ -64,6 +64,13 @@ def test_round_tables_are_written_by_many_tasks(session, folder, tmp_path):
     assert lines.count() == 2_000 and largest_share(lines, F.input_file_name) < 0.15
 
 
+def test_stored_keys_are_counted_by_many_tasks(session):
+    stored = session.range(0, 100_000, 1, 1).selectExpr("least(id, 99998) AS id")
+    key = quality.stored_key("ids", stored, ["id"])
+    assert largest_share(key.rows) < 0.15
+    assert values(quality.repeated_keys([key])) == [("ids", '{"id":99998}', 2)]
+
+
 def test_input_of_unknown_size_is_left_to_spark(session):
     rows = session.createDataFrame(session.sparkContext.parallelize([(1,)]), "id long")
     assert tasks_for_input(rows) is None
