@@ -74,3 +74,12 @@ def test_stored_keys_are_counted_by_many_tasks(session):
 def test_input_of_unknown_size_is_left_to_spark(session):
     rows = session.createDataFrame(session.sparkContext.parallelize([(1,)]), "id long")
     assert tasks_for_input(rows) is None
+
+
+def test_tables_are_shared_out_when_one_league_stands_out(assert_shared_out):
+    def tables(spark, folder):
+        raw = read_table(spark, folder, "raw_fixtures")
+        uneven = raw.withColumn("league_id", F.expr("greatest(league_id, 30)"))
+        return standings.round_tables(cleaning.clean_matches(uneven))
+
+    assert_shared_out(tables)
