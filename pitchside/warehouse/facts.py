@@ -39,7 +39,7 @@ def overwrite_standings(transaction: Transaction, lines: DataFrame) -> None:
     """Make the lines the whole fact table; fail if one of its keys repeats."""
     transaction.clear(FACT_STANDINGS)
     stored = append_standings(transaction, lines)
-    quality.require_unique(quality.PrimaryKey(FACT_STANDINGS.name, stored, STANDINGS_KEY))
+    quality.require_unique(quality.stored_key(FACT_STANDINGS.name, stored, STANDINGS_KEY))
 
 
 def append_absent_standings(

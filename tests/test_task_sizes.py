@@ -83,3 +83,12 @@ def test_tables_are_shared_out_when_one_league_stands_out(assert_shared_out):
         return standings.round_tables(cleaning.clean_matches(uneven))
 
     assert_shared_out(tables)
+
+
+def test_the_standings_key_is_shuffled_before_it_is_counted(spark, folder, store, monkeypatch):
+    checked = []
+    monkeypatch.setattr(quality, "require_unique", checked.append)
+    matches = cleaning.clean_matches(read_table(spark, folder, "raw_fixtures"))
+    with store.transaction() as transaction:
+        facts.overwrite_standings(transaction, staging.as_history(standings.round_tables(matches)))
+    assert checked[0].rows.count() == 4_000 and "Exchange" in plan_of(checked[0].rows)
