@@ -92,3 +92,7 @@ def test_the_standings_key_is_shuffled_before_it_is_counted(spark, folder, store
     with store.transaction() as transaction:
         facts.overwrite_standings(transaction, staging.as_history(standings.round_tables(matches)))
     assert checked[0].rows.count() == 4_000 and "Exchange" in plan_of(checked[0].rows)
+
+
+def test_restated_tables_are_shared_out(assert_shared_out):
+    assert_shared_out(lambda *source: pulls.newest_standings(read_table(*source, "weekly_pulls")))
