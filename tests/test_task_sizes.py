@@ -96,3 +96,7 @@ def test_the_standings_key_is_shuffled_before_it_is_counted(spark, folder, store
 
 def test_restated_tables_are_shared_out(assert_shared_out):
     assert_shared_out(lambda *source: pulls.newest_standings(read_table(*source, "weekly_pulls")))
+
+
+def test_home_and_away_tables_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["home_away_standings_by_round"])
