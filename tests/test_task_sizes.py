@@ -100,3 +100,10 @@ def test_restated_tables_are_shared_out(assert_shared_out):
 
 def test_home_and_away_tables_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["home_away_standings_by_round"])
+
+
+def test_the_tables_of_a_staged_history_are_shared_out(assert_shared_out):
+    def tables(spark, folder):
+        return staging.derive_history(read_table(spark, folder, "raw_fixtures"))[1]
+
+    assert_shared_out(tables)
