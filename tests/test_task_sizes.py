@@ -107,3 +107,9 @@ def test_the_tables_of_a_staged_history_are_shared_out(assert_shared_out):
         return staging.derive_history(read_table(spark, folder, "raw_fixtures"))[1]
 
     assert_shared_out(tables)
+
+
+def test_both_sides_of_most_fixtures_get_their_streaks_in_one_task(session, folder):
+    matches = cleaning.clean_matches(read_table(session, folder, "raw_fixtures"))
+    sides = streaks.pre_match_streaks(matches).withColumn("task", F.spark_partition_id())
+    assert len({(side.fixture_id, side.task) for side in sides.collect()}) < 1.25 * len(RAW)
