@@ -113,3 +113,7 @@ def test_both_sides_of_most_fixtures_get_their_streaks_in_one_task(session, fold
     matches = cleaning.clean_matches(read_table(session, folder, "raw_fixtures"))
     sides = streaks.pre_match_streaks(matches).withColumn("task", F.spark_partition_id())
     assert len({(side.fixture_id, side.task) for side in sides.collect()}) < 1.25 * len(RAW)
+
+
+def test_overall_tables_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["standings_by_round"])
