@@ -117,3 +117,7 @@ def test_both_sides_of_most_fixtures_get_their_streaks_in_one_task(session, fold
 
 def test_overall_tables_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["standings_by_round"])
+
+
+def test_position_histories_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["position_history"])
