@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pitchside.operators import merging, pulls
+from pitchside.operators import merging, pulls, standings
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups, split_by_size
+from pitchside.plans import inputs
 from pitchside.plans.registry import named_queries
 from pitchside.sources.store import Store
 from pitchside.warehouse import tables
@@ -85,6 +86,12 @@ def test_plans_for_large_even_input_shuffle_little(spark, tmp_path, name, most_s
     assert shuffles(plan) <= most_shuffles
 
 
+def test_choosing_among_the_tables_of_all_pulls_takes_no_further_shuffle(spark, folders):
+    matches = inputs.pulled_matches(spark, folders["sample"])
+    per_pull = standings.round_tables(matches, per_pull=True)
+    assert shuffles(plan_of(pulls.first_standings(matches))) == shuffles(plan_of(per_pull))
+
+
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     def versions(ids, pulled_at: str):
         return ids.selectExpr("id AS fixture_id", f"TIMESTAMP_NTZ '{pulled_at}' AS pulled_at")
