@@ -121,3 +121,7 @@ def test_overall_tables_are_shared_out(assert_shared_out):
 
 def test_position_histories_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["position_history"])
+
+
+def test_longest_runs_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["longest_runs"])
