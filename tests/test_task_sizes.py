@@ -125,3 +125,7 @@ def test_position_histories_are_shared_out(assert_shared_out):
 
 def test_longest_runs_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["longest_runs"])
+
+
+def test_runs_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["team_result_runs"])
