@@ -11,10 +11,11 @@ from pitchside.functions.rounding import share_half_up
 from pitchside.functions.scores import result_counts, result_name, score_text
 from pitchside.operators import selection, standings
 from pitchside.operators.pulls import UNKNOWN_COUNTRY
-from pitchside.operators.sides import SIDES, of_side
+from pitchside.operators.sides import SIDES
 from pitchside.operators.skew import broadcast_if_small
 from pitchside.schemas import SEASON
 from pitchside.sources.scratch import materialize
+from pitchside.sources.sizing import shuffled, tasks_for_input
 
 NO_SCORE = ":"
 MATCH_LIST_COLUMNS = (
@@ -174,17 +175,22 @@ def performance_view(facts: DataFrame, fact_standings: DataFrame) -> DataFrame:
     )
     left_out = ("league_id", "halftime_goals_total", "fulltime_goals_total")
     match = ["league_id", *[name for name in schemas.FACT_RESULTS if name not in left_out]]
-    both_teams = "stack(2, true, team_home_id, false, team_away_id) AS (is_home, team_id)"
-    columns = [
-        *[f"{of_side(s, c)} AS team_{s}_{name}" for s in SIDES for name, c in figures.items()],
-        f"abs({' - '.join(of_side(s, 'team_position') for s in SIDES)}) AS table_pos_diff",
-        *[f"{of_side(s, 'draw_share')} AS draw_{s}_pcts" for s in SIDES],
-    ]
-    return (
-        facts.selectExpr(*match, both_teams)
-        .join(overall, [*_ROUND, "team_id"], "left")
-        .groupBy(match)
-        .agg(*map(F.expr, columns))
+    tasks, line = tasks_for_input(facts), [*_ROUND, "team_id"]
+    # Stored keys may repeat. Both inputs are made unique within the shuffles of the first join.
+    greatest = [F.max(name).alias(name) for name in (*figures.values(), "draw_share")]
+    lines = shuffled(overall, line, tasks).groupBy(line).agg(*greatest)
+    matches = facts.select(match)
+    for side in SIDES:
+        key = [*_ROUND, f"team_{side}_id"]
+        names = [*(f"team_{side}_{name}" for name in figures), f"draw_{side}_pcts"]
+        placed = shuffled(matches, key, tasks)
+        unique = placed.distinct() if side == "home" else placed
+        matches = unique.join(lines.toDF(*key, *names), key, "left")
+    return matches.selectExpr(
+        *match,
+        *[f"team_{side}_{name}" for side in SIDES for name in figures],
+        "abs(team_home_table_pos - team_away_table_pos) AS table_pos_diff",
+        *[f"draw_{side}_pcts" for side in SIDES],
     )
 
 

@@ -129,3 +129,13 @@ def test_longest_runs_are_shared_out(assert_shared_out):
 
 def test_runs_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["team_result_runs"])
+
+
+def test_matches_meet_their_standings_in_many_tasks_and_copies_count_once(spark, session, folder):
+    matches = cleaning.clean_matches(read_table(session, folder, "raw_fixtures"))
+    played = materialize(streaks.match_facts(matches))
+    lines = materialize(standings.round_tables(matches))
+    session.conf.set(TASK_ROWS_SETTING, input_bytes(played) // 3_000)
+    view = marts.performance_view(played.union(played), lines.union(lines))
+    assert largest_share(view) < 0.15
+    assert values(view) == values(QUERIES["match_performance_view"](spark, folder))
