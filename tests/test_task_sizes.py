@@ -139,3 +139,15 @@ def test_matches_meet_their_standings_in_many_tasks_and_copies_count_once(spark,
     view = marts.performance_view(played.union(played), lines.union(lines))
     assert largest_share(view) < 0.15
     assert values(view) == values(QUERIES["match_performance_view"](spark, folder))
+
+
+def test_schedule_conflicts_are_shared_out(assert_shared_out):
+    assert_shared_out(QUERIES["schedule_conflicts"])
+
+
+def test_oversized_teams_have_the_same_conflicts(spark, slicing_spark, folders):
+    whole, split = (
+        values(QUERIES["schedule_conflicts"](session, folders["awkward"]))
+        for session in (spark, slicing_spark)
+    )
+    assert whole and split == whole
