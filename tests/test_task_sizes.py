@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from pitchside.jobs import history_files
+from pitchside.jobs import history_files, rebuild
 from pitchside.operators import cleaning, marts, pulls, quality, standings, streaks
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING
 from pitchside.plans.registry import named_queries
 from pitchside.sources.scratch import materialize
 from pitchside.sources.sizing import TASK_ROWS_SETTING, input_bytes, tasks_for_input
+from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
 from pitchside.warehouse import facts, staging
+from pitchside.warehouse.tables import FACT_STANDINGS
 from tests.support import fixture, plan_of, pull, values, write_sources
 
 QUERIES = named_queries()
@@ -53,6 +55,19 @@ def assert_shared_out(spark, session, folder):
     return check
 
 
+@pytest.fixture
+def first_writes(monkeypatch) -> dict[str, DataFrame]:
+    """The rows of the first write to each stored table, by the table's full name."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def noting_the_rows(writer: DataFrameWriter, path: str, **options) -> None:
+        written.setdefault(path.rpartition("/")[2].partition("-")[0], writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_rows)
+    return written
+
+
 def test_streaks_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["team_pre_match_streaks"])
 
@@ -151,3 +166,18 @@ def test_oversized_teams_have_the_same_conflicts(spark, slicing_spark, folders):
         for session in (spark, slicing_spark)
     )
     assert whole and split == whole
+
+
+def test_a_full_load_stores_its_lines_without_shuffling_them(
+    spark, session, folder, tmp_path, first_writes
+):
+    store = Store(session, str(tmp_path))
+    rebuild.full_load(store, read_table(session, folder, "raw_fixtures"))
+
+    stored = store.read(FACT_STANDINGS)
+    matches = cleaning.clean_matches(read_table(spark, folder, "raw_fixtures"))
+    lines = standings.round_tables(matches)
+    assert "REBALANCE" not in plan_of(first_writes["cal.league_table"])
+    assert "Exchange" not in plan_of(first_writes[FACT_STANDINGS.full_name])
+    assert values(stored, *lines.columns) == values(lines)
+    assert len(stored.inputFiles()) < 100
