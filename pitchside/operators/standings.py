@@ -9,7 +9,8 @@ large even for that is added up before it is shuffled and ranked in slices, and
 meet their direct matches in a join.
 
 A match becomes up to six lines that are sorted several times, so the number of tasks follows
-the number of matches rather than the size of their shuffle.
+the number of matches rather than the size of their shuffle. For the same reason, a league season
+with more than one task's rows is always shuffled by team, however many others there are.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pitchside.operators.sides import SIDES, team_sides
 from pitchside.operators.skew import broadcast_if_small, in_ranges, is_small, split_by_size
 from pitchside.operators.table_order import LEAD_HOLDS, MEETING, NO_LEAD
 from pitchside.schemas import SEASON, TABLE_FIGURES
-from pitchside.sources.sizing import shuffled
+from pitchside.sources.sizing import shuffled, task_rows
 
 # Values of `standings_type_id`, and their names.
 OVERALL, HOME, AWAY = 1, 2, 3
@@ -151,8 +152,15 @@ class _Tables:
         seasons = split_by_size(sides, self.scope)
         sized = replace(self, tasks=seasons.tasks)
         ordinary = sized._by_league_season if seasons.is_even else sized._by_team
+        if seasons.largest > task_rows(sides.sparkSession):
+            ordinary = sized._large_seasons_by_team
         return seasons.apply(ordinary, sized._in_slices)
 
+    def _large_seasons_by_team(self, sides: DataFrame) -> DataFrame:
+        seasons = split_by_size(sides, self.scope, at_most=task_rows(sides.sparkSession))
+        large = replace(self, tasks=seasons.oversized_tasks)
+        return seasons.apply(self._by_league_season, large._by_team)
+
     def _by_league_season(self, sides: DataFrame) -> DataFrame:
         end = first_empty_round("round", over=self.scope)
         together = in_ranges(sides, self.scope, self.tasks).withColumn("end", end)

@@ -21,6 +21,7 @@ from tests.support import fixture, plan_of, pull, values, write_sources
 QUERIES = named_queries()
 # 500 leagues of two teams that meet twice in each of two rounds.
 RAW = [fixture(n, 1 + n % 2, 1, 2, f"{n % 3}:1", league_id=n // 4) for n in range(2_000)]
+LARGE_LEAGUE = -1
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,20 @@ def folder(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("many_leagues"), sources)
 
 
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory) -> str:
+    """Many small leagues, and `LARGE_LEAGUE`: a small share of all, but more than one task's."""
+    small = [
+        fixture(n, 1 + n % 2, 1, 2, f"{n % 3}:1", league_id=n // 4)
+        for n in range(max(2_000, 500 * spark.sparkContext.defaultParallelism))
+    ]
+    large = [
+        fixture(-n, 1 + n % 10, n % 23, 23 + n % 7, f"{n % 3}:1", league_id=LARGE_LEAGUE)
+        for n in range(1, 151)
+    ]
+    return write_sources(tmp_path_factory.mktemp("lopsided"), {"raw_fixtures": small + large})
+
+
 @pytest.fixture
 def session(spark):
     """A session for which the input is large."""
@@ -181,3 +196,10 @@ def test_a_full_load_stores_its_lines_without_shuffling_them(
     assert "Exchange" not in plan_of(first_writes[FACT_STANDINGS.full_name])
     assert values(stored, *lines.columns) == values(lines)
     assert len(stored.inputFiles()) < 100
+
+
+def test_the_history_files_of_a_large_league_are_written_by_many_tasks(session, lopsided, tmp_path):
+    QUERIES["restore_history_files"](session, lopsided, output_dir=str(tmp_path))
+    path = history_files.dataset_paths(session, str(tmp_path))["league_table"]
+    lines = session.read.csv(path, header=True).where(f"league_id = {LARGE_LEAGUE}")
+    assert largest_share(lines, F.input_file_name) < 0.75
