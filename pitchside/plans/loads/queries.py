@@ -215,9 +215,7 @@ def restate_standings(
     store = inputs.output_store(spark, output_dir)
     pulled = read_table(spark, data_dir, "weekly_pulls")
     with store.transaction() as transaction:
-        transaction.clear(tables.FACT_STANDINGS)
-        lines = standings.round_tables(inputs.matches(spark, data_dir))
-        facts.append_standings(transaction, staging.as_history(lines))
+        facts.restore_standings(transaction, inputs.matches(spark, data_dir))
     with store.transaction() as transaction:
         scope = LeagueSeasons.of(materialize(pulls.newest_pulls(pulled)), "league_season")
         facts.restate_standings(transaction, pulls.newest_standings(pulled), scope)

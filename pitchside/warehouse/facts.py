@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchside.operators import marts, merging, pulls, quality, streaks
+from pitchside.operators import marts, merging, pulls, quality, standings, streaks
 from pitchside.operators.skew import is_small
 from pitchside.schemas import STANDINGS_KEY
 from pitchside.sources.scratch import materialize
 from pitchside.sources.store import Transaction
-from pitchside.warehouse import tables
+from pitchside.warehouse import staging, tables
 from pitchside.warehouse.batches import LeagueSeasons
 from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS
 
@@ -41,6 +41,13 @@ def copy_standings(transaction: Transaction, staged_lines: DataFrame) -> None:
     transaction.append(FACT_STANDINGS, staged_lines, arranged=not is_small(staged_lines))
 
 
+def restore_standings(transaction: Transaction, matches: DataFrame) -> None:
+    """Make the round tables of the history's matches the whole fact table."""
+    transaction.clear(FACT_STANDINGS)
+    lines = standings.round_tables(matches, arranged_by=transaction.partition_of(FACT_STANDINGS))
+    transaction.append(FACT_STANDINGS, staging.as_history(lines), arranged=not is_small(matches))
+
+
 def overwrite_standings(transaction: Transaction, lines: DataFrame) -> None:
     """Make the lines the whole fact table; fail if one of its keys repeats."""
     transaction.clear(FACT_STANDINGS)

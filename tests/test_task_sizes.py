@@ -203,3 +203,11 @@ def test_the_history_files_of_a_large_league_are_written_by_many_tasks(session,
     path = history_files.dataset_paths(session, str(tmp_path))["league_table"]
     lines = session.read.csv(path, header=True).where(f"league_id = {LARGE_LEAGUE}")
     assert largest_share(lines, F.input_file_name) < 0.75
+
+
+def test_starting_standings_are_stored_by_the_tasks_that_rank_them(
+    spark, session, folder, first_writes
+):
+    stored = QUERIES["restate_standings"](session, folder)
+    assert "REBALANCE" not in plan_of(first_writes[FACT_STANDINGS.full_name])
+    assert values(stored) == values(QUERIES["restate_standings"](spark, folder))
