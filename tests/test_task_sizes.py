@@ -70,6 +70,20 @@ def assert_shared_out(spark, session, folder):
     return check
 
 
+@pytest.fixture
+def assert_large_league_shared_out(spark, session, lopsided):
+    """Like `assert_shared_out`, for the rows of `LARGE_LEAGUE` among those of many others."""
+
+    def check(query) -> None:
+        rows = query(session, lopsided)
+        placed = rows.withColumn("task", F.spark_partition_id())
+        large = placed.where(f"league_id = {LARGE_LEAGUE}")
+        assert largest_share(large, lambda: F.col("task")) < 0.75
+        assert values(rows) == values(query(spark, lopsided))
+
+    return check
+
+
 @pytest.fixture
 def first_writes(monkeypatch) -> dict[str, DataFrame]:
     """The rows of the first write to each stored table, by the table's full name."""
@@ -211,3 +225,7 @@ def test_starting_standings_are_stored_by_the_tasks_that_rank_them(
     stored = QUERIES["restate_standings"](session, folder)
     assert "REBALANCE" not in plan_of(first_writes[FACT_STANDINGS.full_name])
     assert values(stored) == values(QUERIES["restate_standings"](spark, folder))
+
+
+def test_home_and_away_tables_of_a_large_league_are_shared_out(assert_large_league_shared_out):
+    assert_large_league_shared_out(QUERIES["home_away_standings_by_round"])
