@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,13 +12,14 @@ from pitchside.jobs import history_files, rebuild
 from pitchside.operators import cleaning, marts, pulls, quality, standings, streaks
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING
 from pitchside.plans.registry import named_queries
+from pitchside.schemas import WEEKLY_PULLS
 from pitchside.sources.scratch import materialize
 from pitchside.sources.sizing import TASK_ROWS_SETTING, input_bytes, tasks_for_input
 from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
 from pitchside.warehouse import facts, staging
 from pitchside.warehouse.tables import FACT_STANDINGS
-from tests.support import fixture, plan_of, pull, values, write_sources
+from tests.support import fixture, frame, plan_of, pull, values, write_sources
 
 QUERIES = named_queries()
 # 500 leagues of two teams that meet twice in each of two rounds.
@@ -229,3 +232,20 @@ def test_starting_standings_are_stored_by_the_tasks_that_rank_them(
 
 def test_home_and_away_tables_of_a_large_league_are_shared_out(assert_large_league_shared_out):
     assert_large_league_shared_out(QUERIES["home_away_standings_by_round"])
+
+
+def test_the_lines_of_pulls_that_fit_a_task_are_not_shuffled(spark, session):
+    cores = spark.sparkContext.defaultParallelism
+    raw = [
+        fixture(n, 1 + n % 2, 1, 2, f"{n % 3}:1", league_id=max(n // 4, 21))
+        for n in range(60 * cores + 60)
+    ]
+
+    def lines(of_session) -> DataFrame:
+        pulled = frame(of_session, WEEKLY_PULLS, pull(1, *raw) + pull(2, *raw))
+        matches = cleaning.clean_matches(materialize(pulled), per_pull=True)
+        return standings.round_tables(matches, per_pull=True)
+
+    sized = lines(session)
+    assert not re.search(r"hashpartitioning\(.*standings_type_id", plan_of(sized))
+    assert values(sized) == values(lines(spark))
