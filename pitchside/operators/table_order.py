@@ -16,6 +16,7 @@ from pitchside.functions.parsing import MAX_ROUND
 from pitchside.operators.sides import SIDES
 from pitchside.operators.skew import OrderedGroups
 from pitchside.sources.scratch import materialize
+from pitchside.sources.sizing import tasks_for
 
 # SQL for a team's side of a match as a value that sorts by kick-off.
 MEETING = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
@@ -60,7 +61,9 @@ def rank_sliced(
 ) -> DataFrame:
     """Add ``team_position`` to tables of any size; neighbours meet their ``leads`` in a join."""
     stored = materialize(lines.drop("ahead_of"))
-    placed = materialize(OrderedGroups.sliced(stored, table, _start_order()).numbered("place").rows)
+    tasks = tasks_for(stored.sparkSession, stored.count())
+    in_order = OrderedGroups.sliced(stored, table, _start_order(), tasks)
+    placed = materialize(in_order.numbered("place").rows)
     place, pair = [*table, "place"], leads.drop("lead").columns
     contested = placed.where(may_rise)
     above = contested.selectExpr(*table, "place + 1 AS place", "pts", "team_id AS opponent_id")

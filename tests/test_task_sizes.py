@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchside.jobs import history_files, rebuild
 from pitchside.operators import cleaning, marts, pulls, quality, standings, streaks
-from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING
+from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups
 from pitchside.plans.registry import named_queries
 from pitchside.schemas import WEEKLY_PULLS
 from pitchside.sources.scratch import materialize
@@ -249,3 +249,14 @@ def test_the_lines_of_pulls_that_fit_a_task_are_not_shuffled(spark, session):
     sized = lines(session)
     assert not re.search(r"hashpartitioning\(.*standings_type_id", plan_of(sized))
     assert values(sized) == values(lines(spark))
+
+
+def test_overall_tables_of_a_large_league_are_shared_out(assert_large_league_shared_out):
+    assert_large_league_shared_out(QUERIES["standings_by_round"])
+
+
+def test_an_oversized_group_gets_as_many_slices_as_it_has_tasks(session):
+    rows = session.range(20_000).selectExpr("id", "int(id < 0) AS league_id")
+    placed = OrderedGroups.sliced(rows, ["league_id"], ["id"], tasks=64).numbered("place").rows
+    assert largest_share(placed) < 0.12
+    assert placed.where("place <> id + 1").isEmpty()
