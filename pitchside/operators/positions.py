@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.scores import AWAY_WIN, DRAW, HOME_WIN, count_results
@@ -21,21 +21,25 @@ def draws_by_position(matches: DataFrame, seasons: selection.Seasons = selection
 
 
 def position_history(round_standings: DataFrame) -> DataFrame:
-    """Each team's best, worst and last position of a season, and its biggest moves."""
-    team_rounds = Window.partitionBy(*TEAM_SEASON).orderBy("round")
-    gained = F.lag("team_position").over(team_rounds) - F.col("team_position")
+    """Each team's best, worst and last position of a season, and its biggest moves.
+
+    A team has one line per round, so its few positions are gathered before they are shuffled.
+    """
+    gains = "transform(positions, (place, i) -> coalesce(get(positions, i - 1) - place, 0))"
     return (
-        round_standings.withColumn("gained", F.coalesce(gained, F.lit(0)))
-        .groupBy(*TEAM_SEASON)
+        round_standings.groupBy(*TEAM_SEASON)
         .agg(
             F.expr("count(*) AS rounds_listed"),
             F.expr("min(team_position) AS best_position"),
             F.expr("max(team_position) AS worst_position"),
             F.expr("max_by(team_position, round) AS last_position"),
             F.expr("count_if(team_position = 1) AS rounds_on_top"),
-            F.expr("max(gained) AS biggest_climb"),
-            F.expr("-min(gained) AS biggest_drop"),
+            F.expr("sort_array(collect_list(struct(round, team_position))) AS positions"),
         )
+        .withColumn("positions", F.col("positions.team_position"))
+        .withColumn("biggest_climb", F.array_max(F.expr(gains)))
+        .withColumn("biggest_drop", -F.array_min(F.expr(gains)))
+        .drop("positions")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitchside.jobs import history_files, rebuild
-from pitchside.operators import cleaning, marts, pulls, quality, standings, streaks
+from pitchside.operators import cleaning, marts, positions, pulls, quality, standings, streaks
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups
 from pitchside.plans.registry import named_queries
 from pitchside.schemas import WEEKLY_PULLS
@@ -260,3 +260,11 @@ def test_an_oversized_group_gets_as_many_slices_as_it_has_tasks(session):
     placed = OrderedGroups.sliced(rows, ["league_id"], ["id"], tasks=64).numbered("place").rows
     assert largest_share(placed) < 0.12
     assert placed.where("place <> id + 1").isEmpty()
+
+
+def test_positions_are_gathered_per_team_before_they_are_shuffled(spark):
+    places = [(1, 3, 1), (1, 1, 2), (1, 4, 3), (1, 2, 5), (2, 4, 7)]
+    lines = spark.createDataFrame(places, "team_id long, round int, team_position long")
+    history = positions.position_history(lines.selectExpr("1 AS league_id", "2022 AS season", "*"))
+    assert "Window" not in plan_of(history)
+    assert values(history) == [(1, 2022, 1, 4, 1, 5, 3, 1, 4, 3), (1, 2022, 2, 1, 7, 7, 7, 0, 0, 0)]
