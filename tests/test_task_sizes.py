@@ -268,3 +268,20 @@ def test_positions_are_gathered_per_team_before_they_are_shuffled(spark):
     history = positions.position_history(lines.selectExpr("1 AS league_id", "2022 AS season", "*"))
     assert "Window" not in plan_of(history)
     assert values(history) == [(1, 2022, 1, 4, 1, 5, 3, 1, 4, 3), (1, 2022, 2, 1, 7, 7, 7, 0, 0, 0)]
+
+
+def test_copies_of_fixtures_are_dropped_by_many_tasks(session, folder):
+    raw = read_table(session, folder, "raw_fixtures")
+    session.conf.set(TASK_ROWS_SETTING, input_bytes(raw) // 3_000)
+    matches = cleaning.clean_matches(raw.union(raw))
+    assert largest_share(matches) < 0.15
+    assert values(matches, "fixture_id") == [(n,) for n in range(len(RAW))]
+
+
+def test_a_flood_of_copies_is_thinned_out_before_its_shuffle(session, tmp_path):
+    flooded = write_sources(tmp_path, {"raw_fixtures": RAW + RAW[:1] * 1_000})
+    raw = read_table(session, flooded, "raw_fixtures")
+    session.conf.set(TASK_ROWS_SETTING, input_bytes(raw) // 6_000)
+    matches = cleaning.clean_matches(raw)
+    assert tasks_for_input(raw) and "REPARTITION_BY_NUM" not in plan_of(matches)
+    assert matches.count() == len(RAW)
