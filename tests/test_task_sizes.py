@@ -285,3 +285,11 @@ def test_a_flood_of_copies_is_thinned_out_before_its_shuffle(session, tmp_path):
     matches = cleaning.clean_matches(raw)
     assert tasks_for_input(raw) and "REPARTITION_BY_NUM" not in plan_of(matches)
     assert matches.count() == len(RAW)
+
+
+def test_every_shuffle_of_runs_follows_the_size_of_the_input(spark, session, folder):
+    raw = read_table(session, folder, "raw_fixtures")
+    session.conf.set(TASK_ROWS_SETTING, input_bytes(raw) // 3_000)
+    runs = QUERIES["team_result_runs"](session, folder)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(runs)
+    assert values(runs) == values(QUERIES["team_result_runs"](spark, folder))
