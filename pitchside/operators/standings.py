@@ -5,8 +5,8 @@ See `pitchside.operators.table_order` for the order of teams.
 Where league seasons are many and small, one shuffle by league season serves every step. Where
 one of them stands out, the work is shuffled by team first and by single table second. Either
 way each line carries the teams it is ahead of, and windows do the rest. A league season too
-large even for that is added up before it is shuffled and ranked in slices, and its neighbours
-meet their direct matches in a join.
+large even for that is ranked in slices, and its neighbours meet their direct matches in a join.
+If it has an oversized team, it is also added up before it is shuffled.
 
 A match becomes up to six lines that are sorted several times, so the number of tasks follows
 the number of matches rather than the size of their shuffle. For the same reason, a league season
@@ -26,7 +26,13 @@ from pitchside.functions.parsing import MAX_ROUND
 from pitchside.functions.scores import POINTS_FOR_WIN
 from pitchside.operators import selection, table_order
 from pitchside.operators.sides import SIDES, team_sides
-from pitchside.operators.skew import broadcast_if_small, in_ranges, is_small, split_by_size
+from pitchside.operators.skew import (
+    broadcast_if_small,
+    in_ranges,
+    is_small,
+    split_by_size,
+    tasks_by_key,
+)
 from pitchside.operators.table_order import LEAD_HOLDS, MEETING, NO_LEAD
 from pitchside.schemas import SEASON, TABLE_FIGURES
 from pitchside.sources.sizing import shuffled, task_rows
@@ -167,7 +173,7 @@ class _Tables:
         return self._ranked(self._lines_by_windows(together))
 
     def _by_team(self, sides: DataFrame) -> DataFrame:
-        sides = self._with_end(sides) if self.by_round else sides
+        sides = self._with_end(sides, sides) if self.by_round else sides
         lines = self._lines_by_windows(shuffled(sides, self._team, self.tasks))
         # All pulls of a table go to one task, so choosing among them takes no further shuffle.
         table = [*SEASON, "standings_type_id", *(["round"] if self.by_round else [])]
@@ -182,19 +188,25 @@ class _Tables:
         return table_order.rank_whole(lines, self._table, head_to_head=OVERALL in self.types)
 
     def _in_slices(self, sides: DataFrame) -> DataFrame:
-        totals = self._totals_per_round(_tallied(sides).withColumn("lead", F.expr(NO_LEAD)))
+        tasks = tasks_by_key(sides, self._team)
+        by_team = shuffled(sides, self._team, tasks) if tasks else sides
+        totals = self._totals_per_round(_tallied(by_team).withColumn("lead", F.expr(NO_LEAD)))
         if self.by_round:
-            totals = self._with_end(totals).withColumn("lead", F.expr(NO_LEAD))
-            totals = self._running_totals(shuffled(totals, self._team, self.tasks))
+            totals = self._with_end(totals, sides).withColumn("lead", F.expr(NO_LEAD))
+            totals = totals if tasks else shuffled(totals, self._team, self.tasks)
+            totals = self._running_totals(totals)
+        leads = self._leads(by_team) if OVERALL in self.types else None
+        is_overall = F.col("standings_type_id") == OVERALL
+        return table_order.rank_sliced(self._lines(totals), self._table, leads, is_overall)
+
+    def _leads(self, sides: DataFrame) -> DataFrame:
         first_meetings = sides.groupBy(*self._pair, "round", "is_home").agg(
             F.expr(f"min({MEETING}) AS meeting")
         )
-        leads = table_order.with_lead(first_meetings, self._pair).select(*self._pair, "lead")
-        is_overall = F.col("standings_type_id") == OVERALL
-        return table_order.rank_sliced(self._lines(totals), self._table, leads, is_overall)
+        return table_order.with_lead(first_meetings, self._pair).select(*self._pair, "lead")
 
-    def _with_end(self, rows: DataFrame) -> DataFrame:
-        ends = rows.groupBy(*self.scope).agg(first_empty_round("round").alias("end"))
+    def _with_end(self, rows: DataFrame, sides: DataFrame) -> DataFrame:
+        ends = sides.groupBy(*self.scope).agg(first_empty_round("round").alias("end"))
         return rows.join(broadcast_if_small(ends), list(self.scope))
 
     def _totals_per_round(self, tallied: DataFrame) -> DataFrame:

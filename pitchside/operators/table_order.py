@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import MAX_ROUND
 from pitchside.operators.sides import SIDES
-from pitchside.operators.skew import OrderedGroups
+from pitchside.operators.skew import numbered_in_slices
 from pitchside.sources.scratch import materialize
-from pitchside.sources.sizing import tasks_for
+from pitchside.sources.sizing import shuffled, tasks_for
 
 # SQL for a team's side of a match as a value that sorts by kick-off.
 MEETING = "struct(fixture_date, fixture_id, int(gf > ga) - int(gf < ga) AS outcome)"
@@ -57,19 +57,21 @@ def rank_whole(lines: DataFrame, table: Sequence[str], head_to_head: bool) -> Da
 
 
 def rank_sliced(
-    lines: DataFrame, table: Sequence[str], leads: DataFrame, may_rise: Column
+    lines: DataFrame, table: Sequence[str], leads: DataFrame | None, may_rise: Column
 ) -> DataFrame:
-    """Add ``team_position`` to tables of any size; neighbours meet their ``leads`` in a join."""
+    """Add ``team_position`` to tables of any size; neighbours meet any ``leads`` in a join."""
     stored = materialize(lines.drop("ahead_of"))
     tasks = tasks_for(stored.sparkSession, stored.count())
-    in_order = OrderedGroups.sliced(stored, table, _start_order(), tasks)
-    placed = materialize(in_order.numbered("place").rows)
+    placed = numbered_in_slices(stored, table, _start_order(), "place", tasks)
+    if leads is None:
+        return placed.withColumnRenamed("place", "team_position")
     place, pair = [*table, "place"], leads.drop("lead").columns
     contested = placed.where(may_rise)
     above = contested.selectExpr(*table, "place + 1 AS place", "pts", "team_id AS opponent_id")
-    rising = materialize(
-        contested.join(above, [*place, "pts"]).join(leads, pair).where(LEAD_HOLDS).select(place)
-    )
+    level = [*place, "pts"]
+    neighbours = shuffled(contested, level, tasks).join(shuffled(above, level, tasks), level)
+    met = shuffled(neighbours, pair, tasks).join(shuffled(leads, pair, tasks), pair)
+    rising = materialize(met.where(LEAD_HOLDS).select(place))
     below_rising = rising.withColumn("place", F.col("place") + 1)
     moves = rising.join(below_rising, place, "left_anti").selectExpr(
         *table, "stack(2, place, -1, place - 1, 1) AS (place, move)"

@@ -47,6 +47,16 @@ def lopsided(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("lopsided"), {"raw_fixtures": small + large})
 
 
+@pytest.fixture(scope="module")
+def one_league(tmp_path_factory) -> str:
+    """A single oversized league season of 200 teams, in regional groups of four."""
+    raw = [
+        fixture(n, 1 + n % 7, n % 200, n % 200 ^ (1 + n % 3), f"{n % 11 % 4}:{n % 13 % 3}")
+        for n in range(2_000)
+    ]
+    return write_sources(tmp_path_factory.mktemp("one_league"), {"raw_fixtures": raw})
+
+
 @pytest.fixture
 def session(spark):
     """A session for which the input is large."""
@@ -100,6 +110,19 @@ def first_writes(monkeypatch) -> dict[str, DataFrame]:
     return written
 
 
+@pytest.fixture
+def all_writes(monkeypatch) -> list[DataFrame]:
+    """The rows of every write, intermediate results included."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting_the_rows(writer: DataFrameWriter, path: str, **options) -> None:
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_rows)
+    return written
+
+
 def test_streaks_are_shared_out(assert_shared_out):
     assert_shared_out(QUERIES["team_pre_match_streaks"])
 
@@ -293,3 +316,18 @@ def test_every_shuffle_of_runs_follows_the_size_of_the_input(spark, session, fol
     runs = QUERIES["team_result_runs"](session, folder)
     assert "ENSURE_REQUIREMENTS" not in plan_of(runs)
     assert values(runs) == values(QUERIES["team_result_runs"](spark, folder))
+
+
+def test_an_oversized_league_is_added_up_and_numbered_in_sized_tasks(
+    spark, session, one_league, all_writes
+):
+    query = QUERIES["home_away_standings_by_round"]
+    lines = query(session, one_league)
+    plans = [plan_of(rows) for rows in (*all_writes, lines) if "pts" in rows.columns]
+    assert len(plans) > 1 and "ENSURE_REQUIREMENTS" not in "".join(plans)
+    assert values(lines) == values(query(spark, one_league))
+
+
+@pytest.mark.parametrize("name", ["standings_by_round", "league_table"])
+def test_direct_matches_count_in_an_oversized_league(spark, session, one_league, name):
+    assert values(QUERIES[name](session, one_league)) == values(QUERIES[name](spark, one_league))
