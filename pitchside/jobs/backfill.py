@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 from pitchside import schemas
 from pitchside.operators import marts, merging
 from pitchside.operators.selection import ALL, Leagues, Seasons, in_scope
+from pitchside.operators.skew import aligned, computed_once
 from pitchside.schemas import PROVIDER_SEASON
 from pitchside.session import concurrently
 from pitchside.sources import responses, scratch
-from pitchside.sources.sizing import spread_if_small
-from pitchside.sources.store import Store, Transaction
+from pitchside.sources.sizing import spread_if_small, tasks_for_input
+from pitchside.sources.store import Snapshot, Store, Table, Transaction
 from pitchside.warehouse import facts, staging, tables
 from pitchside.warehouse.batches import LeagueSeasons
 from pitchside.warehouse.views import warehouse_change
 
+_FIXTURE, _RESPONSE = ["fixture_id"], "response_id"
+
 
 def backfill(
     store: Store,
@@ -35,23 +39,20 @@ def backfill(
     stored = store.snapshot()
     with scratch.workspace(store.spark):
         offered = scratch.materialize(in_scope(newest_fixtures(landed), leagues, seasons))
-        new = _absent_from(history, history, offered)
-        new = _absent_from(
-            stored.read(tables.DIM_FIXTURES, near=offered),
-            stored.read(tables.FIXTURES, near=offered),
-            new,
-        )
-        new = scratch.materialize(new)
+        new = scratch.materialize(_absent_from(stored, history, offered))
         if not new.isEmpty():
+            added = scratch.materialize(new.select(*PROVIDER_SEASON).distinct())
             with warehouse_change(store) as transaction:
                 staging.add_history(transaction, new)
-                _add_to_warehouse(transaction, LeagueSeasons.of(new, "league_season"))
+                _add_to_warehouse(transaction, LeagueSeasons.of(added, "league_season"))
 
 
 def newest_fixtures(landed: DataFrame) -> DataFrame:
     """The raw fixtures of landed responses, each as it was last requested and listed."""
-    parsed = responses.parse_responses(spread_if_small(landed, "response_id"))
-    rows = responses.response_fixtures(parsed, "requested_at")
+    # Bodies compress so well that one input split may list millions of fixtures.
+    tasks = tasks_for_input(landed)
+    bodies = landed.repartition(tasks, _RESPONSE) if tasks else spread_if_small(landed, _RESPONSE)
+    rows = responses.response_fixtures(responses.parse_responses(bodies), "requested_at")
     newest = F.max_by(
         F.struct(*schemas.RAW_FIXTURES), F.struct("requested_at", "response_id", "element_no")
     )
@@ -59,10 +60,14 @@ def newest_fixtures(landed: DataFrame) -> DataFrame:
     return placed.groupBy("fixture_id").agg(newest.alias("row")).select("row.*")
 
 
-def _absent_from(fixtures: DataFrame, league_seasons: DataFrame, rows: DataFrame) -> DataFrame:
-    for known, key in ((fixtures, ["fixture_id"]), (league_seasons, list(PROVIDER_SEASON))):
-        rows = merging.absent_rows(known.select(key).distinct(), rows, key)
-    return rows
+def _absent_from(stored: Snapshot, history: DataFrame, offered: DataFrame) -> DataFrame:
+    def known(table: Table, key: Sequence[str]) -> DataFrame:
+        return history.select(*key).union(stored.read(table, near=offered).select(*key))
+
+    ids, rows = aligned(_FIXTURE, known(tables.DIM_FIXTURES, _FIXTURE), offered)
+    new_fixtures = merging.absent_rows(ids.distinct(), rows, _FIXTURE)
+    league_seasons = computed_once(known(tables.FIXTURES, PROVIDER_SEASON).distinct())
+    return merging.absent_rows(league_seasons, new_fixtures, PROVIDER_SEASON)
 
 
 def _add_to_warehouse(transaction: Transaction, scope: LeagueSeasons) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from pitchside.jobs import history_files, rebuild
+from pitchside.jobs import backfill, history_files, rebuild
 from pitchside.operators import cleaning, marts, positions, pulls, quality, standings, streaks
 from pitchside.operators.skew import MAX_GROUP_ROWS_SETTING, OrderedGroups
 from pitchside.plans.registry import named_queries
@@ -17,8 +17,8 @@ from pitchside.sources.scratch import materialize
 from pitchside.sources.sizing import TASK_ROWS_SETTING, input_bytes, tasks_for_input
 from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
-from pitchside.warehouse import facts, staging
-from pitchside.warehouse.tables import FACT_STANDINGS
+from pitchside.warehouse import checks, facts, staging
+from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS
 from tests.support import fixture, frame, plan_of, pull, values, write_sources
 
 QUERIES = named_queries()
@@ -331,3 +331,36 @@ def test_an_oversized_league_is_added_up_and_numbered_in_sized_tasks(
 @pytest.mark.parametrize("name", ["standings_by_round", "league_table"])
 def test_direct_matches_count_in_an_oversized_league(spark, session, one_league, name):
     assert values(QUERIES[name](session, one_league)) == values(QUERIES[name](spark, one_league))
+
+
+def test_facts_meet_their_fixtures_in_sized_tasks(session):
+    results = session.range(5_001).selectExpr("least(id, 4999) AS fixture_id")
+    fixtures = session.range(4_999).toDF("fixture_id")
+    others = session.range(1).selectExpr("id AS team_id", "id AS league_id", "id AS season")
+    links = checks.foreign_keys(results, others, others, others, fixtures)
+    missing = quality.missing_keys([link for link in links if link.name == "results_fixtures"])
+    assert "ENSURE_REQUIREMENTS" not in plan_of(missing)
+    assert values(missing) == [("results_fixtures", '{"fixture_id":4999}', 2)]
+
+
+def test_many_landed_responses_are_shared_out_before_they_are_parsed(session):
+    # Made-up responses, which list each of 100 fixtures many times.
+    body = '{"response": [{"fixture": {"id": %d}, "league": {"id": %d, "season": 2016}}]}'
+    landed = session.range(0, 400, 1, 1).select(
+        F.col("id").alias("response_id"),
+        F.expr("TIMESTAMP_NTZ '2022-11-01' AS requested_at"),
+        F.lit(200).alias("status_code"),
+        F.format_string(body, F.col("id") % 100, "id").alias("body"),
+    )
+    session.conf.set(TASK_ROWS_SETTING, 1)
+    newest = backfill.newest_fixtures(materialize(landed))
+    assert "hashpartitioning(response_id" in plan_of(newest)
+    assert values(newest, "fixture_id", "league_id") == [(n, 300 + n) for n in range(100)]
+
+
+def test_staged_tables_are_joined_to_facts_in_sized_tasks(session, folder, tmp_path, first_writes):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = Store(session, str(tmp_path))
+    rebuild.full_load(store, read_table(session, folder, "raw_fixtures"))
+    assert "ENSURE_REQUIREMENTS" not in plan_of(first_writes[FACT_RESULTS.full_name])
+    assert values(store.read(FACT_RESULTS), "fixture_id") == [(n,) for n in range(len(RAW))]
