@@ -364,3 +364,17 @@ def test_staged_tables_are_joined_to_facts_in_sized_tasks(session, folder, tmp_p
     rebuild.full_load(store, read_table(session, folder, "raw_fixtures"))
     assert "ENSURE_REQUIREMENTS" not in plan_of(first_writes[FACT_RESULTS.full_name])
     assert values(store.read(FACT_RESULTS), "fixture_id") == [(n,) for n in range(len(RAW))]
+
+
+def test_copies_are_dropped_in_tasks_that_follow_rows_rather_than_bytes(session, folder):
+    session.conf.set(TASK_ROWS_SETTING, 100)
+    matches = cleaning.clean_matches(read_table(session, folder, "raw_fixtures"))
+    assert largest_share(matches) < 0.08
+    assert values(matches, "fixture_id") == [(n,) for n in range(len(RAW))]
+
+
+def test_the_slices_of_an_oversized_team_follow_its_rows(session):
+    rows = session.range(10_000).selectExpr("id AS fixture_id", "int(id < 0) AS team_id")
+    placed = OrderedGroups.of(rows, ["team_id"], ["fixture_id"]).numbered("place").rows
+    assert largest_share(placed) < 0.11
+    assert placed.where("place <> fixture_id + 1").isEmpty()
