@@ -18,6 +18,7 @@ from pitchside.sources.sizing import TASK_ROWS_SETTING, input_bytes, tasks_for_i
 from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
 from pitchside.warehouse import checks, facts, staging
+from pitchside.warehouse.batches import PullBatch
 from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS
 from tests.support import fixture, frame, plan_of, pull, values, write_sources
 
@@ -378,3 +379,10 @@ def test_the_slices_of_an_oversized_team_follow_its_rows(session):
     placed = OrderedGroups.of(rows, ["team_id"], ["fixture_id"]).numbered("place").rows
     assert largest_share(placed) < 0.11
     assert placed.where("place <> fixture_id + 1").isEmpty()
+
+
+def test_all_pulls_of_a_fixture_are_cleaned_into_one_file(session, folder):
+    batch = PullBatch.of(read_table(session, folder, "weekly_pulls"))
+    places = values(batch.fixtures.select("fixture_id", F.input_file_name().alias("file")))
+    assert (len(places), len(set(places))) == (3_000, 2_000)
+    assert largest_share(batch.fixtures, F.input_file_name) < 0.15
