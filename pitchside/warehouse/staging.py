@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchside import schemas
 from pitchside.operators import cleaning, merging, pulls, standings, streaks
 from pitchside.operators.merging import FIRST, LAST
-from pitchside.operators.skew import broadcast_if_small, is_small
+from pitchside.operators.skew import aligned, broadcast_if_small, is_small, once_each
 from pitchside.schemas import PROVIDER_PULL, PROVIDER_SEASON
 from pitchside.session import concurrently
 from pitchside.sources.scratch import materialize
@@ -82,8 +82,10 @@ def keep_newest_pulls(transaction: Transaction, table: Table, batch: PullBatch)
         transaction.read(table, near=batch.pulls)
         .unionByName(batch.fixtures.select(*table.columns))
         .join(newest, pull, "left_semi")
-        .distinct()
     )
+    # A batch has no copies of its own, so only stored rows can repeat its fixtures.
+    if not transaction.is_empty(table):
+        fixtures = once_each(fixtures, _FIXTURE, fixtures.drop(*_FIXTURE).columns)
     concurrently(
         transaction.spark,
         lambda: transaction.replace(table, fixtures, keys=newest),
@@ -104,9 +106,9 @@ def merge_results(
 def note_fixture_seasons(transaction: Transaction, batch: PullBatch) -> None:
     """Record in which league seasons the batch shows its fixtures, for `outdated_schedules`."""
     table = tables.FIXTURE_SEASONS
-    places = batch.fixtures.select(*table.columns).distinct()
-    known = transaction.read(table, near=batch.fixtures)
-    transaction.append(table, merging.absent_rows(known, places, list(table.columns)))
+    key, stored = list(table.columns), transaction.read(table, near=batch.fixtures)
+    known, places = aligned(key, stored, batch.fixtures.select(key))
+    transaction.append(table, merging.absent_rows(known, places.distinct(), key))
 
 
 def outdated_schedules(earlier: Snapshot, new_results: DataFrame) -> DataFrame:

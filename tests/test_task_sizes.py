@@ -17,9 +17,10 @@ from pitchside.sources.scratch import materialize
 from pitchside.sources.sizing import TASK_ROWS_SETTING, input_bytes, tasks_for_input
 from pitchside.sources.store import Store
 from pitchside.sources.tables import read_table
+from pitchside.streaming import live_tables
 from pitchside.warehouse import checks, facts, staging
 from pitchside.warehouse.batches import PullBatch
-from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS
+from pitchside.warehouse.tables import FACT_RESULTS, FACT_STANDINGS, FIXTURE_SEASONS, FIXTURES
 from tests.support import fixture, frame, plan_of, pull, values, write_sources
 
 QUERIES = named_queries()
@@ -386,3 +387,16 @@ def test_all_pulls_of_a_fixture_are_cleaned_into_one_file(session, folder):
     places = values(batch.fixtures.select("fixture_id", F.input_file_name().alias("file")))
     assert (len(places), len(set(places))) == (3_000, 2_000)
     assert largest_share(batch.fixtures, F.input_file_name) < 0.15
+
+
+def test_a_streamed_batch_meets_the_stored_fixtures_in_sized_tasks(
+    session, folder, tmp_path, first_writes
+):
+    store, pulled = Store(session, str(tmp_path)), read_table(session, folder, "weekly_pulls")
+    for delivery in (pulled.where("fixture_id < 1000"), pulled):
+        first_writes.clear()
+        with store.transaction() as transaction:
+            live_tables.update_facts(transaction, delivery)
+    for table in (FIXTURES, FIXTURE_SEASONS):
+        assert "ENSURE_REQUIREMENTS" not in plan_of(first_writes[table.full_name])
+        assert values(store.read(table), "fixture_id") == [(n,) for n in range(len(RAW))]
