@@ -336,13 +336,13 @@ def test_direct_matches_count_in_an_oversized_league(spark, session, one_league,
 
 
 def test_facts_meet_their_fixtures_in_sized_tasks(session):
-    results = session.range(5_001).selectExpr("least(id, 4999) AS fixture_id")
-    fixtures = session.range(4_999).toDF("fixture_id")
+    results = session.range(50_001).selectExpr("least(id, 49999) AS fixture_id")
+    fixtures = session.range(49_999).toDF("fixture_id")
     others = session.range(1).selectExpr("id AS team_id", "id AS league_id", "id AS season")
     links = checks.foreign_keys(results, others, others, others, fixtures)
     missing = quality.missing_keys([link for link in links if link.name == "results_fixtures"])
     assert "ENSURE_REQUIREMENTS" not in plan_of(missing)
-    assert values(missing) == [("results_fixtures", '{"fixture_id":4999}', 2)]
+    assert values(missing) == [("results_fixtures", '{"fixture_id":49999}', 2)]
 
 
 def test_many_landed_responses_are_shared_out_before_they_are_parsed(session):
